@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from playtally.analytics import queries as analytics_queries
+from playtally.models import anomalies, forecast, offers, predictions, segments, uplift
 from playtally.plans import build, export, full_report, incremental, ingest, publish, refresh, warehouse
 from playtally.quality import queries as quality_queries
 from playtally.streaming import audience, bursts, events, revenue
@@ -15,6 +16,7 @@ _MODULES = (
     quality_queries,
     *(warehouse, build, ingest, export, publish, full_report, incremental, refresh),
     *(audience, revenue, events, bursts),
+    *(predictions, segments, offers, forecast, anomalies, uplift),
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

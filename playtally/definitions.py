@@ -6,9 +6,19 @@ compare every Spark query with its statement.
 
 from collections.abc import Callable
 from importlib import resources
+from importlib.resources.abc import Traversable
+
+
+def _definition_file(query: Callable) -> Traversable:
+    package = query.__module__.rpartition(".")[0]
+    return resources.files(package) / "sql" / f"{query.__name__}.sql"
+
+
+def has_definition(query: Callable) -> bool:
+    """False for samples, estimates and models, whose results SQL cannot state."""
+    return _definition_file(query).is_file()
 
 
 def definition_sql(query: Callable) -> str:
     """The SQL that defines `query`, over views named after the telemetry tables."""
-    package = query.__module__.rpartition(".")[0]
-    return (resources.files(package) / "sql" / f"{query.__name__}.sql").read_text(encoding="utf-8")
+    return _definition_file(query).read_text(encoding="utf-8")

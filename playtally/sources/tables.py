@@ -1,9 +1,10 @@
 """Reading and writing whole tables as Parquet, CSV or JSON lines under their declared schemas."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,10 +58,17 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     return conform(spark.range(0).limit(0), table)
 
 
-def write_rows(rows: DataFrame, location: str, file_format: str = "parquet") -> None:
-    """Write any rows as they are, replacing an earlier version."""
+def small_table(spark: SparkSession, table: Table, rows: Sequence[Sequence]) -> DataFrame:
+    """A few rows, such as a model's parameters, as a DataFrame. Arrow spares starting Python workers for them."""
+    if not rows:
+        return empty_table(spark, table)
+    return conform(spark.createDataFrame(pa.table(dict(zip(table.columns, map(list, zip(*rows)))))), table)
+
+
+def write_rows(rows: DataFrame, location: str, file_format: str = "parquet", mode: str = "overwrite") -> None:
+    """Write any rows as they are, by default replacing an earlier version."""
     _check_format(file_format)
-    rows.write.save(location, file_format, "overwrite", **_WRITE_OPTIONS[file_format])
+    rows.write.save(location, file_format, mode, **_WRITE_OPTIONS[file_format])
 
 
 def write_table(
