@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playtally.functions.clock import MICROS_PER_SECOND, add_seconds, ticks
 from playtally.functions.columns import present
 from playtally.operators.joins import lookup
+from playtally.sources.scratch import materialize
 
 BURST_GAP_SEC = 30 * 60
 
@@ -54,4 +55,4 @@ def bursts_of_slots(slots: DataFrame) -> DataFrame:
 
 def play_bursts(events: DataFrame) -> DataFrame:
     """One row per burst: a player's events that follow each other by at most half an hour."""
-    return bursts_of_slots(play_slots(burst_events(events).distinct()))
+    return bursts_of_slots(materialize(play_slots(burst_events(events).distinct())))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playtally.analytics.audience import active_players, label_months
 from playtally.analytics.retention import COHORT_KEY, active_column, cohort_retention, returns_per_player
 from playtally.analytics.revenue import daily_revenue
-from playtally.functions.columns import record, rows_of
+from playtally.functions.columns import record
 from playtally.functions.money import cents, euros
 from playtally.functions.periods import DAY, MONTH, WEEK, month_key
 from playtally.game import RETENTION_HORIZONS

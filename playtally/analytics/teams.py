@@ -10,7 +10,7 @@ from playtally.functions.periods import month_key, month_start
 from playtally.operators.facts import current_sessions, player_purchases
 from playtally.operators.frames import stack
 from playtally.operators.graph import connected_components, page_rank
-from playtally.operators.intervals import OPEN_END, covering_intervals
+from playtally.operators.intervals import OPEN_END, label_points
 from playtally.operators.joins import lookup
 from playtally.operators.running import with_earlier
 from playtally.sources.scratch import materialize
@@ -61,7 +61,7 @@ def team_monthly_activity(memberships: DataFrame, sessions: DataFrame, purchases
     bought = player_purchases(purchases).withColumnRenamed("purchase_time_utc", "at")
     facts = stack([played, bought]).withColumns({"tick": ticks("at"), "month_start": month_start("at")}).drop("at")
     return (
-        covering_intervals(facts, stays, "player_id")
+        label_points(facts, stays, "player_id")
         .groupBy(F.col("label.team_id").alias("team_id"), month_key("month_start").alias("month"))
         .agg(
             F.count("session_id").alias("session_count"),

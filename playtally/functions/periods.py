@@ -25,7 +25,7 @@ def week_key(moment: Column | str) -> Column:
     """
     day = F.to_date(moment)
     mondays_so_far = F.floor((F.dayofyear(day) + 6 - F.weekday(day)) / 7)
-    return F.when(day.isNotNull(), F.format_string("%04d-%02d", F.year(day), mondays_so_far))
+    return F.concat(F.substring(day_key(day), 1, 5), F.lpad(mondays_so_far.cast("string"), 2, "0"))
 
 
 def month_key(moment: Column | str) -> Column:

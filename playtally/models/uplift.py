@@ -1,7 +1,9 @@
 """Learning which variant of an experiment earns most from which kind of player."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF
+import math
+
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,12 @@ TARGETING = Table(
     },
 )
 
-_FEATURE_SLOTS = 2**16
+# The saved model.
+RULES = Table(
+    "uplift_rules",
+    {"experiment_name": TEXT, "traits": "array<string>", "recommended_variant": TEXT, "uplift_eur": DOUBLE},
+)
+
 # An effect seen in this many players is shrunk to half its size, so that a lone big spender proves nothing.
 _PRIOR_PLAYERS = 200
 
@@ -85,30 +92,44 @@ def _with_terms(rows: DataFrame) -> DataFrame:
     return rows.withColumn("terms", F.concat(shared, F.transform(shared, lambda term: F.concat_ws("|", term, "variant"))))
 
 
-def fit_uplift(train: DataFrame) -> PipelineModel:
-    """A ridge regression of revenue on traits and their interactions with the variant, for all experiments at once."""
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURE_SLOTS)
-    count, deviation = train.agg(F.count("*"), F.stddev_pop("revenue_eur")).first()
-    # Spark divides the penalty by the label's standard deviation.
-    ridge = LinearRegression(
-        labelCol="revenue_eur", regParam=_PRIOR_PLAYERS / count * deviation, standardization=False, solver="l-bfgs"
-    )
-    return PipelineModel([hasher, ridge.fit(hasher.transform(_with_terms(train)))])
-
-
-def recommend_variants(model: PipelineModel, examples: DataFrame, min_players: int = 50) -> DataFrame:
-    """The rows of `TARGETING`: each player's most promising variant and its expected gain over control.
+def fit_rules(examples: DataFrame, min_players: int = 50) -> DataFrame:
+    """The rows of `RULES`: per experiment and kind of player, the best variant and its gain over control.
 
-    A variant is considered only if `min_players` train players were given it. Control always is, and wins ties.
+    One ridge regression of revenue on traits and their interactions with the variant serves all experiments.
+    Players with equal traits are alike to it, so it is fitted on their weighted means. A variant is
+    considered only if `min_players` train players were given it; control always is, and wins ties.
     """
-    is_control = F.col("variant") == CONTROL
-    tried = examples.where("split = 'train'").groupBy(*ARM).count().where(F.col("count") >= min_players)
-    controls = examples.select("experiment_name", F.lit(CONTROL).alias("variant"))
-    arms = materialize(stack([tried.select(*ARM), controls]).distinct())
-    alternatives = lookup(examples.withColumnRenamed("variant", "assigned_variant"), arms, "experiment_name")
+    is_train, is_control = F.col("split") == "train", F.col("variant") == CONTROL
+    groups = materialize(
+        examples.groupBy(*ARM, "traits").agg(
+            F.count_if(is_train).alias("players"), F.avg(F.when(is_train, F.col("revenue_eur"))).alias("label")
+        )
+    )
+    train = _with_terms(groups.where("players > 0"))
+    players, first_moment, second_moment = train.selectExpr(
+        "sum(players)", "sum(players * label) / sum(players)", "sum(players * label * label) / sum(players)"
+    ).first()
+    if not players:
+        return empty_table(examples.sparkSession, RULES)
+    # Spark divides the penalty by the label's standard deviation.
+    penalty = _PRIOR_PLAYERS / players * math.sqrt(max(second_moment - first_moment**2, 0))
+    stages = [
+        CountVectorizer(inputCol="terms", outputCol="features"),
+        LinearRegression(weightCol="players", regParam=penalty, standardization=False),
+    ]
+    model = Pipeline(stages=stages).fit(train)
+
+    tried = groups.groupBy(*ARM).agg(F.sum("players").alias("players")).where(F.col("players") >= min_players)
+    choices = tried.groupBy("experiment_name").agg(F.collect_set("variant").alias("variants"))
+    alternatives = (
+        groups.select("experiment_name", "traits")
+        .distinct()
+        .join(choices, "experiment_name")
+        .withColumn("variant", F.explode(F.array_union("variants", F.lit([CONTROL]))))
+    )
     return (
         model.transform(_with_terms(alternatives))
-        .groupBy("experiment_name", "player_id", "split", "assigned_variant", "revenue_eur")
+        .groupBy("experiment_name", "traits")
         .agg(
             F.max_by("variant", F.struct("prediction", is_control, "variant")).alias("recommended_variant"),
             (F.max("prediction") - F.max(F.when(is_control, F.col("prediction")))).alias("uplift_eur"),
@@ -116,6 +137,12 @@ def recommend_variants(model: PipelineModel, examples: DataFrame, min_players: i
     )
 
 
+def apply_rules(examples: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add each player's `recommended_variant` and `uplift_eur`. Where no rule applies, control stays."""
+    ruled = lookup(examples, rules, ["experiment_name", "traits"], "left")
+    return ruled.fillna({"recommended_variant": CONTROL, "uplift_eur": 0.0}).withColumnRenamed("variant", "assigned_variant")
+
+
 def policy_value(targeting: DataFrame) -> DataFrame:
     """Per experiment, the revenue per test player under control, and as estimated had all got their recommendation.
 
@@ -144,12 +171,7 @@ def variant_uplift_targeting(spark: SparkSession, data_dir: str, output_dir: str
     """Write the variant expected to earn most from each player, and what that rollout earns on held-out players."""
     source, target = source_and_target(spark, data_dir, output_dir)
     examples = materialize(uplift_examples(*map(source.read, (EXPERIMENT_ASSIGNMENTS, PLAYERS, SESSIONS, PURCHASES))))
-    train = examples.where("split = 'train'")
-    if train.isEmpty():
-        target.write(empty_table(spark, TARGETING), TARGETING)
-    else:
-        model = fit_uplift(train)
-        model.write().overwrite().save(target.location("uplift", "model"))
-        target.write(recommend_variants(model, examples), TARGETING)
+    target.write(fit_rules(examples), RULES)
+    target.write(apply_rules(examples, target.read(RULES)), TARGETING)
     target.save(policy_value(target.read(TARGETING)), "uplift_quality")
     return target.read(TARGETING)

@@ -1,13 +1,15 @@
-"""Iterative graph algorithms on edge tables. Every iteration ends in a shared table, which cuts the lineage."""
+"""Iterative graph algorithms on edge tables. Shared tables between iterations keep the lineage short."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import total
 from playtally.operators.frames import stack
-from playtally.operators.joins import lookup
+from playtally.operators.joins import HotKeys, lookup
 from playtally.sources.scratch import materialize
 
+_STEPS_BETWEEN_CHECKS = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component`, the smallest node connected to it by the edges (`source`, `target`).
@@ -49,31 +51,36 @@ def _relinked(links: DataFrame, high: Column, low: Column, moved: Column) -> Dat
     return materialize(renamed.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")))
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.008) -> DataFrame:
     """`node` and `score`. The scores sum to 1, and each is within the relative `tolerance` of its exact value.
 
     Args:
         nodes: One row per `node`.
         edges: `source`, `target` and `weight`. A node without edges passes its score to all nodes alike.
 
-    In the exact solution, the part of a score that does not come through edges is the same for every node.
-    Scores are a non-negative linear function of these parts, so the spread of the parts bounds every score's
-    relative error. That is the stopping rule.
+    In the exact solution, the part of a score that does not come through edges, its base, is the same for
+    every node. Scores are a non-negative linear function of the bases, so the spread of the bases bounds every
+    score's relative error. That is the stopping rule.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    share = damping * F.col("weight") / F.col("outgoing")
-    shares = materialize(lookup(edges, outgoing, "source").select(F.col("source").alias("node"), "target", share.alias("share")))
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    shares = materialize(lookup(edges, outgoing, "source").select(F.col("source").alias("node"), "target", share))
+    hubs = HotKeys(shares, ["node"])
+
+    def passed_on(scores: DataFrame, name: str) -> DataFrame:
+        return hubs.join(shares, scores).selectExpr("target AS node", f"score * share AS {name}")
 
+    base = F.expr("score - inflow")
     scores = nodes.select("node", F.lit(1.0).alias("score"))
-    base = F.col("score") - F.col("inflow")
     while True:
-        passed = lookup(shares, scores, "node").selectExpr("target AS node", "score * share AS inflow")
-        state = materialize(
-            stack([scores, passed]).groupBy("node").agg(F.max("score").alias("score"), total("inflow").alias("inflow"))
-        )
+        by_node = stack([scores, passed_on(scores, "inflow")]).groupBy("node")
+        state = materialize(by_node.agg(F.max("score").alias("score"), total("inflow").alias("inflow")))
         lowest, mean, highest, mass = state.agg(F.min(base), F.avg(base), F.max(base), F.sum("score")).first()
         if mass is None or highest <= lowest * (1 + tolerance):
             return state.select("node", (F.col("score") / F.lit(mass)).alias("score"))
         scores = state.select("node", (F.col("inflow") + mean).alias("score"))
+        bases = state.select("node", F.lit(mean).alias("score"))
+        for _ in range(_STEPS_BETWEEN_CHECKS):
+            scores = bases.union(passed_on(scores, "score")).groupBy("node").agg(F.sum("score").alias("score"))

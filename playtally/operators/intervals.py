@@ -24,6 +24,9 @@ def covering_intervals(points: DataFrame, intervals: DataFrame, key: str) -> Dat
     covers a tail of the first and a head of the second, and within a cell "covers the point" turns into
     "comes earlier on the way to the shared border", which is a running aggregate. A point visits one cell
     for each level that its key's intervals use, so the work is linear however many intervals overlap.
+
+    This suits few points among many intervals; `label_points` suits the reverse. Both inputs are read several
+    times, so they should be cheap to scan.
     """
     highest_differing_bit = F.length(F.bin(F.col("start").bitwiseXOR(F.col("end")))) - 1
     levelled = intervals.where(F.col("start") < F.col("end")).withColumn("level", highest_differing_bit)
@@ -38,7 +41,7 @@ def covering_intervals(points: DataFrame, intervals: DataFrame, key: str) -> Dat
         .select("*", F.lit(True).alias("is_point"), F.inline(F.array(_place(F.col("tick"), F.col("tick")))))
     )
     swept = with_earlier(
-        materialize(stack([edges, visits])),
+        stack([edges, visits]),
         keys=[key, "level", "cell"],
         order=["depth", "is_point", *(name for name in points.columns if name not in (key, "tick"))],
         sums={"covers": (~F.col("is_point")).cast("bigint")},
@@ -51,6 +54,21 @@ def covering_intervals(points: DataFrame, intervals: DataFrame, key: str) -> Dat
     )
 
 
+def label_points(points: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
+    """Like `covering_intervals` without `covers`, for points that far outnumber the intervals.
+
+    The label can change only where an interval starts or ends. It is worked out for those ticks alone, and
+    every point takes it from the last one at or before itself.
+    """
+    borders = intervals.select(key, F.explode(F.array("start", "end")).alias("tick")).where(F.col("tick") < OPEN_END)
+    labels = stack([borders, covering_intervals(borders.distinct(), intervals, key)])
+    changes = materialize(labels.groupBy(key, "tick").agg(F.struct("tick", F.max("label").alias("label")).alias("change")))
+    merged = stack([changes, points]).withColumn("is_point", F.isnull("change"))
+    order = ["tick", "is_point", *(name for name in points.columns if name not in (key, "tick"))]
+    labelled = with_earlier(merged, [key], order, maxima={"latest": F.col("change")})
+    return labelled.where("is_point AND latest.label IS NOT NULL").select(*points.columns, "latest.label")
+
+
 def _place(cell_tick: Column, tick: Column) -> Column:
     """The `cell` of `cell_tick`, and a `depth` of `tick` that grows towards the border with the sibling cell."""
     cell = F.call_function("shiftright", cell_tick, F.col("level"))

@@ -1,6 +1,5 @@
 """Joining facts to a dimension when one key may hold a large share of the facts."""
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,10 +8,36 @@ from pyspark.sql import functions as F
 from playtally.operators.frames import bounded_sample
 from playtally.session import shuffle_partitions
 
-# A key is hot if it has 8 of 8,192 sampled rows, about 0.1% of the facts. So at most 1,024 keys are hot.
-_SAMPLE_ROWS = 8192
-_HOT_ROWS = 8
-_SALTS_PER_TASK = 4
+_ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
+
+# A key is hot if it would fill a quarter of a task. The sample thus bounds the hot keys to four per task.
+_SAMPLE_ROWS_PER_TASK = 64
+_HOT_SAMPLE_ROWS = 16
+_MAX_SAMPLE_ROWS = 2**17
+_SALTS_PER_TASK = 8
+
+
+class HotKeys:
+    """The keys that a sample shows to hold too many rows for one task, and joins that spread them."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        tasks = shuffle_partitions(rows.sparkSession)
+        # Comparing hashes covers composite and null keys. A collision only salts a key that did not need it.
+        key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+        size = min(_SAMPLE_ROWS_PER_TASK * tasks, _MAX_SAMPLE_ROWS)
+        sample = bounded_sample(rows.select(key_hash.alias("key")), size, F.xxhash64(F.monotonically_increasing_id()))
+        hot = [row.key for row in sample.groupBy("key").count().where(F.col("count") >= _HOT_SAMPLE_ROWS).collect()]
+        self._keys = list(keys)
+        self._salts = F.when(key_hash.isin(hot), _SALTS_PER_TASK * tasks).otherwise(1) if hot else None
+
+    def join(self, facts: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
+        """Join on the keys, salting the facts of hot keys and repeating only those keys' dimension rows."""
+        if self._salts is None:
+            return facts.join(dimension, self._keys, how)
+        # The input partition tells identical copies apart, and a retried task sees the same one.
+        salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), self._salts))
+        repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
+        return salted.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
 
 
 def lookup(
@@ -25,37 +50,21 @@ def lookup(
 ) -> DataFrame:
     """`facts.join(dimension, keys, how)` for a dimension with few rows per key.
 
-    The dimension is broadcast if its size is within the session's broadcast threshold. Otherwise a sample of
-    the facts finds the hot keys; their rows are salted over many tasks, and only their dimension rows are
-    repeated.
+    The dimension is broadcast if its size is within the session's broadcast threshold. Beyond that, both
+    sides are shuffled and the hot keys of the facts are salted.
 
     Args:
         how: inner, left, left_semi or left_anti.
         skewed_like: A frame with the same hot keys that is cheaper to sample, such as the raw table.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in _ONE_SIDED_JOINS:
         raise ValueError(f"A lookup cannot be a {how} join")
     keys = [keys] if isinstance(keys, str) else list(keys)
     if _fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-
-    salts = _SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
-    fact_types = [facts.schema[key].dataType for key in keys]
-    key_hash = F.xxhash64(*(F.col(key).cast(data_type) for key, data_type in zip(keys, fact_types)))
-    is_hot = key_hash.isin(_frequent_values((facts if skewed_like is None else skewed_like).select(key_hash.alias("key"))))
-    # The input partition tells identical copies apart, and a retried task sees the same one.
-    row_salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
-    salted = facts.withColumn("_salt", F.when(is_hot, row_salt).otherwise(0))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return HotKeys(facts if skewed_like is None else skewed_like, keys).join(facts, dimension, how)
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
-def _frequent_values(values: DataFrame) -> list[int]:
-    sample = bounded_sample(values, _SAMPLE_ROWS, F.xxhash64(F.monotonically_increasing_id()))
-    counts = Counter(row[0] for row in sample.collect())
-    return [value for value, count in counts.items() if count >= _HOT_ROWS]

@@ -13,7 +13,7 @@ from playtally.operators.joins import lookup
 from playtally.session import concurrently, persisted
 from playtally.sources.schema import EXPERIMENT_ASSIGNMENTS, SESSIONS, TABLES, TEAM_MEMBERSHIPS, WAREHOUSE_TABLES, Table
 from playtally.sources.scratch import materialize
-from playtally.sources.tables import DataSet, source_and_target
+from playtally.sources.tables import source_and_target
 
 # What can become of a row. The first outcome that applies is the one it gets.
 OUTCOMES = MISSING_REQUIRED, DUPLICATE_KEY, ORPHAN, EXTRA_LEADER, LOADED = (
@@ -58,15 +58,22 @@ def _generations() -> Iterator[list[Table]]:
 def judge_rows(rows: DataFrame, table: Table, parents: dict[str, DataFrame]) -> DataFrame:
     """The table's distinct rows with an `outcome`, and the `row_count` of input rows that have it.
 
+    Narrow scans first list the offending keys. Those are usually few enough to broadcast, and then the wide
+    rows are shuffled just once, to count their copies.
+
     Args:
         parents: The loaded parent table of each foreign key column.
     """
+    offenders = [_contested_keys(rows, table), *(_unknown_keys(rows, *parent) for parent in parents.items())]
+    contested, *unknown = concurrently(rows.sparkSession, materialize, offenders)
+
     judged = rows.groupBy(*table.columns).agg(F.count("*").alias("row_count")).withColumn("outcome", F.lit(LOADED))
     judged = _reject(judged, ~present(*table.required), MISSING_REQUIRED)
-    judged = _reject_superseded(judged, rows, table)
-    for column, parent in parents.items():
-        known = lookup(judged, parent.select(column, F.lit(True).alias("known")), column, "left", skewed_like=rows)
-        judged = _reject(known, F.isnotnull(column) & F.isnull("known"), ORPHAN).drop("known")
+    judged = lookup(judged, contested, table.primary_key, "left", skewed_like=rows)
+    judged = _reject(judged, _version_rank(table) > F.col("best"), DUPLICATE_KEY).drop("best")
+    for column, keys in zip(parents, unknown):
+        judged = lookup(judged, keys, column, "left", skewed_like=rows)
+        judged = _reject(judged, F.col("is_unknown"), ORPHAN).drop("is_unknown")
     if table is TEAM_MEMBERSHIPS:
         judged = _reject_extra_leaders(judged, rows)
 
@@ -86,23 +93,23 @@ def _reject(judged: DataFrame, fault: Column, outcome: str) -> DataFrame:
 
 def _version_rank(table: Table) -> Column:
     """Orders the different rows that share a key; the lowest stays. A hash of the row settles any tie."""
-    preferred = {
-        SESSIONS.name: [(-ticks(upload_order())).alias("age")],
-        EXPERIMENT_ASSIGNMENTS.name: ["assigned_at_utc", "variant"],
-    }
     fingerprint = F.expr(f"xxhash64({', '.join(f'{name}, isnull({name})' for name in table.columns)})")
-    return F.struct(*preferred.get(table.name, []), fingerprint.alias("fingerprint"))
+    if table is SESSIONS:
+        return record(age=-ticks(upload_order()), fingerprint=fingerprint)
+    if table is EXPERIMENT_ASSIGNMENTS:
+        return record(assigned=F.col("assigned_at_utc"), variant=F.col("variant"))
+    return fingerprint
 
 
-def _reject_superseded(judged: DataFrame, rows: DataFrame, table: Table) -> DataFrame:
-    """Only keys with differing rows are joined back. They are few, so the wide rows need no second shuffle."""
-    rank = _version_rank(table)
-    ranges = rows.where(present(*table.required)).groupBy(*table.primary_key).agg(
-        F.min(rank).alias("best"), F.max(rank).alias("worst")
-    )
-    contested = materialize(ranges.where("best <> worst").drop("worst"))
-    compared = lookup(judged, contested, table.primary_key, "left", skewed_like=rows)
-    return _reject(compared, rank > F.col("best"), DUPLICATE_KEY).drop("best")
+def _contested_keys(rows: DataFrame, table: Table) -> DataFrame:
+    """The primary keys that complete rows of different content share, with the `best` rank among those."""
+    by_key = rows.where(present(*table.required)).withColumn("rank", _version_rank(table)).groupBy(*table.primary_key)
+    return by_key.agg(F.min("rank").alias("best"), F.max("rank").alias("worst")).where("best <> worst").drop("worst")
+
+
+def _unknown_keys(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    used = rows.select(column).where(present(column)).distinct()
+    return used.join(parent, column, "left_anti").withColumn("is_unknown", F.lit(True))
 
 
 def _reject_extra_leaders(judged: DataFrame, rows: DataFrame) -> DataFrame:

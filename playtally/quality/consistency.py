@@ -11,6 +11,7 @@ from playtally.operators.intervals import covering_intervals
 from playtally.operators.joins import lookup
 from playtally.operators.running import with_earlier
 from playtally.sources.schema import GAME_EVENTS, PURCHASES, SESSIONS, Table
+from playtally.sources.scratch import materialize
 
 
 def _as_facts(rows: DataFrame, table: Table, *columns: str) -> DataFrame:
@@ -58,7 +59,7 @@ def facts_outside_sessions(events: DataFrame, purchases: DataFrame, sessions: Da
 
 def attach_sessionless_events(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """For each event without a session: how many of its player's sessions were running, and the latest started."""
-    loose = unique_events(events.where(F.isnull("session_id")), "player_id", "event_time_utc")
+    loose = materialize(unique_events(events.where(F.isnull("session_id")), "player_id", "event_time_utc"))
     moments = loose.where(present("player_id", "event_time_utc")).select(
         "event_id", "player_id", ticks("event_time_utc").alias("tick")
     )
@@ -69,7 +70,8 @@ def attach_sessionless_events(events: DataFrame, sessions: DataFrame) -> DataFra
         F.struct("session_start_utc", "session_id").alias("label"),
     )
     relevant = lookup(spans, moments.select("player_id").distinct(), "player_id", "left_semi", skewed_like=sessions)
-    found = covering_intervals(moments, relevant, "player_id").selectExpr("event_id", "label.session_id", "covers AS candidates")
+    covered = covering_intervals(moments, materialize(relevant), "player_id")
+    found = covered.selectExpr("event_id", "label.session_id", "covers AS candidates")
     return loose.join(found, "event_id", "left").fillna(0, ["candidates"])
 
 

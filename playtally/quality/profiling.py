@@ -122,15 +122,18 @@ def event_metadata_profile(events: DataFrame) -> DataFrame:
         .otherwise(json_type(member["value"]))
     )
     is_last_of_its_key = F.array_position(members["key"], member["key"]) == F.col("position") + 1
+    # Clients repeat the same few texts, and parsing costs far more than counting, so each text is parsed once.
+    texts = unique_events(events, "event_type", "metadata_json").groupBy("event_type", "metadata_json").count()
+    json_key = F.coalesce(json_string(member["key"]), F.lit(""))
     return (
-        unique_events(events, "event_type", "metadata_json")
-        .select(
+        texts.select(
             "event_type",
+            "count",
             F.isnull("metadata_json").alias("is_missing"),
             computed_once(json_members(F.col("metadata_json"))).alias("members"),
         )
         .select("*", F.posexplode_outer(members).alias("position", "member"))
         .where(member.isNull() | is_last_of_its_key)
-        .groupBy("event_type", F.coalesce(json_string(member["key"]), F.lit("")).alias("json_key"), value_type.alias("value_type"))
-        .agg(F.count("*").alias("event_count"))
+        .groupBy("event_type", json_key.alias("json_key"), value_type.alias("value_type"))
+        .agg(F.sum("count").alias("event_count"))
     )

@@ -1,15 +1,15 @@
 """Plain partitioned Parquet tables that change one batch at a time and survive restarts."""
 
 import json
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.session import persisted
 from playtally.sources import files
 from playtally.sources.progress import Progress
 from playtally.sources.schema import TEXT, Table
+from playtally.sources.scratch import temporary_table
 from playtally.sources.tables import DATE_COLUMN, DataSet, conform, empty_table, write_rows
 
 BATCH_COLUMN = "batch"
@@ -85,16 +85,18 @@ class UpdatedTable(_DatedTable):
         self._staging = data_set.location(table.name, "staging")
         self._progress = Progress(self.spark, data_set.location(table.name, "progress"))
 
-    def update(self, batch: str, changes: Callable[[], DataFrame]) -> None:
-        """Apply a batch unless it has been applied before.
+    def begin(self, batch: str) -> bool:
+        """Finish any interrupted update, so that the table can be read. False if `batch` is already applied."""
+        self._publish_staged()
+        return not self._progress.is_done(batch)
+
+    def commit(self, changes: DataFrame, batch: str) -> None:
+        """Apply a batch that `begin` has admitted.
 
-        `changes` is called once the table is whole. It returns the table's columns and `removed`: true for a
-        stored row to take out (its key and time suffice), false for a row to add.
+        `changes` has the table's columns and `removed`: true for a stored row to take out (its key and time
+        suffice), false for a row to add.
         """
-        self._publish_staged()
-        if self._progress.is_done(batch):
-            return
-        with persisted(changes()) as changed:
+        with temporary_table(conform(changes, self.table.extended(removed="boolean"))) as changed:
             only_loses = dict(changed.groupBy(self._date_name()).agg(F.bool_and("removed")).collect())
             kept = self.read(only_loses).join(changed.where("removed"), list(self.table.primary_key), "left_anti")
             added = changed.where("NOT removed")
@@ -110,17 +112,15 @@ class UpdatedTable(_DatedTable):
         A replacement may move a row to another date, so the key column of all dates is searched. The batch's
         range of ids lets that scan skip the files that cannot hold a match.
         """
+        if not self.begin(batch):
+            return
         (key,), time = self.table.primary_key, self.table.time_column
-
-        def changes() -> DataFrame:
-            lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-            old = F.struct(precedence.alias("precedence"), time).alias("old")
-            stored = self.read().where(F.col(key).between(lowest, highest)).select(key, old)
-            winners = rows.join(stored, key, "left").where(F.isnull("old") | (precedence > F.col("old.precedence")))
-            sides = winners.withColumn("removed", F.expr("explode(IF(old IS NULL, array(false), array(false, true)))"))
-            return sides.withColumn(time, F.when(F.col("removed"), F.col("old")[time]).otherwise(F.col(time)))
-
-        self.update(batch, changes)
+        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+        old = F.struct(precedence.alias("precedence"), time).alias("old")
+        stored = self.read().where(F.col(key).between(lowest, highest)).select(key, old)
+        winners = rows.join(stored, key, "left").where(F.isnull("old") | (precedence > F.col("old.precedence")))
+        sides = winners.withColumn("removed", F.expr("explode(IF(old IS NULL, array(false), array(false, true)))"))
+        self.commit(sides.withColumn(time, F.expr(f"IF(removed, old.{time}, {time})")), batch)
 
     def _publish_staged(self) -> None:
         note = files.exists(self.spark, f"{self._staging}/_ready") and files.read_note(self.spark, f"{self._staging}/_batch")

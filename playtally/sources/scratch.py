@@ -31,26 +31,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a shared table and read that back.
 
     This cuts the lineage in a way that survives lost executors, and tells Spark the true size of the rows.
-    The table is removed when the application ends.
+    The table's folder, which is made here, is removed when the application ends.
     """
-    location = new_folder(rows.sparkSession, "step")
-    stored = _store(rows, location)
-    file_system, path = hadoop_path(rows.sparkSession, location)
+    spark = rows.sparkSession
+    own_folder = new_folder(spark, "step")
+    rows.write.parquet(own_folder)
+    file_system, path = hadoop_path(spark, own_folder)
     file_system.deleteOnExit(path)
-    return stored
+    return spark.read.schema(rows.schema).parquet(own_folder)
 
 
 @contextmanager
-def temporary_table(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
-    """Like `materialize`, but the table is removed as soon as the block ends."""
-    location = new_folder(rows.sparkSession, "step")
+def temporary_table(
+    rows: DataFrame, partition_by: str | None = None, reader: SparkSession | None = None
+) -> Iterator[DataFrame]:
+    """Like `materialize`, but removed as soon as the block ends, and optionally read back in another session."""
+    spark = reader or rows.sparkSession
+    own_folder = new_folder(spark, "step")
     try:
-        yield _store(rows, location, partition_by)
+        rows.write.parquet(own_folder, partitionBy=partition_by)
+        yield spark.read.schema(rows.schema).parquet(own_folder)
     finally:
-        file_system, path = hadoop_path(rows.sparkSession, location)
+        file_system, path = hadoop_path(spark, own_folder)
         file_system.delete(path, True)
-
-
-def _store(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
-    rows.write.parquet(location, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,11 +141,17 @@ class DataSet:
         return {table.name: self.read(table) for table in tables}
 
     def discover(self, name: str) -> DataFrame:
-        """A table with the columns and types found in its files. Text files take their declared types."""
+        """A table with the columns and types found in its files, or as declared where the files hold no types."""
         file_format = self.format_of(name)
         if file_format != "parquet" and name in TABLES:
             return self.read(TABLES[name])
-        return self.spark.read.load(self.location(name, file_format), file_format, **_READ_OPTIONS[file_format])
+        try:
+            return self.spark.read.load(self.location(name, file_format), file_format, **_READ_OPTIONS[file_format])
+        except AnalysisException as error:
+            # A partitioned table without rows has no files.
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA" and name in TABLES:
+                return self.read(TABLES[name])
+            raise
 
     def write(self, rows: DataFrame, table: Table, file_format: str = "parquet", mode: str = "overwrite") -> None:
         write_table(rows, self.location(table.name, file_format), table, file_format, mode)

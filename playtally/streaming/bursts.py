@@ -1,16 +1,17 @@
 """A live table of play bursts, in which a late event may extend one burst or join two."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.analytics.bursts import BURST_GAP_SEC, burst_events, bursts_of_slots, play_slots
 from playtally.functions.clock import add_seconds
 from playtally.operators.frames import stack
 from playtally.operators.joins import lookup
-from playtally.sources.partitioned import AppendedTable, PartitionedTable, UpdatedTable
+from playtally.sources.partitioned import AppendedTable, UpdatedTable
 from playtally.sources.schema import GAME_EVENTS, LONG, TIME, Table
+from playtally.sources.scratch import temporary_table
 from playtally.sources.tables import DATE_COLUMN, source_and_target
 from playtally.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, thinned
 
@@ -41,28 +42,29 @@ def stream_play_bursts(
     slots, bursts = AppendedTable(target, PLAY_SLOTS), UpdatedTable(target, PLAY_BURSTS)
 
     def store(events: DataFrame, batch: int) -> None:
-        first_day = _first_day(events, "event_time_utc")
-        if first_day is not None:
+        if bursts.begin(str(batch)) and not events.isEmpty():
             slots.append(play_slots(events), str(batch))
-            bursts.update(str(batch), lambda: _redone_bursts(events, first_day, slots, bursts))
+            _redo_bursts(events, slots, bursts, str(batch))
 
     events = thinned(burst_events(read_stream(source, GAME_EVENTS, pace))).dropDuplicates(["event_id"])
     run_stream(events, store, target, PLAY_BURSTS.name, pace)
     return bursts.read().drop(DATE_COLUMN)
 
 
-def _first_day(rows: DataFrame, time: str) -> date | None:
+def _first_day(rows: DataFrame, time: Column | str) -> date:
     return rows.agg(F.to_date(F.min(time))).first()[0]
 
 
-def _redone_bursts(events: DataFrame, first_day: date, slots: PartitionedTable, bursts: PartitionedTable) -> DataFrame:
-    """The stored bursts that `events` reopen, marked as removed, and the bursts that take their place."""
+def _redo_bursts(events: DataFrame, slots: AppendedTable, bursts: UpdatedTable, batch: str) -> None:
+    """Replace the stored bursts that `events` reopen with those that the slots now give."""
     arrivals = events.groupBy("player_id").agg(F.min("event_time_utc").alias("since"))
-    recent = bursts.read().where(F.col(DATE_COLUMN) >= first_day - timedelta(days=1))
+    recent = bursts.read().where(F.col(DATE_COLUMN) >= _first_day(events, add_seconds("event_time_utc", -BURST_GAP_SEC)))
     reopened = recent.join(arrivals, "player_id").where(add_seconds("burst_end", BURST_GAP_SEC) >= F.col("since"))
 
     starts = stack([arrivals, reopened.selectExpr("player_id", "burst_start AS since")])
-    restarts = starts.groupBy("player_id").agg(F.min("since").alias("since"))
-    candidates = slots.read().where(F.col(DATE_COLUMN) >= _first_day(starts, "since"))
-    redone = bursts_of_slots(lookup(candidates, restarts, "player_id").where("first_at >= since"))
-    return stack([reopened.withColumn("removed", F.lit(True)), redone.withColumn("removed", F.lit(False))])
+    with temporary_table(starts.groupBy("player_id").agg(F.min("since").alias("since"))) as restarts:
+        candidates = slots.read().where(F.col(DATE_COLUMN) >= _first_day(restarts, "since"))
+        affected = lookup(candidates, restarts, "player_id").where("first_at >= since").select(*PLAY_SLOTS.columns)
+        with temporary_table(affected) as affected_slots:
+            redone = bursts_of_slots(affected_slots).withColumn("removed", F.lit(False))
+            bursts.commit(stack([redone, reopened.withColumn("removed", F.lit(True))]), batch)

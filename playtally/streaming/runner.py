@@ -13,7 +13,10 @@ from playtally.sources.tables import DataSet
 
 # State grows with the history, so it belongs on disk rather than on the executors' heap.
 STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -68,7 +71,8 @@ def run_stream(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         # The stream's state has to advance exactly once, whether `store` reads the rows twice or not at all.
-        with temporary_table(batch) as rows:
+        # They are read back in the job's own session, because a stream's session has adaptive execution off.
+        with temporary_table(batch, reader=target.spark) as rows:
             store(rows, number)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
