@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from playtally.session import build_session
-from tests.support import settings
+from tests.awkward import awkward_tables
+from tests.support import settings, write_data_set
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +40,27 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Makes every table count as too large to broadcast, as it would be in production."""
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A small data set full of nulls, copies, ties and broken text. Tests must not change it."""
+    return write_data_set(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data set whose tables all exist and hold no rows."""
+    return write_data_set(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root: Path) -> str:
+    """Half a year of telemetry of some 800 players."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(data_root: Path) -> str:
+    """Half a year of telemetry of some 8,000 players, which is enough to judge estimates and models."""
+    return str(data_root / "sf0.1")

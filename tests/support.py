@@ -4,11 +4,14 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.definitions import definition_sql
@@ -57,10 +60,10 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def _sort_key(row: Sequence) -> list:
+def _sort_key(row: Sequence) -> tuple:
     """Orders rows by their exact values first, so that rounding noise cannot change the order."""
-    exact = [(value is None, value) for value in row if not isinstance(value, float) and value is not None]
-    return [repr(exact), repr([value is None for value in row]), [value for value in row if isinstance(value, float)]]
+    exact = [None if isinstance(value, float) else value for value in row]
+    return repr(exact), [value for value in row if isinstance(value, float)]
 
 
 def _same(left: object, right: object) -> bool:
@@ -87,6 +90,29 @@ def assert_matches_definition(result: DataFrame, query: Callable, data_dir: str
         assert_rows(result, expected.fetchall())
 
 
+def run_sql(data_dir: str | Path, statement: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
+class Crash(Exception):
+    """Stands for a job being stopped."""
+
+
+@contextmanager
+def crashing(owner: object, name: str, on_call: int = 1) -> Iterator[None]:
+    """Make one call of a function or method fail, and expect the block to end with that failure."""
+    original, calls = getattr(owner, name), count(1)
+
+    def fail_once(*args: object, **kwargs: object) -> object:
+        if next(calls) == on_call:
+            raise Crash("stopped on purpose")
+        return original(*args, **kwargs)
+
+    with patch.object(owner, name, fail_once), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def data_files(folder: Path) -> dict[str, int]:
     """The data files under `folder` with their modification times, to tell whether a job touched them."""
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("part-*")}
