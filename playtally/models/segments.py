@@ -1,6 +1,6 @@
 """Engagement segments learned by k-means from how often and how long players play."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +11,11 @@ from playtally.operators.facts import current_sessions, played_seconds
 from playtally.session import persisted, shuffle_partitions
 from playtally.sources.schema import SESSIONS, TEXT, Table
 from playtally.sources.scratch import materialize
-from playtally.sources.tables import small_table, source_and_target
+from playtally.sources.tables import empty_table, small_table, source_and_target
 
 SEGMENTS = ("casual", "midcore", "heavy")
 MEASURES = ("active_days", "sessions_per_day", "minutes_per_session")
+_STARTS = 3
 
 # The saved model. A player's point is (ln(1 + measure) - mean) * factor, for each of the measures.
 SEGMENT_CENTRES = Table(
@@ -44,19 +45,32 @@ def fit_segments(players: DataFrame, seed: int = SEED) -> DataFrame:
     """The rows of `SEGMENT_CENTRES` for `engagement` rows; fewer than three if the players are all alike."""
     spark = players.sparkSession
     logs = [F.log1p(name) for name in MEASURES]
-    count, mean, deviations = players.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    moments = players.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs)))
+    count, mean, deviations = moments.first()
     if count == 0:
-        return small_table(spark, SEGMENT_CENTRES, [])
+        return empty_table(spark, SEGMENT_CENTRES)
     factor = [1 / deviation if deviation > 1e-9 else 0.0 for deviation in deviations]
+    centres = _centres(players, _point(mean, factor), seed) if any(factor) else [[0.0] * len(MEASURES)]
+    return small_table(spark, SEGMENT_CENTRES, [(*named, mean, factor) for named in zip(SEGMENTS, centres)])
 
-    # The seeded start draws rows by position, so positions are tied to the player rather than to input order.
+
+def _centres(players: DataFrame, point: list[Column], seed: int) -> list[list[float]]:
+    """The best of a few k-means runs, ordered by the mean active days of each cluster.
+
+    A single run now and then spends a whole cluster on one outlier, such as the guest account.
+    """
+    spark = players.sparkSession
+    # A seeded start draws rows by position, so positions are tied to the player rather than to input order.
     ordered = players.repartition(shuffle_partitions(spark), "player_id").sortWithinPartitions("player_id")
-    with persisted(ordered.select("active_days", array_to_vector(F.array(*_point(mean, factor))).alias("features"))) as points:
-        model = KMeans(k=len(SEGMENTS), seed=seed, maxIter=100, tol=0.003).fit(points)
-        mean_days = dict(model.transform(points).groupBy("prediction").avg("active_days").collect())
-    centres = model.clusterCenters()
-    named = zip(SEGMENTS, sorted(mean_days, key=lambda cluster: (mean_days[cluster], *centres[cluster])))
-    return small_table(spark, SEGMENT_CENTRES, [(name, centres[cluster].tolist(), mean, factor) for name, cluster in named])
+    with persisted(ordered.select("active_days", array_to_vector(F.array(*point)).alias("features"))) as points:
+
+        def run(start: int) -> KMeansModel:
+            return KMeans(k=len(SEGMENTS), seed=seed + start, maxIter=100, tol=0.005).fit(points)
+
+        best = min(concurrently(spark, run, range(_STARTS)), key=lambda model: model.summary.trainingCost)
+        mean_days = dict(best.transform(points).groupBy("prediction").avg("active_days").collect())
+    centres = [centre.tolist() for centre in best.clusterCenters()]
+    return [centre for _, centre in sorted((days, centres[cluster]) for cluster, days in mean_days.items())]
 
 
 def place_players(players: DataFrame, centres: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -95,6 +96,18 @@ def run_sql(data_dir: str | Path, statement: str) -> list[tuple]:
         return connection.sql(statement).fetchall()
 
 
+def exact_page_rank(nodes: Sequence[int], edges: Iterable[tuple[int, int, int]]) -> dict[int, float]:
+    """PageRank over (source, target, weight) edges, by solving its linear system directly."""
+    index = {node: position for position, node in enumerate(nodes)}
+    weights = np.zeros((len(nodes), len(nodes)))
+    for source, target, weight in edges:
+        weights[index[source], index[target]] += weight
+    weights[weights.sum(axis=1) == 0] = 1
+    passing = weights / weights.sum(axis=1, keepdims=True)
+    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * passing.T, np.full(len(nodes), 0.15 / len(nodes)))
+    return dict(zip(nodes, scores))
+
+
 class Crash(Exception):
     """Stands for a job being stopped."""
 

@@ -6,7 +6,6 @@ import statistics
 from collections import Counter, defaultdict
 from datetime import date
 
-import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from playtally.operators.joins import lookup
 from playtally.operators.running import exact_medians, with_earlier
 from playtally.operators.sampling import draw_variants, sample_daily
 from playtally.sources.schema import MATCH_REPORTS, SESSION_REPORTS
-from tests.support import assert_rows, at, frame, settings
+from tests.support import assert_rows, at, exact_page_rank, frame, settings
 
 ROWS = 30_000
 
@@ -118,18 +117,6 @@ def test_components_follow_long_chains_and_stars(spark, no_broadcast):
     assert_rows(found, expected)
 
 
-def exact_page_rank(nodes, edges):
-    """Solves the linear system directly."""
-    index = {node: position for position, node in enumerate(nodes)}
-    weights = np.zeros((len(nodes), len(nodes)))
-    for source, target, weight in edges:
-        weights[index[source], index[target]] += weight
-    weights[weights.sum(axis=1) == 0] = 1
-    passing = weights / weights.sum(axis=1, keepdims=True)
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * passing.T, np.full(len(nodes), 0.15 / len(nodes)))
-    return dict(zip(nodes, scores))
-
-
 def test_page_rank_meets_its_tolerance_with_a_hub_a_trap_and_dead_ends(spark, no_broadcast):
     edges = [*((0, leaf, 1 + leaf % 3) for leaf in range(1, 60)), (1, 0, 1), (2, 70, 5), (70, 71, 1), (71, 70, 1)]
     ranked = page_rank(spark.range(80).toDF("node"), spark.createDataFrame(edges, "source long, target long, weight long"))
