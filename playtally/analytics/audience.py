@@ -72,26 +72,21 @@ def growth_accounting(sessions: DataFrame) -> DataFrame:
     """Each Monday-to-Sunday week's active players as new, retained and returned ones, and those who lapsed."""
     week, own_weeks = F.col("week_start"), Window.partitionBy("player_id").orderBy("week_start")
     previous, following = F.lag(week).over(own_weeks), F.lead(week).over(own_weeks)
-    arrival = F.when(previous.isNull(), "new_players").when(previous == week - WEEK_DAYS, "retained").otherwise("returned")
+    arrival = (
+        F.when(previous.isNull(), "new_players").when(previous == week - WEEK_DAYS, "retained").otherwise("returned")
+    )
     departure = F.when(~following.eqNullSafe(week + WEEK_DAYS), "lapsed")
+    this_week = record(week_start=week, move=F.col("arrival"))
+    next_week = record(week_start=week + WEEK_DAYS, move=F.col("departure"))
+    played = activity(sessions).select("player_id", monday("day").alias("week_start"))
     moves = (
-        activity(sessions)
-        .select("player_id", monday("day").alias("week_start"))
-        .distinct()
-        .select(week, arrival.alias("arrival"), departure.alias("departure"))
-        .select(
-            rows_of(
-                [
-                    record(week_start=week, move=F.col("arrival")),
-                    record(week_start=week + WEEK_DAYS, move=F.col("departure")),
-                ]
-            )
-        )
+        played.distinct()
+        .withColumns({"arrival": arrival, "departure": departure})
+        .select(rows_of([this_week, next_week]))
     )
     kinds = ("new_players", "retained", "returned", "lapsed")
     counts = moves.groupBy(week).agg(*(F.count_if(F.col("move") == kind).alias(kind) for kind in kinds))
-    weeks = calendar(activity(sessions).select(monday("day").alias("week_start")), "week_start", WEEK_DAYS)
-    every_week = weeks.join(counts, "week_start", "left").fillna(0)
+    every_week = calendar(played, "week_start", WEEK_DAYS).join(counts, "week_start", "left").fillna(0)
     return every_week.selectExpr("week_start", "new_players + retained + returned AS active", *kinds)
 
 

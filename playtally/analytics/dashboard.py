@@ -97,7 +97,8 @@ def dashboard_series(kpis: Kpis, variants: Sequence[str] = CHART_VARIANTS) -> Da
     means = avg_d1_by_variant(kpis[AB_RETENTION.name], variants).withColumn(
         "place", F.array_position(F.lit(list(variants)), F.col("variant")).cast("int")
     )
-    return over_time.unionByName(bars("Avg D1 retention by variant", means, "variant", "avg_d1_retention", order="place"))
+    by_variant = bars("Avg D1 retention by variant", means, "variant", "avg_d1_retention", order="place")
+    return over_time.unionByName(by_variant)
 
 
 def monthly_overview(kpis: Kpis) -> DataFrame:

@@ -70,7 +70,8 @@ def ab_retention_significance(
     lift = F.expr("rate - control.rate")
     pooled = F.expr("(retained + control.retained) / (players + control.players)")
     error = F.sqrt(pooled * (1 - pooled) * F.expr("1 / players + 1 / control.players"))
-    return _with_control(arms, "horizon_days").select(*arms.columns, lift.alias("lift"), F.try_divide(lift, error).alias("z_score"))
+    compared = _with_control(arms, "horizon_days")
+    return compared.select(*arms.columns, lift.alias("lift"), F.try_divide(lift, error).alias("z_score"))
 
 
 def ab_revenue_comparison(purchases: DataFrame, assignments: DataFrame) -> DataFrame:

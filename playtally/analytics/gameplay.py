@@ -16,31 +16,49 @@ FUNNEL_EVENTS = ("match_start", "match_end", "level_up", "shop_open")
 FUNNEL_STEPS = ("account", *FUNNEL_EVENTS, "purchase")
 
 
-def onboarding_funnel(players: DataFrame, events: DataFrame, purchases: DataFrame, within_hours: int = 168) -> DataFrame:
+def onboarding_funnel(
+    players: DataFrame, events: DataFrame, purchases: DataFrame, within_hours: int = 168
+) -> DataFrame:
     """Per platform, how many new accounts reach each funnel step, in order and soon enough after creation.
 
     The facts are scanned once, keeping only each account's first hours. Every step is then a join and a
     minimum over its own rows, so no player's history is ever gathered in one place.
     """
-    played = events.select("player_id", F.lower("event_type").alias("step_name"), F.col("event_time_utc").alias("at"))
-    paid = purchases.where("price_eur > 0").selectExpr("player_id", "'purchase' AS step_name", "purchase_time_utc AS at")
-    occurrences = stack([played.where(F.col("step_name").isin(*FUNNEL_EVENTS)), paid])
-    in_time = (F.col("at") >= F.col("created_at_utc")) & (F.col("at") < add_hours("created_at_utc", within_hours))
-    accounts = players.select("player_id", "platform", "created_at_utc")
-    early = materialize(lookup(occurrences, accounts, "player_id").where(in_time).select(*occurrences.columns))
-
-    reached = [accounts.withColumnRenamed("created_at_utc", "reached_at")]
+    occurrences = materialize(_early_occurrences(players, events, purchases, within_hours))
+    reached = players.selectExpr("player_id", "platform", "'account' AS step_name", "created_at_utc AS reached_at")
+    arrivals = [reached]
     for name in FUNNEL_STEPS[1:]:
-        in_order = lookup(early.where(F.col("step_name") == name), reached[-1], "player_id").where("at >= reached_at")
-        reached.append(materialize(in_order.groupBy("player_id", "platform").agg(F.min("at").alias("reached_at"))))
-
-    arrivals = stack(rows.select("platform", F.lit(name).alias("step_name")) for name, rows in zip(FUNNEL_STEPS, reached))
-    counts = arrivals.groupBy("platform").agg(*(F.count_if(F.col("step_name") == name).alias(name) for name in FUNNEL_STEPS))
-    steps = (
-        record(step=step, step_name=name, players=F.col(name), conversion=F.try_divide(name, before) if before else None)
-        for step, (before, name) in enumerate(zip((None, *FUNNEL_STEPS), FUNNEL_STEPS), start=1)
+        candidates = lookup(occurrences.where(F.col("step_name") == name), reached.drop("step_name"), "player_id")
+        reached = materialize(
+            candidates.where("at >= reached_at")
+            .groupBy("player_id", "platform", "step_name")
+            .agg(F.min("at").alias("reached_at"))
+        )
+        arrivals.append(reached)
+    return _funnel_rows(stack(arrivals))
+
+
+def _early_occurrences(players: DataFrame, events: DataFrame, purchases: DataFrame, within_hours: int) -> DataFrame:
+    """`player_id`, `step_name` and the time `at` of every step taken within an account's first hours."""
+    played = events.selectExpr("player_id", "lower(event_type) AS step_name", "event_time_utc AS at")
+    paid = purchases.where("price_eur > 0").selectExpr("player_id", "'purchase'", "purchase_time_utc")
+    occurrences = played.where(F.col("step_name").isin(*FUNNEL_EVENTS)).union(paid)
+    return (
+        lookup(occurrences, players.select("player_id", "created_at_utc"), "player_id")
+        .where(F.col("at") < add_hours("created_at_utc", within_hours))
+        .drop("created_at_utc")
     )
-    return counts.select("platform", rows_of(steps))
+
+
+def _funnel_rows(arrivals: DataFrame) -> DataFrame:
+    """A row for every platform and step, also for steps that nobody reached."""
+    counts = [F.count_if(F.col("step_name") == name).alias(name) for name in FUNNEL_STEPS]
+    conversions = [None, *map(F.try_divide, FUNNEL_STEPS[1:], FUNNEL_STEPS)]
+    steps = [
+        record(step=step, step_name=name, players=F.col(name), conversion=conversion)
+        for step, (name, conversion) in enumerate(zip(FUNNEL_STEPS, conversions), start=1)
+    ]
+    return arrivals.groupBy("platform").agg(*counts).select("platform", rows_of(steps))
 
 
 def _first_event(event_type: str, *details: str) -> Column:
@@ -93,8 +111,11 @@ def season_leaderboard(events: DataFrame, places: int = 100) -> DataFrame:
     )
     # With a constant limit on the row number, each task sends only its own best rows into the shuffle.
     ranking = Window.partitionBy("season_id", "game_mode").orderBy(F.desc("wins"), "matches", "player_id")
-    placed = records.select("season_id", "game_mode", F.row_number().over(ranking).alias("place"), "player_id", "wins", "matches")
-    return placed.where(F.col("place") <= places)
+    return (
+        records.withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= places)
+        .select("season_id", "game_mode", "place", "player_id", "wins", "matches")
+    )
 
 
 def level_progression(events: DataFrame, players: DataFrame) -> DataFrame:

@@ -37,7 +37,9 @@ def _play_time(sessions: DataFrame) -> DataFrame:
 
 def _progress(events: DataFrame) -> DataFrame:
     ended_match = F.when(is_event("match_end"), F.col("match_id"))
-    return events.groupBy("player_id").agg(F.count_distinct(ended_match).alias("matches"), F.max("level").alias("top_level"))
+    return events.groupBy("player_id").agg(
+        F.count_distinct(ended_match).alias("matches"), F.max("level").alias("top_level")
+    )
 
 
 def _spend(purchases: DataFrame) -> DataFrame:

@@ -46,7 +46,9 @@ def active_column(horizon: int) -> str:
     return f"day{horizon}_active"
 
 
-def returns_per_player(days: DataFrame, weight: str | None = None, horizons: Sequence[int] = RETENTION_HORIZONS) -> DataFrame:
+def returns_per_player(
+    days: DataFrame, weight: str | None = None, horizons: Sequence[int] = RETENTION_HORIZONS
+) -> DataFrame:
     """Per player: `first_day`, their share of `cohort_size`, and their activity at each horizon.
 
     `days` has one row per player and day. With `weight`, a day counts as that column; without it, a player
@@ -61,10 +63,14 @@ def returns_per_player(days: DataFrame, weight: str | None = None, horizons: Seq
 
 def with_retention_rates(counts: DataFrame, size: str, horizons: Sequence[int] = RETENTION_HORIZONS) -> DataFrame:
     """Add `d<N>_retention`: the activity at each horizon divided by the column `size`."""
-    return counts.withColumns({f"d{horizon}_retention": F.try_divide(active_column(horizon), size) for horizon in horizons})
+    return counts.withColumns(
+        {f"d{horizon}_retention": F.try_divide(active_column(horizon), size) for horizon in horizons}
+    )
 
 
-def cohort_retention(returns: DataFrame, assignments: DataFrame, horizons: Sequence[int] = RETENTION_HORIZONS) -> DataFrame:
+def cohort_retention(
+    returns: DataFrame, assignments: DataFrame, horizons: Sequence[int] = RETENTION_HORIZONS
+) -> DataFrame:
     """Add up `returns_per_player` per experiment, variant and first day. Cohorts too young to tell report 0."""
     counts = (
         returns.join(enrolments(assignments), "player_id")

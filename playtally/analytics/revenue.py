@@ -45,7 +45,9 @@ def player_spend(players: DataFrame, purchases: DataFrame) -> DataFrame:
 def _player_periods(sessions: DataFrame, purchases: DataFrame, grain: Grain) -> DataFrame:
     """Per player and period `start`: whether they `played`, whether they `paid`, and their `cents`."""
     played = activity(sessions).select("player_id", grain.start("day").alias("start"), F.lit(True).alias("played"))
-    bought = player_purchases(purchases).select("player_id", grain.start("purchase_time_utc").alias("start"), "price_eur")
+    bought = player_purchases(purchases).select(
+        "player_id", grain.start("purchase_time_utc").alias("start"), "price_eur"
+    )
     return (
         stack([played, bought])
         .groupBy("player_id", "start")

@@ -41,7 +41,8 @@ def peak_concurrency(sessions: DataFrame) -> DataFrame:
 
 def season_summary(sessions: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per season: audience, carry-over from the season before, play time, and revenue made in its sessions."""
-    spend = unique_purchases(purchases, "session_id", "price_eur").groupBy("session_id").agg(F.sum("price_eur").alias("cents"))
+    sales = unique_purchases(purchases, "session_id", "price_eur")
+    spend = sales.groupBy("session_id").agg(F.sum("price_eur").alias("cents"))
     seasonal = materialize(
         current_sessions(sessions)
         .where(present("season_id"))
@@ -101,5 +102,6 @@ def client_version_adoption(sessions: DataFrame) -> DataFrame:
             F.count_distinct("player_id").alias("players"),
             F.count_if(F.isnull("session_end_utc")).alias("unclosed"),
         )
-        .select("day", "platform", "client_version", "session_count", "players", share.alias("session_share"), "unclosed")
+        .withColumn("session_share", share)
+        .select("day", "platform", "client_version", "session_count", "players", "session_share", "unclosed")
     )

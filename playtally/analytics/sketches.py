@@ -61,6 +61,7 @@ def approx_heavy_players(events: DataFrame, share: float = 0.01) -> DataFrame:
         events.where(present("player_id", "received_at"))
         .groupBy(month_start("received_at").alias("start"))
         .agg(heaviest.alias("heaviest"), F.count("*").alias("month_rows"))
-        .select(month_key("start").alias("month"), F.inline("heaviest").alias("player_id", "row_estimate"), "month_rows")
+        .withColumn("month", month_key("start"))
+        .select("month", F.inline("heaviest").alias("player_id", "row_estimate"), "month_rows")
         .where(F.col("row_estimate") >= 0.75 * share * F.col("month_rows"))
     )

@@ -4,7 +4,8 @@ WITH current_sessions AS (
         AND player_id IS NOT NULL AND session_start_utc IS NOT NULL
 ), seasonal AS (
     SELECT s.*,
-        EXISTS (FROM current_sessions o WHERE o.player_id = s.player_id AND o.season_id = s.season_id - 1) AS played_before,
+        EXISTS (FROM current_sessions o WHERE o.player_id = s.player_id
+            AND o.season_id = s.season_id - 1) AS played_before,
         (SELECT sum(price_eur) FROM (SELECT DISTINCT * FROM purchases) p WHERE p.session_id = s.session_id) AS cents
     FROM current_sessions s
     WHERE season_id IS NOT NULL

@@ -6,7 +6,8 @@ WITH current_sessions AS (
     SELECT DISTINCT * FROM purchases
     WHERE player_id IS NOT NULL AND purchase_time_utc IS NOT NULL AND price_eur IS NOT NULL
 ), facts AS (
-    SELECT true AS played, session_id AS id, player_id, session_start_utc AS moment, 0 AS price_eur FROM current_sessions
+    SELECT true AS played, session_id AS id, player_id, session_start_utc AS moment, 0 AS price_eur
+    FROM current_sessions
     UNION ALL
     SELECT false, purchase_id, player_id, purchase_time_utc, price_eur FROM player_sales
 ), credited AS (

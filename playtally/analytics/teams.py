@@ -91,7 +91,9 @@ def team_networks(teams: DataFrame, memberships: DataFrame) -> DataFrame:
         .join(residents, "team_id", "left")
         .select("team_id", F.coalesce("component", "team_id").alias("network_id"), "residents")
     )
-    sizes = placed.groupBy("network_id").agg(F.count("*").alias("network_teams"), total("residents").alias("network_players"))
+    sizes = placed.groupBy("network_id").agg(
+        F.count("*").alias("network_teams"), total("residents").alias("network_players")
+    )
     return lookup(placed, sizes, "network_id").select("team_id", *sizes.columns)
 
 
@@ -115,5 +117,9 @@ def team_transfer_rank(teams: DataFrame, memberships: DataFrame) -> DataFrame:
     return (
         stack(parts)
         .groupBy("team_id")
-        .agg(total("arrived").alias("transfers_in"), total("departed").alias("transfers_out"), F.max("score").alias("score"))
+        .agg(
+            total("arrived").alias("transfers_in"),
+            total("departed").alias("transfers_out"),
+            F.max("score").alias("score"),
+        )
     )

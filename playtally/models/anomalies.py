@@ -55,9 +55,9 @@ def account_measures(sessions: DataFrame, events: DataFrame, purchases: DataFram
             F.max("countries").alias("countries_in_a_day"),
         )
     )
-    ended = is_event("match_end")
+    ended = is_event("match_end").alias("ended")
     doings = (
-        unique_events(events.where(present("player_id")), "player_id", ended.alias("ended"), "match_outcome", *currency_changes())
+        unique_events(events.where(present("player_id")), "player_id", ended, "match_outcome", *currency_changes())
         .groupBy("player_id")
         .agg(
             F.count("*").alias("events"),

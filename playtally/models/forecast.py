@@ -39,7 +39,8 @@ def forecast(daily: DataFrame, first_day: date, days: int) -> DataFrame:
 
     decay = 0.5 ** (1 / _HALF_LIFE_DAYS)
     exposure = sum(decay**past * factors[day.weekday()] for past, day in recent.items())
-    levels = history.groupBy("country_code").agg((total(F.col("dau") * decay**age, is_recent) / exposure).alias("level"))
+    level = total(F.col("dau") * decay**age, is_recent) / exposure
+    levels = history.groupBy("country_code").agg(level.alias("level"))
     ahead = (first_day + timedelta(days=step) for step in range(days))
     return levels.select(
         "country_code", rows_of(record(day=day, forecast_dau=F.col("level") * factors[day.weekday()]) for day in ahead)

@@ -66,7 +66,8 @@ def first_purchase_examples(
         .groupBy("player_id")
         .agg(*(total("count", F.col("kind") == name).alias(f"x_{name}") for name in _COUNTED_EVENTS))
     )
-    first_paid = purchases.where("price_eur > 0").groupBy("player_id").agg(F.to_date(F.min("purchase_time_utc")).alias("day"))
+    paid = purchases.where("price_eur > 0")
+    first_paid = paid.groupBy("player_id").agg(F.to_date(F.min("purchase_time_utc")).alias("day"))
     non_payers = play.join(first_paid, "player_id", "left").where(F.isnull("day") | ~FIRST_PURCHASE.observes())
     converted = F.isnotnull("day") & FIRST_PURCHASE.judges()
     return _labelled(non_payers.join(doings, "player_id", "left"), converted, players, test_from)

@@ -10,7 +10,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.columns import present
+from playtally.functions.columns import present, record
 from playtally.operators.facts import products
 from playtally.operators.frames import stack
 from playtally.operators.joins import lookup
@@ -83,38 +83,49 @@ class Recommender:
         """Learn from `owned`, the distinct `player_id` and `product_id` of past purchases."""
         self._owned, self._product_ids = owned, product_ids
         vectorizer = CountVectorizerModel.from_vocabulary(product_ids, inputCol="owned", outputCol="basket")
-        self._baskets = vectorizer.transform(owned.groupBy("player_id").agg(F.collect_list("product_id").alias("owned")))
+        lists = owned.groupBy("player_id").agg(F.collect_list("product_id").alias("owned"))
+        self._baskets = vectorizer.transform(lists)
 
     def personal_offers(self, places: int) -> DataFrame:
         """Each player's best-scored products among those they do not own."""
         together = (
             self._baskets.select(F.explode("owned").alias("product_id"), "basket")
             .groupBy("product_id")
-            .agg(vector_to_array(Summarizer.sum(F.col("basket"))).alias("shared"), F.count("*").alias("buyers"))
+            .agg(_sum_of_vectors("basket").alias("shared"), F.count("*").alias("buyers"))
         )
-        shares = F.transform("shared", lambda shared: F.rint(F.rint(shared) * _AFFINITY_UNITS / F.col("buyers")))
+        shares = F.transform("shared", lambda shared: F.rint(shared * _AFFINITY_UNITS / F.col("buyers")))
         affinities = materialize(together.select("product_id", array_to_vector(shares).alias("affinity")))
         summed = (
             lookup(self._owned, affinities, "product_id")
             .groupBy("player_id")
-            .agg(F.collect_list("product_id").alias("owned"), vector_to_array(Summarizer.sum(F.col("affinity"))).alias("sums"))
+            .agg(F.collect_list("product_id").alias("owned"), _sum_of_vectors("affinity").alias("sums"))
         )
-        scores = F.transform("sums", lambda units: F.rint(units) / _AFFINITY_UNITS / F.size("owned"))
+        scores = F.transform("sums", lambda units: units / _AFFINITY_UNITS / F.size("owned"))
         return self._best(summed, scores, places)
 
     def popular_offers(self, places: int) -> DataFrame:
         """The baseline: each player's products with most buyers among those they do not own."""
         buyers = dict(self._owned.groupBy("product_id").count().collect())
-        return self._best(self._baskets, F.lit([float(buyers.get(name, 0)) for name in self._product_ids]), places)
+        scores = F.lit([float(buyers.get(product_id, 0)) for product_id in self._product_ids])
+        return self._best(self._baskets, scores, places)
 
     def _best(self, players: DataFrame, scores: Column, places: int) -> DataFrame:
-        ranked = F.zip_with(scores, F.lit(self._product_ids), lambda score, name: F.struct((-score).alias("rank"), name.alias("name")))
-        best = F.slice(F.sort_array(F.filter(ranked, lambda offer: ~F.array_contains("owned", offer["name"]))), 1, places)
-        return players.select("player_id", F.posexplode(best)).selectExpr(
-            "player_id", "pos + 1 AS place", "col.name AS product_id", "abs(col.rank) AS score"
+        def offer(score: Column, product_id: Column) -> Column:
+            return record(rank=-score, product_id=product_id, score=score)
+
+        offers = F.zip_with(scores, F.lit(self._product_ids), offer)
+        unowned = F.filter(offers, lambda candidate: ~F.array_contains("owned", candidate["product_id"]))
+        best = F.posexplode(F.slice(F.sort_array(unowned), 1, places)).alias("position", "offer")
+        return players.select("player_id", best).selectExpr(
+            "player_id", "position + 1 AS place", "offer.product_id", "offer.score"
         )
 
 
+def _sum_of_vectors(column: str) -> Column:
+    """Aggregates vectors of whole numbers to an array of their exact sums."""
+    return F.transform(vector_to_array(Summarizer.sum(F.col(column))), F.rint)
+
+
 def hit_rates(offers: dict[str, DataFrame], bought_later: DataFrame) -> DataFrame:
     """One row: the players who later bought a product new to them, and per method the share it had offered one."""
     marked = [rows.select("player_id", "product_id", F.lit(name).alias("seen_in")) for name, rows in offers.items()]
@@ -131,7 +142,12 @@ def hit_rates(offers: dict[str, DataFrame], bought_later: DataFrame) -> DataFram
 
 
 def recommend_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, offers_from: date = OFFERS_FROM, places: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    offers_from: date = OFFERS_FROM,
+    places: int = 5,
 ) -> DataFrame:
     """Write the next products to offer each payer, and a report of their hit rate beside that of best sellers."""
     source, target = source_and_target(spark, data_dir, output_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playtally.functions.columns import record, total
 from playtally.game import SEED
 from playtally.operators.facts import current_sessions, played_seconds
-from playtally.session import persisted, shuffle_partitions
+from playtally.session import concurrently, persisted, shuffle_partitions
 from playtally.sources.schema import SESSIONS, TEXT, Table
 from playtally.sources.scratch import materialize
 from playtally.sources.tables import empty_table, small_table, source_and_target
@@ -85,7 +85,9 @@ def place_players(players: DataFrame, centres: DataFrame) -> DataFrame:
     return players.withColumn("segment", nearest)
 
 
-def cluster_players(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = SEED) -> DataFrame:
+def cluster_players(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = SEED
+) -> DataFrame:
     """Sort players into casual, midcore and heavy ones, and save the centres for placing new players."""
     source, target = source_and_target(spark, data_dir, output_dir)
     players = materialize(engagement(source.read(SESSIONS)))

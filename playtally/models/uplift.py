@@ -89,7 +89,8 @@ def _magnitude(amount: str, base: int) -> Column:
 def _with_terms(rows: DataFrame) -> DataFrame:
     """Each trait acts once for the whole experiment and once more for the variant, which is its uplift."""
     shared = F.transform("traits", lambda trait: F.concat_ws("|", "experiment_name", trait))
-    return rows.withColumn("terms", F.concat(shared, F.transform(shared, lambda term: F.concat_ws("|", term, "variant"))))
+    own = F.transform(shared, lambda term: F.concat_ws("|", term, "variant"))
+    return rows.withColumn("terms", F.concat(shared, own))
 
 
 def fit_rules(examples: DataFrame, min_players: int = 50) -> DataFrame:
@@ -139,8 +140,9 @@ def fit_rules(examples: DataFrame, min_players: int = 50) -> DataFrame:
 
 def apply_rules(examples: DataFrame, rules: DataFrame) -> DataFrame:
     """Add each player's `recommended_variant` and `uplift_eur`. Where no rule applies, control stays."""
-    ruled = lookup(examples, rules, ["experiment_name", "traits"], "left")
-    return ruled.fillna({"recommended_variant": CONTROL, "uplift_eur": 0.0}).withColumnRenamed("variant", "assigned_variant")
+    assigned = examples.withColumnRenamed("variant", "assigned_variant")
+    ruled = lookup(assigned, rules, ["experiment_name", "traits"], "left")
+    return ruled.fillna({"recommended_variant": CONTROL, "uplift_eur": 0.0})
 
 
 def policy_value(targeting: DataFrame) -> DataFrame:

@@ -62,7 +62,8 @@ def label_points(points: DataFrame, intervals: DataFrame, key: str) -> DataFrame
     """
     borders = intervals.select(key, F.explode(F.array("start", "end")).alias("tick")).where(F.col("tick") < OPEN_END)
     labels = stack([borders, covering_intervals(borders.distinct(), intervals, key)])
-    changes = materialize(labels.groupBy(key, "tick").agg(F.struct("tick", F.max("label").alias("label")).alias("change")))
+    change = F.struct("tick", F.max("label").alias("label"))
+    changes = materialize(labels.groupBy(key, "tick").agg(change.alias("change")))
     merged = stack([changes, points]).withColumn("is_point", F.isnull("change"))
     order = ["tick", "is_point", *(name for name in points.columns if name not in (key, "tick"))]
     labelled = with_earlier(merged, [key], order, maxima={"latest": F.col("change")})

@@ -93,7 +93,9 @@ def match_events(levelled_matches: DataFrame) -> DataFrame:
         metadata_json=END_NOTE,
     )
     events = levelled_matches.select("player_id", "session_id", "game_mode", "level", "match_id", rows_of([start, end]))
-    return events.where(present("event_time_utc")).withColumns({"soft_currency_purchased": F.lit(0), "hard_delta": F.lit(0)})
+    return events.where(present("event_time_utc")).withColumns(
+        {"soft_currency_purchased": F.lit(0), "hard_delta": F.lit(0)}
+    )
 
 
 def price_purchases(receipts: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -73,7 +73,8 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     searched = rows.join(F.broadcast(cuts), list(keys), "left").withColumns({"_position": position, "_slice": F.lit(0)})
     for power in reversed(range(cut_count.bit_length())):
         step = 2**power
-        searched = searched.withColumn("_slice", F.expr(f"_slice + IF(get(_cuts, _slice + {step - 1}) < _position, {step}, 0)"))
+        advanced = F.expr(f"_slice + IF(get(_cuts, _slice + {step - 1}) < _position, {step}, 0)")
+        searched = searched.withColumn("_slice", advanced)
     return searched.select(
         *rows.columns, F.isnotnull("_cuts").alias("_is_cut"), computed_once(F.col("_slice")).alias("_slice")
     )

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.periods import month_start
+from playtally.functions.periods import month_key
 from playtally.sources.progress import Progress
 from playtally.sources.scratch import temporary_table
 
@@ -27,19 +27,18 @@ def for_each_month(rows: DataFrame, progress: Progress, apply: Callable[[Batch],
     A commit records how many rows had been received up to the month's end. If more turn up, as they do in the
     running month, that month and the later ones are applied again, so `apply` has to be safe to repeat.
     """
-    dated = rows.withColumn("arrival", month_start("received_at"))
+    dated = rows.withColumn("arrival", month_key("received_at"))
     counts = dict(dated.groupBy("arrival").count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} rows have no received_at and so belong to no batch")
     months = sorted(counts)
     stamps = map(str, accumulate(counts[month] for month in months))
-    pending = {month: stamp for month, stamp in zip(months, stamps) if not progress.is_done(month.isoformat()[:7], stamp)}
+    pending = {month: stamp for month, stamp in zip(months, stamps) if not progress.is_done(month, stamp)}
     if not pending:
         return
 
     # Splitting the input once spares every batch a scan of all months.
     with temporary_table(dated.where(F.col("arrival") >= min(pending)), partition_by="arrival") as arrivals:
         for month, stamp in pending.items():
-            batch = Batch(month.isoformat()[:7], stamp, arrivals.where(F.col("arrival") == month).drop("arrival"))
-            apply(batch)
-            progress.mark_done(batch.month, stamp)
+            apply(Batch(month, stamp, arrivals.where(F.col("arrival") == month).drop("arrival")))
+            progress.mark_done(month, stamp)

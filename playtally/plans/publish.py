@@ -16,7 +16,12 @@ from playtally.sources.schema import (
     TEAM_MEMBERSHIPS,
     Table,
 )
-from playtally.sources.tables import DataSet, read_table, source_and_target
+from playtally.sources.tables import DataSet, read_table, source_and_target, write_table
+
+
+def _kpi_location(published: DataSet, dataset: Table) -> str:
+    """The same folder for every format, so that an export always replaces the one before."""
+    return published.within(dataset.name).folder
 
 
 def write_kpis(source: DataSet, target: DataSet, file_format: str = "parquet") -> None:
@@ -26,7 +31,8 @@ def write_kpis(source: DataSet, target: DataSet, file_format: str = "parquet") -
         kpis = dashboard.compute_kpis(daily_sessions, purchases, assignments)
 
         def write(dataset: Table) -> None:
-            target.write(kpis[dataset.name].orderBy(*dataset.primary_key), dataset, file_format)
+            ordered = kpis[dataset.name].orderBy(*dataset.primary_key)
+            write_table(ordered, _kpi_location(target, dataset), dataset, file_format)
 
         concurrently(source.spark, write, KPI_DATASETS)
 
@@ -34,7 +40,7 @@ def write_kpis(source: DataSet, target: DataSet, file_format: str = "parquet") -
 def read_kpis(published: DataSet, file_format: str = "parquet") -> dashboard.Kpis:
     """The five KPI datasets as published in that format. A missing one is an error."""
     return {
-        dataset.name: read_table(published.spark, published.location(dataset.name, file_format), dataset, file_format)
+        dataset.name: read_table(published.spark, _kpi_location(published, dataset), dataset, file_format)
         for dataset in KPI_DATASETS
     }
 

@@ -30,7 +30,8 @@ WITH enrolments AS (
     UNION ALL
     SELECT 'MAU', min(day), strftime(day, '%b'), count(DISTINCT player_id) FROM session_days GROUP BY year(day), 3
     UNION ALL
-    SELECT 'Revenue per day (EUR)', min(purchase_time_utc), strftime(purchase_time_utc, '%Y-%m-%d'), sum(price_eur) / 100
+    SELECT 'Revenue per day (EUR)', min(purchase_time_utc), strftime(purchase_time_utc, '%Y-%m-%d'),
+        sum(price_eur) / 100
     FROM sales
     GROUP BY 3
 )

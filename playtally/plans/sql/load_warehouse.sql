@@ -88,7 +88,8 @@ WITH complete_players AS (
         (SELECT count(*) FROM linked_purchases), 0
     FROM complete_purchases
     UNION ALL
-    SELECT 'experiment_assignments', (SELECT count(*) FROM experiment_assignments), count(*), count(*) FILTER (version = 1),
+    SELECT 'experiment_assignments', (SELECT count(*) FROM experiment_assignments), count(*),
+        count(*) FILTER (version = 1),
         (SELECT count(*) FROM linked_experiment_assignments), 0
     FROM complete_experiment_assignments
 )

@@ -128,5 +128,7 @@ def _account(table: Table, raw: DataFrame, loaded: DataFrame, rejected: DataFram
             rejected.select("outcome", "row_count"),
         ]
     )
-    counts = (f"coalesce(sum(row_count) FILTER (WHERE outcome = '{name}'), 0) AS {name}" for name in ("rows_in", *OUTCOMES))
+    counts = (
+        f"coalesce(sum(row_count) FILTER (WHERE outcome = '{name}'), 0) AS {name}" for name in ("rows_in", *OUTCOMES)
+    )
     return entries.selectExpr(f"'{table.name}' AS table_name", *counts)

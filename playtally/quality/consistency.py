@@ -38,7 +38,9 @@ def facts_outside_sessions(events: DataFrame, purchases: DataFrame, sessions: Da
         _as_facts(rows.where(present("session_id")), table, "session_id", "player_id")
         for rows, table in ((events, GAME_EVENTS), (purchases, PURCHASES))
     )
-    spans = current_sessions(sessions).selectExpr("session_id", "player_id AS owner", "session_start_utc", "session_end_utc")
+    spans = current_sessions(sessions).selectExpr(
+        "session_id", "player_id AS owner", "session_start_utc", "session_end_utc"
+    )
     problem = (
         F.when(F.expr("player_id <> owner"), "other_player")
         .when(F.expr("at < session_start_utc"), "before_start")
@@ -113,9 +115,8 @@ def purchase_price_audit(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
         F.when(differs("grants_soft_amount", "soft_grant") | differs("grants_hard_amount", "hard_grant"), "grants"),
     )
     problems = F.when(F.isnull("sku"), F.lit(["unknown_product"])).otherwise(departures)
-    audited = purchases.select("purchase_id", "product_id", "product_type", "price_eur", "grants_soft_amount", "grants_hard_amount")
     return (
-        lookup(audited, listed, "product_id", "left")
+        lookup(purchases, listed, "product_id", "left")
         .select("purchase_id", F.explode(problems).alias("problem"), "product_id", "price_eur", "list_cents")
         .where(present("problem"))
         .distinct()

@@ -39,7 +39,8 @@ def orphan_rows(rows: DataFrame, table: Table, column: str, parent: DataFrame) -
     children = rows.where(F.isnotnull(column)).select(*dict.fromkeys((*table.primary_key, column)))
     return (
         lookup(children, parent.select(column).distinct(), column, "left_anti")
-        .groupBy(_table_name(table), F.lit(column).alias("column_name"), _row_key(table), F.col(column).alias("missing_id"))
+        .withColumns({"column_name": F.lit(column), "missing_id": F.col(column)})
+        .groupBy(_table_name(table), "column_name", _row_key(table), "missing_id")
         .agg(F.count("*").alias("row_count"))
     )
 

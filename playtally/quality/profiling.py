@@ -2,34 +2,25 @@
 
 from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.analytics.sketches import SKETCH_PRECISION
 from playtally.functions.columns import computed_once, total
 from playtally.functions.parsing import json_members, json_string, json_type
 from playtally.operators.facts import unique_events
 from playtally.operators.frames import stack
 from playtally.session import concurrently
-from playtally.sources.schema import TABLES, Table
+from playtally.sources.schema import LONG, TABLES, TEXT, Table
+from playtally.sources.tables import empty_table, small_table
 
 Tables = Mapping[str, DataFrame]
 
-_COLUMN_SCHEMA = pa.schema(
-    {
-        "table_name": pa.string(),
-        "cid": pa.int32(),
-        "column_name": pa.string(),
-        "data_type": pa.string(),
-        "not_null": pa.bool_(),
-        "default_value": pa.string(),
-        "pk": pa.int32(),
-        "sample_value": pa.string(),
-    }
-)
-
-# 2**14 HyperLogLog registers have a standard error of 0.8%.
-_SKETCH_PRECISION = 14
+_COUNTS = Table("counts", {"table_name": TEXT, "row_count": LONG})
+_COLUMNS = Table("columns", {"table_name": TEXT, "column_name": TEXT})
+_SAMPLES = _COLUMNS.extended(sample_value=TEXT)
+_DEFINITIONS = _COLUMNS.extended(cid="int", data_type=TEXT, not_null="boolean", default_value=TEXT, pk="int")
+
 _MERGE_GROUPS = 256
 
 
@@ -39,40 +30,49 @@ def _quoted(name: str) -> str:
 
 def table_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every table's exact number of rows, in name order."""
-    counts = [rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()]
-    return stack(counts or [spark.createDataFrame([], "table_name string, row_count bigint")]).orderBy("table_name")
+    counts = [rows.agg(F.lit(name), F.count("*")).toDF(*_COUNTS.columns) for name, rows in tables.items()]
+    return stack([empty_table(spark, _COUNTS), *counts]).orderBy("table_name")
+
+
+def sample_rows(spark: SparkSession, tables: Tables, repeatable: bool = False) -> DataFrame:
+    """One row of every table that has any, as `table_name`, `column_name` and `sample_value`.
+
+    By default this is the first row that Spark comes across, which takes one file. A `repeatable` sample is
+    the lowest row in the order of the columns, which takes a scan.
+    """
 
+    def sample(name: str) -> list[tuple]:
+        columns = list(map(_quoted, tables[name].columns))
+        rows = tables[name].orderBy(*columns) if repeatable else tables[name]
+        row = rows.selectExpr(*(f"CAST({column} AS string)" for column in columns)).head()
+        return [(name, column, value) for column, value in zip(rows.columns, row or ())]
 
-def sample_row(rows: DataFrame) -> dict[str, str | None]:
-    """The first row that Spark comes across, as text; empty for an empty table. Only one file is opened."""
-    row = rows.selectExpr(*(f"CAST({_quoted(name)} AS string)" for name in rows.columns)).head()
-    return dict(zip(rows.columns, row or ()))
+    return small_table(spark, _SAMPLES, [value for row in concurrently(spark, sample, tables) for value in row])
+
+
+def column_definitions(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Per column: its position `cid` from 0, its stored type, and its declared rules.
+
+    `pk` is the column's position in the primary key, from 1, or 0. Undeclared tables have no rules.
+    """
+    definitions = []
+    for name, rows in tables.items():
+        rules = TABLES.get(name, Table(name, {}))
+        for position, (column, data_type) in enumerate(rows.dtypes):
+            default = str(rules.defaults[column]) if column in rules.defaults else None
+            key_position = rules.primary_key.index(column) + 1 if column in rules.primary_key else 0
+            definitions.append((name, column, position, data_type, column in rules.required, default, key_position))
+    return small_table(spark, _DEFINITIONS, definitions)
 
 
 def profile_tables(spark: SparkSession, tables: Tables) -> DataFrame:
-    """One row per column: its stored type, its declared rules, the table's row count and a sample value."""
-
-    def describe(name: str) -> list[dict]:
-        rules, sample = TABLES.get(name, Table(name, {})), sample_row(tables[name])
-        return [
-            {
-                "table_name": name,
-                "cid": position,
-                "column_name": column,
-                "data_type": data_type,
-                "not_null": column in rules.required,
-                "default_value": str(rules.defaults[column]) if column in rules.defaults else None,
-                "pk": rules.primary_key.index(column) + 1 if column in rules.primary_key else 0,
-                "sample_value": sample.get(column),
-            }
-            for position, (column, data_type) in enumerate(tables[name].dtypes)
-        ]
-
-    described = [column for columns in concurrently(spark, describe, tables) for column in columns]
+    """`column_definitions` with each table's row count and sample row, in order of table name and position."""
+    described = ("table_name", "cid", "column_name", "data_type", "not_null", "default_value", "pk")
     return (
-        spark.createDataFrame(pa.Table.from_pylist(described, _COLUMN_SCHEMA))
+        column_definitions(spark, tables)
         .join(table_counts(spark, tables), "table_name")
-        .select(*_COLUMN_SCHEMA.names[:-1], "row_count", "sample_value")
+        .join(sample_rows(spark, tables), ["table_name", "column_name"], "left")
+        .select(*described, "row_count", "sample_value")
         .orderBy("table_name", "cid")
     )
 
@@ -87,7 +87,7 @@ def approx_column_profile(rows: DataFrame, table_name: str) -> DataFrame:
         F.struct(
             F.lit(name).alias("column_name"),
             F.expr(f"count({column}) AS filled"),
-            F.expr(f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {_SKETCH_PRECISION}) AS sketch"),
+            F.expr(f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {SKETCH_PRECISION}) AS sketch"),
         )
         for name, column in zip(rows.columns, map(_quoted, rows.columns))
     )
@@ -97,7 +97,7 @@ def approx_column_profile(rows: DataFrame, table_name: str) -> DataFrame:
         .agg(F.count("*").alias("rows"), F.array(*summaries).alias("summaries"))
         .select("rows", F.inline("summaries"))
     )
-    every_column = rows.sparkSession.createDataFrame(pa.table({"column_name": rows.columns}))
+    every_column = small_table(rows.sparkSession, _COLUMNS, [(table_name, name) for name in rows.columns])
     return (
         stack([parts, every_column])
         .groupBy(F.lit(table_name).alias("table_name"), "column_name")

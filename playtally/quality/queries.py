@@ -80,6 +80,11 @@ def table_counts(spark: SparkSession, data_dir: str, *, undeclared: bool = False
     return profiling.table_counts(spark, _stored_tables(spark, data_dir, undeclared))
 
 
+def sample_rows(spark: SparkSession, data_dir: str, *, undeclared: bool = False) -> DataFrame:
+    """The lowest row of every telemetry table as text: an example that stays the same from run to run."""
+    return profiling.sample_rows(spark, _stored_tables(spark, data_dir, undeclared), repeatable=True)
+
+
 def inspect_tables(spark: SparkSession, data_dir: str, *, undeclared: bool = False) -> DataFrame:
     """Columns, rules, size and a sample row of every telemetry table, and of others if `undeclared` is set."""
     return profiling.profile_tables(spark, _stored_tables(spark, data_dir, undeclared))

@@ -54,3 +54,12 @@ def write_note(spark: SparkSession, location: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def publish_note(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all. Nothing may lie at `location` yet."""
+    draft = f"{location}.draft"
+    write_note(spark, draft, text)
+    file_system, path = hadoop_path(spark, location)
+    if not file_system.rename(hadoop_path(spark, draft)[1], path):
+        raise OSError(f"Could not create {location}")

@@ -56,8 +56,9 @@ class KeyedTable:
     def add(self, increments: DataFrame, batch: int) -> None:
         """Add `increments`, any number per key, to the stored counters. A replayed batch changes nothing."""
         increments = conform(increments, self.table)
-        terms = increments.unionByName(self.read(before=batch, keys=increments.select(*self.table.primary_key).distinct()))
-        self.upsert(terms.groupBy(*self.table.primary_key).agg(*(F.sum(name).alias(name) for name in self._values)), batch)
+        stored = self.read(before=batch, keys=increments.select(*self.table.primary_key).distinct())
+        sums = (F.sum(name).alias(name) for name in self._values)
+        self.upsert(stored.unionByName(increments).groupBy(*self.table.primary_key).agg(*sums), batch)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         latest = (F.max_by(name, "batch").alias(name) for name in self._values)

@@ -10,7 +10,7 @@ from playtally.sources import files
 from playtally.sources.progress import Progress
 from playtally.sources.schema import TEXT, Table
 from playtally.sources.scratch import temporary_table
-from playtally.sources.tables import DATE_COLUMN, DataSet, conform, empty_table, write_rows
+from playtally.sources.tables import DATE_COLUMN, DataSet, conform, empty_table, gathered, write_rows
 
 BATCH_COLUMN = "batch"
 
@@ -36,10 +36,9 @@ class PartitionedTable:
         return self.spark.read.schema(self._stored.ddl).option("basePath", self.location).parquet(pattern)
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Overwrite the partitions in which `rows` fall, and no others. Large ones are split over several tasks."""
-        gathered = conform(rows, self._stored).hint("rebalance", *self._partitions)
-        writer = gathered.write.partitionBy(*self._partitions).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location, mode="overwrite")
+        """Overwrite the partitions in which `rows` fall, and no others."""
+        writer = gathered(conform(rows, self._stored), *self._partitions).write.partitionBy(*self._partitions)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location, mode="overwrite")
 
     def replace_partition(self, rows: DataFrame, value: str) -> None:
         """Overwrite one partition of a table with a single partition column, even with no rows."""
@@ -83,6 +82,7 @@ class UpdatedTable(_DatedTable):
     def __init__(self, data_set: DataSet, table: Table) -> None:
         super().__init__(data_set, table, {DATE_COLUMN: "date"})
         self._staging = data_set.location(table.name, "staging")
+        self._staged_note = f"{self._staging}/_batch"
         self._progress = Progress(self.spark, data_set.location(table.name, "progress"))
 
     def begin(self, batch: str) -> bool:
@@ -102,8 +102,7 @@ class UpdatedTable(_DatedTable):
             added = changed.where("NOT removed")
             write_rows(conform(kept, self.table).unionByName(conform(added, self.table)), self._staging)
         note = {"batch": batch, "shrunk_dates": [date for date, shrinks in only_loses.items() if shrinks]}
-        files.write_note(self.spark, f"{self._staging}/_batch", json.dumps(note))
-        files.write_note(self.spark, f"{self._staging}/_ready", "")
+        files.publish_note(self.spark, self._staged_note, json.dumps(note))
         self._publish_staged()
 
     def upsert(self, rows: DataFrame, batch: str, precedence: Column) -> None:
@@ -123,9 +122,10 @@ class UpdatedTable(_DatedTable):
         self.commit(sides.withColumn(time, F.expr(f"IF(removed, old.{time}, {time})")), batch)
 
     def _publish_staged(self) -> None:
-        note = files.exists(self.spark, f"{self._staging}/_ready") and files.read_note(self.spark, f"{self._staging}/_batch")
-        staged = json.loads(note) if note else None
-        if staged is None or self._progress.is_done(staged["batch"]):
+        if not files.exists(self.spark, self._staged_note):
+            return
+        staged = json.loads(files.read_note(self.spark, self._staged_note))
+        if self._progress.is_done(staged["batch"]):
             return
         rows = self.spark.read.schema(self.table.ddl).parquet(self._staging)
         self.replace_partitions(rows)

@@ -1,0 +1,19 @@
+"""Spark's own estimates of how large a frame is. They come from file sizes, so asking runs no job."""
+
+from pyspark.sql import DataFrame
+
+# Compressed input of this size grows to about one shuffle task's worth of rows.
+_ONE_TASK_INPUT_BYTES = 16 * 2**20
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
+def has_small_inputs(rows: DataFrame) -> bool:
+    """Whether every table that `rows` is computed from would fit one task."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(tables.apply(position).stats().sizeInBytes()) for position in range(tables.size()))
+    return all(size <= _ONE_TASK_INPUT_BYTES for size in sizes)

@@ -13,6 +13,7 @@ from playtally.functions.parsing import from_text
 from playtally.sources import files
 from playtally.sources.schema import TABLES, TEXT, Table
 from playtally.sources.scratch import new_folder
+from playtally.sources.sizes import has_small_inputs
 
 FORMATS = ("parquet", "csv", "json")
 DATE_COLUMN = "utc_date"
@@ -66,6 +67,17 @@ def small_table(spark: SparkSession, table: Table, rows: Sequence[Sequence]) ->
     return conform(spark.createDataFrame(pa.table(dict(zip(table.columns, map(list, zip(*rows)))))), table)
 
 
+def gathered(rows: DataFrame, *partitions: str) -> DataFrame:
+    """Bring the rows of each output partition together, so that it is written as a few large files.
+
+    Rebalancing splits a large partition over many tasks. It would also merge a small write into one task that
+    creates every file in turn, so a small write is dealt out to all cores instead.
+    """
+    if has_small_inputs(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partitions)
+    return rows.hint("rebalance", *partitions)
+
+
 def write_rows(rows: DataFrame, location: str, file_format: str = "parquet", mode: str = "overwrite") -> None:
     """Write any rows as they are, by default replacing an earlier version."""
     _check_format(file_format)
@@ -79,8 +91,7 @@ def write_table(
     _check_format(file_format)
     rows = conform(rows, table)
     if table.time_column and file_format == "parquet":
-        # Rebalancing gathers each date's rows, and splits a large date over several tasks.
-        dated = rows.withColumn(DATE_COLUMN, F.to_date(table.time_column)).hint("rebalance", DATE_COLUMN)
+        dated = gathered(rows.withColumn(DATE_COLUMN, F.to_date(table.time_column)), DATE_COLUMN)
         writer = dated.write.partitionBy(DATE_COLUMN).option("partitionOverwriteMode", "static")
     else:
         writer = rows.write

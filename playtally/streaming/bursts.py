@@ -58,7 +58,8 @@ def _first_day(rows: DataFrame, time: Column | str) -> date:
 def _redo_bursts(events: DataFrame, slots: AppendedTable, bursts: UpdatedTable, batch: str) -> None:
     """Replace the stored bursts that `events` reopen with those that the slots now give."""
     arrivals = events.groupBy("player_id").agg(F.min("event_time_utc").alias("since"))
-    recent = bursts.read().where(F.col(DATE_COLUMN) >= _first_day(events, add_seconds("event_time_utc", -BURST_GAP_SEC)))
+    within_reach = _first_day(events, add_seconds("event_time_utc", -BURST_GAP_SEC))
+    recent = bursts.read().where(F.col(DATE_COLUMN) >= within_reach)
     reopened = recent.join(arrivals, "player_id").where(add_seconds("burst_end", BURST_GAP_SEC) >= F.col("since"))
 
     starts = stack([arrivals, reopened.selectExpr("player_id", "burst_start AS since")])

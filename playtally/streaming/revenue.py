@@ -13,7 +13,14 @@ from playtally.streaming.runner import CATCH_UP, Pace, read_stream, run_stream,
 
 HOURLY_REVENUE = Table(
     "hourly_revenue",
-    {"hour_start": TIME, "platform": TEXT, "purchase_count": LONG, "cents": LONG, "late_count": LONG, "late_cents": LONG},
+    {
+        "hour_start": TIME,
+        "platform": TEXT,
+        "purchase_count": LONG,
+        "cents": LONG,
+        "late_count": LONG,
+        "late_cents": LONG,
+    },
     primary_key=("hour_start", "platform"),
 )
 

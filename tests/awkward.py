@@ -80,7 +80,13 @@ class _Generator(random.Random):
 
     def team(self, number: int) -> dict:
         disbanded = self.choice([None, self.time()])
-        return {"team_id": number, "created_at_utc": self.time(), "disbanded_at_utc": disbanded, "tier_level": 1, "max_members": 2}
+        return {
+            "team_id": number,
+            "created_at_utc": self.time(),
+            "disbanded_at_utc": disbanded,
+            "tier_level": 1,
+            "max_members": 2,
+        }
 
     def membership(self, number: int) -> dict:
         player = self.player()
@@ -118,7 +124,9 @@ class _Generator(random.Random):
             "player_id": self.player(),
             "session_id": self.maybe(self.randint(1, 210)),
             "event_time_utc": time,
-            "event_type": self.choice(["match_start", "MATCH_START", "match_end", "Match_End", "level_up", "shop_open", "purchase"]),
+            "event_type": self.choice(
+                ["match_start", "MATCH_START", "match_end", "Match_End", "level_up", "shop_open", "purchase"]
+            ),
             "game_mode": self.choice(["solo", "Solo"]),
             "match_outcome": self.choice(["win", "win", "WIN", "loss", "draw"]),
             "level": self.randint(1, 4),
@@ -155,7 +163,12 @@ class _Generator(random.Random):
     def assignment(self, number: int) -> dict:
         experiment = self.choice(["shop", "Shop", "no|control"])
         variants = ["holdout"] if experiment == "no|control" else ["Control", "control", "A", "a", "B", "B "]
-        return {"experiment_name": experiment, "player_id": self.player(), "variant": self.choice(variants), "assigned_at_utc": self.time()}
+        return {
+            "experiment_name": experiment,
+            "player_id": self.player(),
+            "variant": self.choice(variants),
+            "assigned_at_utc": self.time(),
+        }
 
     def session_report(self, number: int) -> dict:
         row = {"player_id": self.player(), "local_start": self.time(), "duration_sec": self.choice(_LENGTHS)}
@@ -183,14 +196,25 @@ class _Generator(random.Random):
         def sent(value: object) -> object:
             if isinstance(value, datetime):
                 text = value.isoformat(timespec="seconds")
-                faults = [f"{text}+09:00", f"{text}.5Z", text.replace("T", " "), "2025-02-30T10:00:00Z", "2025-01-01T24:00:00Z"]
+                faults = [
+                    f"{text}+09:00",
+                    f"{text}.5Z",
+                    text.replace("T", " "),
+                    "2025-02-30T10:00:00Z",
+                    "2025-01-01T24:00:00Z",
+                ]
                 return self.choice([f"{text}Z"] * 20 + [text] * 5 + faults)
             return self.choice(["12", " 12", 1.0, 2**63, -(2**63), True, "n/a", [1]]) if self.random() < 0.03 else value
 
         return {name: sent(row[name]) for name in table.as_uploaded().columns}
 
     def line(self, number: int) -> dict:
-        feeds = [(SESSIONS, self.session), (PURCHASES, self.purchase), (GAME_EVENTS, self.event), (TEAM_MEMBERSHIPS, self.membership)]
+        feeds = [
+            (SESSIONS, self.session),
+            (PURCHASES, self.purchase),
+            (GAME_EVENTS, self.event),
+            (TEAM_MEMBERSHIPS, self.membership),
+        ]
         table, make = self.choice(feeds)
         values = self.uploaded_values(table, make(self.randint(60, 100)))
         if table is SESSIONS:
@@ -200,9 +224,25 @@ class _Generator(random.Random):
             text = buffer.getvalue()
         else:
             names = [name for name in values if self.random() > (0.4 if name in table.defaults else 0.01)]
-            text = json.dumps({"extra": {"quantity": 9}} | {name: values[name] for name in self.sample(names, len(names))})
-        faults = [None, "", "junk", text[: self.randrange(len(text))], f"{text},1", f"{text}]", f"[{text}]", f" {text} "]
-        return {"line_id": number, "feed": table.name, "file_name": "upload", "line_text": self.choice([text] * 25 + faults)}
+            text = json.dumps(
+                {"extra": {"quantity": 9}} | {name: values[name] for name in self.sample(names, len(names))}
+            )
+        faults = [
+            None,
+            "",
+            "junk",
+            text[: self.randrange(len(text))],
+            f"{text},1",
+            f"{text}]",
+            f"[{text}]",
+            f" {text} ",
+        ]
+        return {
+            "line_id": number,
+            "feed": table.name,
+            "file_name": "upload",
+            "line_text": self.choice([text] * 25 + faults),
+        }
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:

@@ -27,7 +27,10 @@ at = datetime.fromisoformat
 def to_arrow(table: Table, rows: Iterable[Mapping]) -> pa.Table:
     """Rows given as dicts under the table's schema. Omitted columns are null, and times may be ISO text."""
     typed = [
-        {name: at(value) if table.columns[name] == TIME and isinstance(value, str) else value for name, value in row.items()}
+        {
+            name: at(value) if table.columns[name] == TIME and isinstance(value, str) else value
+            for name, value in row.items()
+        }
         for row in rows
     ]
     return pa.Table.from_pylist(typed, pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()}))

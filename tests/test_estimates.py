@@ -55,7 +55,9 @@ def test_session_length_quantiles_are_close_in_rank(spark, data_dir):
 
 def test_heavy_players_are_found_among_many_more_than_the_sketch_holds(spark):
     sender = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 201 = 1 THEN -2 WHEN id % 3 = 0 THEN -3 ELSE id END"
-    events = spark.range(300_000).selectExpr(f"{sender} AS player_id", "TIMESTAMP_NTZ '2025-01-31 23:59:59' AS received_at")
+    events = spark.range(300_000).selectExpr(
+        f"{sender} AS player_id", "TIMESTAMP_NTZ '2025-01-31 23:59:59' AS received_at"
+    )
     exact = dict(events.where("player_id IN (-1, -3)").groupBy("player_id").count().collect())
     found = sketches.approx_heavy_players(conform(events, GAME_EVENTS)).collect()
     assert {row.player_id: row.row_estimate for row in found} == pytest.approx(exact, abs=750)
@@ -68,7 +70,10 @@ def test_heavy_players_of_each_month(spark, data_dir):
         FROM game_events WHERE player_id IS NOT NULL GROUP BY month, player_id
     """
     exact = {(month, player): share for month, player, share in run_sql(data_dir, shares)}
-    found = {(month, player): n / total for month, player, n, total in analytics.approx_heavy_players(spark, data_dir).collect()}
+    found = {
+        (month, player): n / total
+        for month, player, n, total in analytics.approx_heavy_players(spark, data_dir).collect()
+    }
     assert {key for key, share in exact.items() if share >= 0.01} <= found.keys()
     assert all(exact[key] >= 0.005 and abs(share - exact[key]) <= 0.005 for key, share in found.items())
 
@@ -77,7 +82,9 @@ def test_column_profile_counts_exactly_and_estimates_closely(spark, data_dir):
     found = {(row.table_name, row.column_name): row for row in quality.approx_column_profile(spark, data_dir).collect()}
     for table in WAREHOUSE_TABLES:
         counts = ", ".join(f"[count(*), count(*) - count({name}), count(DISTINCT {name})]" for name in table.columns)
-        for name, (rows, nulls, distinct) in zip(table.columns, run_sql(data_dir, f"SELECT {counts} FROM {table.name}")[0]):
+        for name, (rows, nulls, distinct) in zip(
+            table.columns, run_sql(data_dir, f"SELECT {counts} FROM {table.name}")[0]
+        ):
             profile = found.pop((table.name, name))
             assert (profile.row_count, profile.null_count) == (rows, nulls)
             assert profile.distinct_estimate == pytest.approx(distinct, rel=0.05)

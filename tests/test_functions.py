@@ -15,7 +15,9 @@ from tests.support import at
 few_examples = settings(max_examples=15, deadline=None, derandomize=True, database=None)
 texts = st.text(st.one_of(st.sampled_from('",\\~ \n{}[]:'), st.characters(codec="utf-8")), max_size=8)
 scalars = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | texts
-documents = st.dictionaries(texts, scalars | st.lists(scalars, max_size=2) | st.dictionaries(texts, scalars, max_size=2))
+documents = st.dictionaries(
+    texts, scalars | st.lists(scalars, max_size=2) | st.dictionaries(texts, scalars, max_size=2)
+)
 
 
 def evaluate(spark, expression, values, data_type="string"):
@@ -61,7 +63,9 @@ def test_seconds_round_down_below_zero(spark):
 
 def test_zone_labels_must_be_exact(spark):
     broken = ["UTC+15", "utc+1", "UTC+5:30", " UTC-3", "UTC+1\n", "UTC", "UTC+001", "UTC+٣", "", None]
-    assert evaluate(spark, clock.zone_hours, ["UTC-8", "UTC+14", "UTC+05", *broken]) == [-8, 14, 5] + [None] * len(broken)
+    assert evaluate(
+        spark, clock.zone_hours, ["UTC-8", "UTC+14", "UTC+05", *broken]
+    ) == [-8, 14, 5] + [None] * len(broken)
 
 
 def test_cents_round_half_to_even(spark):

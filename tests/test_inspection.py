@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from playtally.quality.queries import inspect_tables, table_counts
+from playtally.quality.queries import inspect_tables, sample_rows, table_counts
 from playtally.sources.schema import TABLES
 from tests.support import assert_rows, write_data_set
 
@@ -36,6 +36,13 @@ def test_stored_columns_are_discovered_and_other_tables_listed_on_request(spark,
     assert_rows(table_counts(spark, str(tmp_path), undeclared=True), [("extra", 2), ("teams", 1)])
 
 
+def test_the_repeatable_sample_is_the_lowest_row_and_skips_empty_tables(spark, tmp_path):
+    lines = [{"line_id": 10, "feed": "a"}, {"line_id": 9, "feed": "c"}, {"line_id": 9, "feed": "b", "line_text": ""}]
+    sample = sample_rows(spark, write_data_set(tmp_path, landing_lines=lines))
+    values = [("line_id", "9"), ("feed", "b"), ("file_name", None), ("line_text", "")]
+    assert_rows(sample, [("landing_lines", *value) for value in values])
+
+
 def test_an_empty_folder_has_no_tables_and_a_missing_one_is_an_error(spark, tmp_path):
     assert inspect_tables(spark, str(tmp_path)).isEmpty()
     with pytest.raises(FileNotFoundError):

@@ -38,7 +38,13 @@ def event(number, time, received):
 
 
 def purchase(number, time, received, cents):
-    return {"purchase_id": number, "player_id": 1, "purchase_time_utc": time, "price_eur": cents, "received_at": received}
+    return {
+        "purchase_id": number,
+        "player_id": 1,
+        "purchase_time_utc": time,
+        "price_eur": cents,
+        "received_at": received,
+    }
 
 
 @pytest.fixture
@@ -53,7 +59,11 @@ def three_months(tmp_path):
             session(2, "2025-02-01", "2025-02-01"),
             session(3, "2025-01-31", "2025-03-01", player_id=2),
         ],
-        game_events=[event(1, "2025-01-30", "2025-01-30"), event(2, "2025-01-30", "2025-02-02"), event(3, None, "2025-03-01")],
+        game_events=[
+            event(1, "2025-01-30", "2025-01-30"),
+            event(2, "2025-01-30", "2025-02-02"),
+            event(3, None, "2025-03-01"),
+        ],
         purchases=[
             purchase(1, "2025-01-30", "2025-01-30", 500),
             purchase(2, "2025-01-30", "2025-02-03", 99),
@@ -106,7 +116,12 @@ def test_a_load_with_a_missing_table_writes_nothing(spark, tmp_path, out):
     [
         (build.build_sessions, "session_reports", "session_id", {"missing_local_start", "invalid_time_zone"}),
         (build.build_match_events, "match_reports", "match_id", {"missing_started_at_utc"}),
-        (build.build_purchases, "store_receipts", "purchase_id", {"missing_purchase_time_utc", "missing_sku", "unknown_sku"}),
+        (
+            build.build_purchases,
+            "store_receipts",
+            "purchase_id",
+            {"missing_purchase_time_utc", "missing_sku", "unknown_sku"},
+        ),
     ],
 )
 def test_every_report_is_either_built_or_quarantined(spark, awkward_dir, out, job, origin, key, reasons):
@@ -137,7 +152,9 @@ def test_backfilled_tables_are_whole_and_need_no_second_repair(spark, three_mont
     assert build.backfill_player_attributes(spark, str(out), str(tmp_path / "again")).isEmpty()
 
 
-@pytest.mark.parametrize(("job", "table"), [(ingest.ingest_sessions_csv, SESSIONS), (ingest.ingest_purchases_json, PURCHASES)])
+@pytest.mark.parametrize(
+    ("job", "table"), [(ingest.ingest_sessions_csv, SESSIONS), (ingest.ingest_purchases_json, PURCHASES)]
+)
 def test_good_lines_are_stored_and_bad_ones_quarantined(spark, awkward_dir, out, job, table):
     lines = job(spark, awkward_dir, str(out))
     good = lines.where("status = 'ok'").drop("line_id", "status")
@@ -162,8 +179,12 @@ def test_a_stopped_merge_leaves_the_table_as_it_was_and_a_repeated_one_changes_n
 
 def test_exported_events_are_plain_csv_and_json(spark, three_months, out):
     export.export_events_text(spark, str(three_months), str(out))
-    csv_rows = [row for part in out.glob("game_events.csv/part-*") for row in csv.DictReader(part.read_text().splitlines())]
-    json_rows = [json.loads(line) for part in out.glob("game_events.json/part-*") for line in part.read_text().splitlines()]
+    csv_rows = [
+        row for part in out.glob("game_events.csv/part-*") for row in csv.DictReader(part.read_text().splitlines())
+    ]
+    json_rows = [
+        json.loads(line) for part in out.glob("game_events.json/part-*") for line in part.read_text().splitlines()
+    ]
     assert Counter(row["event_time_utc"] for row in csv_rows) == {"2025-01-30T00:00:00Z": 2, "": 1}
     assert Counter(row["event_time_utc"] for row in json_rows) == {"2025-01-30T00:00:00Z": 2, None: 1}
 
@@ -178,8 +199,8 @@ def test_kpi_csv_files_are_ordered_and_replace_earlier_ones(spark, awkward_dir,
     values = publish.export_kpis(spark, awkward_dir, str(out), file_format="csv")
     assert_matches_definition(values, publish.export_kpis, awkward_dir)
     publish.export_kpis(spark, str(three_months), str(out), file_format="csv")
-    assert folders(out) == [f"{name}.csv" for name in ("AB_retention", "DAU_daily", "MAU_monthly", "Revenue_daily", "WAU_weekly")]
-    (daily,) = out.glob("DAU_daily.csv/part-*")
+    assert folders(out) == ["AB_retention", "DAU_daily", "MAU_monthly", "Revenue_daily", "WAU_weekly"]
+    (daily,) = out.glob("DAU_daily/part-*")
     assert daily.read_text().splitlines() == ["day,dau", "2025-01-30,1", "2025-01-31,2", "2025-02-01,1"]
 
 
@@ -207,7 +228,9 @@ def test_the_full_report_resumes_after_a_stop_and_starts_afresh_after_finishing(
     assert_matches_definition(report, full_report.run_full_report, three_months)
 
 
-@pytest.mark.parametrize("job", [incremental.append_fact_batches, incremental.upsert_sessions, refresh.refresh_kpis_incremental])
+@pytest.mark.parametrize(
+    "job", [incremental.append_fact_batches, incremental.upsert_sessions, refresh.refresh_kpis_incremental]
+)
 def test_monthly_batches_survive_stops_replays_and_a_month_that_grows(spark, three_months, out, job):
     with crashing(PartitionedTable, "replace_partitions", on_call=2):
         job(spark, str(three_months), str(out))
@@ -231,7 +254,10 @@ def test_a_row_redelivered_in_a_later_month_is_not_appended_again(spark, three_m
     add_file(three_months, GAME_EVENTS, [event(1, "2025-01-30", "2025-03-09")])
     stored = incremental.append_fact_batches(spark, str(three_months), str(out))
     assert_rows(stored.where("table_name = 'game_events'").select("row_count", "batches"), [(2, 2)])
-    assert_rows(spark.read.parquet(f"{out}/quarantine/game_events.parquet").select("event_id", "reason"), [(3, "missing_event_time_utc")])
+    assert_rows(
+        spark.read.parquet(f"{out}/quarantine/game_events.parquet").select("event_id", "reason"),
+        [(3, "missing_event_time_utc")],
+    )
 
 
 def test_refreshed_kpis_equal_a_full_recomputation(spark, awkward_dir, out):

@@ -84,7 +84,9 @@ def test_lifetime_value_finds_the_spenders_and_their_total(spark, large_sample_d
     top_share = test.nlargest(len(test) // 5, "score").label.sum() / test.label.sum()
     assert top_share >= 0.7
     assert 0.5 <= test.score.sum() / test.label.sum() <= 2
-    assert spark.read.parquet(f"{tmp_path}/ltv_quality.parquet").first().top_fifth_share == pytest.approx(top_share, abs=0.01)
+    assert spark.read.parquet(
+        f"{tmp_path}/ltv_quality.parquet"
+    ).first().top_fifth_share == pytest.approx(top_share, abs=0.01)
 
 
 def test_features_are_the_same_without_anything_after_the_observed_days(spark, sample_dir):
@@ -184,9 +186,18 @@ def test_planted_accounts_are_flagged_for_the_right_reason(spark, tmp_path):
     results = [(player, outcome, 20) for player in range(200) for outcome in ("win", "loss")] + [(cheat, "win", 9000)]
     data_dir = write_data_set(
         tmp_path,
-        sessions=[{"session_id": n, "player_id": player, "session_start_utc": start} for n, (player, start) in enumerate(starts)],
+        sessions=[
+            {"session_id": n, "player_id": player, "session_start_utc": start}
+            for n, (player, start) in enumerate(starts)
+        ],
         game_events=[
-            {"event_id": n, "player_id": player, "event_type": "match_end", "match_outcome": outcome, "soft_delta": reward}
+            {
+                "event_id": n,
+                "player_id": player,
+                "event_type": "match_end",
+                "match_outcome": outcome,
+                "soft_delta": reward,
+            }
             for n, (player, outcome, reward) in enumerate(results)
         ],
         purchases=[{"purchase_id": n, "player_id": refunder, "price_eur": -99} for n in range(8)],
@@ -213,7 +224,12 @@ def test_uplift_gives_each_platform_the_variant_that_works_for_it(spark, tmp_pat
             for n, _, variant in people
         ],
         purchases=[
-            {"purchase_id": n, "player_id": n, "purchase_time_utc": "2025-01-02", "price_eur": cents.get(tuple(arm), 500)}
+            {
+                "purchase_id": n,
+                "player_id": n,
+                "purchase_time_utc": "2025-01-02",
+                "price_eur": cents.get(tuple(arm), 500),
+            }
             for n, *arm in people
         ],
     )

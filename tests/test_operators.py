@@ -119,7 +119,9 @@ def test_components_follow_long_chains_and_stars(spark, no_broadcast):
 
 def test_page_rank_meets_its_tolerance_with_a_hub_a_trap_and_dead_ends(spark, no_broadcast):
     edges = [*((0, leaf, 1 + leaf % 3) for leaf in range(1, 60)), (1, 0, 1), (2, 70, 5), (70, 71, 1), (71, 70, 1)]
-    ranked = page_rank(spark.range(80).toDF("node"), spark.createDataFrame(edges, "source long, target long, weight long"))
+    ranked = page_rank(
+        spark.range(80).toDF("node"), spark.createDataFrame(edges, "source long, target long, weight long")
+    )
     assert dict(ranked.collect()) == pytest.approx(exact_page_rank(range(80), edges), rel=0.008)
 
 
@@ -165,7 +167,13 @@ def test_daily_samples_have_exact_sizes_whatever_the_row_order(spark):
 
 
 def test_a_session_keeps_the_season_of_its_local_day(spark):
-    report = {"session_id": 1, "player_id": 1, "local_start": "2025-03-01 22:30", "time_zone": "UTC-8", "duration_sec": 10}
+    report = {
+        "session_id": 1,
+        "player_id": 1,
+        "local_start": "2025-03-01 22:30",
+        "time_zone": "UTC-8",
+        "duration_sec": 10,
+    }
     session = prepare.normalize_sessions(frame(spark, SESSION_REPORTS, [report])).first()
     assert (session.session_start_utc, session.session_end_utc) == (at("2025-03-02 06:30"), at("2025-03-02 06:31"))
     assert (session.duration_sec, session.season_id) == (60, 1)

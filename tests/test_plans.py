@@ -36,7 +36,10 @@ def test_no_step_has_a_cross_join_a_global_window_or_row_wise_python(spark, empt
     [
         (analytics.dau, {"player_id", "session_start_utc"}),
         (analytics.daily_revenue, {"purchase_id", "purchase_time_utc", "price_eur"}),
-        (analytics.peak_concurrency, {"session_id", "player_id", "session_start_utc", "session_end_utc", "received_at"}),
+        (
+            analytics.peak_concurrency,
+            {"session_id", "player_id", "session_start_utc", "session_end_utc", "received_at"},
+        ),
     ],
 )
 def test_scans_read_only_the_columns_they_need(spark, sample_dir, query, columns):

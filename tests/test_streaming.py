@@ -74,15 +74,21 @@ def test_late_purchases_go_to_the_side_table_once(spark, awkward_dir, tmp_path):
         SELECT DISTINCT purchase_id FROM purchases
         WHERE received_at > purchase_time_utc + INTERVAL 24 HOUR AND price_eur IS NOT NULL
     """
-    assert_rows(spark.read.parquet(f"{tmp_path}/late_purchases.parquet").select("purchase_id"), run_sql(awkward_dir, late))
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/late_purchases.parquet").select("purchase_id"), run_sql(awkward_dir, late)
+    )
     assert all(spark.conf.get(key, None) is None for key in STATE_ON_DISK)
 
 
 def test_rejected_event_lines_are_quarantined_with_their_origin(spark, tmp_path):
     # Made-up broken uploads.
     texts = ['{"event_id": 1', '{"event_id": 2}']
-    lines = [{"line_id": n, "feed": "game_events", "file_name": "a.jsonl", "line_text": text} for n, text in enumerate(texts)]
-    assert stream_ingest_events(spark, write_data_set(tmp_path / "in", landing_lines=lines), str(tmp_path / "out")).isEmpty()
+    lines = [
+        {"line_id": n, "feed": "game_events", "file_name": "a.jsonl", "line_text": text} for n, text in enumerate(texts)
+    ]
+    assert stream_ingest_events(
+        spark, write_data_set(tmp_path / "in", landing_lines=lines), str(tmp_path / "out")
+    ).isEmpty()
     quarantined = spark.read.parquet(f"{tmp_path}/out/quarantine/game_events_lines.parquet").drop("batch")
     assert_rows(quarantined, [(0, "a.jsonl", texts[0], "malformed"), (1, "a.jsonl", texts[1], "missing_required")])
 
