@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.clock import MICROS_PER_HOUR, MICROS_PER_SECOND, add_hours, micros_between
-from playtally.functions.columns import present, record, rows_of
+from playtally.functions.columns import present, record, rows_of, total
 from playtally.functions.periods import season_of
 from playtally.operators.facts import is_event, unique_events
 from playtally.operators.frames import stack
@@ -159,3 +159,18 @@ def currency_ledger(events: DataFrame) -> DataFrame:
         *entries.columns, "soft_before + soft_change AS soft_balance", "hard_before + hard_change AS hard_balance"
     )
     return balances.withColumn("overdrawn", F.least("soft_balance", "hard_balance") < 0)
+
+
+def currency_flows(events: DataFrame) -> DataFrame:
+    """Per UTC day and currency: how much players gained and spent, and the `supply` that they hold after it."""
+    dated = events.where(present("event_time_utc"))
+    changes = unique_events(dated, F.to_date("event_time_utc").alias("day"), *currency_changes())
+    change = F.col("change")
+    return (
+        changes.where("soft_change <> 0 OR hard_change <> 0")
+        .select("day", rows_of(record(currency=name, change=F.col(f"{name}_change")) for name in ("soft", "hard")))
+        .where(change != 0)
+        .groupBy("day", "currency")
+        .agg(total(change, change > 0).alias("gained"), total(-change, change < 0).alias("spent"))
+        .withColumn("supply", F.sum(F.expr("gained - spent")).over(Window.partitionBy("currency").orderBy("day")))
+    )

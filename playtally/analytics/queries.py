@@ -209,6 +209,11 @@ def currency_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return gameplay.currency_ledger(*load(spark, data_dir, GAME_EVENTS))
 
 
+def currency_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each currency enters and leaves the game per day, to spot inflation early."""
+    return gameplay.currency_flows(*load(spark, data_dir, GAME_EVENTS))
+
+
 def season_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred best players of each season and mode."""
     return gameplay.season_leaderboard(*load(spark, data_dir, GAME_EVENTS))

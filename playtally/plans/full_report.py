@@ -18,14 +18,14 @@ def run_full_report(
 ) -> DataFrame:
     """Load, inspect, export the KPIs and build the dashboard, and return an overview per month.
 
-    Each stage reads only what the ones before it wrote, under `warehouse`, `inspection.parquet`, `kpis` and
-    `dashboard`. If the last run on the same input was stopped, this one skips the stages that it finished.
-    After a complete run, or with `fresh`, all outputs are replaced.
+    The stages write `warehouse` and `load_summary.parquet`, `inspection.parquet`, `kpis` and `dashboard`, each
+    reading only what those before it wrote. If the last run on the same input was stopped, this one skips the
+    stages that it finished. After a complete run, or with `fresh`, all outputs are replaced.
     """
     _, target = source_and_target(spark, data_dir, output_dir)
     warehouse, kpis = target.within("warehouse"), target.within("kpis")
     stages = {
-        "load": lambda: load_warehouse(spark, data_dir, warehouse.folder),
+        "load": lambda: target.save(load_warehouse(spark, data_dir, warehouse.folder), "load_summary"),
         "inspect": lambda: target.save(inspect_tables(spark, warehouse.folder), "inspection"),
         "export": lambda: write_kpis(warehouse, kpis),
         "dashboard": lambda: write_dashboard(read_kpis(kpis), target.within("dashboard")),

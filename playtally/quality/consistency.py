@@ -7,7 +7,7 @@ from playtally.functions.clock import SECONDS_PER_HOUR, seconds_between, ticks
 from playtally.functions.columns import present
 from playtally.operators.facts import best_rows, current_sessions, products, unique_events, upload_order
 from playtally.operators.frames import stack
-from playtally.operators.intervals import covering_intervals
+from playtally.operators.intervals import OPEN_END, covering_intervals
 from playtally.operators.joins import lookup
 from playtally.operators.running import with_earlier
 from playtally.sources.schema import GAME_EVENTS, PURCHASES, SESSIONS, Table
@@ -32,6 +32,26 @@ def overlapping_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
+def membership_conflicts(memberships: DataFrame, teams: DataFrame) -> DataFrame:
+    """One row per stay in a team and way in which its dates contradict each other, the team or another stay.
+
+    A stay without an end counts as lasting for ever. Of two overlapping stays, the later joined is reported.
+    """
+    joined, left = ticks("joined_at_utc"), F.coalesce(ticks("left_at_utc"), F.lit(OPEN_END))
+    stays = with_earlier(memberships, ["player_id"], ["joined_at_utc", "membership_id"], maxima={"taken_until": left})
+    problems = F.array(
+        F.when(left < joined, "ends_before_start"),
+        F.when((joined < F.col("taken_until")) & (joined < left), "overlaps_earlier_stay"),
+        F.when(joined < ticks("created_at_utc"), "before_team_created"),
+        F.when(F.greatest(joined, left) > ticks("disbanded_at_utc"), "after_team_disbanded"),
+    )
+    return (
+        lookup(stays, teams, "team_id", "left", skewed_like=memberships)
+        .select("membership_id", F.explode(problems).alias("problem"), "player_id", "team_id")
+        .where(present("problem"))
+    )
+
+
 def facts_outside_sessions(events: DataFrame, purchases: DataFrame, sessions: DataFrame) -> DataFrame:
     """The events and purchases that name a session of another player, or one that was not running then."""
     facts = stack(

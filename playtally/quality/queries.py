@@ -12,6 +12,7 @@ from playtally.sources.schema import (
     SESSIONS,
     TABLES,
     TEAM_MEMBERSHIPS,
+    TEAMS,
     WAREHOUSE_TABLES,
 )
 from playtally.sources.tables import DataSet, load
@@ -49,6 +50,11 @@ def overlapping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.overlapping_sessions(*load(spark, data_dir, SESSIONS))
 
 
+def membership_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays in teams whose dates cannot be right, and which therefore distort rosters and team figures."""
+    return consistency.membership_conflicts(*load(spark, data_dir, TEAM_MEMBERSHIPS, TEAMS))
+
+
 def facts_outside_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and purchases whose player or time contradicts the session they name."""
     return consistency.facts_outside_sessions(*load(spark, data_dir, GAME_EVENTS, PURCHASES, SESSIONS))

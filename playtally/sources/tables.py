@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playtally.functions.parsing import from_text
 from playtally.sources import files
@@ -98,18 +99,27 @@ def write_table(
     writer.save(location, file_format, mode, **_WRITE_OPTIONS[file_format])
 
 
+def _with_defaults(table: Table, ddl: str) -> StructType:
+    """The schema, marked so that Spark's readers fill a column that a file or line omits with its default."""
+    schema = StructType.fromDDL(ddl)
+    for name, default in table.defaults.items():
+        schema[name].metadata = {"EXISTS_DEFAULT": f"CAST({default} AS {schema[name].dataType.simpleString()})"}
+    return schema
+
+
 def read_table(spark: SparkSession, location: str, table: Table, file_format: str = "parquet") -> DataFrame:
     """Read a table under its declared schema. A missing location is an error.
 
-    A table stored by date also has the column `utc_date`, and filters on it skip whole folders. In text
-    formats, columns are matched by name, and a number or time that is not well-formed becomes null.
+    Columns are matched by name, and omitted ones get their default, or null. In text formats, a number or
+    time that is not well-formed becomes null. A table stored by date also has the column `utc_date`, and
+    filters on it skip whole folders.
     """
     _check_format(file_format)
     reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
     if file_format == "parquet":
-        return reader.schema(table.ddl).load(location)
+        return reader.schema(_with_defaults(table, table.ddl)).load(location)
     if file_format == "json":
-        reader = reader.schema(", ".join(f"{name} {TEXT}" for name in table.columns))
+        reader = reader.schema(_with_defaults(table, ", ".join(f"{name} {TEXT}" for name in table.columns)))
     texts = reader.load(location)
     typed = {name: from_text(texts[name], kind) for name, kind in table.columns.items() if name in texts.columns}
     return conform(texts.withColumns(typed), table)

@@ -22,6 +22,7 @@ def spark() -> SparkSession:
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.ui.showConsoleProgress": "false",
         },
     )

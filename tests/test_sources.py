@@ -14,7 +14,7 @@ from playtally.sources.partitioned import AppendedTable, UpdatedTable
 from playtally.sources.progress import Progress
 from playtally.sources.schema import LONG, PURCHASES, SESSIONS, TEAM_MEMBERSHIPS, TEXT, TIME, Table
 from playtally.sources.scratch import materialize, shared_folder, temporary_table
-from playtally.sources.tables import FORMATS, DataSet, read_table, source_and_target
+from playtally.sources.tables import FORMATS, DataSet, read_table, source_and_target, write_rows
 from tests.support import assert_rows, at, crashing, data_files, frame
 
 NOTES = Table("notes", {"id": LONG, "time": TIME, "version": LONG, "text": TEXT}, ("id",), time_column="time")
@@ -53,6 +53,15 @@ def test_omitted_columns_take_their_default_but_nulls_stay(spark, store):
     assert_rows(store.read(PURCHASES).select("purchase_id", "quantity", "platform"), [(1, 1, None), (2, None, None)])
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_files_that_omit_a_column_are_read_with_its_default(spark, store, file_format):
+    location = store.location("purchases", file_format)
+    write_rows(spark.createDataFrame([(1,)], "purchase_id long"), location, file_format)
+    write_rows(spark.createDataFrame([(2, None)], "purchase_id long, quantity long"), location, file_format, "append")
+    assert_rows(store.read(PURCHASES).select("purchase_id", "quantity"), [(1, 1), (2, None)])
+    assert_rows(store.read(PURCHASES).where("quantity IS NOT NULL").select("purchase_id"), [(1,)])
+
+
 def test_csv_from_another_tool_is_matched_by_column_name(store, tmp_path):
     lines = ["joined_at_utc,membership_id", "2025-01-01T10:00:00Z,1", "2025-01-01T10:00:00+09:00,2", ""]
     (tmp_path / "team_memberships.csv").write_bytes("\r\n".join(lines).encode())
