@@ -71,8 +71,10 @@ def team_monthly_activity(memberships: DataFrame, sessions: DataFrame, purchases
     )
 
 
-def _in_known_teams(memberships: DataFrame, teams: DataFrame) -> DataFrame:
-    return lookup(memberships, teams.select("team_id"), "team_id", "left_semi")
+def _known_stays(memberships: DataFrame, teams: DataFrame, *columns: str) -> DataFrame:
+    """The distinct player, team and `columns` of the memberships whose team exists."""
+    stays = memberships.select("player_id", "team_id", *columns).distinct()
+    return materialize(lookup(stays, teams.select("team_id"), "team_id", "left_semi", skewed_like=memberships))
 
 
 def team_networks(teams: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def team_networks(teams: DataFrame, memberships: DataFrame) -> DataFrame:
 
     Linking each of a player's teams to their smallest one connects the same teams as linking all pairs.
     """
-    stays = materialize(_in_known_teams(memberships.select("player_id", "team_id"), teams).distinct())
+    stays = _known_stays(memberships, teams)
     homes = stays.groupBy("player_id").agg(F.min("team_id").alias("home"))
     links = lookup(stays, homes, "player_id").selectExpr("team_id AS source", "home AS target")
     components = connected_components(links).withColumnRenamed("node", "team_id")
@@ -100,7 +102,7 @@ def team_networks(teams: DataFrame, memberships: DataFrame) -> DataFrame:
 def team_transfers(teams: DataFrame, memberships: DataFrame) -> DataFrame:
     """How often (`weight`) a player's next stay after one in the `source` team was in the `target` team."""
     order = ["joined_at_utc", "membership_id"]
-    stays = _in_known_teams(memberships.select("player_id", "team_id", *order), teams)
+    stays = _known_stays(memberships, teams, *order)
     followed = with_earlier(stays, ["player_id"], order, maxima={"previous": F.struct(*order, "team_id")})
     moves = followed.selectExpr("previous.team_id AS source", "team_id AS target").where("source <> target")
     return moves.groupBy("source", "target").agg(F.count("*").alias("weight"))

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from playtally.functions.columns import record, total
 from playtally.game import SEED
 from playtally.operators.facts import current_sessions, played_seconds
-from playtally.session import concurrently, persisted, shuffle_partitions
+from playtally.session import concurrently, persisted
 from playtally.sources.schema import SESSIONS, TEXT, Table
 from playtally.sources.scratch import materialize
 from playtally.sources.tables import empty_table, small_table, source_and_target
 
 SEGMENTS = ("casual", "midcore", "heavy")
 MEASURES = ("active_days", "sessions_per_day", "minutes_per_session")
+
 _STARTS = 3
+_MIN_TASKS, _MAX_TASKS, _PLAYERS_PER_TASK = 4, 4096, 100_000
 
 # The saved model. A player's point is (ln(1 + measure) - mean) * factor, for each of the measures.
 SEGMENT_CENTRES = Table(
@@ -60,8 +62,9 @@ def _centres(players: DataFrame, point: list[Column], seed: int) -> list[list[fl
     A single run now and then spends a whole cluster on one outlier, such as the guest account.
     """
     spark = players.sparkSession
-    # A seeded start draws rows by position, so positions are tied to the player rather than to input order.
-    ordered = players.repartition(shuffle_partitions(spark), "player_id").sortWithinPartitions("player_id")
+    # A seeded start draws rows by position, so positions depend on the players alone, not on their order.
+    tasks = min(_MIN_TASKS + players.count() // _PLAYERS_PER_TASK, _MAX_TASKS)
+    ordered = players.repartition(tasks, "player_id").sortWithinPartitions("player_id")
     with persisted(ordered.select("active_days", array_to_vector(F.array(*point)).alias("features"))) as points:
 
         def run(start: int) -> KMeansModel:

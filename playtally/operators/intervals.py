@@ -41,9 +41,9 @@ def covering_intervals(points: DataFrame, intervals: DataFrame, key: str) -> Dat
         .select("*", F.lit(True).alias("is_point"), F.inline(F.array(_place(F.col("tick"), F.col("tick")))))
     )
     swept = with_earlier(
-        stack([edges, visits]),
+        _with_tie_breaker(stack([edges, visits])),
         keys=[key, "level", "cell"],
-        order=["depth", "is_point", *(name for name in points.columns if name not in (key, "tick"))],
+        order=["depth", "is_point", "tie_breaker"],
         sums={"covers": (~F.col("is_point")).cast("bigint")},
         maxima={"best": F.col("label")},
     )
@@ -64,12 +64,16 @@ def label_points(points: DataFrame, intervals: DataFrame, key: str) -> DataFrame
     labels = stack([borders, covering_intervals(borders.distinct(), intervals, key)])
     change = F.struct("tick", F.max("label").alias("label"))
     changes = materialize(labels.groupBy(key, "tick").agg(change.alias("change")))
-    merged = stack([changes, points]).withColumn("is_point", F.isnull("change"))
-    order = ["tick", "is_point", *(name for name in points.columns if name not in (key, "tick"))]
-    labelled = with_earlier(merged, [key], order, maxima={"latest": F.col("change")})
+    merged = _with_tie_breaker(stack([changes, points])).withColumn("is_point", F.isnull("change"))
+    labelled = with_earlier(merged, [key], ["tick", "is_point", "tie_breaker"], maxima={"latest": F.col("change")})
     return labelled.where("is_point AND latest.label IS NOT NULL").select(*points.columns, "latest.label")
 
 
+def _with_tie_breaker(rows: DataFrame) -> DataFrame:
+    """Gives rows of the same instant an arbitrary order, so that a crowded instant can be split as well."""
+    return rows.withColumn("tie_breaker", F.hash(*rows.columns))
+
+
 def _place(cell_tick: Column, tick: Column) -> Column:
     """The `cell` of `cell_tick`, and a `depth` of `tick` that grows towards the border with the sibling cell."""
     cell = F.call_function("shiftright", cell_tick, F.col("level"))

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,12 +17,13 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_SETTINGS_LOCK = RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for this library. Without `master`, the one given to spark-submit applies."""
@@ -41,24 +43,27 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
         return [future.result() for future in futures]
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a short block, those `settings` that the session's owner has not chosen."""
+    with _SETTINGS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for several actions. Lineage is kept, so lost blocks are recomputed."""
-    rows.persist()
+    # Without this, Spark does not size the cached partitions to the data.
+    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
-
-
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those `settings` that the session's owner has not chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -10,7 +10,7 @@ from playtally.sources import files
 from playtally.sources.progress import Progress
 from playtally.sources.schema import TEXT, Table
 from playtally.sources.scratch import temporary_table
-from playtally.sources.tables import DATE_COLUMN, DataSet, conform, empty_table, gathered, write_rows
+from playtally.sources.tables import DATE_COLUMN, DataSet, by_date, conform, empty_table, write_rows
 
 BATCH_COLUMN = "batch"
 
@@ -37,7 +37,7 @@ class PartitionedTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrite the partitions in which `rows` fall, and no others."""
-        writer = gathered(conform(rows, self._stored), *self._partitions).write.partitionBy(*self._partitions)
+        writer = conform(rows, self._stored).write.partitionBy(*self._partitions)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.location, mode="overwrite")
 
     def replace_partition(self, rows: DataFrame, value: str) -> None:
@@ -56,7 +56,7 @@ class _DatedTable(PartitionedTable):
         return sorted(row[0] for row in rows.select(self._date_name()).distinct().collect())
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        super().replace_partitions(rows.withColumn(DATE_COLUMN, F.to_date(self.table.time_column)))
+        super().replace_partitions(by_date(rows, self.table))
 
     def _date_name(self) -> Column:
         return F.coalesce(F.to_date(self.table.time_column).cast("string"), F.lit(_NO_DATE))

@@ -68,15 +68,16 @@ def small_table(spark: SparkSession, table: Table, rows: Sequence[Sequence]) ->
     return conform(spark.createDataFrame(pa.table(dict(zip(table.columns, map(list, zip(*rows)))))), table)
 
 
-def gathered(rows: DataFrame, *partitions: str) -> DataFrame:
-    """Bring the rows of each output partition together, so that it is written as a few large files.
+def by_date(rows: DataFrame, table: Table) -> DataFrame:
+    """Add `utc_date` and bring each date's rows together, so that it is written as a few large files.
 
-    Rebalancing splits a large partition over many tasks. It would also merge a small write into one task that
+    Rebalancing splits a large date over many tasks. It would also merge a small write into one task that
     creates every file in turn, so a small write is dealt out to all cores instead.
     """
+    dated = rows.withColumn(DATE_COLUMN, F.to_date(table.time_column))
     if has_small_inputs(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partitions)
-    return rows.hint("rebalance", *partitions)
+        return dated.repartition(rows.sparkSession.sparkContext.defaultParallelism, DATE_COLUMN)
+    return dated.hint("rebalance", DATE_COLUMN)
 
 
 def write_rows(rows: DataFrame, location: str, file_format: str = "parquet", mode: str = "overwrite") -> None:
@@ -92,8 +93,7 @@ def write_table(
     _check_format(file_format)
     rows = conform(rows, table)
     if table.time_column and file_format == "parquet":
-        dated = gathered(rows.withColumn(DATE_COLUMN, F.to_date(table.time_column)), DATE_COLUMN)
-        writer = dated.write.partitionBy(DATE_COLUMN).option("partitionOverwriteMode", "static")
+        writer = by_date(rows, table).write.partitionBy(DATE_COLUMN).option("partitionOverwriteMode", "static")
     else:
         writer = rows.write
     writer.save(location, file_format, mode, **_WRITE_OPTIONS[file_format])
