@@ -114,4 +114,5 @@ def monthly_overview(kpis: Kpis) -> DataFrame:
     months = figures.groupBy("month").agg(
         F.max("mau").alias("mau"), F.max("dau").alias("peak_dau"), euros(F.sum("cents")).alias("revenue_eur")
     )
-    return label_months(months.fillna(0)).select("month", "month_name", "mau", "peak_dau", "revenue_eur")
+    labelled = label_months(months.fillna(0))
+    return labelled.select("month", "month_name", "mau", "peak_dau", "revenue_eur").orderBy("month")

@@ -53,12 +53,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job named in `argv`, and print or save its result."""
     arguments = vars(build_parser().parse_args(argv))
     name, show, save, save_format = map(arguments.pop, ("job", "show", "save", "save_format"))
     if "every" in arguments:
         arguments["pace"] = Pace(arguments.pop("files_per_batch"), arguments.pop("every"))
-    result = JOBS[name](build_session(), **arguments)
+    try:
+        result = JOBS[name](build_session(), **arguments)
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"playtally {name}: {error}") from error
     if save:
         write_rows(result, save, save_format, mode="error")
     else:
-        result.show(show, truncate=60)
+        result.orderBy(*result.columns).show(show, truncate=60)

@@ -44,7 +44,10 @@ def add_file(folder: Path, table: Table, rows: Iterable[Mapping]) -> None:
     """Add one more Parquet file to a table of the data set in `folder`."""
     location = folder / f"{table.name}.parquet"
     location.mkdir(parents=True, exist_ok=True)
-    pq.write_table(to_arrow(table, rows), location / f"part-{len(list(location.iterdir()))}.parquet")
+    # A running stream must not see the file before it is complete.
+    name, draft = f"part-{len(list(location.iterdir()))}.parquet", location / ".draft"
+    pq.write_table(to_arrow(table, rows), draft)
+    draft.rename(location / name)
 
 
 def write_data_set(folder: Path, **rows: Iterable[Mapping]) -> str:

@@ -42,3 +42,8 @@ def test_a_stream_takes_its_pace(awkward_dir, tmp_path, capsys):
 def test_a_job_that_writes_needs_an_output_folder(awkward_dir):
     with pytest.raises(SystemExit):
         main(["export_kpis", awkward_dir])
+
+
+def test_a_missing_table_is_reported_in_one_line(tmp_path):
+    with pytest.raises(SystemExit, match="No table sessions"):
+        main(["dau", str(tmp_path)])

@@ -1,11 +1,15 @@
 """Streams end in the same tables whatever the arrival order, batch borders and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from playtally.sources.keyed import KeyedTable
 from playtally.sources.progress import Progress
 from playtally.sources.schema import GAME_EVENTS, LANDING_LINES, PURCHASES, SESSIONS
 from playtally.sources.tables import DataSet
-from playtally.streaming.audience import stream_ab_retention, stream_active_users
+from playtally.streaming.audience import ACTIVE_USERS, stream_ab_retention, stream_active_users
 from playtally.streaming.bursts import stream_play_bursts
 from playtally.streaming.events import stream_ingest_events, stream_match_pairs, stream_player_state
 from playtally.streaming.revenue import stream_hourly_revenue
@@ -45,8 +49,8 @@ def test_shuffled_batches_with_a_crash_give_the_defined_result(spark, tmp_path,
 
 
 def test_a_late_event_joins_two_bursts_across_midnight(spark, tmp_path):
-    def event(number, time):
-        return {"event_id": number, "player_id": 1, "session_id": 5, "event_time_utc": time}
+    def event(number, moment):
+        return {"event_id": number, "player_id": 1, "session_id": 5, "event_time_utc": moment}
 
     events = [event(1, "2025-01-01 23:40"), event(2, "2025-01-02 00:40"), event(3, "2025-01-02 01:10:00.000001")]
     data_dir, out = write_data_set(tmp_path / "in", game_events=events), str(tmp_path / "out")
@@ -96,3 +100,28 @@ def test_rejected_event_lines_are_quarantined_with_their_origin(spark, tmp_path)
 def test_a_table_stored_by_date_can_be_streamed(spark, awkward_dir, tmp_path):
     DataSet(spark, str(tmp_path)).write(DataSet(spark, awkward_dir).read(SESSIONS), SESSIONS)
     assert_matches_definition(stream_active_users(spark, str(tmp_path)), stream_active_users, awkward_dir)
+
+
+def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path):
+    def arrive(player):
+        add_file(tmp_path / "in", SESSIONS, [{"session_id": 1, "player_id": player, "session_start_utc": "2025-01-01"}])
+
+    def wait_for_batches(count):
+        deadline = time.monotonic() + 120
+        while figures.next_batch() < count:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    figures = KeyedTable(DataSet(spark, str(tmp_path / "out")), ACTIVE_USERS)
+    arrive(player=1)
+    with ThreadPoolExecutor() as pool:
+        folders = str(tmp_path / "in"), str(tmp_path / "out")
+        job = pool.submit(stream_active_users, spark, *folders, pace=Pace(every="1 second"))
+        try:
+            wait_for_batches(1)
+            arrive(player=2)
+            wait_for_batches(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert {row.active_players for row in job.result().collect()} == {2}
