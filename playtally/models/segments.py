@@ -52,7 +52,7 @@ def fit_segments(players: DataFrame, seed: int = SEED) -> DataFrame:
     if count == 0:
         return empty_table(spark, SEGMENT_CENTRES)
     factor = [1 / deviation if deviation > 1e-9 else 0.0 for deviation in deviations]
-    centres = _centres(players, _point(mean, factor), seed) if any(factor) else [[0.0] * len(MEASURES)]
+    centres = _centres(players, _point(mean, factor), seed)
     return small_table(spark, SEGMENT_CENTRES, [(*named, mean, factor) for named in zip(SEGMENTS, centres)])
 
 
@@ -68,7 +68,8 @@ def _centres(players: DataFrame, point: list[Column], seed: int) -> list[list[fl
     with persisted(ordered.select("active_days", array_to_vector(F.array(*point)).alias("features"))) as points:
 
         def run(start: int) -> KMeansModel:
-            return KMeans(k=len(SEGMENTS), seed=seed + start, maxIter=100, tol=0.005).fit(points)
+            # The default solver fails when there are fewer distinct points than clusters.
+            return KMeans(k=len(SEGMENTS), seed=seed + start, maxIter=100, tol=0.005, solver="row").fit(points)
 
         best = min(concurrently(spark, run, range(_STARTS)), key=lambda model: model.summary.trainingCost)
         mean_days = dict(best.transform(points).groupBy("prediction").avg("active_days").collect())

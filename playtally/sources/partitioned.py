@@ -38,7 +38,7 @@ class PartitionedTable:
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrite the partitions in which `rows` fall, and no others."""
         writer = conform(rows, self._stored).write.partitionBy(*self._partitions)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location, mode="overwrite")
+        writer.option("partitionOverwriteMode", "DYNAMIC").parquet(self.location, mode="overwrite")
 
     def replace_partition(self, rows: DataFrame, value: str) -> None:
         """Overwrite one partition of a table with a single partition column, even with no rows."""

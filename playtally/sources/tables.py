@@ -93,7 +93,7 @@ def write_table(
     _check_format(file_format)
     rows = conform(rows, table)
     if table.time_column and file_format == "parquet":
-        writer = by_date(rows, table).write.partitionBy(DATE_COLUMN).option("partitionOverwriteMode", "static")
+        writer = by_date(rows, table).write.partitionBy(DATE_COLUMN).option("partitionOverwriteMode", "STATIC")
     else:
         writer = rows.write
     writer.save(location, file_format, mode, **_WRITE_OPTIONS[file_format])

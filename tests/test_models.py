@@ -128,14 +128,16 @@ def test_segments_are_compact_ordered_and_repeatable(spark, large_sample_dir, tm
         assert_rows(segments.place_players(measures, centres), placed.collect())
 
 
-def test_players_who_are_all_alike_form_one_segment(spark, tmp_path):
-    lengths = [(1, 120), (1, -5), (2, 120), (2, None)]
+@pytest.mark.parametrize(("seconds", "names"), [(120, {"casual"}), (240, {"casual", "midcore"})])
+def test_fewer_than_three_kinds_of_player_form_fewer_segments(spark, tmp_path, seconds, names):
+    lengths = [(1, 120), (1, -5), (2, seconds), (2, None)]
     sessions = [
-        {"session_id": number, "player_id": player, "session_start_utc": "2025-01-01", "duration_sec": seconds}
-        for number, (player, seconds) in enumerate(lengths)
+        {"session_id": number, "player_id": player, "session_start_utc": "2025-01-01", "duration_sec": length}
+        for number, (player, length) in enumerate(lengths)
     ]
     placed = segments.cluster_players(spark, write_data_set(tmp_path, sessions=sessions))
-    assert_rows(placed, [(1, 1, 2.0, 1.0, "casual"), (2, 1, 2.0, 1.0, "casual")])
+    assert_rows(placed.drop("segment"), [(1, 1, 2.0, 1.0), (2, 1, 2.0, seconds / 120)])
+    assert {row.segment for row in placed.collect()} == names
 
 
 def test_offers_are_new_to_the_player_and_beat_best_sellers(spark, large_sample_dir, tmp_path):
