@@ -11,10 +11,11 @@ from playtally.sources.sizes import fits_broadcast
 
 _ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
-# A key is hot if it would fill a quarter of a task. The sample thus bounds the hot keys to four per task.
+# A key is hot if it would fill a quarter of a task. The sample's size limits this to 1,024 keys of 0.1% of
+# the rows or more; skew that is milder still is left to adaptive execution.
 _SAMPLE_ROWS_PER_TASK = 64
 _HOT_SAMPLE_ROWS = 16
-_MAX_SAMPLE_ROWS = 2**17
+_MAX_SAMPLE_ROWS = 2**14
 _SALTS_PER_TASK = 8
 
 

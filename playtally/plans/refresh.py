@@ -46,7 +46,7 @@ class KpiState:
 
         counted = self.members.read().where(touched & is_earlier)
         new = offered.join(counted, ["metric", "period", "member_id"], "left_anti")
-        self.members.replace_partitions(new.withColumn("batch_month", F.lit(batch.month)))
+        self.members.replace_partition(new, batch.month)
 
         before = _latest_figures(self.change_log.read().where(touched & is_earlier))
         self.change_log.replace_partition(_changes(self.members.read().where(is_this), before), batch.month)

@@ -16,13 +16,12 @@ from playtally.sources.scratch import materialize
 from playtally.sources.tables import source_and_target
 
 # What can become of a row. The first outcome that applies is the one it gets.
-OUTCOMES = MISSING_REQUIRED, DUPLICATE_KEY, ORPHAN, EXTRA_LEADER, LOADED = (
-    "missing_required",
-    "duplicate_key",
-    "orphan",
-    "extra_leader",
-    "loaded",
-)
+MISSING_REQUIRED = "missing_required"
+DUPLICATE_KEY = "duplicate_key"
+ORPHAN = "orphan"
+EXTRA_LEADER = "extra_leader"
+LOADED = "loaded"
+OUTCOMES = (MISSING_REQUIRED, DUPLICATE_KEY, ORPHAN, EXTRA_LEADER, LOADED)
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

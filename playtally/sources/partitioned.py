@@ -41,8 +41,10 @@ class PartitionedTable:
         writer.option("partitionOverwriteMode", "DYNAMIC").parquet(self.location, mode="overwrite")
 
     def replace_partition(self, rows: DataFrame, value: str) -> None:
-        """Overwrite one partition of a table with a single partition column, even with no rows."""
-        write_rows(conform(rows, self.table), self._folder(value))
+        """Overwrite everything under one value of the first partition column, even with no rows."""
+        first, *nested = self._partitions
+        writer = conform(rows, self._stored).drop(first).write.partitionBy(nested)
+        writer.option("partitionOverwriteMode", "STATIC").parquet(self._folder(value), mode="overwrite")
 
     def _folder(self, value: str) -> str:
         return f"{self.location}/{self._partitions[0]}={value}"
@@ -69,6 +71,7 @@ class AppendedTable(_DatedTable):
         super().__init__(data_set, table, {DATE_COLUMN: "date", BATCH_COLUMN: TEXT})
 
     def append(self, rows: DataFrame, batch: str) -> None:
+        """Add `rows` under their own dates, beside those of other batches."""
         self.replace_partitions(rows.withColumn(BATCH_COLUMN, F.lit(batch)))
 
 

@@ -23,10 +23,13 @@ class Progress:
         return files.read_note(self.spark, f"{self.folder}/{step}.done")
 
     def is_done(self, step: str, stamp: str = "") -> bool:
+        """Whether `step` last finished under this `stamp`."""
         return self.stamp_of(step) == stamp
 
     def mark_done(self, step: str, stamp: str = "") -> None:
+        """Record that `step` has finished."""
         files.write_note(self.spark, f"{self.folder}/{step}.done", stamp)
 
     def count_done(self) -> int:
+        """How many steps have ever finished."""
         return files.count_matches(self.spark, f"{self.folder}/*.done")

@@ -135,8 +135,9 @@ class DataSet:
     spark: SparkSession
     folder: str
 
-    def location(self, name: str, file_format: str = "parquet") -> str:
-        return f"{self.folder.rstrip('/')}/{name}.{file_format}"
+    def location(self, name: str, suffix: str = "parquet") -> str:
+        """Where a table lies, or with another `suffix` than a file format, something that belongs to it."""
+        return f"{self.folder.rstrip('/')}/{name}.{suffix}"
 
     def format_of(self, name: str) -> str:
         """The format in which a table is stored, preferring Parquet. A missing table is an error."""
@@ -159,6 +160,7 @@ class DataSet:
         return rows.selectExpr(*table.columns)
 
     def read_all(self, tables: Iterable[Table]) -> dict[str, DataFrame]:
+        """The given tables by name."""
         return {table.name: self.read(table) for table in tables}
 
     def discover(self, name: str) -> DataFrame:
@@ -175,6 +177,7 @@ class DataSet:
             raise
 
     def write(self, rows: DataFrame, table: Table, file_format: str = "parquet", mode: str = "overwrite") -> None:
+        """Replace or append to a declared table."""
         write_table(rows, self.location(table.name, file_format), table, file_format, mode)
 
     def save(self, rows: DataFrame, name: str) -> DataFrame:
@@ -205,6 +208,6 @@ def source_and_target(spark: SparkSession, data_dir: str, output_dir: str | None
     """A job's input and output. Without `output_dir`, the output is a new folder in the shared one."""
     if output_dir is None:
         output_dir = new_folder(spark, "output")
-    elif files.qualified(spark, output_dir) == files.qualified(spark, data_dir):
-        raise ValueError(f"The output location must differ from the input location: {data_dir}")
+    elif f"{files.qualified(spark, data_dir)}/".startswith(f"{files.qualified(spark, output_dir).rstrip('/')}/"):
+        raise ValueError(f"The output folder {output_dir} must not be or contain the input folder")
     return DataSet(spark, data_dir), DataSet(spark, output_dir.rstrip("/"))

@@ -260,6 +260,14 @@ def test_a_row_redelivered_in_a_later_month_is_not_appended_again(spark, three_m
     )
 
 
+def test_rows_found_for_a_closed_month_restate_the_batches_after_it(spark, tmp_path, out):
+    job, data_dir = refresh.refresh_kpis_incremental, tmp_path / "in"
+    write_data_set(data_dir, sessions=[session(1, "2025-01-30", "2025-01-30"), session(2, "2025-01-31", "2025-02-01")])
+    job(spark, str(data_dir), str(out))
+    add_file(data_dir, SESSIONS, [session(3, "2025-01-31", "2025-01-31")])
+    assert_matches_definition(job(spark, str(data_dir), str(out)), job, data_dir)
+
+
 def test_refreshed_kpis_equal_a_full_recomputation(spark, awkward_dir, out):
     refresh.refresh_kpis_incremental(spark, awkward_dir, str(out))
     stored = refresh.KpiState(DataSet(spark, str(out))).current.read()

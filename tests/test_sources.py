@@ -85,9 +85,10 @@ def test_missing_input_is_an_error(spark, store):
         read_table(spark, store.location("sessions", "csv"), SESSIONS, "csv")
 
 
-def test_a_job_does_not_write_over_its_input(spark, tmp_path):
-    with pytest.raises(ValueError, match="must differ"):
-        source_and_target(spark, str(tmp_path), f"file:{tmp_path}/")
+@pytest.mark.parametrize("subfolder", ["", "quarantine"])
+def test_a_job_does_not_write_over_its_input(spark, tmp_path, subfolder):
+    with pytest.raises(ValueError, match="must not be or contain"):
+        source_and_target(spark, str(tmp_path / subfolder), f"file:{tmp_path}/")
 
 
 def test_working_tables_lie_in_the_shared_folder(spark):
