@@ -44,12 +44,13 @@ def activity(sessions: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def player_days(sessions: DataFrame) -> DataFrame:
-    """One row per player and active day.
+    """One row per player and active day, partitioned by player.
 
-    Even the busiest account has no more rows here than the calendar has days, so windows and joins by player
-    are safe on this table.
+    Even the busiest account has no more active days than the calendar. So its set of days stays small, and
+    windows and joins by player are safe on this table, and need no further shuffle.
     """
-    return activity(sessions).distinct()
+    days = activity(sessions).groupBy("player_id").agg(F.collect_set("day").alias("days"))
+    return days.select("player_id", F.explode("days").alias("day"))
 
 
 def sessions_per_day(sessions: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from playtally.operators.frames import bounded_sample
 from playtally.session import shuffle_partitions
-from playtally.sources.sizes import fits_broadcast
 
 _ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -62,6 +61,12 @@ def lookup(
     if how not in _ONE_SIDED_JOINS:
         raise ValueError(f"A lookup cannot be a {how} join")
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if fits_broadcast(dimension):
+    if _fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
     return HotKeys(facts if skewed_like is None else skewed_like, keys).join(facts, dimension, how)
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Compares Spark's own size estimate, which comes from file sizes and costs no job, with the threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold

@@ -1,9 +1,10 @@
 """Creating a Spark session, and small helpers for running work in one."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import RLock
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,7 +23,8 @@ TUNING = {
     "spark.ui.enabled": "false",
 }
 
-_SETTINGS_LOCK = RLock()
+_settings_lock = Lock()
+_blocks_using: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -45,16 +47,24 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a short block, those `settings` that the session's owner has not chosen."""
-    with _SETTINGS_LOCK:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
+    """Apply, for the length of the block, those `settings` that the session's owner has not chosen.
+
+    Blocks may overlap across threads; a setting is withdrawn when the last block that uses it ends.
+    """
+    with _settings_lock:
+        ours = [key for key in settings if _blocks_using[spark, key] or spark.conf.get(key, None) is None]
+        for key in ours:
+            _blocks_using[spark, key] += 1
             spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for key in ours:
+                _blocks_using[spark, key] -= 1
+                if not _blocks_using[spark, key]:
+                    del _blocks_using[spark, key]
+                    spark.conf.unset(key)
 
 
 @contextmanager

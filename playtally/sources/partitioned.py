@@ -10,7 +10,7 @@ from playtally.sources import files
 from playtally.sources.progress import Progress
 from playtally.sources.schema import TEXT, Table
 from playtally.sources.scratch import temporary_table
-from playtally.sources.tables import DATE_COLUMN, DataSet, by_date, conform, empty_table, write_rows
+from playtally.sources.tables import DATE_COLUMN, DataSet, by_date, conform, empty_table, many_folders, write_rows
 
 BATCH_COLUMN = "batch"
 
@@ -33,7 +33,8 @@ class PartitionedTable:
         pattern = self.location if only is None else self._folder(f"{{{','.join(only)}}}")
         if not files.count_matches(self.spark, pattern):
             return empty_table(self.spark, self._stored)
-        return self.spark.read.schema(self._stored.ddl).option("basePath", self.location).parquet(pattern)
+        with many_folders(self.spark):
+            return self.spark.read.schema(self._stored.ddl).option("basePath", self.location).parquet(pattern)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrite the partitions in which `rows` fall, and no others."""
@@ -58,7 +59,8 @@ class _DatedTable(PartitionedTable):
         return sorted(row[0] for row in rows.select(self._date_name()).distinct().collect())
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        super().replace_partitions(by_date(rows, self.table))
+        with many_folders(self.spark):
+            super().replace_partitions(by_date(rows, self.table))
 
     def _date_name(self) -> Column:
         return F.coalesce(F.to_date(self.table.time_column).cast("string"), F.lit(_NO_DATE))

@@ -1,6 +1,7 @@
 """Reading and writing whole tables as Parquet, CSV or JSON lines under their declared schemas."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.functions.parsing import from_text
+from playtally.session import default_settings
 from playtally.sources import files
 from playtally.sources.schema import TABLES, TEXT, Table
 from playtally.sources.scratch import new_folder
-from playtally.sources.sizes import has_small_inputs
 
 FORMATS = ("parquet", "csv", "json")
 DATE_COLUMN = "utc_date"
@@ -69,15 +70,21 @@ def small_table(spark: SparkSession, table: Table, rows: Sequence[Sequence]) ->
 
 
 def by_date(rows: DataFrame, table: Table) -> DataFrame:
-    """Add `utc_date` and bring each date's rows together, so that it is written as a few large files.
+    """Add `utc_date` and gather each date's rows into a few large files. A large date is split over many tasks."""
+    return rows.withColumn(DATE_COLUMN, F.to_date(table.time_column)).hint("rebalance", DATE_COLUMN)
 
-    Rebalancing splits a large date over many tasks. It would also merge a small write into one task that
-    creates every file in turn, so a small write is dealt out to all cores instead.
+
+def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for listing or writing a table with a folder per date, where the cost is per folder.
+
+    Spark would start a task for each folder that it lists, yet write all folders of a small table from one
+    task. One task per core suits both.
     """
-    dated = rows.withColumn(DATE_COLUMN, F.to_date(table.time_column))
-    if has_small_inputs(rows):
-        return dated.repartition(rows.sparkSession.sparkContext.defaultParallelism, DATE_COLUMN)
-    return dated.hint("rebalance", DATE_COLUMN)
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    }
+    return default_settings(spark, settings)
 
 
 def write_rows(rows: DataFrame, location: str, file_format: str = "parquet", mode: str = "overwrite") -> None:
@@ -90,13 +97,13 @@ def write_table(
     rows: DataFrame, location: str, table: Table, file_format: str = "parquet", mode: str = "overwrite"
 ) -> None:
     """Replace or append to a declared table. Parquet fact tables are partitioned by UTC date."""
-    _check_format(file_format)
     rows = conform(rows, table)
-    if table.time_column and file_format == "parquet":
-        writer = by_date(rows, table).write.partitionBy(DATE_COLUMN).option("partitionOverwriteMode", "STATIC")
-    else:
-        writer = rows.write
-    writer.save(location, file_format, mode, **_WRITE_OPTIONS[file_format])
+    if not table.time_column or file_format != "parquet":
+        write_rows(rows, location, file_format, mode)
+        return
+    writer = by_date(rows, table).write.partitionBy(DATE_COLUMN).option("partitionOverwriteMode", "STATIC")
+    with many_folders(rows.sparkSession):
+        writer.parquet(location, mode)
 
 
 def _with_defaults(table: Table, ddl: str) -> StructType:
@@ -117,7 +124,8 @@ def read_table(spark: SparkSession, location: str, table: Table, file_format: st
     _check_format(file_format)
     reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
     if file_format == "parquet":
-        return reader.schema(_with_defaults(table, table.ddl)).load(location)
+        with many_folders(spark):
+            return reader.schema(_with_defaults(table, table.ddl)).load(location)
     if file_format == "json":
         reader = reader.schema(_with_defaults(table, ", ".join(f"{name} {TEXT}" for name in table.columns)))
     texts = reader.load(location)
@@ -169,7 +177,8 @@ class DataSet:
         if file_format != "parquet" and name in TABLES:
             return self.read(TABLES[name])
         try:
-            return self.spark.read.load(self.location(name, file_format), file_format, **_READ_OPTIONS[file_format])
+            with many_folders(self.spark):
+                return self.spark.read.load(self.location(name, file_format), file_format, **_READ_OPTIONS[file_format])
         except AnalysisException as error:
             # A partitioned table without rows has no files.
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA" and name in TABLES:
