@@ -1,10 +1,12 @@
 """Predicting churn, a first purchase and lifetime value from a player's first days."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from collections.abc import Callable
+
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import total
@@ -15,31 +17,57 @@ from playtally.sources.scratch import materialize
 from playtally.sources.tables import DataSet, source_and_target
 
 _PROFILE_SLOTS = 128
-_RIDGE = {"binomial": 0.003, "poisson": 0.3}
+_RIDGE = 0.01
 
 # Quality is measured on scores gathered into bands of this width on a log scale, of which there are few.
 _BAND_WIDTH = 0.001
 
 
-def fit(examples: DataFrame, family: str) -> PipelineModel:
-    """A ridge-penalised generalised linear model of the labelled train examples.
+def fit_probability(examples: DataFrame) -> PipelineModel:
+    """A logistic regression of a true-or-false label, fitted on the labelled train examples."""
+    return PipelineModel(_logistic_stages(_labelled_train(examples), F.col("label"), "prediction"))
+
+
+def fit_amount(examples: DataFrame) -> PipelineModel:
+    """A model of an amount that is zero for most players: the chance of any, times its size if there is one.
 
-    `family` is binomial for a probability or poisson for an amount. Both are convex and need only a handful
-    of passes over the data, and both keep the predicted total equal to the observed one.
+    Only payers tell anything about the size, and they are few, so that part has just two features.
     """
-    counts = [name for name in examples.columns if name.startswith(newcomers.FEATURE_PREFIX)]
+    train, pays = _labelled_train(examples), F.col("label") > 0
+    sizing = VectorAssembler(inputCols=["x_euros", "x_sessions"], outputCol="sizing")
+    size = _regression(sizing.transform(train.where(pays)), "sizing", F.col("label"), "gamma", "log")
+    product = SQLTransformer(statement="SELECT *, chance * size AS prediction FROM __THIS__")
+    return PipelineModel([*_logistic_stages(train, pays, "chance"), sizing, size.setPredictionCol("size"), product])
+
+
+def _labelled_train(examples: DataFrame) -> DataFrame:
+    return examples.where("split = 'train' AND label IS NOT NULL")
+
+
+def _logistic_stages(train: DataFrame, outcome: Column, output: str) -> list[Transformer]:
+    counts = [name for name in train.columns if name.startswith(newcomers.FEATURE_PREFIX)]
     encoders = [
         FeatureHasher(inputCols=list(newcomers.PROFILE), outputCol="profile", numFeatures=_PROFILE_SLOTS),
         VectorAssembler(inputCols=[*counts, "profile"], outputCol="features"),
     ]
-    train = PipelineModel(encoders).transform(examples.where("split = 'train' AND label IS NOT NULL"))
-    observed = train.selectExpr("features", "greatest(double(label), 0) AS label", "1D AS weight")
+    chance = _regression(PipelineModel(encoders).transform(train), "features", outcome, "binomial", "logit")
+    return [*encoders, chance.setPredictionCol(output)]
+
+
+def _regression(
+    rows: DataFrame, features: str, outcome: Column, family: str, link: str
+) -> GeneralizedLinearRegressionModel:
+    """A ridge-penalised generalised linear model, which needs only a handful of passes over the rows."""
+    observed = rows.select(features, outcome.cast("double").alias("outcome"), F.lit(1.0).alias("weight"))
     # Two all but weightless rows keep the fit defined with no examples, one class or a feature that never varies.
-    corner = array_to_vector(F.array_repeat(F.col("id").cast("double"), len(counts) + _PROFILE_SLOTS))
-    anchors = examples.sparkSession.range(0, 2, 1, 1).select(corner, F.lit(0.5), F.lit(0.01))
-    regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE[family], weightCol="weight", tol=1e-4)
-    with persisted(observed.union(anchors)) as rows:
-        return PipelineModel([*encoders, regression.fit(rows)])
+    width = rows.schema[features].metadata["ml_attr"]["num_attrs"]
+    corner = array_to_vector(F.array_repeat(F.col("id").cast("double"), width))
+    anchors = rows.sparkSession.range(2, numPartitions=1).select(corner, F.lit(0.5), F.lit(0.01))
+    regression = GeneralizedLinearRegression(
+        family=family, link=link, featuresCol=features, labelCol="outcome", weightCol="weight", regParam=_RIDGE
+    )
+    with persisted(observed.union(anchors)) as weighted:
+        return regression.setTol(1e-4).fit(weighted)
 
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
@@ -84,10 +112,10 @@ def holdout_quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def _learn(examples: DataFrame, family: str, name: str, target: DataSet) -> DataFrame:
+def _learn(examples: DataFrame, fit: Callable[[DataFrame], PipelineModel], name: str, target: DataSet) -> DataFrame:
     """Fit, save `<name>.model` and `<name>_quality.parquet`, and score every example."""
     examples = materialize(examples)
-    model = fit(examples, family)
+    model = fit(examples)
     scored = score(model, examples)
     outputs = (
         lambda: model.write().overwrite().save(target.location(name, "model")),
@@ -101,14 +129,14 @@ def predict_churn(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """From each player's first week, the probability that they stay away for the two weeks after it."""
     source, target = source_and_target(spark, data_dir, output_dir)
     examples = newcomers.churn_examples(*map(source.read, (SESSIONS, PLAYERS)))
-    return _learn(examples, "binomial", "churn", target).toDF("player_id", "split", "churned", "churn_probability")
+    return _learn(examples, fit_probability, "churn", target).toDF("player_id", "split", "churned", "churn_probability")
 
 
 def predict_first_purchase(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From three days of play without paying, the probability of a first purchase in the next thirty days."""
     source, target = source_and_target(spark, data_dir, output_dir)
     examples = newcomers.first_purchase_examples(*map(source.read, (SESSIONS, GAME_EVENTS, PURCHASES, PLAYERS)))
-    scored = _learn(examples, "binomial", "first_purchase", target)
+    scored = _learn(examples, fit_probability, "first_purchase", target)
     return scored.toDF("player_id", "split", "converted", "purchase_probability")
 
 
@@ -116,4 +144,4 @@ def predict_ltv(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """From each player's first week, the euros they are expected to spend from then through their sixtieth day."""
     source, target = source_and_target(spark, data_dir, output_dir)
     examples = newcomers.lifetime_value_examples(*map(source.read, (SESSIONS, PURCHASES, PLAYERS)))
-    return _learn(examples, "poisson", "ltv", target).toDF("player_id", "split", "actual_eur", "predicted_eur")
+    return _learn(examples, fit_amount, "ltv", target).toDF("player_id", "split", "actual_eur", "predicted_eur")

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,29 +15,19 @@ from playtally.game import SEED
 from playtally.operators.facts import player_days, player_purchases
 from playtally.operators.frames import stack
 from playtally.operators.joins import lookup
-from playtally.sources.schema import DOUBLE, EXPERIMENT_ASSIGNMENTS, LONG, PLAYERS, PURCHASES, SESSIONS, TEXT, Table
+from playtally.sources.schema import DOUBLE, EXPERIMENT_ASSIGNMENTS, PLAYERS, PURCHASES, SESSIONS, TEXT, Table
 from playtally.sources.scratch import materialize
 from playtally.sources.tables import empty_table, source_and_target
 
-TARGETING = Table(
-    "variant_targeting",
-    {
-        "experiment_name": TEXT,
-        "player_id": LONG,
-        "split": TEXT,
-        "assigned_variant": TEXT,
-        "revenue_eur": DOUBLE,
-        "recommended_variant": TEXT,
-        "uplift_eur": DOUBLE,
-    },
-)
-
 # The saved model.
 RULES = Table(
     "uplift_rules",
     {"experiment_name": TEXT, "traits": "array<string>", "recommended_variant": TEXT, "uplift_eur": DOUBLE},
 )
 
+_TRAIN_SHARE = 0.7
+_RECENT_DAYS = 14
+
 # An effect seen in this many players is shrunk to half its size, so that a lone big spender proves nothing.
 _PRIOR_PLAYERS = 200
 
@@ -57,7 +47,7 @@ def uplift_examples(
         .where(F.col("day") < F.to_date("assigned_at_utc"))
         .groupBy("experiment_name", "player_id")
         .agg(
-            total("played", F.datediff("assigned_at_utc", "day") <= 14).alias("recent_days"),
+            total("played", F.datediff("assigned_at_utc", "day") <= _RECENT_DAYS).alias("recent_days"),
             euros(F.sum("spent")).alias("earlier_eur"),
         )
     )
@@ -75,7 +65,7 @@ def uplift_examples(
             *ARM,
             "player_id",
             euros("cents").alias("revenue_eur"),
-            F.when(unit_hash(F.lit(seed), "player_id") < 0.7, "train").otherwise("test").alias("split"),
+            F.when(unit_hash(F.lit(seed), "player_id") < _TRAIN_SHARE, "train").otherwise("test").alias("split"),
             F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in traits.items())).alias("traits"),
         )
     )
@@ -93,12 +83,26 @@ def _with_terms(rows: DataFrame) -> DataFrame:
     return rows.withColumn("terms", F.concat(shared, own))
 
 
+def _fit_revenue(groups: DataFrame) -> PipelineModel:
+    """A ridge regression of the groups' mean revenue (`label`) on their terms, weighted by `players`."""
+    players, mean, mean_square = groups.selectExpr(
+        "sum(players)", "sum(players * label) / sum(players)", "sum(players * label * label) / sum(players)"
+    ).first()
+    # Spark divides the penalty by the label's standard deviation.
+    penalty = _PRIOR_PLAYERS / players * math.sqrt(max(mean_square - mean**2, 0))
+    stages = [
+        CountVectorizer(inputCol="terms", outputCol="features"),
+        LinearRegression(weightCol="players", regParam=penalty, standardization=False),
+    ]
+    return Pipeline(stages=stages).fit(_with_terms(groups))
+
+
 def fit_rules(examples: DataFrame, min_players: int = 50) -> DataFrame:
     """The rows of `RULES`: per experiment and kind of player, the best variant and its gain over control.
 
-    One ridge regression of revenue on traits and their interactions with the variant serves all experiments.
-    Players with equal traits are alike to it, so it is fitted on their weighted means. A variant is
-    considered only if `min_players` train players were given it; control always is, and wins ties.
+    One regression of revenue on traits and their interactions with the variant serves all experiments.
+    Players with equal traits are alike to it, so it is fitted on their means. A variant is considered only if
+    `min_players` train players were given it; control always is, and wins ties.
     """
     is_train, is_control = F.col("split") == "train", F.col("variant") == CONTROL
     groups = materialize(
@@ -106,19 +110,9 @@ def fit_rules(examples: DataFrame, min_players: int = 50) -> DataFrame:
             F.count_if(is_train).alias("players"), F.avg(F.when(is_train, F.col("revenue_eur"))).alias("label")
         )
     )
-    train = _with_terms(groups.where("players > 0"))
-    players, first_moment, second_moment = train.selectExpr(
-        "sum(players)", "sum(players * label) / sum(players)", "sum(players * label * label) / sum(players)"
-    ).first()
-    if not players:
+    train = groups.where("players > 0")
+    if train.isEmpty():
         return empty_table(examples.sparkSession, RULES)
-    # Spark divides the penalty by the label's standard deviation.
-    penalty = _PRIOR_PLAYERS / players * math.sqrt(max(second_moment - first_moment**2, 0))
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="features"),
-        LinearRegression(weightCol="players", regParam=penalty, standardization=False),
-    ]
-    model = Pipeline(stages=stages).fit(train)
 
     tried = groups.groupBy(*ARM).agg(F.sum("players").alias("players")).where(F.col("players") >= min_players)
     choices = tried.groupBy("experiment_name").agg(F.collect_set("variant").alias("variants"))
@@ -129,7 +123,8 @@ def fit_rules(examples: DataFrame, min_players: int = 50) -> DataFrame:
         .withColumn("variant", F.explode(F.array_union("variants", F.lit([CONTROL]))))
     )
     return (
-        model.transform(_with_terms(alternatives))
+        _fit_revenue(train)
+        .transform(_with_terms(alternatives))
         .groupBy("experiment_name", "traits")
         .agg(
             F.max_by("variant", F.struct("prediction", is_control, "variant")).alias("recommended_variant"),
@@ -146,34 +141,41 @@ def apply_rules(examples: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def policy_value(targeting: DataFrame) -> DataFrame:
-    """Per experiment, the revenue per test player under control, and as estimated had all got their recommendation.
+    """Per experiment: what the recommendations would add to control's revenue per player, judged on test players.
 
-    Variants were assigned at random, so the players who happened to get theirs, weighted by the inverse of
-    that chance, stand for everyone.
+    Variants were assigned at random, so each variant's players stand for everyone who would be moved to it,
+    and control's for what those would have spent otherwise. A few spenders can fake an effect, so `roll_out`
+    is true only if the gain exceeds twice its standard error.
     """
-    followed = F.col("assigned_variant") == F.col("recommended_variant")
+    in_control = F.col("assigned_variant") == CONTROL
+    as_recommended = F.col("assigned_variant") == F.col("recommended_variant")
+    effect = F.col("revenue_eur") * (as_recommended.cast("int") - in_control.cast("int"))
     arms = (
         targeting.where("split = 'test'")
         .groupBy("experiment_name", "assigned_variant")
         .agg(
             F.count("*").alias("players"),
             F.avg("revenue_eur").alias("mean_eur"),
-            (F.count_if(followed) / F.count("*")).alias("weight"),
-            (total("revenue_eur", followed) / F.count("*")).alias("weighted_eur"),
+            F.avg(effect).alias("effect"),
+            (F.var_samp(effect) / F.count("*")).alias("variance"),
         )
     )
-    return arms.groupBy("experiment_name").agg(
+    experiments = arms.groupBy("experiment_name").agg(
         F.sum("players").alias("test_players"),
-        F.max(F.when(F.col("assigned_variant") == CONTROL, F.col("mean_eur"))).alias("control_eur"),
-        F.try_divide(F.sum("weighted_eur"), F.sum("weight")).alias("targeted_eur"),
+        F.max(F.when(in_control, F.col("mean_eur"))).alias("control_eur"),
+        F.sum("effect").alias("gain_eur"),
+        F.sqrt(F.sum("variance")).alias("gain_error_eur"),
     )
+    is_proven = F.expr("control_eur IS NOT NULL AND gain_eur > 2 * gain_error_eur")
+    return experiments.withColumn("roll_out", is_proven.eqNullSafe(True))
 
 
 def variant_uplift_targeting(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the variant expected to earn most from each player, and what that rollout earns on held-out players."""
+    """Write the variant expected to earn most from each player, and whether held-out players bear that out."""
     source, target = source_and_target(spark, data_dir, output_dir)
     examples = materialize(uplift_examples(*map(source.read, (EXPERIMENT_ASSIGNMENTS, PLAYERS, SESSIONS, PURCHASES))))
     target.write(fit_rules(examples), RULES)
-    target.write(apply_rules(examples, target.read(RULES)), TARGETING)
-    target.save(policy_value(target.read(TARGETING)), "uplift_quality")
-    return target.read(TARGETING)
+    targeting = apply_rules(examples, target.read(RULES)).drop("traits")
+    verdicts = target.save(policy_value(targeting), "uplift_quality").select("experiment_name", "roll_out")
+    judged = lookup(targeting, verdicts, "experiment_name", "left", skewed_like=examples).fillna(False)
+    return target.save(judged, "variant_targeting")

@@ -73,9 +73,11 @@ def _members(facts: DataFrame) -> DataFrame:
         for grain in GRAINS
     ]
     sale = record(
-        metric=REVENUE, period=day_key("day"), month=month_key("day"), member_id=F.col(
-            "purchase_id"
-        ), amount=F.col("price_eur")
+        metric=REVENUE,
+        period=day_key("day"),
+        month=month_key("day"),
+        member_id=F.col("purchase_id"),
+        amount=F.col("price_eur"),
     )
     return facts.select(rows_of([*memberships, sale])).where(present("member_id")).distinct()
 

@@ -63,9 +63,8 @@ def test_seconds_round_down_below_zero(spark):
 
 def test_zone_labels_must_be_exact(spark):
     broken = ["UTC+15", "utc+1", "UTC+5:30", " UTC-3", "UTC+1\n", "UTC", "UTC+001", "UTC+٣", "", None]
-    assert evaluate(
-        spark, clock.zone_hours, ["UTC-8", "UTC+14", "UTC+05", *broken]
-    ) == [-8, 14, 5] + [None] * len(broken)
+    hours = evaluate(spark, clock.zone_hours, ["UTC-8", "UTC+14", "UTC+05", *broken])
+    assert hours == [-8, 14, 5] + [None] * len(broken)
 
 
 def test_cents_round_half_to_even(spark):

@@ -89,6 +89,11 @@ def test_lifetime_value_finds_the_spenders_and_their_total(spark, large_sample_d
     ).first().top_fifth_share == pytest.approx(top_share, abs=0.01)
 
 
+def test_lifetime_value_stays_in_proportion_with_few_payers(spark, sample_dir):
+    test = held_out(predictions.predict_ltv(spark, sample_dir))
+    assert 0.5 <= test.score.sum() / test.label.sum() <= 2
+
+
 def test_features_are_the_same_without_anything_after_the_observed_days(spark, sample_dir):
     sessions, events, purchases, players = load(spark, sample_dir, SESSIONS, GAME_EVENTS, PURCHASES, PLAYERS)
 
@@ -238,4 +243,17 @@ def test_uplift_gives_each_platform_the_variant_that_works_for_it(spark, tmp_pat
     targeting = uplift.variant_uplift_targeting(spark, data_dir, str(tmp_path / "out"))
     assert_rows(targeting.selectExpr("player_id % 2", "recommended_variant").distinct(), [(0, "a"), (1, "control")])
     value = spark.read.parquet(f"{tmp_path}/out/uplift_quality.parquet").first()
-    assert (value.control_eur, value.targeted_eur) == (5, pytest.approx(7, abs=0.3))
+    assert (value.control_eur, value.gain_eur, value.roll_out) == (5, pytest.approx(2, abs=0.3), True)
+
+
+def test_uplift_that_is_only_noise_is_not_rolled_out(spark):
+    examples = spark.range(20_000).selectExpr(
+        "'exp' AS experiment_name",
+        "IF(id % 2 = 0, 'control', 'a') AS variant",
+        "IF(pmod(hash(id), 100) = 0, 500D, 0D) AS revenue_eur",
+        "IF(id % 3 = 0, 'test', 'train') AS split",
+        "array(string(id % 7)) AS traits",
+    )
+    targeting = uplift.apply_rules(examples, uplift.fit_rules(examples))
+    assert not targeting.where("uplift_eur > 0").isEmpty()
+    assert not uplift.policy_value(targeting).first().roll_out
