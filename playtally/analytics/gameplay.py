@@ -120,15 +120,14 @@ def season_leaderboard(events: DataFrame, places: int = 100) -> DataFrame:
 
 def level_progression(events: DataFrame, players: DataFrame) -> DataFrame:
     """Per level: the players who reached it, those who got no further, and the median hours it took."""
+    levelled = events.where(present("player_id", "level", "event_time_utc"))
+    firsts = materialize(levelled.groupBy("player_id", "level").agg(F.min("event_time_utc").alias("reached_at")))
+    careers = firsts.groupBy("player_id").agg(F.max("level").alias("top_level")).join(players, "player_id")
     reached = materialize(
-        events.where(present("level", "event_time_utc"))
-        .groupBy("player_id", "level")
-        .agg(F.min("event_time_utc").alias("reached_at"))
-        .join(players, "player_id")
-        .select(
+        lookup(firsts, careers, "player_id").select(
             "level",
             micros_between("created_at_utc", "reached_at").alias("micros"),
-            (F.col("level") == F.max("level").over(Window.partitionBy("player_id"))).alias("is_highest"),
+            F.expr("level = top_level AS is_highest"),
         )
     )
     counts = reached.groupBy("level").agg(F.count("*").alias("players"), F.count_if("is_highest").alias("stopped_here"))

@@ -7,6 +7,7 @@ from playtally.functions.clock import SECONDS_PER_HOUR, midnight, zone_hours
 from playtally.functions.columns import present, record, rows_of, total
 from playtally.functions.money import euros
 from playtally.operators.facts import current_sessions, played_seconds, unique_purchases
+from playtally.operators.joins import lookup
 from playtally.operators.running import exact_medians, with_earlier
 from playtally.sources.scratch import materialize
 
@@ -77,11 +78,9 @@ def local_hour_activity(sessions: DataFrame, players: DataFrame) -> DataFrame:
     utc_hour = F.weekday(F.to_date("session_start_utc")) * HOURS_PER_DAY + F.hour("session_start_utc")
     zones = players.select("player_id", zone_hours("time_zone").alias("zone")).where(present("zone"))
     local_hour = F.pmod(F.expr("utc_hour + zone"), HOURS_PER_WEEK)
+    habits = current_sessions(sessions).groupBy("player_id", utc_hour.alias("utc_hour"), "entry_point").count()
     return (
-        current_sessions(sessions)
-        .groupBy("player_id", utc_hour.alias("utc_hour"), "entry_point")
-        .count()
-        .join(zones, "player_id")
+        lookup(habits, zones, "player_id", skewed_like=sessions)
         .groupBy(
             (F.floor(local_hour / HOURS_PER_DAY) + 1).cast("int").alias("local_weekday"),
             (local_hour % HOURS_PER_DAY).alias("local_hour"),

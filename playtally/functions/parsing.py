@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"\A[+-]?[0-9]+\z"
 _UTC_TIME = r"\A(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})Z?\z"
 
 # Possessive quantifiers keep matching linear, and off the call stack, for values of any length.
@@ -17,7 +16,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def from_text(text: Column, data_type: str) -> Column:
     """Text as a value of `data_type`. Times with a zone offset are refused: a cast would drop the offset."""
     if data_type == "bigint":
-        text = F.when(text.rlike(_INTEGER), text)
+        # The cast is strict except that it skips padding, so only the two ends need checking.
+        text = F.when(text.substr(1, 1).between("+", "9") & text.substr(-1, 1).between("0", "9"), text)
     elif data_type == "timestamp_ntz":
         text = F.regexp_extract(text, _UTC_TIME, 1)
     return text.try_cast(data_type)

@@ -7,18 +7,19 @@ that was delivered a billion times costs no more than any other.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.clock import earliest_time
+from playtally.functions.clock import earliest_time, ticks
 from playtally.functions.columns import present
 from playtally.functions.money import cents
 
 
-def best_rows(rows: DataFrame, key: str, precedence: Column | str) -> DataFrame:
+def best_rows(rows: DataFrame, key: str, precedence: Column) -> DataFrame:
     """Per `key`, the row of highest `precedence`. Columns that the caller drops are never read."""
-    return rows.groupBy(key).agg(*(F.max_by(name, precedence).alias(name) for name in rows.columns if name != key))
+    best = (F.max_by(name, "_precedence").alias(name) for name in rows.columns if name != key)
+    return rows.withColumn("_precedence", precedence).groupBy(key).agg(*best)
 
 
 def upload_order() -> Column:
-    """Ranks the uploads of a session. Tables built in bulk have no `received_at`."""
+    """Ranks the uploads of a row. Tables built in bulk have no `received_at`."""
     return F.coalesce("received_at", earliest_time())
 
 
@@ -27,6 +28,11 @@ def latest_uploads(sessions: DataFrame) -> DataFrame:
     return best_rows(sessions, "session_id", upload_order())
 
 
+def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
+    """The earliest-received row of every `key`."""
+    return best_rows(rows, key, -ticks(upload_order()))
+
+
 def current_sessions(sessions: DataFrame) -> DataFrame:
     """The latest-received row of every session, unless that row lacks its player or start."""
     return latest_uploads(sessions).where(present("player_id", "session_start_utc"))

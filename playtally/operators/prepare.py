@@ -20,7 +20,7 @@ END_NOTE = '{"note": "match_ended"}'
 
 
 class Screened(NamedTuple):
-    """Input rows split into usable ones, copies once, and all others with the `reason` against them."""
+    """Input rows split into usable ones and all others, with the `reason` against them."""
 
     accepted: DataFrame
     rejected: DataFrame
@@ -30,7 +30,7 @@ def screen(rows: DataFrame, *required: str, **faults: Column) -> Screened:
     """Reject rows that lack a `required` column or meet one of the named `faults`; the first reason counts."""
     faults = {**{f"missing_{name}": F.isnull(name) for name in required}, **faults}
     reason = F.coalesce(*(F.when(applies, name) for name, applies in faults.items()))
-    return Screened(rows.where(reason.isNull()).distinct(), rows.withColumn("reason", reason).where(present("reason")))
+    return Screened(rows.where(reason.isNull()), rows.withColumn("reason", reason).where(present("reason")))
 
 
 def screen_session_reports(reports: DataFrame) -> Screened:

@@ -28,6 +28,7 @@ from playtally.sources.tables import DataSet, source_and_target
 
 
 def _store(target: DataSet, rows: DataFrame, table: Table, rejected: DataFrame, origin: Table) -> DataFrame:
+    """Replace `table` and the quarantine of the feed it came from, and read the table back."""
     built = table.as_uploaded()
     target.write(rows, built)
     target.quarantine.save(rejected, origin.name)
@@ -39,7 +40,8 @@ def build_sessions(spark: SparkSession, data_dir: str, output_dir: str | None =
     source, target = source_and_target(spark, data_dir, output_dir)
     reports = source.read(SESSION_REPORTS)
     accepted, rejected = prepare.screen_session_reports(reports)
-    sessions = prepare.with_player_attributes(prepare.normalize_sessions(accepted), source.read(PLAYERS), reports)
+    in_utc = prepare.normalize_sessions(accepted.distinct())
+    sessions = prepare.with_player_attributes(in_utc, source.read(PLAYERS), skewed_like=reports)
     return _store(target, sessions, SESSIONS, rejected, SESSION_REPORTS)
 
 
@@ -47,7 +49,8 @@ def build_match_events(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Write the events table from match reports; unusable reports are quarantined with a reason."""
     source, target = source_and_target(spark, data_dir, output_dir)
     accepted, rejected = prepare.screen_match_reports(source.read(MATCH_REPORTS))
-    return _store(target, prepare.match_events(prepare.running_level(accepted)), GAME_EVENTS, rejected, MATCH_REPORTS)
+    events = prepare.match_events(prepare.running_level(accepted.distinct()))
+    return _store(target, events, GAME_EVENTS, rejected, MATCH_REPORTS)
 
 
 def build_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,7 +58,7 @@ def build_purchases(spark: SparkSession, data_dir: str, output_dir: str | None =
     source, target = source_and_target(spark, data_dir, output_dir)
     receipts = source.read(STORE_RECEIPTS)
     accepted, rejected = prepare.screen_receipts(prepare.price_purchases(receipts, source.read(PRODUCT_CATALOG)))
-    purchases = prepare.with_player_attributes(accepted, source.read(PLAYERS), receipts)
+    purchases = prepare.with_player_attributes(accepted.distinct(), source.read(PLAYERS), skewed_like=receipts)
     return _store(target, purchases, PURCHASES, rejected.select(*receipts.columns, "reason"), STORE_RECEIPTS)
 
 
@@ -96,7 +99,7 @@ def backfill_player_attributes(spark: SparkSession, data_dir: str, output_dir: s
     def repair(table: Table) -> DataFrame:
         raw = source.read(table)
         rows = latest_uploads(raw) if table is SESSIONS else raw.distinct()
-        with persisted(prepare.fill_player_attributes(rows, players, raw)) as filled:
+        with persisted(prepare.fill_player_attributes(rows, players, skewed_like=raw)) as filled:
             target.write(filled, table)
             repairs = filled.where("filled_country OR filled_platform").selectExpr(
                 f"'{table.name}' AS table_name",

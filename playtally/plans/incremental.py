@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.operators.facts import latest_uploads
+from playtally.operators.facts import first_deliveries, latest_uploads
 from playtally.operators.frames import stack
 from playtally.operators.prepare import screen
 from playtally.plans.batches import Batch, for_each_month
@@ -23,12 +23,13 @@ def append_fact_batches(spark: SparkSession, data_dir: str, output_dir: str | No
 
     def append_table(table: Table) -> DataFrame:
         stored = AppendedTable(target, table)
+        (key,) = table.primary_key
 
         def append(batch: Batch) -> None:
             accepted, rejected = screen(batch.rows, "player_id", table.time_column)
             # A redelivered row has the same time, so only the batch's own dates can hold it already.
             earlier = stored.read(stored.dates_of(batch.rows)).where(F.col(BATCH_COLUMN) < batch.month)
-            stored.append(accepted.join(earlier, list(table.primary_key), "left_anti"), batch.month)
+            stored.append(first_deliveries(accepted, key).join(earlier, key, "left_anti"), batch.month)
             target.quarantine.save_batch(rejected, table.name, batch.month)
 
         for_each_month(source.read(table), Progress(spark, target.location(table.name, "batches")), append)

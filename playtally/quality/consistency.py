@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.clock import SECONDS_PER_HOUR, seconds_between, ticks
 from playtally.functions.columns import present
-from playtally.operators.facts import best_rows, current_sessions, products, unique_events, upload_order
+from playtally.operators.facts import current_sessions, first_deliveries, products, unique_events
 from playtally.operators.frames import stack
 from playtally.operators.intervals import OPEN_END, covering_intervals
 from playtally.operators.joins import lookup
@@ -99,10 +99,9 @@ def attach_sessionless_events(events: DataFrame, sessions: DataFrame) -> DataFra
 
 def late_arrival_report(sessions: DataFrame, events: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per table and day, how many rows first reached the collector early, an hour late or a day late."""
-    first_uploads = best_rows(sessions, "session_id", -ticks(upload_order()))
     arrivals = stack(
         [
-            _as_facts(first_uploads, SESSIONS, "received_at"),
+            _as_facts(first_deliveries(sessions, "session_id"), SESSIONS, "received_at"),
             _as_facts(events, GAME_EVENTS, "received_at").distinct(),
             _as_facts(purchases, PURCHASES, "received_at").distinct(),
         ]

@@ -89,8 +89,8 @@ def test_only_real_utc_times_are_read(spark):
 
 
 def test_only_plain_64_bit_integers_are_read(spark):
-    numbers = ["007", str(-(2**63)), str(2**63), " 1", "1.0", "1e3", "", "0x10"]
-    assert evaluate(spark, lambda text: parsing.from_text(text, "bigint"), numbers) == [7, -(2**63)] + [None] * 6
+    numbers = ["007", str(-(2**63)), str(2**63), " 1", "1\n", "1.0", ".0", "1e3", "", "-", "1 1", "0x10", "1L"]
+    assert evaluate(spark, lambda text: parsing.from_text(text, "bigint"), numbers) == [7, -(2**63)] + [None] * 11
 
 
 def csv_texts(line):

@@ -250,8 +250,8 @@ def test_monthly_batches_survive_stops_replays_and_a_month_that_grows(spark, thr
         assert_matches_definition(job(spark, str(three_months), str(out)), job, three_months)
 
 
-def test_a_row_redelivered_in_a_later_month_is_not_appended_again(spark, three_months, out):
-    add_file(three_months, GAME_EVENTS, [event(1, "2025-01-30", "2025-03-09")])
+def test_a_row_that_is_delivered_again_later_is_not_appended_again(spark, three_months, out):
+    add_file(three_months, GAME_EVENTS, [event(1, "2025-01-30", "2025-01-31"), event(1, "2025-01-30", "2025-03-09")])
     stored = incremental.append_fact_batches(spark, str(three_months), str(out))
     assert_rows(stored.where("table_name = 'game_events'").select("row_count", "batches"), [(2, 2)])
     assert_rows(

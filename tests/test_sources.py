@@ -22,7 +22,7 @@ COUNTERS = Table("counters", {"name": TEXT, "count": LONG}, ("name",))
 
 # Made up to trouble a CSV or JSON writer.
 TRICKY_TEXTS = [None, "", " ", " a ", ",", '"', '""', '"a"', "\\", '\\"', "\\N", "null", "NA", "#", "007", "霧🎁", "\t"]
-TRICKY_TEXTS += ["\n", "\r", "\r\n", "a\r\nb\rc\nd\n\r", "\x00", "a\x00b", "﻿a", " ", 'x,"\n' * 50_000]
+TRICKY_TEXTS += ["\n", "\r", "\r\n", "a\r\nb\rc\nd\n\r", "\x00", "a\x00b", "\ufeffa", "\u2028", 'x,"\n' * 50_000]
 
 
 @pytest.fixture
