@@ -5,11 +5,11 @@ belong to the same burst. Only the slots are put in order, and a player has at m
 many events they send.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.clock import MICROS_PER_SECOND, add_seconds, ticks
-from playtally.functions.columns import present
+from playtally.functions.columns import present, total
 from playtally.operators.joins import lookup
 from playtally.sources.scratch import materialize
 
@@ -22,10 +22,14 @@ def burst_events(events: DataFrame) -> DataFrame:
     return placed.select("event_id", "player_id", "session_id", "event_time_utc")
 
 
+def slot_of(moment: str) -> Column:
+    """The number of the slot in which a time falls."""
+    return F.call_function("div", ticks(moment), F.lit(BURST_GAP_SEC * MICROS_PER_SECOND))
+
+
 def play_slots(distinct_events: DataFrame) -> DataFrame:
     """Per player, `slot` and session: the first and last event time and the number of events."""
-    slot = F.call_function("div", ticks("event_time_utc"), F.lit(BURST_GAP_SEC * MICROS_PER_SECOND))
-    return distinct_events.groupBy("player_id", slot.alias("slot"), "session_id").agg(
+    return distinct_events.groupBy("player_id", slot_of("event_time_utc").alias("slot"), "session_id").agg(
         F.min("event_time_utc").alias("first_at"),
         F.max("event_time_utc").alias("last_at"),
         F.count("*").alias("event_count"),
@@ -33,22 +37,28 @@ def play_slots(distinct_events: DataFrame) -> DataFrame:
 
 
 def bursts_of_slots(slots: DataFrame) -> DataFrame:
-    """Merge rows of `play_slots`, of which one slot may have any number, into bursts."""
+    """Merge rows of `play_slots`, of which one slot may have any number, into bursts.
+
+    A row may also stand for a longer stretch of unbroken play that begins in its slot. An optional column
+    `unlisted_sessions` then adds to the number of sessions.
+    """
     in_order = Window.partitionBy("player_id").orderBy("slot")
-    continues = F.col("first_at") <= add_seconds(F.lag("last_at").over(in_order), BURST_GAP_SEC)
+    played_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = played_until.isNull() | (F.col("first_at") > add_seconds(played_until, BURST_GAP_SEC))
     burst_of_slot = (
         slots.groupBy("player_id", "slot")
         .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-        .withColumn("opening", F.when(continues, None).otherwise(F.col("first_at")))
+        .withColumn("opening", F.when(opens, F.col("first_at")))
         .select("player_id", "slot", F.max("opening").over(in_order).alias("burst_start"))
     )
+    unlisted = total("unlisted_sessions") if "unlisted_sessions" in slots.columns else 0
     return (
         lookup(slots, burst_of_slot, ["player_id", "slot"])
         .groupBy("player_id", "burst_start")
         .agg(
             F.max("last_at").alias("burst_end"),
             F.sum("event_count").alias("event_count"),
-            F.count_distinct("session_id").alias("session_count"),
+            (F.count_distinct("session_id") + unlisted).alias("session_count"),
         )
     )
 

@@ -52,7 +52,8 @@ def lookup(
     """`facts.join(dimension, keys, how)` for a dimension with few rows per key.
 
     The dimension is broadcast if its size is within the session's broadcast threshold. Beyond that, both
-    sides are shuffled and the hot keys of the facts are salted.
+    sides are shuffled and the hot keys of the facts are salted. Filter and narrow the facts beforehand, as
+    Spark moves nothing past the salt.
 
     Args:
         how: inner, left, left_semi or left_anti.

@@ -1,15 +1,13 @@
 """A live table of play bursts, in which a late event may extend one burst or join two."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.analytics.bursts import BURST_GAP_SEC, burst_events, bursts_of_slots, play_slots
+from playtally.analytics.bursts import BURST_GAP_SEC, burst_events, bursts_of_slots, play_slots, slot_of
 from playtally.functions.clock import add_seconds
 from playtally.operators.frames import stack
 from playtally.operators.joins import lookup
-from playtally.sources.partitioned import AppendedTable, UpdatedTable
+from playtally.sources.partitioned import BATCH_COLUMN, AppendedTable, UpdatedTable
 from playtally.sources.schema import GAME_EVENTS, LONG, TIME, Table
 from playtally.sources.scratch import temporary_table
 from playtally.sources.tables import DATE_COLUMN, source_and_target
@@ -36,7 +34,9 @@ def stream_play_bursts(
     """Keep every player's stretches of continuous play current, and return the stored table.
 
     Events are summarised into half-hour slots as they arrive. For each player in a micro-batch, the bursts
-    from the first one that a new event can reach are then worked out again from those slots.
+    from their earliest new event on are then worked out again from those slots. A burst that was already
+    under way at that moment is continued from its stored totals, so an account that never pauses does not
+    have its whole history merged again.
     """
     source, target = source_and_target(spark, data_dir, output_dir)
     slots, bursts = AppendedTable(target, PLAY_SLOTS), UpdatedTable(target, PLAY_BURSTS)
@@ -51,21 +51,44 @@ def stream_play_bursts(
     return bursts.read().drop(DATE_COLUMN)
 
 
-def _first_day(rows: DataFrame, time: Column | str) -> date:
-    return rows.agg(F.to_date(F.min(time))).first()[0]
-
-
 def _redo_bursts(events: DataFrame, slots: AppendedTable, bursts: UpdatedTable, batch: str) -> None:
     """Replace the stored bursts that `events` reopen with those that the slots now give."""
     arrivals = events.groupBy("player_id").agg(F.min("event_time_utc").alias("since"))
-    within_reach = _first_day(events, add_seconds("event_time_utc", -BURST_GAP_SEC))
-    recent = bursts.read().where(F.col(DATE_COLUMN) >= within_reach)
-    reopened = recent.join(arrivals, "player_id").where(add_seconds("burst_end", BURST_GAP_SEC) >= F.col("since"))
-
-    starts = stack([arrivals, reopened.selectExpr("player_id", "burst_start AS since")])
-    with temporary_table(starts.groupBy("player_id").agg(F.min("since").alias("since"))) as restarts:
-        candidates = slots.read().where(F.col(DATE_COLUMN) >= _first_day(restarts, "since"))
-        affected = lookup(candidates, restarts, "player_id").where("first_at >= since").select(*PLAY_SLOTS.columns)
-        with temporary_table(affected) as affected_slots:
-            redone = bursts_of_slots(affected_slots).withColumn("removed", F.lit(False))
-            bursts.commit(stack([redone, reopened.withColumn("removed", F.lit(True))]), batch)
+    within_reach = events.agg(F.to_date(add_seconds(F.min("event_time_utc"), -BURST_GAP_SEC))).first()[0]
+    is_recent = F.col(DATE_COLUMN) >= within_reach
+    reaches_new_events = add_seconds("burst_end", BURST_GAP_SEC) >= F.col("since")
+    reopened = bursts.read().where(is_recent).join(arrivals, "player_id").where(reaches_new_events)
+
+    # A player's head is the burst, if any, that was under way at their earliest new event.
+    heads = reopened.where("burst_start < since").select("player_id", F.struct(*PLAY_BURSTS.columns).alias("head"))
+    in_head = F.expr(f"({BATCH_COLUMN} <> '{batch}' AND first_at BETWEEN head.burst_start AND head.burst_end) IS TRUE")
+    history = slots.read()
+    with temporary_table(arrivals.join(heads, "player_id", "left")) as players:
+
+        def slots_where(condition: Column) -> DataFrame:
+            return lookup(history.where(condition), players, "player_id", skewed_like=events)
+
+        unsettled = slots_where(is_recent).where(F.expr("first_at >= since") & ~in_head)
+        with temporary_table(unsettled.select(*PLAY_SLOTS.columns)) as open_slots:
+            # Session ids rise with time, so this bound lets the search skip the files of older dates.
+            lowest_session = open_slots.agg(F.min("session_id")).first()[0]
+            head_slots = slots_where(F.col("session_id") >= lowest_session).where(in_head)
+            redone = bursts_of_slots(stack([open_slots, _heads_as_slots(players, head_slots, open_slots)]))
+            changes = [redone.withColumn("removed", F.lit(False)), reopened.withColumn("removed", F.lit(True))]
+            bursts.commit(stack(changes), batch)
+
+
+def _heads_as_slots(players: DataFrame, head_slots: DataFrame, open_slots: DataFrame) -> DataFrame:
+    """Each head as one long slot, which lists by id just those of its sessions that also have an open slot."""
+    totals = players.where("head IS NOT NULL").selectExpr(
+        "player_id", "head", "head.event_count", "head.session_count AS unlisted_sessions"
+    )
+    session = ["player_id", "session_id"]
+    listed = (
+        head_slots.select(*session, "head")
+        .distinct()
+        .join(open_slots.select(*session).distinct(), session, "left_semi")
+        .withColumn("unlisted_sessions", F.lit(-1))
+    )
+    spans = stack([totals, listed]).selectExpr("*", "head.burst_start AS first_at", "head.burst_end AS last_at")
+    return spans.withColumn("slot", slot_of("first_at")).drop("head")

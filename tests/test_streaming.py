@@ -2,9 +2,11 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pytest
 
+from playtally.analytics.queries import play_bursts
 from playtally.sources.keyed import KeyedTable
 from playtally.sources.progress import Progress
 from playtally.sources.schema import GAME_EVENTS, LANDING_LINES, PURCHASES, SESSIONS
@@ -61,6 +63,22 @@ def test_a_late_event_joins_two_bursts_across_midnight(spark, tmp_path):
     assert_rows(stream_play_bursts(spark, data_dir, out), expected)
 
 
+def test_a_burst_that_never_pauses_counts_each_session_once_as_it_grows(spark, tmp_path):
+    events = [
+        {
+            "event_id": number,
+            "player_id": 1,
+            "session_id": number // 7 if number % 5 else 0,
+            "event_time_utc": at("2025-01-01") + timedelta(minutes=10 * number + 600 * (number >= 390)),
+        }
+        for number in range(400)
+    ]
+    for arrivals in (events[:150:2], events[140:300], events[395:] + events[31:150:2], events[300:395]):
+        add_file(tmp_path / "in", GAME_EVENTS, arrivals)
+        streamed = stream_play_bursts(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        assert_rows(streamed, play_bursts(spark, str(tmp_path / "in")).collect())
+
+
 def test_a_late_session_moves_the_first_day_and_corrects_the_figures(spark, tmp_path):
     def sessions(*days):
         return [{"session_id": day, "player_id": 1, "session_start_utc": f"2025-01-{day:02}"} for day in days]
