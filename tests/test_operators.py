@@ -89,9 +89,10 @@ def test_sample_is_bounded_and_uniform(skewed):
     assert sum(row.key == 0 for row in sample) == pytest.approx(200, abs=50)
 
 
-def test_interval_lookups_equal_testing_every_pair(spark):
+@pytest.mark.parametrize("interval_count", [60, 400], ids=["few_per_key", "many_per_key"])
+def test_interval_lookups_equal_testing_every_pair(spark, interval_count):
     draw = random.Random(3)
-    starts = [draw.randrange(200) for _ in range(400)]
+    starts = [draw.randrange(200) for _ in range(interval_count)]
     ends = [OPEN_END if draw.random() < 0.01 else start + draw.choice([-1, 0, 1, 2, 3, 8, 64]) for start in starts]
     intervals = [(draw.choice([1, 1, 2, 3]), start, end, draw.randrange(1000)) for start, end in zip(starts, ends)]
     points = [(key, tick, copy) for key in (1, 2, 4) for tick in range(280) for copy in range(2)]
