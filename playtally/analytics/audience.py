@@ -120,21 +120,31 @@ def player_lifetimes(players: DataFrame, sessions: DataFrame, as_of: date, churn
     )
 
 
-def eligible_players(lifetimes: DataFrame, start: date = LAUNCH_DATE, days: int = CALENDAR_DAYS) -> DataFrame:
-    """`day` and `player_id` for every calendar day from a player's creation through their churn, if any."""
-    first = F.greatest("created_day", F.lit(start))
-    last = F.least("churn_day", F.lit(last_calendar_day(start, days)))
+def days_alive(lifetimes: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """`day` and `player_id` for every day of the span from a player's creation through their churn, if any."""
+    first, last = F.greatest("created_day", F.lit(first_day)), F.least("churn_day", F.lit(last_day))
     return lifetimes.where(first <= last).select(F.explode(F.sequence(first, last)).alias("day"), "player_id")
 
 
-def last_calendar_day(start: date = LAUNCH_DATE, days: int = CALENDAR_DAYS) -> date:
-    """The last of `days` dates from `start`."""
-    return start + timedelta(days=days - 1)
+def eligible_players(
+    players: DataFrame, sessions: DataFrame, start: date = LAUNCH_DATE, days: int = CALENDAR_DAYS
+) -> DataFrame:
+    """`days_alive` over `days` days from `start`, with churn judged as of the last of them."""
+    last_day = start + timedelta(days=days - 1)
+    return days_alive(player_lifetimes(players, sessions, last_day), start, last_day)
 
 
 def sample_daily_players(
-    lifetimes: DataFrame, sessions: DataFrame, per_active_player: int = 2, seed: int = SEED
+    players: DataFrame,
+    sessions: DataFrame,
+    start: date = LAUNCH_DATE,
+    days: int = CALENDAR_DAYS,
+    seed: int = SEED,
+    per_active_player: int = 2,
 ) -> DataFrame:
-    """A uniform daily panel of eligible players, sized as a multiple of the day's active audience."""
+    """A uniform daily panel of `eligible_players`, sized as a multiple of the day's active audience."""
+    last_day = start + timedelta(days=days - 1)
+    # The pool is gone through several times, and expanding the lifetimes again is cheaper than storing it.
+    eligible = days_alive(materialize(player_lifetimes(players, sessions, last_day)), start, last_day)
     quotas = activity(sessions).groupBy("day").agg((F.count_distinct("player_id") * per_active_player).alias("quota"))
-    return sample_daily(eligible_players(materialize(lifetimes)), quotas, seed)
+    return sample_daily(eligible, quotas, seed)

@@ -1,5 +1,7 @@
 """Every report as a function of a session and the folder that holds the telemetry tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.analytics import (
@@ -14,6 +16,7 @@ from playtally.analytics import (
     sketches,
     teams,
 )
+from playtally.game import CALENDAR_DAYS, LAUNCH_DATE, SEED
 from playtally.sources.schema import (
     EXPERIMENT_ASSIGNMENTS,
     GAME_EVENTS,
@@ -56,17 +59,18 @@ def play_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.play_streaks(*load(spark, data_dir, SESSIONS))
 
 
-def eligible_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligible_players(
+    spark: SparkSession, data_dir: str, *, start: date = LAUNCH_DATE, days: int = CALENDAR_DAYS
+) -> DataFrame:
     """The players who could have played on each calendar day: created and not yet churned."""
-    players, played = load(spark, data_dir, PLAYERS, SESSIONS)
-    return audience.eligible_players(audience.player_lifetimes(players, played, audience.last_calendar_day()))
+    return audience.eligible_players(*load(spark, data_dir, PLAYERS, SESSIONS), start, days)
 
 
-def sample_daily_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_daily_players(
+    spark: SparkSession, data_dir: str, *, start: date = LAUNCH_DATE, days: int = CALENDAR_DAYS, seed: int = SEED
+) -> DataFrame:
     """A repeatable random panel of eligible players per day, twice as large as the day's audience."""
-    players, played = load(spark, data_dir, PLAYERS, SESSIONS)
-    lifetimes = audience.player_lifetimes(players, played, audience.last_calendar_day())
-    return audience.sample_daily_players(lifetimes, played)
+    return audience.sample_daily_players(*load(spark, data_dir, PLAYERS, SESSIONS), start, days, seed)
 
 
 def first_session(spark: SparkSession, data_dir: str) -> DataFrame:

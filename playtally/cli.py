@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
@@ -58,6 +59,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     name, show, save, save_format = map(arguments.pop, ("job", "show", "save", "save_format"))
     if "every" in arguments:
         arguments["pace"] = Pace(arguments.pop("files_per_batch"), arguments.pop("every"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("playtally").setLevel(logging.INFO)
     try:
         result = JOBS[name](build_session(), **arguments)
     except (FileNotFoundError, ValueError) as error:

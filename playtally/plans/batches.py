@@ -1,5 +1,6 @@
 """Feeding rows to a job in one committed batch per month of arrival."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import accumulate
@@ -11,6 +12,8 @@ from playtally.functions.periods import month_key
 from playtally.sources.progress import Progress
 from playtally.sources.scratch import temporary_table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -42,3 +45,4 @@ def for_each_month(rows: DataFrame, progress: Progress, apply: Callable[[Batch],
         for month, stamp in pending.items():
             apply(Batch(month, stamp, arrivals.where(F.col("arrival") == month).drop("arrival")))
             progress.mark_done(month, stamp)
+            log.info("Committed the %d rows of %s in %s", counts[month], month, progress.folder)

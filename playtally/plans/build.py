@@ -1,11 +1,12 @@
 """Jobs that build or repair warehouse tables from reports, receipts and player profiles."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.game import SEED, SHOP_EXPERIMENT, VARIANT_WEIGHTS
+from playtally.game import LAUNCH_DATE, SEASON_DAYS, SEED, SHOP_EXPERIMENT, VARIANT_WEIGHTS
 from playtally.operators import prepare
 from playtally.operators.facts import latest_uploads
 from playtally.operators.frames import stack
@@ -35,12 +36,19 @@ def _store(target: DataSet, rows: DataFrame, table: Table, rejected: DataFrame,
     return target.read(built)
 
 
-def build_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    launch: date = LAUNCH_DATE,
+    season_days: int = SEASON_DAYS,
+) -> DataFrame:
     """Write the sessions table from reports in local time; unusable reports are quarantined with a reason."""
     source, target = source_and_target(spark, data_dir, output_dir)
     reports = source.read(SESSION_REPORTS)
     accepted, rejected = prepare.screen_session_reports(reports)
-    in_utc = prepare.normalize_sessions(accepted.distinct())
+    in_utc = prepare.normalize_sessions(accepted.distinct(), launch, season_days)
     sessions = prepare.with_player_attributes(in_utc, source.read(PLAYERS), skewed_like=reports)
     return _store(target, sessions, SESSIONS, rejected, SESSION_REPORTS)
 

@@ -1,5 +1,6 @@
 """Everything from raw tables to dashboard data as one job that can be stopped and restarted."""
 
+import logging
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from playtally.sources import files
 from playtally.sources.progress import Progress
 from playtally.sources.tables import source_and_target
 
+log = logging.getLogger(__name__)
+
 
 def run_full_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, fresh: bool = False
@@ -38,7 +41,10 @@ def run_full_report(
         run = f"{origin} {uuid4().hex}"
         progress.mark_done("start", run)
     for name, stage in stages.items():
-        if not progress.is_done(name, run):
-            stage()
-            progress.mark_done(name, run)
+        if progress.is_done(name, run):
+            log.info("Skipping the stage %s, which the stopped run finished", name)
+            continue
+        log.info("Running the stage %s", name)
+        stage()
+        progress.mark_done(name, run)
     return monthly_overview(read_kpis(kpis))

@@ -27,16 +27,14 @@ class KeyedTable:
         """The number of the first batch that has not been committed."""
         return self._progress.count_done()
 
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or the rows as they were `before` a batch; all, or those whose key occurs in `keys`."""
-        end = self.next_batch() if before is None else before
+    def read(self) -> DataFrame:
+        """The rows as of the last committed batch. Later batches do not change the returned frame."""
+        end = self.next_batch()
         if end == 0:
             return empty_table(self.spark, self.table)
         last_full = (end - 1) // self._full_every * self._full_every
         reader = self.spark.read.schema(self.table.extended(batch=LONG).ddl).option("basePath", self.location)
         rows = reader.parquet(*(f"{self.location}/batch={batch}" for batch in range(last_full, end)))
-        if keys is not None:
-            rows = rows.join(keys, [rows[name].eqNullSafe(keys[name]) for name in self.table.primary_key], "left_semi")
         return conform(rows, self.table) if end == last_full + 1 else self._latest(rows)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
@@ -48,17 +46,18 @@ class KeyedTable:
             raise ValueError(f"{self.location} expects batch {expected}, not {batch}")
         rows = conform(rows, self.table)
         if batch > 0 and batch % self._full_every == 0:
-            stored = self.read(before=batch).withColumn("batch", F.lit(batch - 1))
+            stored = self.read().withColumn("batch", F.lit(batch - 1))
             rows = self._latest(stored.unionByName(rows.withColumn("batch", F.lit(batch))))
         write_rows(rows, f"{self.location}/batch={batch}")
         self._progress.mark_done(str(batch))
 
     def add(self, increments: DataFrame, batch: int) -> None:
         """Add `increments`, any number per key, to the stored counters. A replayed batch changes nothing."""
-        increments = conform(increments, self.table)
-        stored = self.read(before=batch, keys=increments.select(*self.table.primary_key).distinct())
+        stored = self.read().withColumn("is_new", F.lit(False))
+        terms = stored.unionByName(conform(increments, self.table).withColumn("is_new", F.lit(True)))
         sums = (F.sum(name).alias(name) for name in self._values)
-        self.upsert(stored.unionByName(increments).groupBy(*self.table.primary_key).agg(*sums), batch)
+        counters = terms.groupBy(*self.table.primary_key).agg(F.bool_or("is_new").alias("changed"), *sums)
+        self.upsert(counters.where("changed"), batch)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         latest = (F.max_by(name, "batch").alias(name) for name in self._values)

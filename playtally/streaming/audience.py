@@ -44,8 +44,8 @@ def stream_ab_retention(
     """Keep each variant's D1, D7 and D30 player retention current, and return the stored figures.
 
     The stream holds each player's set of active days, because a late session can move their first day and
-    with it every horizon. When a player changes, what they added to the figures before is taken out again.
-    Assignments are static: they must not change between runs on one output folder.
+    with it every horizon. Each micro-batch upserts the players who changed and adds up the stored players
+    per variant, without reading any session again.
     """
     source, target = source_and_target(spark, data_dir, output_dir)
     enrolled = enrolments(source.read(EXPERIMENT_ASSIGNMENTS))
@@ -63,10 +63,9 @@ def stream_ab_retention(
     )
 
     def store(changed: DataFrame, batch: int) -> None:
-        previous = players.read(before=batch, keys=changed)
-        withdrawn = previous.withColumns({name: -F.col(name) for name in _COUNTERS})
-        figures.add(changed.unionByName(withdrawn).join(enrolled, "player_id"), batch)
         players.upsert(changed, batch)
+        by_variant = players.read().join(enrolled, "player_id").groupBy(*VARIANT_RETENTION.primary_key)
+        figures.upsert(by_variant.agg(*(F.sum(name).alias(name) for name in _COUNTERS)), batch)
 
     run_stream(returns, store, target, VARIANT_RETENTION.name, pace)
     return with_retention_rates(figures.read(), "players")

@@ -1,5 +1,6 @@
 """Reading a table as a stream, and running a stream into stored tables."""
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from playtally.sources.schema import Table
 from playtally.sources.scratch import temporary_table
 from playtally.sources.tables import DataSet
 
+log = logging.getLogger(__name__)
+
 # State grows with the history, so it belongs on disk rather than on the executors' heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -74,6 +77,7 @@ def run_stream(
         # They are read back in the job's own session, because a stream's session has adaptive execution off.
         with temporary_table(batch, reader=target.spark) as rows:
             store(rows, number)
+        log.info("Stored micro-batch %d of %s", number, name)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)

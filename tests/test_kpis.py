@@ -113,5 +113,5 @@ def test_dashboard_keeps_the_same_month_of_two_years_apart(spark, tmp_path):
 def test_a_player_churns_after_thirty_days_away(spark):
     created = {1: "2025-05-30", 2: "2025-05-31", 3: "2025-06-30"}
     players = frame(spark, PLAYERS, [{"player_id": player, "created_at_utc": day} for player, day in created.items()])
-    lifetimes = audience.player_lifetimes(players, frame(spark, SESSIONS, []), as_of=date(2025, 6, 29))
-    assert_rows(audience.eligible_players(lifetimes).groupBy("player_id").count(), [(1, 1), (2, 30)])
+    eligible = audience.eligible_players(players, frame(spark, SESSIONS, []), start=date(2025, 5, 1), days=60)
+    assert_rows(eligible.groupBy("player_id").count(), [(1, 1), (2, 30)])

@@ -143,7 +143,6 @@ def test_keyed_table_adds_each_batch_once_across_full_rewrites(spark, store):
     for number in [0, 1, 1, 2, 0, 3]:
         table.add(counters(spark, *batches[number]), number)
     assert_rows(table.read(), [("a", 0), (None, 5), ("still", 1), ("b", 5)])
-    assert_rows(table.read(before=2), [("a", 6), (None, 1), ("still", 1)])
     assert {Path(name).parent.name for name in table.read().inputFiles()} == {"batch=2", "batch=3"}
 
 
@@ -155,3 +154,12 @@ def test_keyed_table_hides_an_unfinished_batch_and_refuses_a_gap(spark, store):
     assert_rows(table.read(), [("a", 1)])
     with pytest.raises(ValueError, match="expects batch 1"):
         table.upsert(counters(spark, ("a", 3)), 2)
+
+
+def test_a_reader_of_a_keyed_table_is_not_disturbed_by_later_batches(spark, store):
+    table = KeyedTable(store, COUNTERS)
+    table.upsert(counters(spark, ("a", 1)), 0)
+    earlier = table.read()
+    table.upsert(counters(spark, ("a", 2)), 1)
+    assert_rows(earlier, [("a", 1)])
+    assert_rows(table.read(), [("a", 2)])
