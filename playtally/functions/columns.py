@@ -41,6 +41,12 @@ def unit_hash(*parts: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 11) / float(2**53)
 
 
+def fingerprint(columns: Iterable[str], seed: int = 0) -> Column:
+    """A 64-bit hash of the columns' values that, unlike `xxhash64` alone, also tells where the nulls are."""
+    parts = ", ".join(f"{name}, isnull({name})" for name in columns)
+    return F.expr(f"xxhash64({seed}, {parts})")
+
+
 def tidy_country(code: Column | str) -> Column:
     """A country code without outer spaces and in upper case; UNKNOWN for null."""
     return F.coalesce(F.upper(F.trim(code)), F.lit(UNKNOWN))

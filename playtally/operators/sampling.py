@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from playtally.functions.columns import unit_hash
 from playtally.game import SEED, SHOP_EXPERIMENT, VARIANT_WEIGHTS
 from playtally.operators.joins import lookup
+from playtally.session import shuffle_partitions
 from playtally.sources.scratch import materialize
 
-_BANDS = 4096
+_MIN_BANDS, _MAX_BANDS = 64, 4096
 
 
 def draw_variants(
@@ -48,10 +49,11 @@ def sample_daily(eligible: DataFrame, quotas: DataFrame, seed: int = SEED) -> Da
         quotas: One row per `day` with its `quota`. Other days draw nobody.
 
     The players with the lowest hashes win. Counting them per band of hash values finds the one band in which
-    a day's quota runs out. Lower bands are taken whole, and only that band, 1/4096 of the pool, is ranked.
+    a day's quota runs out. Lower bands are taken whole, and only that small part of the pool is ranked.
     """
-    pool = eligible.select("day", "player_id", unit_hash(F.lit(seed), "day", "player_id").alias("draw"))
-    pool = pool.withColumn("band", F.floor(F.col("draw") * _BANDS))
+    band_count = min(max(shuffle_partitions(eligible.sparkSession), _MIN_BANDS), _MAX_BANDS)
+    draw = unit_hash(F.lit(seed), "day", "player_id")
+    pool = eligible.select("day", "player_id", draw.alias("draw"), F.floor(draw * band_count).alias("band"))
 
     bands_of_day = Window.partitionBy("day")
     bands = pool.groupBy("day", "band").count().join(quotas, "day").withColumns(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.clock import ticks
-from playtally.functions.columns import present, record, rows_of
+from playtally.functions.columns import fingerprint, present, record, rows_of
 from playtally.operators.facts import upload_order
 from playtally.operators.frames import stack
 from playtally.operators.joins import lookup
@@ -92,12 +92,11 @@ def _reject(judged: DataFrame, fault: Column, outcome: str) -> DataFrame:
 
 def _version_rank(table: Table) -> Column:
     """Orders the different rows that share a key; the lowest stays. A hash of the row settles any tie."""
-    fingerprint = F.expr(f"xxhash64({', '.join(f'{name}, isnull({name})' for name in table.columns)})")
     if table is SESSIONS:
-        return record(age=-ticks(upload_order()), fingerprint=fingerprint)
+        return record(age=-ticks(upload_order()), content=fingerprint(table.columns))
     if table is EXPERIMENT_ASSIGNMENTS:
         return record(assigned=F.col("assigned_at_utc"), variant=F.col("variant"))
-    return fingerprint
+    return fingerprint(table.columns)
 
 
 def _contested_keys(rows: DataFrame, table: Table) -> DataFrame:

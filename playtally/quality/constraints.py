@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.columns import fingerprint
 from playtally.operators.joins import lookup
 from playtally.sources.schema import Table
 
@@ -23,9 +24,12 @@ def null_violations(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def duplicate_keys(rows: DataFrame, table: Table) -> DataFrame:
-    """The primary keys held by several rows. `distinct_rows` is 1 for plain copies and more for conflicts."""
+    """The primary keys held by several rows. `distinct_rows` is 1 for plain copies and more for conflicts.
+
+    Rows of a key are compared by 128 bits of hash, so that the shuffle does not have to carry whole rows.
+    """
     return (
-        rows.groupBy(*rows.columns)
+        rows.groupBy(*table.primary_key, *(fingerprint(rows.columns, seed) for seed in (0, 1)))
         .count()
         .groupBy(*table.primary_key)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
