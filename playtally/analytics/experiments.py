@@ -22,6 +22,7 @@ ARM = ("experiment_name", "variant")
 # The 0.1% level of the chi-square distribution with two degrees of freedom.
 SPLIT_ALARM = 13.816
 
+# The amounts of one variant are resampled in this many tasks.
 _BOOTSTRAP_LOTS = 8
 
 

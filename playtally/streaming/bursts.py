@@ -1,6 +1,8 @@
 """A live table of play bursts, in which a late event may extend one burst or join two."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from contextlib import ExitStack
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.analytics.bursts import BURST_GAP_SEC, burst_events, bursts_of_slots, play_slots, slot_of
@@ -44,38 +46,46 @@ def stream_play_bursts(
     def store(events: DataFrame, batch: int) -> None:
         if bursts.begin(str(batch)) and not events.isEmpty():
             slots.append(play_slots(events), str(batch))
-            _redo_bursts(events, slots, bursts, str(batch))
+            _redo_bursts(events, slots.read(), bursts, str(batch))
 
     events = thinned(burst_events(read_stream(source, GAME_EVENTS, pace))).dropDuplicates(["event_id"])
     run_stream(events, store, target, PLAY_BURSTS.name, pace)
     return bursts.read().drop(DATE_COLUMN)
 
 
-def _redo_bursts(events: DataFrame, slots: AppendedTable, bursts: UpdatedTable, batch: str) -> None:
-    """Replace the stored bursts that `events` reopen with those that the slots now give."""
-    arrivals = events.groupBy("player_id").agg(F.min("event_time_utc").alias("since"))
-    within_reach = events.agg(F.to_date(add_seconds(F.min("event_time_utc"), -BURST_GAP_SEC))).first()[0]
-    is_recent = F.col(DATE_COLUMN) >= within_reach
-    reaches_new_events = add_seconds("burst_end", BURST_GAP_SEC) >= F.col("since")
-    reopened = bursts.read().where(is_recent).join(arrivals, "player_id").where(reaches_new_events)
+def _redo_bursts(events: DataFrame, slots: DataFrame, bursts: UpdatedTable, batch: str) -> None:
+    """Replace the stored bursts that `events` reopen with those that `slots`, which include the batch, now give."""
+    first_day_in_reach = events.agg(F.to_date(add_seconds(F.min("event_time_utc"), -BURST_GAP_SEC))).first()[0]
+    is_recent = F.col(DATE_COLUMN) >= first_day_in_reach
+    affected_players, reopened = _affected(events, bursts.read().where(is_recent))
+
+    within_head = F.isnotnull("head") & F.expr("first_at BETWEEN head.burst_start AND head.burst_end")
+    counted_in_head = within_head & (F.col(BATCH_COLUMN) != batch)
+    with ExitStack() as scratch:
+        players = scratch.enter_context(temporary_table(affected_players))
+        recent = lookup(slots.where(is_recent), players, "player_id", skewed_like=events)
+        unsettled = recent.where("first_at >= since").where(~counted_in_head).select(*PLAY_SLOTS.columns)
+        open_slots = scratch.enter_context(temporary_table(unsettled))
+
+        # Session ids rise with time, so this bound lets the search for shared sessions skip older files.
+        may_be_shared = F.col("session_id") >= open_slots.agg(F.min("session_id")).first()[0]
+        head_slots = lookup(slots.where(may_be_shared), players, "player_id", skewed_like=events).where(counted_in_head)
+
+        redone = bursts_of_slots(stack([open_slots, _heads_as_slots(players, head_slots, open_slots)]))
+        changes = [redone.withColumn("removed", F.lit(False)), reopened.withColumn("removed", F.lit(True))]
+        bursts.commit(stack(changes), batch)
 
-    # A player's head is the burst, if any, that was under way at their earliest new event.
+
+def _affected(events: DataFrame, stored_bursts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The players with new events, and those of their stored bursts that may change.
+
+    A player's row has `since`, their earliest new event, and `head`, the burst under way at that moment, if any.
+    """
+    arrivals = events.groupBy("player_id").agg(F.min("event_time_utc").alias("since"))
+    in_reach = add_seconds("burst_end", BURST_GAP_SEC) >= F.col("since")
+    reopened = stored_bursts.join(arrivals, "player_id").where(in_reach)
     heads = reopened.where("burst_start < since").select("player_id", F.struct(*PLAY_BURSTS.columns).alias("head"))
-    in_head = F.expr(f"({BATCH_COLUMN} <> '{batch}' AND first_at BETWEEN head.burst_start AND head.burst_end) IS TRUE")
-    history = slots.read()
-    with temporary_table(arrivals.join(heads, "player_id", "left")) as players:
-
-        def slots_where(condition: Column) -> DataFrame:
-            return lookup(history.where(condition), players, "player_id", skewed_like=events)
-
-        unsettled = slots_where(is_recent).where(F.expr("first_at >= since") & ~in_head)
-        with temporary_table(unsettled.select(*PLAY_SLOTS.columns)) as open_slots:
-            # Session ids rise with time, so this bound lets the search skip the files of older dates.
-            lowest_session = open_slots.agg(F.min("session_id")).first()[0]
-            head_slots = slots_where(F.col("session_id") >= lowest_session).where(in_head)
-            redone = bursts_of_slots(stack([open_slots, _heads_as_slots(players, head_slots, open_slots)]))
-            changes = [redone.withColumn("removed", F.lit(False)), reopened.withColumn("removed", F.lit(True))]
-            bursts.commit(stack(changes), batch)
+    return arrivals.join(heads, "player_id", "left"), reopened
 
 
 def _heads_as_slots(players: DataFrame, head_slots: DataFrame, open_slots: DataFrame) -> DataFrame:
