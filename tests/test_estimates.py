@@ -126,14 +126,16 @@ def test_transfer_rank_is_within_one_percent_of_the_exact_solution(spark, data_d
         assert row.transfers_out == sum(count for source, _, count in transfers if source == row.team_id)
 
 
-def test_daily_panels_fill_their_quota_evenly_from_the_pool(spark, sample_dir):
-    eligible = set(run_sql(sample_dir, definition_sql(analytics.eligible_players)))
+def test_daily_panels_fill_their_quota_evenly_from_the_pool(spark, data_dir):
+    eligible = set(run_sql(data_dir, definition_sql(analytics.eligible_players)))
     pool = Counter(day for day, _ in eligible)
-    quota = Counter({date.fromisoformat(day): 2 * n for day, n in run_sql(sample_dir, definition_sql(analytics.dau))})
-    drawn = analytics.sample_daily_players(spark, sample_dir).collect()
+    quota = Counter({date.fromisoformat(day): 2 * n for day, n in run_sql(data_dir, definition_sql(analytics.dau))})
+    drawn = analytics.sample_daily_players(spark, data_dir).collect()
     assert {row[:2] for row in drawn} <= eligible
     assert Counter(day for day, _ in {row[:2] for row in drawn}) == Counter(row.day for row in drawn) == pool & quota
     assert all((row.pool_size, row.quota) == (pool[row.day], quota[row.day]) for row in drawn)
-    chances = {(day, player): min(quota[day] / pool[day], 1) for day, player in eligible}
-    expected_id = statistics.fmean([player for _, player in chances], list(chances.values()))
-    assert statistics.fmean(row.player_id for row in drawn) == pytest.approx(expected_id, abs=5)
+
+    middle = statistics.median(player for _, player in eligible)
+    chances = [min(quota[day] / pool[day], 1) for day, player in eligible if player < middle]
+    deviation = math.sqrt(sum(chance * (1 - chance) for chance in chances))
+    assert sum(row.player_id < middle for row in drawn) == pytest.approx(sum(chances), abs=4 * deviation)

@@ -8,7 +8,9 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from playtally.analytics.queries import ab_revenue_comparison
 from playtally.analytics.retention import first_session
+from playtally.definitions import definition_sql
 from playtally.models import anomalies, forecast, newcomers, offers, predictions, segments, uplift
 from playtally.sources.schema import GAME_EVENTS, PLAYERS, PURCHASES, SESSIONS
 from playtally.sources.tables import DataSet, load
@@ -43,6 +45,15 @@ LABELS = {
         WHERE age >= 6 GROUP BY player_id, split, age
     """,
 }
+PURCHASE_HISTORIES = """
+    SELECT player_id, list(product_id) FILTER (day < '2025-03-01') AS earlier, list(product_id)
+    FROM (
+        SELECT player_id, product_id, min(purchase_time_utc) AS day
+        FROM purchases JOIN product_catalog ON product_id = 'prod_' || sku
+        WHERE player_id IS NOT NULL AND purchase_time_utc IS NOT NULL AND price_eur > 0 GROUP BY ALL
+    )
+    GROUP BY player_id HAVING earlier IS NOT NULL
+"""
 
 
 def held_out(scored):
@@ -133,6 +144,17 @@ def test_segments_are_compact_ordered_and_repeatable(spark, large_sample_dir, tm
         assert_rows(segments.place_players(measures, centres), placed.collect())
 
 
+def test_engagement_is_measured_on_the_latest_upload_of_each_session(spark, awkward_dir):
+    measures = """
+        SELECT player_id, count(DISTINCT session_start_utc::DATE) AS days, count(*) / days,
+            sum(greatest(duration_sec, 0)) / 60 / count(*)
+        FROM (FROM sessions QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY received_at DESC) = 1)
+        WHERE player_id IS NOT NULL AND session_start_utc IS NOT NULL
+        GROUP BY player_id
+    """
+    assert_rows(segments.cluster_players(spark, awkward_dir).drop("segment"), run_sql(awkward_dir, measures))
+
+
 @pytest.mark.parametrize(("seconds", "names"), [(120, {"casual"}), (240, {"casual", "midcore"})])
 def test_fewer_than_three_kinds_of_player_form_fewer_segments(spark, tmp_path, seconds, names):
     lengths = [(1, 120), (1, -5), (2, seconds), (2, None)]
@@ -146,18 +168,9 @@ def test_fewer_than_three_kinds_of_player_form_fewer_segments(spark, tmp_path, s
 
 
 def test_offers_are_new_to_the_player_and_beat_best_sellers(spark, large_sample_dir, tmp_path):
-    history = """
-        SELECT player_id, list(product_id) FILTER (day < '2025-03-01') AS earlier, list(product_id)
-        FROM (
-            SELECT player_id, product_id, min(purchase_time_utc) AS day
-            FROM purchases JOIN product_catalog ON product_id = 'prod_' || sku
-            WHERE player_id IS NOT NULL AND purchase_time_utc IS NOT NULL AND price_eur > 0 GROUP BY ALL
-        )
-        GROUP BY player_id HAVING earlier IS NOT NULL
-    """
     offered = offers.recommend_products(spark, large_sample_dir, str(tmp_path)).toPandas().sort_values("place")
     by_player, hits = dict(list(offered.groupby("player_id"))), []
-    for player, earlier, ever in run_sql(large_sample_dir, history):
+    for player, earlier, ever in run_sql(large_sample_dir, PURCHASE_HISTORIES):
         own = by_player.pop(player)
         assert list(own.place) == [1, 2, 3, 4, 5] and own.score.is_monotonic_decreasing
         assert len(set(own.product_id) - set(earlier)) == 5
@@ -169,6 +182,38 @@ def test_offers_are_new_to_the_player_and_beat_best_sellers(spark, large_sample_
     assert reported.personal_hit_rate >= 1.5 * reported.popular_hit_rate > 0
 
 
+def test_offers_equal_counting_every_pair_even_when_few_products_remain(spark, awkward_dir):
+    baskets = {player: set(earlier) for player, earlier, _ in run_sql(awkward_dir, PURCHASE_HISTORIES)}
+    catalog = {product for (product,) in run_sql(awkward_dir, "SELECT 'prod_' || sku FROM product_catalog")}
+
+    def score(product, basket):
+        return np.mean([np.mean([product in other for other in baskets.values() if own in other]) for own in basket])
+
+    offered = offers.recommend_products(spark, awkward_dir).orderBy("place").collect()
+    assert any(len(catalog - basket) < 5 for basket in baskets.values())
+    for player, basket in baskets.items():
+        best = sorted((score(product, basket) for product in catalog - basket), reverse=True)[:5]
+        own = [row for row in offered if row.player_id == player]
+        assert [row.score for row in own] == pytest.approx(best, abs=1e-6)
+        assert [score(row.product_id, basket) for row in own] == pytest.approx(best, abs=1e-6)
+
+
+def test_the_forecast_lists_every_test_day_of_the_countries_seen_before(spark, awkward_dir):
+    actuals = """
+        WITH active AS (
+            SELECT DISTINCT upper(trim(p.country_code)) AS country, session_start_utc::DATE AS day, player_id
+            FROM sessions JOIN players p USING (player_id)
+        ), grid AS (
+            SELECT DISTINCT country, (SELECT max(day) FROM active) - unnest(range(14))::INTEGER AS day
+            FROM active WHERE active.day <= (SELECT max(day) FROM active) - 14
+        )
+        SELECT country, day, count(player_id) FROM grid LEFT JOIN active USING (country, day) GROUP BY ALL
+    """
+    rows = forecast.forecast_dau(spark, awkward_dir).collect()
+    assert_rows([row[:3] for row in rows], run_sql(awkward_dir, actuals))
+    assert all(0 <= row.forecast_dau < np.inf for row in rows)
+
+
 def test_the_forecast_is_close_on_held_out_days(spark, large_sample_dir):
     days = forecast.forecast_dau(spark, large_sample_dir).toPandas()
     assert (days.groupby("country_code").day.nunique() == 14).all()
@@ -213,6 +258,13 @@ def test_planted_accounts_are_flagged_for_the_right_reason(spark, tmp_path):
     assert_rows(flagged, [(shared, "shared_login"), (cheat, "cheat"), (refunder, "refund_abuse")])
 
 
+def test_every_account_with_events_gets_one_finite_score(spark, awkward_dir):
+    accounts = anomalies.flag_unusual_accounts(spark, awkward_dir).toPandas()
+    senders = {player for (player,) in run_sql(awkward_dir, "SELECT player_id FROM game_events")} - {None}
+    assert accounts.player_id.is_unique and senders <= set(accounts.player_id)
+    assert np.isfinite(accounts[["anomaly_score", *anomalies.SUSPICIONS]]).all(axis=None)
+
+
 def test_the_guest_account_stands_out_and_few_others_do(spark, large_sample_dir):
     accounts = anomalies.flag_unusual_accounts(spark, large_sample_dir).toPandas()
     ((guest,),) = run_sql(large_sample_dir, "SELECT mode(player_id) FROM sessions")
@@ -246,6 +298,13 @@ def test_uplift_gives_each_platform_the_variant_that_works_for_it(spark, tmp_pat
     assert (value.control_eur, value.gain_eur, value.roll_out) == (5, pytest.approx(2, abs=0.3), True)
 
 
+def test_uplift_covers_every_participant_and_keeps_control_without_evidence(spark, awkward_dir):
+    targeting = uplift.variant_uplift_targeting(spark, awkward_dir)
+    arms = targeting.groupBy("experiment_name", "assigned_variant").agg(F.count("*"), F.avg("revenue_eur"))
+    assert_rows(arms, [(*row[:3], row[4]) for row in run_sql(awkward_dir, definition_sql(ab_revenue_comparison))])
+    assert_rows(targeting.select("recommended_variant", "roll_out").distinct(), [("control", False)])
+
+
 def test_uplift_that_is_only_noise_is_not_rolled_out(spark):
     examples = spark.range(20_000).selectExpr(
         "'exp' AS experiment_name",
