@@ -10,6 +10,7 @@ from playtally.functions.columns import fingerprint, present, record, rows_of
 from playtally.operators.facts import upload_order
 from playtally.operators.frames import stack
 from playtally.operators.joins import lookup
+from playtally.quality.constraints import unknown_keys
 from playtally.session import concurrently, persisted
 from playtally.sources.schema import EXPERIMENT_ASSIGNMENTS, SESSIONS, TABLES, TEAM_MEMBERSHIPS, WAREHOUSE_TABLES, Table
 from playtally.sources.scratch import materialize
@@ -63,7 +64,7 @@ def judge_rows(rows: DataFrame, table: Table, parents: dict[str, DataFrame]) ->
     Args:
         parents: The loaded parent table of each foreign key column.
     """
-    offenders = [_contested_keys(rows, table), *(_unknown_keys(rows, *parent) for parent in parents.items())]
+    offenders = [_contested_keys(rows, table), *(unknown_keys(rows, *parent) for parent in parents.items())]
     contested, *unknown = concurrently(rows.sparkSession, materialize, offenders)
 
     judged = rows.groupBy(*table.columns).agg(F.count("*").alias("row_count")).withColumn("outcome", F.lit(LOADED))
@@ -71,7 +72,7 @@ def judge_rows(rows: DataFrame, table: Table, parents: dict[str, DataFrame]) ->
     judged = lookup(judged, contested, table.primary_key, "left", skewed_like=rows)
     judged = _reject(judged, _version_rank(table) > F.col("best"), DUPLICATE_KEY).drop("best")
     for column, keys in zip(parents, unknown):
-        judged = lookup(judged, keys, column, "left", skewed_like=rows)
+        judged = lookup(judged, keys.withColumn("is_unknown", F.lit(True)), column, "left", skewed_like=rows)
         judged = _reject(judged, F.col("is_unknown"), ORPHAN).drop("is_unknown")
     if table is TEAM_MEMBERSHIPS:
         judged = _reject_extra_leaders(judged, rows)
@@ -105,11 +106,6 @@ def _contested_keys(rows: DataFrame, table: Table) -> DataFrame:
     return by_key.agg(F.min("rank").alias("best"), F.max("rank").alias("worst")).where("best <> worst").drop("worst")
 
 
-def _unknown_keys(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    used = rows.select(column).where(present(column)).distinct()
-    return used.join(parent, column, "left_anti").withColumn("is_unknown", F.lit(True))
-
-
 def _reject_extra_leaders(judged: DataFrame, rows: DataFrame) -> DataFrame:
     leads = (F.col("outcome") == LOADED) & (F.col("is_leader") == 1)
     firsts = judged.where(leads).groupBy("team_id").agg(F.min("membership_id").alias("first_leader"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playtally.functions.columns import fingerprint
 from playtally.operators.joins import lookup
 from playtally.sources.schema import Table
+from playtally.sources.scratch import materialize
 
 
 def _table_name(table: Table) -> Column:
@@ -38,11 +39,17 @@ def duplicate_keys(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def unknown_keys(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """The distinct values of the foreign key `column` that occur nowhere in `parent`. Null is not one."""
+    used = rows.select(column).where(F.isnotnull(column)).distinct()
+    return used.join(parent.select(column).distinct(), column, "left_anti")
+
+
 def orphan_rows(rows: DataFrame, table: Table, column: str, parent: DataFrame) -> DataFrame:
-    """The rows whose foreign key `column` is set but occurs nowhere in `parent`."""
+    """The rows that hold one of the `unknown_keys`. Those are usually few, and then no row is shuffled."""
     children = rows.where(F.isnotnull(column)).select(*dict.fromkeys((*table.primary_key, column)))
     return (
-        lookup(children, parent.select(column).distinct(), column, "left_anti")
+        lookup(children, materialize(unknown_keys(rows, column, parent)), column, "left_semi")
         .withColumns({"column_name": F.lit(column), "missing_id": F.col(column)})
         .groupBy(_table_name(table), "column_name", _row_key(table), "missing_id")
         .agg(F.count("*").alias("row_count"))

@@ -33,11 +33,12 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that point to a player, team or session that does not exist."""
     rows = DataSet(spark, data_dir).read_all(WAREHOUSE_TABLES)
-    return stack(
-        constraints.orphan_rows(rows[table.name], table, column, rows[parent])
+    foreign_keys = [
+        (rows[table.name], table, column, rows[parent])
         for table in WAREHOUSE_TABLES
         for column, parent in table.parents.items()
-    )
+    ]
+    return stack(concurrently(spark, lambda foreign_key: constraints.orphan_rows(*foreign_key), foreign_keys))
 
 
 def multi_leader_teams(spark: SparkSession, data_dir: str) -> DataFrame:
