@@ -11,7 +11,7 @@ from playtally.operators import prepare
 from playtally.operators.facts import latest_uploads
 from playtally.operators.frames import stack
 from playtally.operators.sampling import draw_variants
-from playtally.session import concurrently, persisted
+from playtally.session import concurrently
 from playtally.sources import files
 from playtally.sources.schema import (
     EXPERIMENT_ASSIGNMENTS,
@@ -104,20 +104,21 @@ def backfill_player_attributes(spark: SparkSession, data_dir: str, output_dir: s
     source, target = source_and_target(spark, data_dir, output_dir)
     players = source.read(PLAYERS)
 
+    def filled(raw: DataFrame, table: Table) -> DataFrame:
+        one_per_id = latest_uploads(raw) if table is SESSIONS else raw.distinct()
+        return prepare.fill_player_attributes(one_per_id, players, skewed_like=raw)
+
     def repair(table: Table) -> DataFrame:
-        raw = source.read(table)
-        rows = latest_uploads(raw) if table is SESSIONS else raw.distinct()
-        with persisted(prepare.fill_player_attributes(rows, players, skewed_like=raw)) as filled:
-            target.write(filled, table)
-            repairs = filled.where("filled_country OR filled_platform").selectExpr(
-                f"'{table.name}' AS table_name",
-                f"{table.primary_key[0]} AS row_id",
-                "player_id",
-                "country_code",
-                "platform",
-                "filled_country",
-                "filled_platform",
-            )
-            return target.save(repairs, f"{table.name}_repairs")
+        raw, (key,) = source.read(table), table.primary_key
+        target.write(filled(raw, table), table)
+        # A second pass over a few columns costs less than caching the whole table.
+        reported = ("player_id", "country_code", "platform")
+        repairs = (
+            filled(raw.select(key, "received_at", *reported), table)
+            .where("filled_country OR filled_platform")
+            .withColumns({"table_name": F.lit(table.name), "row_id": F.col(key)})
+            .select("table_name", "row_id", *reported, "filled_country", "filled_platform")
+        )
+        return target.save(repairs, f"{table.name}_repairs")
 
     return stack(concurrently(spark, repair, (SESSIONS, PURCHASES)))
