@@ -33,12 +33,8 @@ _UPPER_DEVIATIONS = 1.96
 _MIN_SPREAD = 0.3
 
 
-def account_measures(sessions: DataFrame, events: DataFrame, purchases: DataFrame) -> DataFrame:
-    """One row per account that occurs in any of the tables, with every measure of `SUSPICIONS`.
-
-    Rates have 1 added to their divisor, so that a single odd day or match does not make an account stand out.
-    """
-    play = (
+def _session_totals(sessions: DataFrame) -> DataFrame:
+    days = (
         current_sessions(sessions)
         .groupBy("player_id", F.to_date("session_start_utc"))
         .agg(
@@ -47,16 +43,20 @@ def account_measures(sessions: DataFrame, events: DataFrame, purchases: DataFram
             F.expr("bit_count(bit_or(shiftleft(1L, hour(session_start_utc)))) AS clock_hours"),
             F.count_distinct(F.upper(F.trim("country_code"))).alias("countries"),
         )
-        .groupBy("player_id")
-        .agg(
-            F.count("*").alias("days"),
-            *(F.sum(name).alias(name) for name in ("sessions", "clock_hours")),
-            (F.sum("hours") - F.max("hours")).alias("hours_beside_longest_day"),
-            F.max("countries").alias("countries_in_a_day"),
-        )
     )
+    return days.groupBy("player_id").agg(
+        F.count("*").alias("days"),
+        F.sum("sessions").alias("sessions"),
+        F.sum("clock_hours").alias("clock_hours"),
+        # One session that was left open overnight is no sign of a bot.
+        (F.sum("hours") - F.max("hours")).alias("hours_beside_longest_day"),
+        F.max("countries").alias("countries_in_a_day"),
+    )
+
+
+def _event_totals(events: DataFrame) -> DataFrame:
     ended = is_event("match_end").alias("ended")
-    doings = (
+    return (
         unique_events(events.where(present("player_id")), "player_id", ended, "match_outcome", *currency_changes())
         .groupBy("player_id")
         .agg(
@@ -67,9 +67,24 @@ def account_measures(sessions: DataFrame, events: DataFrame, purchases: DataFram
             F.least(F.sum("soft_change"), F.sum("hard_change")).alias("lower_balance"),
         )
     )
-    refunded = unique_purchases(purchases.where(present("player_id") & (F.col("price_eur") < 0)), "player_id")
-    refunds = refunded.groupBy("player_id").agg(F.count("*").alias("refunds"))
-    accounts = play.join(doings, "player_id", "full").join(refunds, "player_id", "full").fillna(0)
+
+
+def _refund_counts(purchases: DataFrame) -> DataFrame:
+    bought = unique_purchases(purchases.where(present("player_id")), "player_id", "price_eur")
+    return bought.groupBy("player_id").agg(F.count_if(F.col("price_eur") < 0).alias("refunds"))
+
+
+def account_measures(sessions: DataFrame, events: DataFrame, purchases: DataFrame) -> DataFrame:
+    """One row per account with a session, an event or a purchase, with every measure of `SUSPICIONS`.
+
+    Rates have 1 added to their divisor, so that a single odd day or match does not make an account stand out.
+    """
+    accounts = (
+        _session_totals(sessions)
+        .join(_event_totals(events), "player_id", "full")
+        .join(_refund_counts(purchases), "player_id", "full")
+        .fillna(0)
+    )
     return accounts.selectExpr(
         "player_id",
         "sessions / (days + 1) AS sessions_per_day",

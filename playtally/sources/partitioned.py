@@ -62,6 +62,11 @@ class _DatedTable(PartitionedTable):
         with many_folders(self.spark):
             super().replace_partitions(by_date(rows, self.table))
 
+    def _refuse_if_dates_hold(self, pattern: str) -> None:
+        """Spark cannot read a table in which some dates have batch folders and others do not."""
+        if files.count_matches(self.spark, f"{self._folder('*')}/{pattern}"):
+            raise ValueError(f"{self.location} was written by another kind of job; choose another output folder")
+
     def _date_name(self) -> Column:
         return F.coalesce(F.to_date(self.table.time_column).cast("string"), F.lit(_NO_DATE))
 
@@ -71,6 +76,7 @@ class AppendedTable(_DatedTable):
 
     def __init__(self, data_set: DataSet, table: Table) -> None:
         super().__init__(data_set, table, {DATE_COLUMN: "date", BATCH_COLUMN: TEXT})
+        self._refuse_if_dates_hold("part-*")
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add `rows` under their own dates, beside those of other batches."""
@@ -86,6 +92,7 @@ class UpdatedTable(_DatedTable):
 
     def __init__(self, data_set: DataSet, table: Table) -> None:
         super().__init__(data_set, table, {DATE_COLUMN: "date"})
+        self._refuse_if_dates_hold(f"{BATCH_COLUMN}=*")
         self._staging = data_set.location(table.name, "staging")
         self._staged_note = f"{self._staging}/_batch"
         self._progress = Progress(self.spark, data_set.location(table.name, "progress"))

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from playtally.session import default_settings
+from playtally.sources import files
 from playtally.sources.schema import Table
 from playtally.sources.scratch import temporary_table
 from playtally.sources.tables import DataSet
@@ -70,7 +71,14 @@ def thinned(stream: DataFrame) -> DataFrame:
 def run_stream(
     stream: DataFrame, store: Callable[[DataFrame, int], None], target: DataSet, name: str, pace: Pace
 ) -> None:
-    """Hand each micro-batch's new and changed rows, and its number, to `store`, until the stream stops."""
+    """Hand each micro-batch's new and changed rows, and its number, to `store`, until the stream stops.
+
+    `name` is that of the table which `store` keeps current; the stream's checkpoint lies beside it.
+    """
+    checkpoint = target.location(name, "checkpoint")
+    # A new checkpoint would number its batches from 0 again, and the table would skip them as replays.
+    if files.exists(target.spark, target.location(name, "progress")) and not files.exists(target.spark, checkpoint):
+        raise ValueError(f"The table {name} exists but {checkpoint} does not; choose another output folder")
 
     def on_batch(batch: DataFrame, number: int) -> None:
         # The stream's state has to advance exactly once, whether `store` reads the rows twice or not at all.
@@ -82,7 +90,7 @@ def run_stream(
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
     with default_settings(target.spark, STATE_ON_DISK):
-        query = writer.option("checkpointLocation", target.location(name, "checkpoint")).start()
+        query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:

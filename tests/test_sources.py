@@ -115,6 +115,15 @@ def test_appending_a_batch_again_stores_it_once(spark, store):
     assert table.read(["2025-01-02"]).isEmpty()
 
 
+def test_tables_of_one_layout_are_not_extended_in_another(spark, store):
+    whole, appended = store.within("whole"), store.within("appended")
+    whole.write(notes(spark, (1, "2025-01-01")), NOTES)
+    AppendedTable(appended, NOTES).append(notes(spark, (1, "2025-01-01")), "a")
+    for kind, data_set in [(AppendedTable, whole), (UpdatedTable, appended)]:
+        with pytest.raises(ValueError, match="another kind of job"):
+            kind(data_set, NOTES)
+
+
 def test_upsert_moves_rows_between_dates_and_leaves_other_dates_alone(spark, store):
     table, version = UpdatedTable(store, NOTES), F.col("version")
     table.upsert(notes(spark, (1, "2025-01-01", 1), (2, "2025-01-02", 5), (3, None, 1)), "first", version)

@@ -17,7 +17,7 @@ from playtally.streaming.events import stream_ingest_events, stream_match_pairs,
 from playtally.streaming.revenue import stream_hourly_revenue
 from playtally.streaming.runner import STATE_ON_DISK, Pace
 from tests.awkward import awkward_tables
-from tests.support import add_file, assert_matches_definition, assert_rows, at, crashing, run_sql, write_data_set
+from tests.support import add_file, assert_matches_definition, assert_rows, at, crashing, frame, run_sql, write_data_set
 
 STREAMS = [
     (stream_active_users, SESSIONS),
@@ -115,6 +115,12 @@ def test_rejected_event_lines_are_quarantined_with_their_origin(spark, tmp_path)
     assert_rows(quarantined, [(0, "a.jsonl", texts[0], "malformed"), (1, "a.jsonl", texts[1], "missing_required")])
 
 
+def test_a_stream_refuses_a_table_whose_checkpoint_is_gone(spark, awkward_dir, tmp_path):
+    KeyedTable(DataSet(spark, str(tmp_path)), ACTIVE_USERS).upsert(frame(spark, ACTIVE_USERS, []), 0)
+    with pytest.raises(ValueError, match="checkpoint"):
+        stream_active_users(spark, awkward_dir, str(tmp_path))
+
+
 def test_a_table_stored_by_date_can_be_streamed(spark, awkward_dir, tmp_path):
     DataSet(spark, str(tmp_path)).write(DataSet(spark, awkward_dir).read(SESSIONS), SESSIONS)
     assert_matches_definition(stream_active_users(spark, str(tmp_path)), stream_active_users, awkward_dir)
