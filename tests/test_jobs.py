@@ -195,6 +195,15 @@ def test_reports_run_on_text_tables(spark, sample_dir, out, file_format):
     assert_matches_definition(analytics.season_summary(spark, str(out)), analytics.season_summary, sample_dir)
 
 
+def test_the_full_report_runs_on_a_csv_dump_without_arrival_times(spark, three_months, tmp_path, out):
+    warehouse.load_warehouse(spark, str(three_months), str(tmp_path / "clean"))
+    clean, dump = DataSet(spark, str(tmp_path / "clean")), DataSet(spark, str(tmp_path / "dump"))
+    for table in WAREHOUSE_TABLES:
+        dump.write(clean.read(table), table.as_uploaded(), "csv")
+    report = full_report.run_full_report(spark, dump.folder, str(out))
+    assert_matches_definition(report, full_report.run_full_report, three_months)
+
+
 def test_kpi_csv_files_are_ordered_and_replace_earlier_ones(spark, awkward_dir, three_months, out):
     values = publish.export_kpis(spark, awkward_dir, str(out), file_format="csv")
     assert_matches_definition(values, publish.export_kpis, awkward_dir)
