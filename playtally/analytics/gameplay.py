@@ -39,7 +39,7 @@ def onboarding_funnel(
 
 
 def _early_occurrences(players: DataFrame, events: DataFrame, purchases: DataFrame, within_hours: int) -> DataFrame:
-    """`player_id`, `step_name` and the time `at` of every step taken within an account's first hours."""
+    """The distinct `player_id`, `step_name` and time `at` of the steps taken within an account's first hours."""
     played = events.selectExpr("player_id", "lower(event_type) AS step_name", "event_time_utc AS at")
     paid = purchases.where("price_eur > 0").selectExpr("player_id", "'purchase'", "purchase_time_utc")
     occurrences = played.where(F.col("step_name").isin(*FUNNEL_EVENTS)).union(paid)
@@ -47,6 +47,7 @@ def _early_occurrences(players: DataFrame, events: DataFrame, purchases: DataFra
         lookup(occurrences, players.select("player_id", "created_at_utc"), "player_id")
         .where(F.col("at") < add_hours("created_at_utc", within_hours))
         .drop("created_at_utc")
+        .distinct()
     )
 
 
