@@ -3,6 +3,8 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +20,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="playtally-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="playtally-")).as_uri()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
