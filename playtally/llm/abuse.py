@@ -19,16 +19,18 @@ _INNER_SYMBOLS = byte_class(b"@$*!")
 # Digits and symbols that stand in for the letters they look like.
 _LOOKALIKES = bytes.maketrans(b"013457@$!", b"oieastasi")
 
-# What a match counts for at each edit distance, and the factors that its surroundings put on that.
+# What a match counts for at each edit distance, and what its surroundings make of that.
 _WEIGHT_BY_DISTANCE = np.array([1.0, 0.7, 0.5])
 _QUOTED, _REPORTED, _ADDRESSED = 0.15, 0.4, 1.5
 _QUOTE_WINDOW, _CUE_WINDOW, _PASSAGE_WORDS = 40, 5, 100
 # Words that report or name speech, and words that address someone, in English, German, French and Spanish.
 _REPORTING = (
     *("said", "says", "wrote", "called", "calls", "quote", "quoted", "word", "words", "term", "slur", "insult"),
-    *("sagte", "schrieb", "nannte", "wort", "dit", "écrit", "traité", "mot", "dijo", "escribió", "llamó", "palabra"),
+    *("sagte", "schrieb", "nannte", "wort"),
+    *("dit", "écrit", "traité", "mot"),
+    *("dijo", "escribió", "llamó", "palabra"),
 )
-_ADDRESSING = ("you", "your", "yourself", "du", "dich", "dein", "tu", "toi", "vous", "tú", "eres", "usted")
+_ADDRESSING = ("you", "your", "yourself", "bist", "dich", "dein", "tu", "toi", "vous", "tú", "eres", "usted")
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,7 @@ def abuse_measures(words: Words, trie: LexiconTrie, innocent: pa.Array) -> np.nd
     distances[_is_among(words.vocabulary, innocent) & (distances > 0)] = NO_MATCH
     hits = np.flatnonzero((distances < NO_MATCH)[words.codes])
     text = np.searchsorted(words.text_offsets, hits, side="right") - 1
-    weights = _WEIGHT_BY_DISTANCE[distances[words.codes[hits]]] * _context_factors(words, hits, text)
+    weights = _in_context(words, hits, text, _WEIGHT_BY_DISTANCE[distances[words.codes[hits]]])
 
     lengths = np.diff(words.text_offsets)
     running = np.concatenate(([0], np.cumsum(weights)))
@@ -87,8 +89,8 @@ def abuse_measures(words: Words, trie: LexiconTrie, innocent: pa.Array) -> np.nd
     return np.log1p(np.column_stack((density, peaks.round(6))))
 
 
-def _context_factors(words: Words, hits: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Less than 1 for a hit in a short quotation or near a reporting word; otherwise more if it addresses someone."""
+def _in_context(words: Words, hits: np.ndarray, text: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A hit aimed at someone weighs most, however it is spelled; one in a short quotation or reported weighs little."""
     around = hits[:, None] + np.arange(-_CUE_WINDOW, _CUE_WINDOW + 1)
     nearby = words.codes[around.clip(words.text_offsets[text, None], words.text_offsets[text + 1, None] - 1)]
     reported = _is_among(words.vocabulary, pa.array(_REPORTING))[nearby].any(axis=1)
@@ -96,7 +98,7 @@ def _context_factors(words: Words, hits: np.ndarray, text: np.ndarray) -> np.nda
     short_quotes = words.quotes[np.diff(words.quotes)[:, 0] <= _QUOTE_WINDOW]
     quoted = np.searchsorted(short_quotes.ravel(), hits, side="right") % 2 == 1
     mentioned = np.where(quoted, _QUOTED, 1) * np.where(reported, _REPORTED, 1)
-    return np.where(addressed & ~quoted, _ADDRESSED, 1) * mentioned
+    return np.where(addressed & ~quoted, _ADDRESSED, weights) * mentioned
 
 
 def _is_among(words: pa.Array, chosen: pa.Array) -> np.ndarray:
