@@ -1,12 +1,14 @@
 """Iterative graph algorithms on edge tables. Shared tables between iterations keep the lineage short."""
 
-from pyspark.sql import Column, DataFrame
+from itertools import cycle
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import total
 from playtally.operators.frames import stack
 from playtally.operators.joins import HotKeys, lookup
-from playtally.sources.scratch import materialize
+from playtally.sources.scratch import materialize, successive_tables
 
 _STEPS_BETWEEN_CHECKS = 5
 
@@ -19,26 +21,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     began with, and a chain of n nodes takes about log n iterations.
     """
     ordered = edges.select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
-    links = materialize(ordered.where("high <> low").distinct())
-    quiet_steps, step = 0, _large_star
-    while quiet_steps < 2:
-        links = step(links)
-        quiet_steps = quiet_steps + 1 if links.where("moved").isEmpty() else 0
-        step = _small_star if step is _large_star else _large_star
-    return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    with successive_tables() as advance:
+        links, steps = advance(ordered.where("high <> low").distinct()), cycle((_large_star, _small_star))
+        while not _are_stars(links):
+            links = advance(next(steps)(links).distinct())
+        return materialize(links.select(F.col("high").alias("node"), F.col("low").alias("component")))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other link."""
+    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    return ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS tangled")).where("tangled").isEmpty()
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of every link on to that node's own smallest neighbour."""
     found = _with_smallest_neighbour(links, "low")
-    return _relinked(found, F.col("high"), F.coalesce("smallest", "low"), moved=F.isnotnull("smallest"))
+    return found.selectExpr("high", "coalesce(smallest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave every node only its smallest neighbour, and link its other smaller neighbours to that one."""
     found = _with_smallest_neighbour(links, "high")
-    moved = F.col("low") != F.col("smallest")
-    return _relinked(found, F.when(moved, F.col("low")).otherwise(F.col("high")), F.col("smallest"), moved)
+    return found.selectExpr("IF(low = smallest, high, low) AS high", "smallest AS low")
 
 
 def _with_smallest_neighbour(links: DataFrame, end: str) -> DataFrame:
@@ -46,11 +51,6 @@ def _with_smallest_neighbour(links: DataFrame, end: str) -> DataFrame:
     return lookup(links.select("high", "low"), smallest.withColumnRenamed("node", end), end, "left")
 
 
-def _relinked(links: DataFrame, high: Column, low: Column, moved: Column) -> DataFrame:
-    renamed = links.select(high.alias("high"), low.alias("low"), moved.alias("moved"))
-    return materialize(renamed.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")))
-
-
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.008) -> DataFrame:
     """`node` and `score`. The scores sum to 1, and each is within the relative `tolerance` of its exact value.
 
@@ -74,13 +74,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 
     base = F.expr("score - inflow")
     scores = nodes.select("node", F.lit(1.0).alias("score"))
-    while True:
-        by_node = stack([scores, passed_on(scores, "inflow")]).groupBy("node")
-        state = materialize(by_node.agg(F.max("score").alias("score"), total("inflow").alias("inflow")))
-        lowest, mean, highest, mass = state.agg(F.min(base), F.avg(base), F.max(base), F.sum("score")).first()
-        if mass is None or highest <= lowest * (1 + tolerance):
-            return state.select("node", (F.col("score") / F.lit(mass)).alias("score"))
-        scores = state.select("node", (F.col("inflow") + mean).alias("score"))
-        bases = state.select("node", F.lit(mean).alias("score"))
-        for _ in range(_STEPS_BETWEEN_CHECKS):
-            scores = bases.union(passed_on(scores, "score")).groupBy("node").agg(F.sum("score").alias("score"))
+    with successive_tables() as advance:
+        while True:
+            by_node = stack([scores, passed_on(scores, "inflow")]).groupBy("node")
+            state = advance(by_node.agg(F.max("score").alias("score"), total("inflow").alias("inflow")))
+            lowest, mean, highest, mass = state.agg(F.min(base), F.avg(base), F.max(base), F.sum("score")).first()
+            if mass is None or highest <= lowest * (1 + tolerance):
+                return materialize(state.select("node", (F.col("score") / F.lit(mass)).alias("score")))
+            scores = state.select("node", (F.col("inflow") + mean).alias("score"))
+            bases = state.select("node", F.lit(mean).alias("score"))
+            for _ in range(_STEPS_BETWEEN_CHECKS):
+                scores = bases.union(passed_on(scores, "score")).groupBy("node").agg(F.sum("score").alias("score"))

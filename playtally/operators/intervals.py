@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.columns import computed_once
 from playtally.operators.frames import stack
 from playtally.operators.joins import lookup
 from playtally.operators.running import with_earlier
@@ -12,8 +11,6 @@ from playtally.sources.scratch import materialize
 # The end of an interval that has none; later than any tick.
 OPEN_END = 2**62
 
-_FEW_INTERVALS = 64
-
 
 def covering_intervals(points: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
     """The covered points, with the number of intervals that cover them (`covers`) and their highest `label`.
@@ -58,28 +55,17 @@ def covering_intervals(points: DataFrame, intervals: DataFrame, key: str) -> Dat
 
 
 def label_points(points: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
-    """Like `covering_intervals` without `covers`, for points that far outnumber the intervals."""
-    crowded_keys = intervals.groupBy(key).count().where(F.col("count") > _FEW_INTERVALS)
-    method = _label_from_lists if crowded_keys.isEmpty() else _label_from_timeline
-    return method(points, intervals, key).where(F.isnotnull("label"))
-
-
-def _label_from_lists(points: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
-    """Where every key has only a few intervals, each point can look through those of its key."""
-    lists = intervals.groupBy(key).agg(F.collect_list(F.struct("start", "end", "label")).alias("own"))
-    label = F.expr("array_max(filter(own, span -> span.start <= tick AND tick < span.end).label)")
-    return lookup(points, lists, key).select(*points.columns, computed_once(label).alias("label"))
+    """Like `covering_intervals` without `covers`, for points that far outnumber the intervals.
 
-
-def _label_from_timeline(points: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
-    """Work out the label at every start and end; each point takes it from the last of those at or before it."""
+    The label is worked out at every start and end, and each point takes it from the last of those at or before it.
+    """
     borders = intervals.select(key, F.explode(F.array("start", "end")).alias("tick")).where(F.col("tick") < OPEN_END)
     labels = stack([borders, covering_intervals(borders.distinct(), intervals, key)])
     change = F.struct("tick", F.max("label").alias("label"))
     changes = materialize(labels.groupBy(key, "tick").agg(change.alias("change")))
     merged = _with_tie_breaker(stack([changes, points])).withColumn("is_point", F.isnull("change"))
     labelled = with_earlier(merged, [key], ["tick", "is_point", "tie_breaker"], maxima={"latest": F.col("change")})
-    return labelled.where("is_point").select(*points.columns, "latest.label")
+    return labelled.where("is_point AND latest.label IS NOT NULL").select(*points.columns, "latest.label")
 
 
 def _with_tie_breaker(rows: DataFrame) -> DataFrame:

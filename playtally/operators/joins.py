@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from playtally.operators.frames import bounded_sample
 from playtally.session import shuffle_partitions
@@ -17,6 +18,8 @@ _HOT_SAMPLE_ROWS = 16
 _MAX_SAMPLE_ROWS = 2**14
 _SALTS_PER_TASK = 8
 
+_BITMAP_WORD_BITS = 20
+
 
 class HotKeys:
     """The keys that a sample shows to hold too many rows for one task, and joins that spread them."""
@@ -62,12 +65,42 @@ def lookup(
     if how not in _ONE_SIDED_JOINS:
         raise ValueError(f"A lookup cannot be a {how} join")
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if _fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), keys, how)
+    threshold = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if _estimated_bytes(dimension) <= threshold:
+        if _variable_bytes(dimension) <= threshold:
+            return facts.join(F.broadcast(dimension), keys, how)
+        # Left to itself, Spark would trust the estimate too.
+        dimension = dimension.hint("merge")
     return HotKeys(facts if skewed_like is None else skewed_like, keys).join(facts, dimension, how)
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Compares Spark's own size estimate, which comes from file sizes and costs no job, with the threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+def sift(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split wide `rows`, without a shuffle, into those whose `key` may be `listed` and those whose key is not.
+
+    Only the first kind then has to be shuffled for a join. The test is a broadcast bitmap of fixed size, so a
+    longer list merely lets more rows through.
+    """
+    word, bit = F.shiftrightunsigned(F.xxhash64(key), 64 - _BITMAP_WORD_BITS), F.expr(f"shiftleft(1L, hash({key}))")
+    bitmap = listed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi"), rows.join(F.broadcast(bitmap), is_set, "left_anti")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, which comes from the sizes of compressed files and costs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _variable_bytes(rows: DataFrame) -> int:
+    """The measured size of all texts and nested values, which can be any multiple of what they take in a file."""
+    widths = [F.zeroifnull(width) for width in map(_variable_width, rows.schema) if width is not None]
+    return rows.agg(F.zeroifnull(F.sum(sum(widths)))).first()[0] if widths else 0
+
+
+def _variable_width(field: StructField) -> Column | None:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return F.octet_length(field.name).cast("long")
+    if isinstance(field.dataType, AtomicType):
+        return None
+    # An element takes eight bytes in memory and at least two characters as JSON.
+    return 4 * F.octet_length(F.to_json(F.struct(field.name))).cast("long")

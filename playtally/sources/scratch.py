@@ -1,8 +1,8 @@
 """Working space in the cluster's shared folder, which outlives any one executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
@@ -60,3 +60,15 @@ def temporary_table(
     finally:
         file_system, path = hadoop_path(spark, own_folder)
         file_system.delete(path, True)
+
+
+@contextmanager
+def successive_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for loops: each table is removed once the next is written, and the last when the block ends."""
+    with ExitStack() as current:
+
+        def advance(rows: DataFrame) -> DataFrame:
+            with current.pop_all():
+                return current.enter_context(temporary_table(rows))
+
+        yield advance

@@ -4,12 +4,13 @@ import math
 import random
 import statistics
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from playtally.analytics.queries import team_monthly_activity
 from playtally.operators import prepare
 from playtally.operators.frames import bounded_sample
 from playtally.operators.graph import connected_components, page_rank
@@ -18,7 +19,8 @@ from playtally.operators.joins import lookup
 from playtally.operators.running import exact_medians, with_earlier
 from playtally.operators.sampling import draw_variants, sample_daily
 from playtally.sources.schema import MATCH_REPORTS, SESSION_REPORTS
-from tests.support import assert_rows, at, exact_page_rank, frame, settings
+from playtally.sources.scratch import materialize
+from tests.support import assert_matches_definition, assert_rows, at, exact_page_rank, frame, settings, write_data_set
 
 ROWS = 30_000
 
@@ -109,6 +111,29 @@ def test_interval_lookups_equal_testing_every_pair(spark, interval_count):
     assert_rows(label_points(*frames, "key"), [(*row[:3], row[4]) for row in expected])
 
 
+def test_a_wide_dimension_that_compresses_well_is_not_broadcast(spark, skewed):
+    wide = materialize(spark.range(900).selectExpr("id AS key", "array_repeat(0D, 6000) AS zeros"))
+    for dimension, fits in [(wide, False), (wide.selectExpr("key", "slice(zeros, 1, 5) AS zeros"), True)]:
+        plan = lookup(skewed, dimension, "key", "left")._jdf.queryExecution().executedPlan().toString()
+        assert ("BroadcastExchange" in plan) == fits
+
+
+def test_team_activity_is_credited_for_a_player_with_a_thousand_stays(spark, tmp_path):
+    hours = [at("2025-01-01") + timedelta(hours=hour) for hour in range(2010)]
+    stays = [
+        {"membership_id": n, "team_id": n % 7, "joined_at_utc": hours[2 * n], "left_at_utc": hours[2 * n + n % 5]}
+        for n in range(1000)
+    ]
+    sessions = [{"session_id": n, "session_start_utc": start, "duration_sec": 60} for n, start in enumerate(hours)]
+    data_dir = write_data_set(
+        tmp_path,
+        teams=[{"team_id": team} for team in range(7)],
+        team_memberships=[stay | {"player_id": 1} for stay in stays],
+        sessions=[session | {"player_id": 1} for session in sessions],
+    )
+    assert_matches_definition(team_monthly_activity(spark, data_dir), team_monthly_activity, data_dir)
+
+
 def test_components_follow_long_chains_and_stars(spark, no_broadcast):
     chain = random.Random(5).sample(range(-100, 100), 200)
     star = [(5000, leaf) for leaf in range(1000, 1300)]
