@@ -28,20 +28,23 @@ from playtally.sources.schema import (
 )
 from playtally.sources.tables import load
 
+# An optional, inclusive limit on the UTC dates that a report reads. A week or month that it cuts counts in part.
+Bound = date | None
 
-def dau(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def dau(spark: SparkSession, data_dir: str, *, first_day: Bound = None, last_day: Bound = None) -> DataFrame:
     """Exact distinct players per UTC day."""
-    return audience.dau(*load(spark, data_dir, SESSIONS))
+    return audience.dau(*load(spark, data_dir, SESSIONS, days=(first_day, last_day)))
 
 
-def wau(spark: SparkSession, data_dir: str) -> DataFrame:
+def wau(spark: SparkSession, data_dir: str, *, first_day: Bound = None, last_day: Bound = None) -> DataFrame:
     """Exact distinct players per calendar week."""
-    return audience.wau(*load(spark, data_dir, SESSIONS))
+    return audience.wau(*load(spark, data_dir, SESSIONS, days=(first_day, last_day)))
 
 
-def mau(spark: SparkSession, data_dir: str) -> DataFrame:
+def mau(spark: SparkSession, data_dir: str, *, first_day: Bound = None, last_day: Bound = None) -> DataFrame:
     """Exact distinct players per calendar month, with the month's chart label."""
-    return audience.label_months(audience.mau(*load(spark, data_dir, SESSIONS)))
+    return audience.label_months(audience.mau(*load(spark, data_dir, SESSIONS, days=(first_day, last_day))))
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +116,9 @@ def player_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.player_survival_curve(*load(spark, data_dir, SESSIONS, PLAYERS))
 
 
-def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue(spark: SparkSession, data_dir: str, *, first_day: Bound = None, last_day: Bound = None) -> DataFrame:
     """Euros earned per UTC day, net of refunds."""
-    return revenue.daily_revenue(*load(spark, data_dir, PURCHASES))
+    return revenue.daily_revenue(*load(spark, data_dir, PURCHASES, days=(first_day, last_day)))
 
 
 def player_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,14 +126,19 @@ def player_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.player_spend(*load(spark, data_dir, PLAYERS, PURCHASES))
 
 
-def monthly_arpu_arppu(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_arpu_arppu(
+    spark: SparkSession, data_dir: str, *, first_day: Bound = None, last_day: Bound = None
+) -> DataFrame:
     """Monthly revenue in total, per active player and per paying player."""
-    return revenue.monthly_arpu_arppu(*load(spark, data_dir, SESSIONS, PURCHASES))
+    return revenue.monthly_arpu_arppu(*load(spark, data_dir, SESSIONS, PURCHASES, days=(first_day, last_day)))
 
 
-def kpis_by_country_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpis_by_country_platform(
+    spark: SparkSession, data_dir: str, *, first_day: Bound = None, last_day: Bound = None
+) -> DataFrame:
     """Daily players, payers and revenue by country and platform, with subtotals."""
-    return revenue.kpis_by_country_platform(*load(spark, data_dir, SESSIONS, PURCHASES, PLAYERS))
+    tables = load(spark, data_dir, SESSIONS, PURCHASES, PLAYERS, days=(first_day, last_day))
+    return revenue.kpis_by_country_platform(*tables)
 
 
 def ltv_cohort_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,9 +151,9 @@ def acquisition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.acquisition_quality(*load(spark, data_dir, PLAYERS, SESSIONS, PURCHASES))
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products(spark: SparkSession, data_dir: str, *, first_day: Bound = None, last_day: Bound = None) -> DataFrame:
     """The five products that earned most in each month and country."""
-    return revenue.top_products(*load(spark, data_dir, PURCHASES))
+    return revenue.top_products(*load(spark, data_dir, PURCHASES, days=(first_day, last_day)))
 
 
 def spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,11 @@ def hour_start(moment: Column | str) -> Column:
     return add_hours(midnight(moment), F.hour(moment))
 
 
+def second_start(moment: Column | str) -> Column:
+    """`moment` cut to its second."""
+    return add_seconds(midnight(moment), seconds_between(midnight(moment), moment))
+
+
 def zone_hours(label: Column | str) -> Column:
     """The signed hours of a label such as `UTC-8`; null unless it has exactly that form."""
     hours = F.regexp_extract(label, r"\AUTC([+-][0-9]{1,2})\z", 1).try_cast("int")

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UTC_TIME = r"\A(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})Z?\z"
+_WHOLE_SECONDS = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_FRACTION = r"(?:\.[0-9]{1,6})?"
 
 # Possessive quantifiers keep matching linear, and off the call stack, for values of any length.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
@@ -13,13 +14,13 @@ _STRING_MARK = "~"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def from_text(text: Column, data_type: str) -> Column:
+def from_text(text: Column, data_type: str, fractional_seconds: bool = False) -> Column:
     """Text as a value of `data_type`. Times with a zone offset are refused: a cast would drop the offset."""
     if data_type == "bigint":
         # The cast is strict except that it skips padding, so only the two ends need checking.
         text = F.when(text.substr(1, 1).between("+", "9") & text.substr(-1, 1).between("0", "9"), text)
     elif data_type == "timestamp_ntz":
-        text = F.regexp_extract(text, _UTC_TIME, 1)
+        text = F.regexp_extract(text, rf"\A({_WHOLE_SECONDS}{_FRACTION if fractional_seconds else ''})Z?\z", 1)
     return text.try_cast(data_type)
 
 

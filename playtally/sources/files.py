@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach (HDFS, object stores, local disk)."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -34,6 +36,21 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(path) or ())
 
 
+def literal(location: str) -> str:
+    """`location` with the characters escaped that Spark's readers would take for a glob pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", location)
+
+
+def move_data_files(spark: SparkSession, origin: str, folder: str) -> None:
+    """Move the data files that Spark wrote to `origin` into `folder`. Repeating this finishes a stopped move."""
+    file_system, destination = hadoop_path(spark, folder)
+    file_system.mkdirs(destination)
+    for status in file_system.globStatus(hadoop_path(spark, f"{origin}/part-*")[1]) or ():
+        path = status.getPath()
+        if not file_system.rename(path, destination.suffix(f"/{path.getName()}")):
+            raise OSError(f"Could not move {path.toString()} to {folder}")
+
+
 def read_note(spark: SparkSession, location: str) -> str | None:
     """The content of a small text file; None if there is no such file."""
     file_system, path = hadoop_path(spark, location)

@@ -1,27 +1,29 @@
 """A Parquet table for frequent upserts by key, whose changes are not confined to a few dates."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.operators.joins import sift
+from playtally.sources.changes import first_folded, latest, read_changes, versions
 from playtally.sources.progress import Progress
-from playtally.sources.schema import LONG, Table
+from playtally.sources.schema import Table
 from playtally.sources.tables import DataSet, conform, empty_table, write_rows
 
 
 class KeyedTable:
     """Batches, numbered from 0, each write only their changed rows; a key's latest row is its current one.
 
-    Every `full_every`-th batch writes all current rows instead, so a read never merges more than that many
-    folders. A batch is visible only once it is complete, and no batch touches the files of another.
+    A batch is visible only once it is complete, and no batch touches the files of another. Reports read such a
+    table like any other.
     """
 
-    def __init__(self, data_set: DataSet, table: Table, full_every: int = 32) -> None:
+    def __init__(self, data_set: DataSet, table: Table) -> None:
         self.spark = data_set.spark
         self.table = table
         self.location = data_set.location(table.name, "changes")
-        self._full_every = full_every
         self._progress = Progress(self.spark, data_set.location(table.name, "progress"))
-        self._values = [name for name in table.columns if name not in table.primary_key]
 
     def next_batch(self) -> int:
         """The number of the first batch that has not been committed."""
@@ -29,13 +31,9 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as of the last committed batch. Later batches do not change the returned frame."""
-        end = self.next_batch()
-        if end == 0:
-            return empty_table(self.spark, self.table)
-        last_full = (end - 1) // self._full_every * self._full_every
-        reader = self.spark.read.schema(self.table.extended(batch=LONG).ddl).option("basePath", self.location)
-        rows = reader.parquet(*(f"{self.location}/batch={batch}" for batch in range(last_full, end)))
-        return conform(rows, self.table) if end == last_full + 1 else self._latest(rows)
+        if batches := self.next_batch():
+            return read_changes(self.spark, self.location, self.table, batches)
+        return empty_table(self.spark, self.table)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace `rows`, which hold each key once. A replayed batch changes nothing."""
@@ -45,20 +43,25 @@ class KeyedTable:
         if batch > expected:
             raise ValueError(f"{self.location} expects batch {expected}, not {batch}")
         rows = conform(rows, self.table)
-        if batch > 0 and batch % self._full_every == 0:
-            stored = self.read().withColumn("batch", F.lit(batch - 1))
-            rows = self._latest(stored.unionByName(rows.withColumn("batch", F.lit(batch))))
+        if folded := range(first_folded(batch), batch):
+            earlier = versions(self.spark, self.location, self.table, folded)
+            rows = latest(earlier.unionByName(rows.withColumn("batch", F.lit(batch))), self.table)
         write_rows(rows, f"{self.location}/batch={batch}")
         self._progress.mark_done(str(batch))
 
-    def add(self, increments: DataFrame, batch: int) -> None:
-        """Add `increments`, any number per key, to the stored counters. A replayed batch changes nothing."""
-        stored = self.read().withColumn("is_new", F.lit(False))
-        terms = stored.unionByName(conform(increments, self.table).withColumn("is_new", F.lit(True)))
-        sums = (F.sum(name).alias(name) for name in self._values)
-        counters = terms.groupBy(*self.table.primary_key).agg(F.bool_or("is_new").alias("changed"), *sums)
-        self.upsert(counters.where("changed"), batch)
+    def merge(self, rows: DataFrame, batch: int, combine: Mapping[str, Column]) -> None:
+        """Aggregate `rows`, any number per key, with the stored row of their key, each column as `combine` says.
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        latest = (F.max_by(name, "batch").alias(name) for name in self._values)
-        return conform(versions.groupBy(*self.table.primary_key).agg(*latest), self.table)
+        Stored rows of other keys are scanned but not shuffled. A replayed batch changes nothing.
+        """
+        key = F.xxhash64(*self.table.primary_key)
+        new = conform(rows, self.table).withColumns({"_key": key, "_is_new": F.lit(True)})
+        stored, _ = sift(self.read().withColumns({"_key": key, "_is_new": F.lit(False)}), new, "_key")
+        values = (value.alias(name) for name, value in combine.items())
+        merged = stored.union(new).groupBy(*self.table.primary_key).agg(F.bool_or("_is_new").alias("changed"), *values)
+        self.upsert(merged.where("changed"), batch)
+
+    def add(self, increments: DataFrame, batch: int) -> None:
+        """`merge` for a table of counters."""
+        counters = (name for name in self.table.columns if name not in self.table.primary_key)
+        self.merge(increments, batch, {name: F.sum(name) for name in counters})

@@ -1,7 +1,8 @@
 """Plain partitioned Parquet tables that change one batch at a time and survive restarts."""
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from playtally.sources import files
 from playtally.sources.progress import Progress
 from playtally.sources.schema import TEXT, Table
 from playtally.sources.scratch import temporary_table
-from playtally.sources.tables import DATE_COLUMN, DataSet, by_date, conform, empty_table, many_folders, write_rows
+from playtally.sources.tables import DATE_COLUMN, DataSet, by_date, conform, empty_table, many_folders, write_table
 
 BATCH_COLUMN = "batch"
 
@@ -63,8 +64,10 @@ class _DatedTable(PartitionedTable):
             super().replace_partitions(by_date(rows, self.table))
 
     def _refuse_if_dates_hold(self, pattern: str) -> None:
-        """Spark cannot read a table in which some dates have batch folders and others do not."""
-        if files.count_matches(self.spark, f"{self._folder('*')}/{pattern}"):
+        """Spark cannot read a table in which only some files lie in date folders, or only some in batch folders."""
+        file_system, path = files.hadoop_path(self.spark, self.location)
+        is_flat = file_system.isFile(path) or files.count_matches(self.spark, f"{self.location}/*.parquet")
+        if is_flat or files.count_matches(self.spark, f"{self._folder('*')}/{pattern}"):
             raise ValueError(f"{self.location} was written by another kind of job; choose another output folder")
 
     def _date_name(self) -> Column:
@@ -83,24 +86,68 @@ class AppendedTable(_DatedTable):
         self.replace_partitions(rows.withColumn(BATCH_COLUMN, F.lit(batch)))
 
 
-class UpdatedTable(_DatedTable):
-    """A table whose rows get replaced. A batch rewrites only the dates that gain or lose a row.
+class _Staging:
+    """A folder beside a table, in which a change is written in full before the table is touched.
 
-    The new content of those dates is first written in full beside the table and only then copied over them.
-    If a job stops while copying, the next update copies again before it reads anything.
+    A note marks the change as complete. If a job stops while publishing it, the next one publishes it again.
     """
 
+    def __init__(self, data_set: DataSet, table: Table, publish: Callable[[dict], None]) -> None:
+        self.folder = data_set.location(table.name, "staging")
+        self._spark, self._publish, self._note = data_set.spark, publish, f"{self.folder}/_batch"
+        self._progress = Progress(self._spark, data_set.location(table.name, "progress"))
+
+    def begin(self, batch: str) -> bool:
+        self._finish()
+        return not self._progress.is_done(batch)
+
+    def commit(self, batch: str, **details: object) -> None:
+        files.publish_note(self._spark, self._note, json.dumps({"batch": batch, **details}))
+        self._finish()
+
+    def _finish(self) -> None:
+        note = json.loads(files.read_note(self._spark, self._note) or "null")
+        if note and not self._progress.is_done(note["batch"]):
+            self._publish(note)
+            self._progress.mark_done(note["batch"])
+
+
+class ReplacedTable:
+    """A table without dates that is replaced, as a whole, by rows made from itself."""
+
+    def __init__(self, data_set: DataSet, table: Table) -> None:
+        self.table = table
+        self._data_set = data_set
+        self._staging = _Staging(data_set, table, lambda _: data_set.write(self._read(self._staging.folder), table))
+
+    def begin(self, batch: str) -> bool:
+        """Finish any interrupted replacement, so that the table can be read. False if `batch` is already applied."""
+        return self._staging.begin(batch)
+
+    def read(self) -> DataFrame:
+        """The stored rows. A missing table is an error."""
+        return self._read(self._data_set.location(self.table.name))
+
+    def replace(self, rows: DataFrame, batch: str) -> None:
+        """Make `rows` the table's content, in a batch that `begin` has admitted."""
+        write_table(rows, self._staging.folder, self.table)
+        self._staging.commit(batch)
+
+    def _read(self, location: str) -> DataFrame:
+        return self._data_set.spark.read.schema(self.table.ddl).parquet(location)
+
+
+class UpdatedTable(_DatedTable):
+    """A table whose rows get replaced. Only the dates that lose a row are rewritten; others just gain files."""
+
     def __init__(self, data_set: DataSet, table: Table) -> None:
         super().__init__(data_set, table, {DATE_COLUMN: "date"})
         self._refuse_if_dates_hold(f"{BATCH_COLUMN}=*")
-        self._staging = data_set.location(table.name, "staging")
-        self._staged_note = f"{self._staging}/_batch"
-        self._progress = Progress(self.spark, data_set.location(table.name, "progress"))
+        self._staging = _Staging(data_set, table, self._publish)
 
     def begin(self, batch: str) -> bool:
         """Finish any interrupted update, so that the table can be read. False if `batch` is already applied."""
-        self._publish_staged()
-        return not self._progress.is_done(batch)
+        return self._staging.begin(batch)
 
     def commit(self, changes: DataFrame, batch: str) -> None:
         """Apply a batch that `begin` has admitted.
@@ -109,13 +156,17 @@ class UpdatedTable(_DatedTable):
         suffice), false for a row to add.
         """
         with temporary_table(conform(changes, self.table.extended(removed="boolean"))) as changed:
-            only_loses = dict(changed.groupBy(self._date_name()).agg(F.bool_and("removed")).collect())
-            kept = self.read(only_loses).join(changed.where("removed"), list(self.table.primary_key), "left_anti")
+            loses_rows = dict(changed.groupBy(self._date_name()).agg(F.bool_or("removed")).collect())
+            replaced = [name for name, loses in loses_rows.items() if loses]
+            kept = self.read(replaced).join(changed.where("removed"), list(self.table.primary_key), "left_anti")
             added = changed.where("NOT removed")
-            write_rows(conform(kept, self.table).unionByName(conform(added, self.table)), self._staging)
-        note = {"batch": batch, "shrunk_dates": [date for date, shrinks in only_loses.items() if shrinks]}
-        files.publish_note(self.spark, self._staged_note, json.dumps(note))
-        self._publish_staged()
+            self._stage(conform(kept, self.table).unionByName(conform(added, self.table)), replaced, batch)
+
+    def rewrite(self, rows: DataFrame, dates: Collection[date | None], batch: str) -> None:
+        """Make those `rows` whose `utc_date` is among `dates` the content of these, in an admitted batch."""
+        day = F.col(DATE_COLUMN)
+        chosen = rows.where(day.isin([one for one in dates if one]) | (day.isNull() & (None in dates)))
+        self._stage(chosen, [one.isoformat() if one else _NO_DATE for one in dates], batch)
 
     def upsert(self, rows: DataFrame, batch: str, precedence: Column) -> None:
         """Insert `rows`, which hold each key once, replacing stored rows of lower `precedence`.
@@ -133,15 +184,18 @@ class UpdatedTable(_DatedTable):
         sides = winners.withColumn("removed", F.expr("explode(IF(old IS NULL, array(false), array(false, true)))"))
         self.commit(sides.withColumn(time, F.expr(f"IF(removed, old.{time}, {time})")), batch)
 
-    def _publish_staged(self) -> None:
-        if not files.exists(self.spark, self._staged_note):
-            return
-        staged = json.loads(files.read_note(self.spark, self._staged_note))
-        if self._progress.is_done(staged["batch"]):
-            return
-        rows = self.spark.read.schema(self.table.ddl).parquet(self._staging)
-        self.replace_partitions(rows)
-        if staged["shrunk_dates"]:
-            for emptied in set(staged["shrunk_dates"]).difference(self.dates_of(rows)):
-                self.replace_partition(empty_table(self.spark, self.table), emptied)
-        self._progress.mark_done(staged["batch"])
+    def _stage(self, rows: DataFrame, replaced: list[str], batch: str) -> None:
+        write_table(rows, self._staging.folder, self.table)
+        folders = (name.partition("=") for name in files.list_names(self.spark, self._staging.folder))
+        staged = [value for column, _, value in folders if column == DATE_COLUMN]
+        self._staging.commit(batch, staged=staged, replaced=replaced)
+
+    def _publish(self, note: dict) -> None:
+        staged = {name: f"{self._staging.folder}/{DATE_COLUMN}={name}" for name in note["staged"]}
+        for name in staged.keys() - note["replaced"]:
+            files.move_data_files(self.spark, staged[name], self._folder(name))
+        if rewritten := [staged[name] for name in note["replaced"] if name in staged]:
+            with many_folders(self.spark):
+                self.replace_partitions(self.spark.read.schema(self.table.ddl).parquet(*rewritten))
+        for name in note["replaced"] - staged.keys():
+            self.replace_partition(empty_table(self.spark, self.table), name)

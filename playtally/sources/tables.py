@@ -1,8 +1,9 @@
 """Reading and writing whole tables as Parquet, CSV or JSON lines under their declared schemas."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import date
 from uuid import uuid4
 
 import pyarrow as pa
@@ -14,13 +15,18 @@ from pyspark.sql.types import StructType
 from playtally.functions.parsing import from_text
 from playtally.session import default_settings
 from playtally.sources import files
-from playtally.sources.schema import TABLES, TEXT, Table
+from playtally.sources.changes import read_changes
+from playtally.sources.progress import Progress
+from playtally.sources.schema import TABLES, TEXT, TIME, Table
 from playtally.sources.scratch import new_folder
 
 FORMATS = ("parquet", "csv", "json")
 DATE_COLUMN = "utc_date"
 
-_ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+# The first and last UTC date to read, both inclusive; None leaves that end open.
+Days = tuple[date | None, date | None]
+ALL_DAYS: Days = (None, None)
+
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -29,8 +35,8 @@ _CSV_DIALECT = {
 }
 _WRITE_OPTIONS = {
     "parquet": {},
-    "csv": {**_CSV_DIALECT, "lineSep": "\n", "timestampNTZFormat": _ISO_SECONDS},
-    "json": {"ignoreNullFields": False, "timestampNTZFormat": _ISO_SECONDS},
+    "csv": {**_CSV_DIALECT, "lineSep": "\n"},
+    "json": {"ignoreNullFields": False},
 }
 _READ_OPTIONS = {
     "parquet": {},
@@ -88,8 +94,14 @@ def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def write_rows(rows: DataFrame, location: str, file_format: str = "parquet", mode: str = "overwrite") -> None:
-    """Write any rows as they are, by default replacing an earlier version."""
+    """Write any rows as they are, by default replacing an earlier version.
+
+    Text formats get times in ISO 8601, with a fraction of a second only where there is one.
+    """
     _check_format(file_format)
+    if file_format != "parquet":
+        times = (name for name, kind in rows.dtypes if kind == TIME)
+        rows = rows.withColumns({name: F.expr(f"replace(string(`{name}`), ' ', 'T') || 'Z'") for name in times})
     rows.write.save(location, file_format, mode, **_WRITE_OPTIONS[file_format])
 
 
@@ -114,22 +126,33 @@ def _with_defaults(table: Table, ddl: str) -> StructType:
     return schema
 
 
-def read_table(spark: SparkSession, location: str, table: Table, file_format: str = "parquet") -> DataFrame:
-    """Read a table under its declared schema. A missing location is an error.
+def _spans_lines(spark: SparkSession, location: str | list[str]) -> bool:
+    """Whether any CSV value holds a line break, which leaves a line with an odd number of quotes."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(location).where(quotes % 2 == 1).isEmpty()
+
+
+def read_table(
+    spark: SparkSession, location: str | list[str], table: Table, file_format: str = "parquet"
+) -> DataFrame:
+    """Read a table, or some of its files, under its declared schema. A missing location is an error.
 
     Columns are matched by name, and omitted ones get their default, or null. In text formats, a number or
     time that is not well-formed becomes null. A table stored by date also has the column `utc_date`, and
-    filters on it skip whole folders.
+    filters on it skip whole folders. A CSV file is read by many tasks unless its values hold line breaks.
     """
     _check_format(file_format)
     reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
     if file_format == "parquet":
         with many_folders(spark):
             return reader.schema(_with_defaults(table, table.ddl)).load(location)
-    if file_format == "json":
+    if file_format == "csv":
+        reader = reader.option("multiLine", _spans_lines(spark, location))
+    else:
         reader = reader.schema(_with_defaults(table, ", ".join(f"{name} {TEXT}" for name in table.columns)))
     texts = reader.load(location)
-    typed = {name: from_text(texts[name], kind) for name, kind in table.columns.items() if name in texts.columns}
+    given = {name: kind for name, kind in table.columns.items() if name in texts.columns}
+    typed = {name: from_text(texts[name], kind, fractional_seconds=True) for name, kind in given.items()}
     return conform(texts.withColumns(typed), table)
 
 
@@ -138,14 +161,18 @@ class DataSet:
     """A folder of tables, each a file or folder named `<table>.<format>`.
 
     Jobs write their tables in the same layout, so one job's output can be another's input.
+
+    Attributes:
+        stored_as: The names under which tables are stored, where those are not the declared ones.
     """
 
     spark: SparkSession
     folder: str
+    stored_as: Mapping[str, str] = field(default_factory=dict)
 
     def location(self, name: str, suffix: str = "parquet") -> str:
         """Where a table lies, or with another `suffix` than a file format, something that belongs to it."""
-        return f"{self.folder.rstrip('/')}/{name}.{suffix}"
+        return f"{self.folder.rstrip('/')}/{self.stored_as.get(name, name)}.{suffix}"
 
     def format_of(self, name: str) -> str:
         """The format in which a table is stored, preferring Parquet. A missing table is an error."""
@@ -161,12 +188,24 @@ class DataSet:
         entries = (entry.rpartition(".") for entry in files.list_names(self.spark, self.folder))
         return sorted({name for name, _, suffix in entries if name and suffix in FORMATS})
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's declared columns."""
-        file_format = self.format_of(table.name)
-        rows = read_table(self.spark, self.location(table.name, file_format), table, file_format)
+    def read(self, table: Table, days: Days = ALL_DAYS) -> DataFrame:
+        """The table's declared columns. A fact table is cut to `days`, and other stored dates are not read."""
+        rows = self._stored_rows(table)
+        if table.time_column and days != ALL_DAYS:
+            day = F.col(DATE_COLUMN) if DATE_COLUMN in rows.columns else F.to_date(table.time_column)
+            first, last = days
+            rows = rows.where(day >= first) if first else rows
+            rows = rows.where(day <= last) if last else rows
         return rows.selectExpr(*table.columns)
 
+    def _stored_rows(self, table: Table) -> DataFrame:
+        changes = self.location(table.name, "changes")
+        if files.exists(self.spark, changes):
+            if batches := Progress(self.spark, self.location(table.name, "progress")).count_done():
+                return read_changes(self.spark, changes, table, batches)
+        file_format = self.format_of(table.name)
+        return read_table(self.spark, self.location(table.name, file_format), table, file_format)
+
     def read_all(self, tables: Iterable[Table]) -> dict[str, DataFrame]:
         """The given tables by name."""
         return {table.name: self.read(table) for table in tables}
@@ -208,9 +247,9 @@ class DataSet:
         return self.within("quarantine")
 
 
-def load(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """The given tables of the data set at `data_dir`, in order."""
-    return [DataSet(spark, data_dir).read(table) for table in tables]
+def load(spark: SparkSession, data_dir: str, *tables: Table, days: Days = ALL_DAYS) -> list[DataFrame]:
+    """The given tables of the data set at `data_dir`, in order, with the fact tables cut to `days`."""
+    return [DataSet(spark, data_dir).read(table, days) for table in tables]
 
 
 def source_and_target(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[DataSet, DataSet]:

@@ -8,14 +8,14 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from playtally.sources import files
+from playtally.sources import changes, files
 from playtally.sources.keyed import KeyedTable
 from playtally.sources.partitioned import AppendedTable, UpdatedTable
 from playtally.sources.progress import Progress
 from playtally.sources.schema import LONG, PURCHASES, SESSIONS, TEAM_MEMBERSHIPS, TEXT, TIME, Table
-from playtally.sources.scratch import materialize, shared_folder, temporary_table
+from playtally.sources.scratch import materialize, shared_folder, successive_tables, temporary_table
 from playtally.sources.tables import FORMATS, DataSet, read_table, source_and_target, write_rows
-from tests.support import assert_rows, at, crashing, data_files, frame
+from tests.support import assert_rows, at, crashing, data_files, frame, settings
 
 NOTES = Table("notes", {"id": LONG, "time": TIME, "version": LONG, "text": TEXT}, ("id",), time_column="time")
 COUNTERS = Table("counters", {"name": TEXT, "count": LONG}, ("name",))
@@ -146,13 +146,16 @@ def test_an_update_stopped_while_copying_is_finished_by_the_next(spark, store):
     assert_rows(table.read().select("id", "version"), [(1, 2), (2, 1), (3, 1)])
 
 
-def test_keyed_table_adds_each_batch_once_across_full_rewrites(spark, store):
-    table = KeyedTable(store, COUNTERS, full_every=2)
+def test_keyed_table_adds_each_batch_once_and_folds_only_recent_batches(spark, store, monkeypatch):
+    monkeypatch.setattr(changes, "_FOLD", 2)
+    table = KeyedTable(store, COUNTERS)
     batches = [[("a", 1), (None, 1), ("still", 1)], [("a", 2), ("a", 3)], [(None, 4)], [("b", 5), ("a", -6)]]
-    for number in [0, 1, 1, 2, 0, 3]:
+    batches += [[("b", 1)], [("c", 1)]]
+    for number in [0, 1, 1, 2, 0, 3, 4, 5]:
         table.add(counters(spark, *batches[number]), number)
-    assert_rows(table.read(), [("a", 0), (None, 5), ("still", 1), ("b", 5)])
-    assert {Path(name).parent.name for name in table.read().inputFiles()} == {"batch=2", "batch=3"}
+    assert_rows(table.read(), [("a", 0), (None, 5), ("still", 1), ("b", 6), ("c", 1)])
+    assert {Path(name).parent.name for name in table.read().inputFiles()} == {"batch=3", "batch=5"}
+    assert_rows(spark.read.parquet(f"{table.location}/batch=5"), [("b", 6), ("c", 1)])
 
 
 def test_keyed_table_hides_an_unfinished_batch_and_refuses_a_gap(spark, store):
@@ -172,3 +175,33 @@ def test_a_reader_of_a_keyed_table_is_not_disturbed_by_later_batches(spark, stor
     table.upsert(counters(spark, ("a", 2)), 1)
     assert_rows(earlier, [("a", 1)])
     assert_rows(table.read(), [("a", 2)])
+
+
+def test_new_rows_join_a_date_without_rewriting_it_even_across_a_stop(spark, store):
+    table, version = UpdatedTable(store, NOTES), F.col("version")
+    table.upsert(notes(spark, (1, "2025-01-01", 1)), "first", version)
+    before = data_files(Path(table.location))
+    later = notes(spark, (2, "2025-01-01", 1), (3, "2025-01-02", 1))
+    with crashing(files, "move_data_files", on_call=2):
+        table.upsert(later, "second", version)
+    table.upsert(later, "second", version)
+    assert_rows(table.read().select("id"), [(1,), (2,), (3,)])
+    assert before.items() < data_files(Path(table.location)).items()
+
+
+def test_a_large_csv_file_without_line_breaks_in_values_is_read_in_splits(spark, tmp_path):
+    lines = (f'{number},2025-01-01T00:00:00.25Z,,"a, ""b"""' for number in range(5000))
+    (tmp_path / "jottings.csv").write_text("\n".join(["id,time,version,text", *lines, '-1,,,""', "-2,,,"]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        rows = DataSet(spark, str(tmp_path), stored_as={"notes": "jottings"}).read(NOTES)
+        assert rows.select(F.spark_partition_id()).distinct().count() > 4
+        expected = [(number, at("2025-01-01 00:00:00.25"), None, 'a, "b"') for number in range(5000)]
+        assert_rows(rows, [*expected, (-1, None, None, ""), (-2, None, None, None)])
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    with successive_tables() as advance:
+        first = advance(spark.range(3))
+        first_file = first.inputFiles()[0]
+        second = advance(first.where("id > 0"))
+        assert not files.exists(spark, first_file) and second.count() == 2
