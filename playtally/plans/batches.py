@@ -1,48 +1,98 @@
-"""Feeding rows to a job in one committed batch per month of arrival."""
+"""Feeding a job the input files that it has not consumed yet, in one committed batch per month of arrival."""
 
+import hashlib
+import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from playtally.functions.periods import month_key
+from playtally.operators.frames import stack
+from playtally.sources import files
 from playtally.sources.progress import Progress
+from playtally.sources.schema import Table
 from playtally.sources.scratch import temporary_table
+from playtally.sources.tables import DataSet, empty_table, many_folders, read_table
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The rows received in one `month` (YYYY-MM). `stamp` tells it from an earlier, smaller state of itself."""
+    """The rows of one delivery that were received in one `month` (YYYY-MM). No other batch has its `name`."""
 
     month: str
-    stamp: str
+    name: str
     rows: DataFrame
 
 
-def for_each_month(rows: DataFrame, progress: Progress, apply: Callable[[Batch], None]) -> None:
-    """Call `apply` for every UTC month of `received_at` that is not committed, oldest first, and commit it.
+@dataclass(frozen=True)
+class Delivery:
+    """The input files that a run finds unconsumed. The same files are always the same delivery."""
+
+    source: DataSet
+    new_files: Sequence[Row]
+    progress: Progress
+
+    @property
+    def manifest(self) -> str:
+        """The files as JSON lines."""
+        return "\n".join(json.dumps(file.asDict()) for file in sorted(self.new_files))
+
+    @property
+    def name(self) -> str:
+        """A digest of the files' paths, sizes and modification times."""
+        return hashlib.sha256(self.manifest.encode()).hexdigest()[:20]
+
+    def read(self, table: Table) -> DataFrame:
+        """The table's rows in the new files. No other file is opened."""
+        paths = [files.literal(file.path) for file in self.new_files if file.table == table.name]
+        if not paths:
+            return empty_table(self.source.spark, table)
+        return read_table(self.source.spark, paths, table, self.source.format_of(table.name)).select(*table.columns)
+
+    def for_each_month(self, rows: DataFrame, apply: Callable[[Batch], None]) -> None:
+        """Call `apply` for every UTC month of `received_at` that is not committed, oldest first, and commit it.
+
+        Rows may come again, in a repeated batch or in other files, so `apply` must not count any twice.
+        """
+        if not self.new_files:
+            return
+        # Splitting the input once spares every batch a scan of all months.
+        with temporary_table(rows.withColumn("arrival", month_key("received_at")), partition_by="arrival") as arrivals:
+            counts = dict(arrivals.groupBy("arrival").count().collect())
+            if None in counts:
+                raise ValueError(f"{counts[None]} rows have no received_at and so belong to no batch")
+            for month in sorted(counts):
+                name = f"{month}_{self.name}"
+                if not self.progress.is_done(name):
+                    apply(Batch(month, name, arrivals.where(F.col("arrival") == month).drop("arrival")))
+                    self.progress.mark_done(name)
+                    log.info("Committed %d rows of %s in %s", counts[month], month, self.progress.folder)
+
+
+@contextmanager
+def new_delivery(source: DataSet, tables: Sequence[Table], ledger: str) -> Iterator[Delivery]:
+    """The files of `tables` that the folder `ledger` does not list, which it will once the block has ended well.
 
-    A commit records how many rows had been received up to the month's end. If more turn up, as they do in the
-    running month, that month and the later ones are applied again, so `apply` has to be safe to repeat.
+    So the input may hold the whole history or only the latest arrivals. A file that was replaced counts as new.
     """
-    dated = rows.withColumn("arrival", month_key("received_at"))
-    counts = dict(dated.groupBy("arrival").count().collect())
-    if None in counts:
-        raise ValueError(f"{counts[None]} rows have no received_at and so belong to no batch")
-    months = sorted(counts)
-    stamps = map(str, accumulate(counts[month] for month in months))
-    pending = {month: stamp for month, stamp in zip(months, stamps) if not progress.is_done(month, stamp)}
-    if not pending:
-        return
-
-    # Splitting the input once spares every batch a scan of all months.
-    with temporary_table(dated.where(F.col("arrival") >= min(pending)), partition_by="arrival") as arrivals:
-        for month, stamp in pending.items():
-            apply(Batch(month, stamp, arrivals.where(F.col("arrival") == month).drop("arrival")))
-            progress.mark_done(month, stamp)
-            log.info("Committed the %d rows of %s in %s", counts[month], month, progress.folder)
+    spark, manifests = source.spark, f"{ledger}/*.json"
+    with many_folders(spark):
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        present = stack(
+            reader.load(source.location(table.name, source.format_of(table.name))).select(
+                F.lit(table.name).alias("table"), "path", "length", F.unix_millis("modificationTime").alias("modified")
+            )
+            for table in tables
+        )
+    if files.count_matches(spark, manifests):
+        present = present.join(spark.read.schema(present.schema).json(manifests), present.columns, "left_anti")
+    delivery = Delivery(source, present.collect(), Progress(spark, ledger))
+    yield delivery
+    if delivery.new_files:
+        files.publish_note(spark, f"{ledger}/{delivery.name}.json", delivery.manifest)

@@ -6,40 +6,44 @@ from pyspark.sql import functions as F
 from playtally.operators.facts import first_deliveries, latest_uploads
 from playtally.operators.frames import stack
 from playtally.operators.prepare import screen
-from playtally.plans.batches import Batch, for_each_month
+from playtally.plans.batches import Batch, new_delivery
 from playtally.session import concurrently
-from playtally.sources.partitioned import BATCH_COLUMN, AppendedTable, UpdatedTable
-from playtally.sources.progress import Progress
-from playtally.sources.schema import GAME_EVENTS, PURCHASES, SESSIONS, Table
+from playtally.sources.partitioned import BATCH_COLUMN, AppendedTable, PartitionedTable, UpdatedTable
+from playtally.sources.schema import GAME_EVENTS, PURCHASES, SESSIONS, TEXT, Table
 from playtally.sources.tables import DATE_COLUMN, source_and_target
 
 
 def append_fact_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append events and purchases month by month, each id once, and count the stored rows per table and date.
 
-    A late row is stored under its own date, beside what is there. Rows without player or time are quarantined.
+    Only input files that no earlier run has consumed are read. A late row is stored under its own date, beside
+    what is there. Rows without player or time are quarantined. `batches` counts the months that added rows.
     """
     source, target = source_and_target(spark, data_dir, output_dir)
 
     def append_table(table: Table) -> DataFrame:
         stored = AppendedTable(target, table)
+        set_aside = PartitionedTable(target.quarantine, table.extended(reason=TEXT), {BATCH_COLUMN: TEXT})
         (key,) = table.primary_key
 
         def append(batch: Batch) -> None:
             accepted, rejected = screen(batch.rows, "player_id", table.time_column)
+            of_other_batches = F.col(BATCH_COLUMN) != batch.name
             # A redelivered row has the same time, so only the batch's own dates can hold it already.
-            earlier = stored.read(stored.dates_of(batch.rows)).where(F.col(BATCH_COLUMN) < batch.month)
-            stored.append(first_deliveries(accepted, key).join(earlier, key, "left_anti"), batch.month)
-            target.quarantine.save_batch(rejected, table.name, batch.month)
+            known = stored.read(stored.dates_of(batch.rows)).where(of_other_batches)
+            stored.append(first_deliveries(accepted, key).join(known, key, "left_anti"), batch.name)
+            known = set_aside.read([f"{batch.month}_*"]).where(of_other_batches).select(key).distinct()
+            set_aside.replace_partition(rejected.join(known, key, "left_anti"), batch.name)
 
-        for_each_month(source.read(table), Progress(spark, target.location(table.name, "batches")), append)
+        with new_delivery(source, [table], target.location(table.name, "batches")) as delivery:
+            delivery.for_each_month(delivery.read(table), append)
         return (
             stored.read()
             .groupBy(F.lit(table.name).alias("table_name"), DATE_COLUMN)
             .agg(
                 F.count("*").alias("row_count"),
                 F.count_distinct("player_id").alias("players"),
-                F.count_distinct(BATCH_COLUMN).alias("batches"),
+                F.count_distinct(F.substring_index(BATCH_COLUMN, "_", 1)).alias("batches"),
             )
         )
 
@@ -47,12 +51,16 @@ def append_fact_batches(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def upsert_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the latest upload of every session in a table stored by start date, and return that table."""
+    """Keep the latest upload of every session in a table stored by start date, and return that table.
+
+    Only input files that no earlier run has consumed are read.
+    """
     source, target = source_and_target(spark, data_dir, output_dir)
     stored = UpdatedTable(target, SESSIONS)
 
     def upsert(batch: Batch) -> None:
-        stored.upsert(latest_uploads(batch.rows), f"{batch.month}-{batch.stamp}", precedence=F.col("received_at"))
+        stored.upsert(latest_uploads(batch.rows), batch.name, precedence=F.col("received_at"))
 
-    for_each_month(source.read(SESSIONS), Progress(spark, target.location(SESSIONS.name, "batches")), upsert)
+    with new_delivery(source, [SESSIONS], target.location(SESSIONS.name, "batches")) as delivery:
+        delivery.for_each_month(delivery.read(SESSIONS), upsert)
     return stored.read().drop(DATE_COLUMN)

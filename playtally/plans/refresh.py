@@ -1,57 +1,72 @@
 """Keeping active players and revenue current from new rows alone, restating periods that late rows change."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playtally.analytics.dashboard import DAU_DAILY, MAU_MONTHLY, REVENUE_DAILY, WAU_WEEKLY
 from playtally.functions.columns import present, record, rows_of
 from playtally.functions.money import euros
 from playtally.functions.periods import GRAINS, day_key, month_key
 from playtally.operators.facts import activity
 from playtally.operators.frames import stack
-from playtally.plans.batches import Batch, for_each_month
+from playtally.plans.batches import Batch, new_delivery
+from playtally.plans.publish import upsert_kpis
+from playtally.sources.keyed import KeyedTable
 from playtally.sources.partitioned import PartitionedTable
-from playtally.sources.progress import Progress
-from playtally.sources.schema import DOUBLE, LONG, PURCHASES, SESSIONS, TEXT, Table
+from playtally.sources.schema import LONG, PURCHASES, SESSIONS, TEXT, Table
 from playtally.sources.tables import DataSet, source_and_target
 
 REVENUE = "revenue_eur"
+_REFRESHED = (DAU_DAILY, WAU_WEEKLY, MAU_MONTHLY, REVENUE_DAILY)
 
 # Every figure is a sum over distinct members: players who count as 1, or purchases that count as their cents.
-# `month` is the month in which the period starts.
-_MEMBERS = Table("kpi_members", {"metric": TEXT, "period": TEXT, "member_id": LONG, "amount": LONG})
-_CHANGE_LOG = Table(
-    "kpi_change_log",
-    {"metric": TEXT, "period": TEXT, "month": TEXT, "amount": LONG, "value": DOUBLE, "restated": "boolean"},
+# A member counts from the earliest month in which it was received; `moved_from` is a later month that had it.
+_MEMBER = ["metric", "period", "member_id"]
+_MEMBERS = Table(
+    "kpi_members",
+    {"metric": TEXT, "period": TEXT, "member_id": LONG, "amount": LONG, "batch_month": TEXT, "moved_from": TEXT},
+)
+_GAINS = Table(
+    "kpi_gains",
+    {"batch_month": TEXT, "metric": TEXT, "period": TEXT, "members": LONG, "amount": LONG},
+    primary_key=("batch_month", "metric", "period"),
 )
-_CURRENT = Table("kpis", {"period": TEXT, "value": DOUBLE})
 
 
 class KpiState:
-    """The stored KPI figures, their change log, and the members that have been counted into them.
+    """The members that have been counted, and what each month of arrivals has added to each figure.
 
-    Each step of a refresh overwrites only partitions that it can derive again from earlier batches and the
-    steps before it. So a batch that is replayed, or stopped anywhere and restarted, ends in the same state.
+    A refresh is one numbered step, whose members count only once its gains are committed. So a stopped step is
+    overwritten by the next, and rows that come again add nothing.
     """
 
     def __init__(self, target: DataSet) -> None:
-        self.members = PartitionedTable(target, _MEMBERS, {"batch_month": TEXT, "month": TEXT})
-        self.change_log = PartitionedTable(target, _CHANGE_LOG, {"batch_month": TEXT})
-        self.current = PartitionedTable(target, _CURRENT, {"metric": TEXT, "month": TEXT})
+        # `month` is the month in which the period starts.
+        self._members = PartitionedTable(target, _MEMBERS, {"step": LONG, "month": TEXT})
+        self._gains = KeyedTable(target, _GAINS)
 
     def refresh(self, batch: Batch) -> None:
-        """Apply a batch of `kpi_facts`, reading stored state only for the months that it touches."""
-        offered = _members(batch.rows)
+        """Apply a batch of `kpi_facts`, reading stored members only for the months that it touches."""
+        step, offered = self._gains.next_batch(), _members(batch.rows).withColumn("batch_month", F.lit(batch.month))
         touched = F.col("month").isin([row.month for row in offered.select("month").distinct().collect()])
-        is_earlier, is_this = F.col("batch_month") < batch.month, F.col("batch_month") == batch.month
-
-        counted = self.members.read().where(touched & is_earlier)
-        new = offered.join(counted, ["metric", "period", "member_id"], "left_anti")
-        self.members.replace_partition(new, batch.month)
-
-        before = _latest_figures(self.change_log.read().where(touched & is_earlier))
-        self.change_log.replace_partition(_changes(self.members.read().where(is_this), before), batch.month)
-
-        self.current.replace_partitions(_latest_figures(self.change_log.read().where(touched)))
+        counted = self._members.read().where(touched & (F.col("step") < step))
+        earliest = counted.groupBy(*_MEMBER).agg(F.min("batch_month").alias("moved_from"))
+        new = offered.join(earliest, _MEMBER, "left").where("moved_from IS NULL OR batch_month < moved_from")
+        self._members.replace_partition(new, str(step))
+
+        credit = record(batch_month=F.col("batch_month"), members=1, amount=F.col("amount"))
+        debit = record(batch_month=F.col("moved_from"), members=-1, amount=-F.col("amount"))
+        entries = self._members.read([str(step)]).select("metric", "period", rows_of([credit, debit]))
+        self._gains.add(entries.where(present("batch_month")), step)
+
+    def change_log(self) -> DataFrame:
+        """Each figure after every month in which it appears or moves. A purchase and its refund move nothing."""
+        so_far = Window.partitionBy("metric", "period").orderBy("batch_month")
+        reached = F.sum("amount").over(so_far)
+        value = F.when(F.col("metric") == REVENUE, euros(reached)).otherwise(reached)
+        figures = {"value": value, "restated": F.row_number().over(so_far) > 1}
+        months = self._gains.read().where("members > 0").withColumns(figures)
+        return months.where("amount <> 0 OR NOT restated").drop("members", "amount")
 
 
 def kpi_facts(sessions: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -82,27 +97,23 @@ def _members(facts: DataFrame) -> DataFrame:
     return facts.select(rows_of([*memberships, sale])).where(present("member_id")).distinct()
 
 
-def _latest_figures(log: DataFrame) -> DataFrame:
-    latest = (F.max_by(name, "batch_month").alias(name) for name in ("amount", "value"))
-    return log.groupBy("metric", "period", "month").agg(*latest)
-
-
-def _changes(new_members: DataFrame, before: DataFrame) -> DataFrame:
-    """The figures that appear or move. A purchase and its refund in one batch move nothing."""
-    return (
-        stack([new_members.withColumnRenamed("amount", "gain"), before.drop("value")])
-        .groupBy("metric", "period", "month")
-        .agg(F.sum("gain").alias("gain"), F.max("amount").alias("previous"))
-        .where("gain <> 0 OR previous IS NULL")
-        .withColumns({"amount": F.zeroifnull("previous") + F.col("gain"), "restated": F.isnotnull("previous")})
-        .withColumn("value", F.when(F.col("metric") == REVENUE, euros("amount")).otherwise(F.col("amount")))
-    )
+def _current_figures(change_log: DataFrame, dataset: Table) -> DataFrame:
+    period, metric = dataset.columns
+    by_period = change_log.where(F.col("metric") == metric).groupBy(F.col("period").alias(period))
+    return by_period.agg(F.max_by("value", "batch_month").alias(metric))
 
 
 def refresh_kpis_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Update the stored DAU, WAU, MAU and revenue one month of arrivals at a time, and return the change log."""
+    """Update the published DAU, WAU, MAU and revenue from new input files alone, and return the change log.
+
+    A period's figure covers all rows that this job has been given for the output folder, in this run or earlier.
+    """
     source, target = source_and_target(spark, data_dir, output_dir)
     state = KpiState(target)
-    facts = kpi_facts(source.read(SESSIONS), source.read(PURCHASES))
-    for_each_month(facts, Progress(spark, target.location(_CURRENT.name, "batches")), state.refresh)
-    return state.change_log.read().select("batch_month", "metric", "period", "value", "restated")
+    with new_delivery(source, [SESSIONS, PURCHASES], target.location("kpis", "batches")) as delivery:
+        if not delivery.new_files:
+            return state.change_log()
+        delivery.for_each_month(kpi_facts(delivery.read(SESSIONS), delivery.read(PURCHASES)), state.refresh)
+        change_log = target.save(state.change_log(), "kpi_change_log")
+        upsert_kpis({dataset.name: _current_figures(change_log, dataset) for dataset in _REFRESHED}, target)
+    return change_log
