@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.analytics.audience import active_players, label_months
@@ -31,6 +31,14 @@ AB_RETENTION = Table(
 )
 KPI_DATASETS = (DAU_DAILY, WAU_WEEKLY, MAU_MONTHLY, REVENUE_DAILY, AB_RETENTION)
 
+# The further datasets that the full dashboard draws on.
+MARKET_FIGURES = Table(
+    "KPIs_by_country_platform", {"day": "date", "split": TEXT, "country_code": TEXT, "platform": TEXT}
+).extended(dau=LONG, payers=LONG, revenue_eur=DOUBLE)
+LTV_CURVES = Table("LTV_curves", {"cohort_week": "date", "age_days": "int"}).extended(
+    cohort_size=LONG, payers=LONG, revenue_eur=DOUBLE, ltv_eur=DOUBLE
+)
+
 # The bars of the retention chart, from left to right.
 CHART_VARIANTS = ("control", "A", "B")
 
@@ -101,6 +109,31 @@ def dashboard_series(kpis: Kpis, variants: Sequence[str] = CHART_VARIANTS) -> Da
     return over_time.unionByName(by_variant)
 
 
+def revenue_series(published: Kpis) -> DataFrame:
+    """One row per point of the charts of monthly revenue, in all, by country and by platform, and of lifetime value."""
+
+    def monthly(chart: str, days: DataFrame, series: Column) -> DataFrame:
+        months = days.groupBy(F.lit(chart).alias("chart"), series.alias("series"), month_key("day").alias("category"))
+        return months.agg(euros(F.sum(cents("revenue_eur"))).alias("value"))
+
+    markets = published[MARKET_FIGURES.name]
+    revenue = stack(
+        [
+            monthly("Revenue per month", published[REVENUE_DAILY.name], F.lit("ALL")),
+            monthly("Revenue by country", markets.where("split = 'country'"), F.col("country_code")),
+            monthly("Revenue by platform", markets.where("split = 'platform'"), F.col("platform")),
+        ]
+    ).withColumn("position", F.row_number().over(Window.partitionBy("chart", "series").orderBy("category")))
+    curves = published[LTV_CURVES.name].selectExpr(
+        "'LTV' AS chart",
+        "string(cohort_week) AS series",
+        "age_days + 1 AS position",
+        "string(age_days) AS category",
+        "ltv_eur AS value",
+    )
+    return curves.unionByName(revenue)
+
+
 def monthly_overview(kpis: Kpis) -> DataFrame:
     """Per month with activity or revenue: its name, active players, best day and revenue."""
     month = month_key("day").alias("month")

@@ -3,16 +3,26 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtally.analytics.gameplay import currency_changes
 from playtally.functions.clock import SECONDS_PER_HOUR, midnight, zone_hours
 from playtally.functions.columns import present, record, rows_of, total
 from playtally.functions.money import euros
-from playtally.operators.facts import current_sessions, played_seconds, unique_purchases
+from playtally.operators.facts import current_sessions, is_event, played_seconds, unique_events, unique_purchases
 from playtally.operators.joins import lookup
 from playtally.operators.running import exact_medians, with_earlier
+from playtally.sources.schema import DOUBLE, LONG, TEXT, TIME, Table
 from playtally.sources.scratch import materialize
 
 HOURS_PER_DAY, HOURS_PER_WEEK = 24, 168
 
+_SESSION_TOTALS = ("event_count", "matches", "wins", "soft_change", "hard_change", "purchase_count")
+SESSION_SUMMARY = Table(
+    "session_summary",
+    {"session_id": LONG, "player_id": LONG, "session_start_utc": TIME, "duration_sec": LONG, "session_number": LONG},
+    primary_key=("session_id",),
+    time_column="session_start_utc",
+).extended(**dict.fromkeys(_SESSION_TOTALS, LONG), revenue_eur=DOUBLE, last_event_type=TEXT)
+
 
 def peak_concurrency(sessions: DataFrame) -> DataFrame:
     """Per UTC day, the highest number of sessions running at once and the first instant with that number.
@@ -104,3 +114,33 @@ def client_version_adoption(sessions: DataFrame) -> DataFrame:
         .withColumn("session_share", share)
         .select("day", "platform", "client_version", "session_count", "players", "session_share", "unclosed")
     )
+
+
+def summarize_sessions(sessions: DataFrame, events: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The rows of `SESSION_SUMMARY`. Events and purchases belong to the session that they name."""
+    order = ["session_start_utc", "session_id"]
+    current = materialize(current_sessions(sessions).select("player_id", "duration_sec", *order))
+    numbered = with_earlier(current, ["player_id"], order, sums={"earlier": F.lit(1)})
+
+    ended_match = F.when(is_event("match_end"), F.col("match_id")).alias("ended_match")
+    timed = F.when(F.isnotnull("event_time_utc"), F.struct("event_time_utc", "event_id", "event_type")).alias("last")
+    details = ("session_id", ended_match, F.expr("match_outcome = 'win' AS won"), timed, *currency_changes())
+    sums = [F.sum(name).alias(name) for name in ("event_count", "soft_change", "hard_change")]
+    played = (
+        unique_events(events.where(present("session_id")), *details)
+        .withColumn("event_count", F.lit(1))
+        .groupBy("session_id", "ended_match")
+        .agg(*sums, F.max("last").alias("last"), F.bool_or("won").alias("won"))
+        .groupBy("session_id")
+        .agg(
+            *sums,
+            F.max("last")["event_type"].alias("last_event_type"),
+            F.count("ended_match").alias("matches"),
+            F.count_if(F.col("won") & F.isnotnull("ended_match")).alias("wins"),
+        )
+    )
+    bought = unique_purchases(purchases.where(present("session_id")), "session_id", "price_eur").groupBy("session_id")
+    spent = bought.agg(F.count("*").alias("purchase_count"), F.sum("price_eur").alias("cents"))
+    joined = numbered.join(played, "session_id", "left").join(spent, "session_id", "left").fillna(0, _SESSION_TOTALS)
+    derived = {"session_number": F.col("earlier") + 1, "revenue_eur": euros("cents")}
+    return joined.withColumns(derived).select(*SESSION_SUMMARY.columns)

@@ -6,8 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from playtally.analytics import queries as analytics_queries
+from playtally.analytics import ranges
 from playtally.models import anomalies, forecast, offers, predictions, segments, uplift
-from playtally.plans import build, export, full_report, incremental, ingest, publish, refresh, warehouse
+from playtally.plans import build, dumps, erasure, export, full_report, incremental, ingest, publish, refresh, warehouse
 from playtally.quality import queries as quality_queries
 from playtally.streaming import audience, bursts, events, revenue
 
@@ -27,3 +28,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and not name.startswith("_")
     and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }
+
+# These take another kind of folder than raw telemetry: a dump, a warehouse, or published datasets.
+FOLLOW_UP_JOBS: dict[str, Callable[..., DataFrame]] = {
+    job.__name__: job
+    for job in (dumps.import_database_dump, ranges.date_range_report, erasure.erase_players, publish.render_dashboard)
+}

@@ -7,21 +7,26 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from playtally.catalog import JOBS
+from playtally.catalog import FOLLOW_UP_JOBS, JOBS
 from playtally.session import build_session
 from playtally.sources.tables import FORMATS, write_rows
 from playtally.streaming.runner import Pace
 
+_COMMANDS = JOBS | FOLLOW_UP_JOBS
 
-def _options(job: Callable) -> dict[str, object]:
-    """A job's keyword-only parameters and their defaults."""
+
+def _options(job: Callable) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
-    return {parameter.name: parameter.default for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY}
+    return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
+def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    name, default = option.name, option.default
     flag = f"--{name.replace('_', '-')}"
-    if isinstance(default, Pace):
+    if option.annotation in (date, date | None):
+        required = default is option.empty
+        command.add_argument(flag, type=date.fromisoformat, default=default, required=required, metavar="YYYY-MM-DD")
+    elif isinstance(default, Pace):
         command.add_argument("--files-per-batch", type=int, help="most files per micro-batch")
         command.add_argument("--every", help="keep running, with a micro-batch at this interval, e.g. '5 minutes'")
     elif isinstance(default, bool):
@@ -29,24 +34,23 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     elif isinstance(default, Mapping):
         command.add_argument(flag, type=json.loads, default=default, help=f"default: '{json.dumps(default)}'")
     else:
-        parse = date.fromisoformat if isinstance(default, date) else type(default)
         choices = FORMATS if name == "file_format" else None
-        command.add_argument(flag, type=parse, default=default, choices=choices, help=f"default: {default}")
+        command.add_argument(flag, type=type(default), default=default, choices=choices, help=f"default: {default}")
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="playtally", description="Analytics for free-to-play game telemetry.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in _COMMANDS.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder of the input tables")
         if "output_dir" in inspect.signature(job).parameters:
             command.add_argument("output_dir", help="folder for the tables that the job writes")
-        for option, default in _options(job).items():
-            _add_option(command, option, default)
+        for option in _options(job):
+            _add_option(command, option)
         command.add_argument("--show", type=int, default=100, metavar="ROWS", help="result rows to print")
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder instead")
         command.add_argument("--save-format", choices=FORMATS, default="parquet")
@@ -62,7 +66,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("playtally").setLevel(logging.INFO)
     try:
-        result = JOBS[name](build_session(), **arguments)
+        result = _COMMANDS[name](build_session(), arguments.pop("data_dir"), **arguments)
     except (FileNotFoundError, ValueError) as error:
         raise SystemExit(f"playtally {name}: {error}") from error
     if save:

@@ -16,7 +16,7 @@ def _definition_file(query: Callable) -> Traversable:
 
 def has_definition(query: Callable) -> bool:
     """False for samples, estimates and models, whose results SQL cannot state."""
-    return _definition_file(query).is_file()
+    return "." in query.__module__ and _definition_file(query).is_file()
 
 
 def definition_sql(query: Callable) -> str:

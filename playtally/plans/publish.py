@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.analytics import dashboard, players, sketches
+from playtally.analytics import dashboard, players, revenue, sketches
 from playtally.analytics.audience import label_months
-from playtally.analytics.dashboard import AB_RETENTION, KPI_DATASETS, MAU_MONTHLY
+from playtally.analytics.dashboard import AB_RETENTION, KPI_DATASETS, LTV_CURVES, MARKET_FIGURES, MAU_MONTHLY
+from playtally.analytics.sessions import SESSION_SUMMARY, summarize_sessions
 from playtally.operators.facts import sessions_per_day
+from playtally.quality.consistency import grant_balances
 from playtally.session import concurrently, persisted
+from playtally.sources import files
 from playtally.sources.schema import (
     EXPERIMENT_ASSIGNMENTS,
     GAME_EVENTS,
@@ -16,7 +19,8 @@ from playtally.sources.schema import (
     TEAM_MEMBERSHIPS,
     Table,
 )
-from playtally.sources.tables import DataSet, read_table, source_and_target, write_table
+from playtally.sources.scratch import materialize, temporary_table
+from playtally.sources.tables import DataSet, conform, empty_table, read_table, source_and_target, write_table
 
 
 def _kpi_location(published: DataSet, dataset: Table) -> str:
@@ -37,6 +41,23 @@ def write_kpis(source: DataSet, target: DataSet, file_format: str = "parquet") -
         concurrently(source.spark, write, KPI_DATASETS)
 
 
+def upsert_kpis(figures: dashboard.Kpis, published: DataSet) -> None:
+    """Put `figures` into the Parquet KPI datasets, keeping other periods. A dataset that is missing starts empty."""
+    spark = published.spark
+
+    def upsert(dataset: Table) -> None:
+        location, key = _kpi_location(published, dataset), list(dataset.primary_key)
+        rows = conform(figures.get(dataset.name, empty_table(spark, dataset)), dataset)
+        if not files.exists(spark, location):
+            write_table(rows.orderBy(key), location, dataset)
+        elif dataset.name in figures:
+            others = read_table(spark, location, dataset).join(rows, key, "left_anti")
+            with temporary_table(rows.union(others)) as merged:
+                write_table(merged.orderBy(key), location, dataset)
+
+    concurrently(spark, upsert, KPI_DATASETS)
+
+
 def read_kpis(published: DataSet, file_format: str = "parquet") -> dashboard.Kpis:
     """The five KPI datasets as published in that format. A missing one is an error."""
     return {
@@ -73,6 +94,53 @@ def build_dashboard(
     return write_dashboard(read_kpis(target.within("kpis"), file_format), target.within("dashboard"))
 
 
+def render_dashboard(spark: SparkSession, published_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the data of all nine charts from published datasets alone, and return the four on revenue.
+
+    No telemetry is read. A missing dataset is an error, and then nothing is written.
+    """
+    published, target = source_and_target(spark, published_dir, output_dir)
+    datasets = {
+        dataset.name: read_table(spark, _kpi_location(published, dataset), dataset)
+        for dataset in (*KPI_DATASETS, MARKET_FIGURES, LTV_CURVES)
+    }
+    write_dashboard(datasets, target)
+    return target.save(dashboard.revenue_series(datasets), "revenue_charts")
+
+
+def dashboard_from_published(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish KPIs, market figures and lifetime value under `published`, then render the dashboard from those."""
+    source, target = source_and_target(spark, data_dir, output_dir)
+    published = target.within("published")
+    sessions, purchases, accounts = map(source.read, (SESSIONS, PURCHASES, PLAYERS))
+
+    def write(rows: DataFrame, dataset: Table) -> None:
+        write_table(rows, _kpi_location(published, dataset), dataset)
+
+    steps = (
+        lambda: write_kpis(source, published),
+        lambda: write(revenue.kpis_by_country_platform(sessions, purchases, accounts), MARKET_FIGURES),
+        lambda: write(revenue.ltv_cohort_curves(sessions, purchases), LTV_CURVES),
+    )
+    concurrently(spark, lambda step: step(), steps)
+    return render_dashboard(spark, published.folder, target.within("dashboard").folder)
+
+
+def session_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish, by start date, one row per session with its number, matches, currency flow, spend and last event."""
+    source, target = source_and_target(spark, data_dir, output_dir)
+    target.write(summarize_sessions(*map(source.read, (SESSIONS, GAME_EVENTS, PURCHASES))), SESSION_SUMMARY)
+    return target.read(SESSION_SUMMARY)
+
+
+def reconcile_purchase_grants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compare the currency that each player paid for with what they got, and publish the rows that do not balance."""
+    source, target = source_and_target(spark, data_dir, output_dir)
+    balances = materialize(grant_balances(source.read(PURCHASES), source.read(GAME_EVENTS)))
+    target.save(balances.where("owed <> 0"), "unbalanced_grants")
+    return balances
+
+
 def player_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish one row per player with activity, progress, spend and team, for analysts and campaigns."""
     source, target = source_and_target(spark, data_dir, output_dir)

@@ -4,8 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.clock import SECONDS_PER_HOUR, seconds_between, ticks
-from playtally.functions.columns import present
-from playtally.operators.facts import current_sessions, first_deliveries, products, unique_events
+from playtally.functions.columns import present, record, rows_of, total
+from playtally.operators.facts import (
+    current_sessions,
+    first_deliveries,
+    is_event,
+    products,
+    unique_events,
+    unique_purchases,
+)
 from playtally.operators.frames import stack
 from playtally.operators.intervals import OPEN_END, covering_intervals
 from playtally.operators.joins import lookup
@@ -140,3 +147,23 @@ def purchase_price_audit(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
         .where(present("problem"))
         .distinct()
     )
+
+
+def grant_balances(purchases: DataFrame, events: DataFrame) -> DataFrame:
+    """Per player and `currency`: what purchases other than refunds `promised`, what was `delivered`, what is `owed`."""
+
+    def entries(rows: DataFrame, side: str) -> DataFrame:
+        amounts = (record(currency=currency, **{side: F.col(currency)}) for currency in ("soft", "hard"))
+        return rows.where(present("player_id")).select("player_id", rows_of(amounts))
+
+    grants = (F.expr(f"grants_{name}_amount * coalesce(quantity, 1) AS {name}") for name in ("soft", "hard"))
+    promised = unique_purchases(purchases.where("price_eur IS NULL OR price_eur >= 0"), "player_id", *grants)
+    packs = F.col("soft_currency_purchased").alias("soft"), F.col("hard_delta").alias("hard")
+    delivered = unique_events(events.where(is_event("pack_granted")), "player_id", *packs)
+    return (
+        stack([entries(promised, "promised"), entries(delivered, "delivered")])
+        .groupBy("player_id", "currency")
+        .agg(total("promised").alias("promised"), total("delivered").alias("delivered"))
+        .where("promised <> 0 OR delivered <> 0")
+        .withColumn("owed", F.col("promised") - F.col("delivered"))
+    )

@@ -38,18 +38,27 @@ def sample_rows(spark: SparkSession, tables: Tables, repeatable: bool = False) -
     """One row of every table that has any, as `table_name`, `column_name` and `sample_value`.
 
     By default this is the first row that Spark comes across, which takes one file. A `repeatable` sample is
-    the lowest row in the order of the columns, which takes a scan.
+    the lowest row in the order of the columns. That takes a scan of the first column; the others are read only
+    from the parts of files that may hold its lowest value.
     """
 
     def sample(name: str) -> list[tuple]:
         columns = list(map(_quoted, tables[name].columns))
-        rows = tables[name].orderBy(*columns) if repeatable else tables[name]
+        rows = _lowest_keyed(tables[name]).orderBy(*columns) if repeatable else tables[name]
         row = rows.selectExpr(*(f"CAST({column} AS string)" for column in columns)).head()
         return [(name, column, value) for column, value in zip(rows.columns, row or ())]
 
     return small_table(spark, _SAMPLES, [value for row in concurrently(spark, sample, tables) for value in row])
 
 
+def _lowest_keyed(rows: DataFrame) -> DataFrame:
+    """The rows that share the lowest value of the first column, if that is an id or a text; otherwise all."""
+    name, kind = rows.dtypes[0]
+    key = F.col(_quoted(name))
+    lowest = rows.select(key).orderBy(key).head() if kind in (LONG, TEXT) else None
+    return rows.where(key.eqNullSafe(lowest[0])) if lowest else rows
+
+
 def column_definitions(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per column: its position `cid` from 0, its stored type, and its declared rules.
 
@@ -77,6 +86,24 @@ def profile_tables(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
+def exact_column_profile(rows: DataFrame) -> DataFrame:
+    """Per column, from one scan: its rows, nulls and distinct values, and for text the summed `text_length`."""
+    kinds = dict(rows.dtypes)
+    cells = rows.unpivot([], [F.col(_quoted(name)).cast(TEXT).alias(name) for name in kinds], "column_name", "value")
+    unused = small_table(rows.sparkSession, Table("names", {"column_name": TEXT}), [(name,) for name in kinds])
+    is_text = F.col("column_name").isin([name for name, kind in kinds.items() if kind == TEXT])
+    return (
+        stack([cells.groupBy("column_name", "value").count(), unused])
+        .groupBy("column_name")
+        .agg(
+            total("count").alias("row_count"),
+            total("count", F.isnull("value")).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.when(is_text, total(F.col("count") * F.length("value"))).alias("text_length"),
+        )
+    )
+
+
 def approx_column_profile(rows: DataFrame, table_name: str) -> DataFrame:
     """Per column: exact rows and nulls, and the estimated number of distinct values, all from one scan.
 

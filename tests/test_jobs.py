@@ -2,21 +2,27 @@
 
 import csv
 import json
+import os
+import shutil
 from collections import Counter
-from unittest.mock import patch
+from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from playtally.analytics import queries as analytics
-from playtally.plans import build, export, full_report, incremental, ingest, publish, refresh, warehouse
+from playtally.analytics import ranges
+from playtally.analytics.dashboard import kpi_values
+from playtally.plans import build, dumps, erasure, export, full_report, incremental, ingest, publish, refresh, warehouse
 from playtally.quality import queries as quality
+from playtally.sources import files
 from playtally.sources.keyed import KeyedTable
 from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.progress import Progress
 from playtally.sources.schema import (
     EXPERIMENT_ASSIGNMENTS,
     GAME_EVENTS,
+    LANDING_LINES,
     PLAYERS,
     PURCHASES,
     SESSIONS,
@@ -237,11 +243,17 @@ def test_the_full_report_resumes_after_a_stop_and_starts_afresh_after_finishing(
     assert_matches_definition(report, full_report.run_full_report, three_months)
 
 
-@pytest.mark.parametrize(
-    "job", [incremental.append_fact_batches, incremental.upsert_sessions, refresh.refresh_kpis_incremental]
-)
-def test_monthly_batches_survive_stops_replays_and_a_month_that_grows(spark, three_months, out, job):
-    with crashing(PartitionedTable, "replace_partitions", on_call=2):
+# Each monthly job, and the step by which it publishes a batch.
+MONTHLY_JOBS = {
+    incremental.append_fact_batches: (PartitionedTable, "replace_partitions"),
+    incremental.upsert_sessions: (files, "move_data_files"),
+    refresh.refresh_kpis_incremental: (KeyedTable, "add"),
+}
+
+
+@pytest.mark.parametrize("job", MONTHLY_JOBS)
+def test_monthly_batches_survive_stops_replays_and_a_month_that_grows(spark, three_months, tmp_path, out, job):
+    with crashing(*MONTHLY_JOBS[job], on_call=2):
         job(spark, str(three_months), str(out))
     with crashing(Progress, "mark_done"):
         job(spark, str(three_months), str(out))
@@ -255,8 +267,27 @@ def test_monthly_batches_survive_stops_replays_and_a_month_that_grows(spark, thr
     add_file(three_months, GAME_EVENTS, [event(4, "2025-01-30", "2025-03-02")])
     assert_matches_definition(job(spark, str(three_months), str(out)), job, three_months)
 
-    with patch.object(Progress, "is_done", return_value=False):
-        assert_matches_definition(job(spark, str(three_months), str(out)), job, three_months)
+    replayed = shutil.copytree(three_months, tmp_path / "replayed")
+    assert_matches_definition(job(spark, str(replayed), str(out)), job, three_months)
+
+
+@pytest.mark.parametrize("job", MONTHLY_JOBS)
+def test_drops_that_hold_only_new_rows_add_up_to_one_run_over_all(spark, tmp_path, out, job):
+    def rows(*numbers):
+        return {
+            "sessions": [session(number, "2025-01-05", "2025-01-06", player_id=number) for number in numbers],
+            "game_events": [event(number, "2025-01-05", "2025-01-06") for number in numbers],
+            "purchases": [purchase(number, "2025-01-05", "2025-01-06", 100) for number in numbers],
+        }
+
+    for name, numbers in [("first", (1, 2)), ("as_many", (3, 4)), ("late", (5,)), ("late", (5, 6))]:
+        # Consumed files are deliberately corrupted, keeping their size and time, so that reading one again fails.
+        for old in (tmp_path / name).rglob("part-*"):
+            status = old.stat()
+            old.write_bytes(bytes(status.st_size))
+            os.utime(old, ns=(status.st_atime_ns, status.st_mtime_ns))
+        result = job(spark, write_data_set(tmp_path / name, **rows(*numbers)), str(out))
+    assert_matches_definition(result, job, write_data_set(tmp_path / "all", **rows(*range(1, 7))))
 
 
 def test_a_row_that_is_delivered_again_later_is_not_appended_again(spark, three_months, out):
@@ -279,6 +310,111 @@ def test_rows_found_for_a_closed_month_restate_the_batches_after_it(spark, tmp_p
 
 def test_refreshed_kpis_equal_a_full_recomputation(spark, awkward_dir, out):
     refresh.refresh_kpis_incremental(spark, awkward_dir, str(out))
-    stored = refresh.KpiState(DataSet(spark, str(out))).current.read()
+    stored = kpi_values(publish.read_kpis(DataSet(spark, str(out))))
     recomputed = publish.export_kpis(spark, awkward_dir).where("dataset <> 'AB_retention'")
-    assert_rows(stored.select("metric", "period", "value"), recomputed.select("metric", "period", "value").collect())
+    assert_rows(stored, recomputed.collect())
+
+
+def test_a_refresh_keeps_the_published_periods_that_it_does_not_touch(spark, three_months, tmp_path, out):
+    publish.export_kpis(spark, str(three_months), str(out))
+    june = [session(9, "2025-06-02", "2025-06-02")]
+    refresh.refresh_kpis_incremental(spark, write_data_set(tmp_path / "june", sessions=june), str(out))
+    add_file(three_months, SESSIONS, june)
+    published = publish.read_kpis(DataSet(spark, str(out)))
+    assert_matches_definition(kpi_values(published), publish.export_kpis, three_months)
+
+
+def test_an_older_line_in_a_later_run_does_not_win_and_reports_read_the_merged_table(spark, tmp_path, out):
+    def line(line_id, membership, team):
+        row = {"membership_id": membership, "player_id": 1, "team_id": team, "is_leader": 1}
+        text = json.dumps(row | {"joined_at_utc": "2025-01-01T00:00:00Z"})
+        return {"line_id": line_id, "feed": "team_memberships", "file_name": "a", "line_text": text}
+
+    first = write_data_set(tmp_path / "first", landing_lines=[line(9, 1, 90)])
+    add_file(tmp_path / "second", LANDING_LINES, [line(3, 1, 30), line(4, 2, 90)])
+    ingest.merge_membership_changes(spark, first, str(out))
+    merged = ingest.merge_membership_changes(spark, str(tmp_path / "second"), str(out))
+    assert_rows(merged.select("membership_id", "team_id", "merge_action"), [(1, 90, "kept"), (2, 90, "inserted")])
+    assert [row.team_id for row in quality.multi_leader_teams(spark, str(out)).collect()] == [90]
+
+
+def test_the_full_dashboard_is_rendered_from_published_datasets_alone(spark, three_months, tmp_path, out):
+    publish.dashboard_from_published(spark, str(three_months), str(out))
+    before = data_files(out / "published")
+    charts = publish.render_dashboard(spark, str(out / "published"), str(out / "dashboard"))
+    assert_matches_definition(charts, publish.dashboard_from_published, three_months)
+    assert {"charts.parquet", "revenue_charts.parquet"} <= set(folders(out / "dashboard"))
+    assert data_files(out / "published") == before
+
+    partial = shutil.copytree(out / "published", tmp_path / "partial", ignore=shutil.ignore_patterns("LTV_curves"))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        publish.render_dashboard(spark, str(partial), str(tmp_path / "never"))
+
+
+def test_a_range_report_reads_only_the_dates_of_its_two_ranges(spark, three_months, out):
+    stored = DataSet(spark, str(out))
+    for table in (SESSIONS, PURCHASES):
+        stored.write(DataSet(spark, str(three_months)).read(table), table)
+    # The files of an earlier date are deliberately corrupted, so that reading them fails.
+    for part in out.glob("*/utc_date=2025-01-30/part-*"):
+        part.write_bytes(b"not Parquet")
+    day = date(2025, 2, 1)
+    report = ranges.date_range_report(spark, str(out), first_day=day, last_day=day)
+    figures = [("active_players", 1.0, 2.0, 0.5), ("session_count", 1.0, 2.0, 0.5)]
+    figures += [("payers", 0.0, 0.0, None), ("revenue_eur", 0.0, 0.0, None)]
+    assert_rows(report, [(period, *figure) for period in ("2025-02-01", "all") for figure in figures])
+    assert_rows(analytics.dau(spark, str(out), first_day=day), [("2025-02-01", 1)])
+
+
+def test_an_imported_dump_keeps_its_rows_and_feeds_the_kpi_export(spark, three_months, tmp_path, out):
+    dump = DataSet(spark, str(tmp_path / "dump"), {"game_events": "events"})
+    for table in WAREHOUSE_TABLES:
+        dump.write(DataSet(spark, str(three_months)).read(table), table.as_uploaded(), "csv")
+    with pytest.raises(FileNotFoundError):
+        dumps.import_database_dump(spark, dump.folder, str(out), table_names={})
+    assert not out.exists()
+
+    columns = dumps.import_database_dump(spark, dump.folder, str(out))
+    expected = [("game_events", "event_type", "events", 3, 0, 1, 3), ("teams", "tier_level", "teams", 0, 0, 0, None)]
+    assert_rows(columns.where("column_name IN ('event_type', 'tier_level')"), expected)
+    assert "utc_date=2025-01-30" in folders(out / "game_events.parquet")
+    assert_matches_definition(publish.export_kpis(spark, str(out)), publish.export_kpis, three_months)
+
+
+@pytest.mark.parametrize("stop_at", [1, 2])
+def test_erasure_finishes_after_a_stop_and_leaves_other_dates_alone(spark, tmp_path, out, stop_at):
+    raw = write_data_set(
+        tmp_path / "raw",
+        players=[PLAYER],
+        sessions=[
+            session(1, "2025-01-01", "2025-01-01"),
+            session(2, "2025-01-02", "2025-01-02", player_id=7),
+            session(2, "2025-01-03", "2025-01-03"),
+            session(3, "2025-01-03", "2025-01-03", player_id=None),
+        ],
+        game_events=[
+            event(number, None, "2025-01-02") | {"session_id": 2, "player_id": player}
+            for number, player in [(1, 1), (1, 1), (2, None), (3, 7)]
+        ],
+        experiment_assignments=[{"player_id": 1}, {"player_id": 7}],
+    )
+    stored = DataSet(spark, str(out))
+    with pytest.raises(FileNotFoundError, match="players"):
+        erasure.erase_players(spark, str(out))
+    with pytest.raises(ValueError, match="another kind of job"):
+        erasure.erase_players(spark, raw)
+    for table in (PLAYERS, *erasure.PERSONAL_TABLES):
+        stored.write(DataSet(spark, raw).read(table), table)
+    untouched = data_files(out / "sessions.parquet/utc_date=2025-01-01")
+
+    with crashing(PartitionedTable, "replace_partitions", on_call=stop_at):
+        erasure.erase_players(spark, str(out))
+    erasure.erase_players(spark, str(out))
+    assert_rows(stored.read(SESSIONS).select("session_id"), [(1,), (3,)])
+    assert_rows(stored.read(GAME_EVENTS).select("event_id", "session_id"), [(1, None), (1, None)])
+    assert_rows(stored.read(EXPERIMENT_ASSIGNMENTS).select("player_id"), [(1,)])
+    assert data_files(out / "sessions.parquet/utc_date=2025-01-01") == untouched
+
+    finished = data_files(out)
+    assert erasure.erase_players(spark, str(out)).where("rows_before <> rows_after OR unlinked > 0").isEmpty()
+    assert data_files(out) == finished
