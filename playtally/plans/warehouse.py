@@ -9,9 +9,9 @@ from playtally.functions.clock import ticks
 from playtally.functions.columns import fingerprint, present, record, rows_of
 from playtally.operators.facts import upload_order
 from playtally.operators.frames import stack
-from playtally.operators.joins import lookup
+from playtally.operators.joins import lookup, sift
 from playtally.quality.constraints import unknown_keys
-from playtally.session import concurrently, persisted
+from playtally.session import concurrently
 from playtally.sources.schema import EXPERIMENT_ASSIGNMENTS, SESSIONS, TABLES, TEAM_MEMBERSHIPS, WAREHOUSE_TABLES, Table
 from playtally.sources.scratch import materialize
 from playtally.sources.tables import source_and_target
@@ -33,17 +33,20 @@ def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     source, target = source_and_target(spark, data_dir, output_dir)
     raw = source.read_all(WAREHOUSE_TABLES)
-    loaded: dict[str, DataFrame] = {}
+    verdicts: dict[str, DataFrame] = {}
+
+    def judge(table: Table) -> None:
+        parents = {column: verdicts[name].where(_is_loaded()) for column, name in table.parents.items()}
+        verdicts[table.name] = materialize(judge_versions(raw[table.name], table, parents))
 
     def load_table(table: Table) -> DataFrame:
-        parents = {column: loaded[parent] for column, parent in table.parents.items()}
-        with persisted(judge_rows(raw[table.name], table, parents)) as judged:
-            target.write(judged.where(F.col("outcome") == LOADED), table)
-            rejected = target.quarantine.save(judged.where(F.col("outcome") != LOADED), table.name)
-        loaded[table.name] = target.read(table)
-        return _account(table, raw[table.name], loaded[table.name], rejected)
+        loaded, rejected = apply_verdicts(raw[table.name], table, verdicts[table.name])
+        target.write(loaded, table)
+        return _account(table, raw[table.name], target.read(table), target.quarantine.save(rejected, table.name))
 
-    return stack(account for tables in _generations() for account in concurrently(spark, load_table, tables))
+    for tables in _generations():
+        concurrently(spark, judge, tables)
+    return stack(concurrently(spark, load_table, WAREHOUSE_TABLES))
 
 
 def _generations() -> Iterator[list[Table]]:
@@ -55,27 +58,43 @@ def _generations() -> Iterator[list[Table]]:
         yield ready
 
 
-def judge_rows(rows: DataFrame, table: Table, parents: dict[str, DataFrame]) -> DataFrame:
-    """The table's distinct rows with an `outcome`, and the `row_count` of input rows that have it.
+def judge_versions(rows: DataFrame, table: Table, parents: dict[str, DataFrame]) -> DataFrame:
+    """Per distinct row, known by a hash of its `content`: its primary key, `outcome` and `row_count`.
 
-    Narrow scans first list the offending keys. Those are usually few enough to broadcast, and then the wide
-    rows are shuffled just once, to count their copies.
+    Only keys, ranks and flags are shuffled for this, however wide the rows are.
 
     Args:
-        parents: The loaded parent table of each foreign key column.
+        parents: For each foreign key column, the keys that its parent table loads.
     """
-    offenders = [_contested_keys(rows, table), *(unknown_keys(rows, *parent) for parent in parents.items())]
-    contested, *unknown = concurrently(rows.sparkSession, materialize, offenders)
-
-    judged = rows.groupBy(*table.columns).agg(F.count("*").alias("row_count")).withColumn("outcome", F.lit(LOADED))
-    judged = _reject(judged, ~present(*table.required), MISSING_REQUIRED)
-    judged = lookup(judged, contested, table.primary_key, "left", skewed_like=rows)
-    judged = _reject(judged, _version_rank(table) > F.col("best"), DUPLICATE_KEY).drop("best")
-    for column, keys in zip(parents, unknown):
-        judged = lookup(judged, keys.withColumn("is_unknown", F.lit(True)), column, "left", skewed_like=rows)
+    keys = dict.fromkeys((*table.primary_key, *parents, *(["is_leader"] if table is TEAM_MEMBERSHIPS else [])))
+    completeness = F.when(present(*table.required), LOADED).otherwise(MISSING_REQUIRED).alias("outcome")
+    narrow = rows.select(*keys, _content(table).alias("content"), _precedence(table).alias("precedence"), completeness)
+    judged = versions = materialize(narrow.groupBy(*narrow.columns).agg(F.count("*").alias("row_count")))
+
+    rank = F.struct("precedence", "content")
+    by_key = versions.where(_is_loaded()).groupBy(*table.primary_key)
+    contested = by_key.agg(F.min(rank).alias("best"), F.count("*").alias("rivals")).where("rivals > 1").drop("rivals")
+    judged = _reject(lookup(judged, contested, table.primary_key, "left"), rank > F.col("best"), DUPLICATE_KEY)
+    for column, parent in parents.items():
+        unknown = unknown_keys(versions, column, parent).withColumn("is_unknown", F.lit(True))
+        judged = lookup(judged, unknown, column, "left", skewed_like=versions)
         judged = _reject(judged, F.col("is_unknown"), ORPHAN).drop("is_unknown")
     if table is TEAM_MEMBERSHIPS:
-        judged = _reject_extra_leaders(judged, rows)
+        judged = _reject_extra_leaders(judged, versions)
+    return judged.select(*table.primary_key, "content", "outcome", "row_count")
+
+
+def apply_verdicts(rows: DataFrame, table: Table, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows to load, and the rejected ones with their `outcome` and `row_count`.
+
+    Most rows are valid and occur once. A bitmap lets those pass without a join; the others are shuffled once,
+    which both merges their copies and brings them to their verdict.
+    """
+    exceptions = verdicts.where(~_is_loaded() | (F.col("row_count") > 1)).drop(*table.primary_key)
+    suspects, plain = sift(rows.withColumn("content", _content(table)), exceptions, "content")
+    judged = suspects.dropDuplicates(["content"]).join(exceptions, "content", "left")
+    judged = materialize(judged.fillna({"outcome": LOADED, "row_count": 1}))
+    loaded = plain.select(*table.columns).union(judged.where(_is_loaded()).select(*table.columns))
 
     # Of the copies of a row that won its key, only the first went on to the later checks.
     surplus = F.when(F.col("outcome").isin(MISSING_REQUIRED, DUPLICATE_KEY), 0).otherwise(F.col("row_count") - 1)
@@ -83,31 +102,33 @@ def judge_rows(rows: DataFrame, table: Table, parents: dict[str, DataFrame]) ->
         record(outcome=F.col("outcome"), row_count=F.col("row_count") - surplus),
         record(outcome=DUPLICATE_KEY, row_count=surplus),
     ]
-    return judged.select(*table.columns, rows_of(shares)).where("row_count > 0")
+    return loaded, judged.select(*table.columns, rows_of(shares)).where(~_is_loaded() & (F.col("row_count") > 0))
+
+
+def _is_loaded() -> Column:
+    return F.col("outcome") == LOADED
+
+
+def _content(table: Table) -> Column:
+    """128 bits of hash, which tell apart even trillions of rows."""
+    return record(high=fingerprint(table.columns), low=fingerprint(table.columns, seed=1))
 
 
 def _reject(judged: DataFrame, fault: Column, outcome: str) -> DataFrame:
-    so_far = F.col("outcome")
-    return judged.withColumn("outcome", F.when((so_far == LOADED) & fault, outcome).otherwise(so_far))
+    return judged.withColumn("outcome", F.when(_is_loaded() & fault, outcome).otherwise(F.col("outcome")))
 
 
-def _version_rank(table: Table) -> Column:
-    """Orders the different rows that share a key; the lowest stays. A hash of the row settles any tie."""
+def _precedence(table: Table) -> Column:
+    """Orders the different rows that share a key; the lowest stays. The hash of the row settles any tie."""
     if table is SESSIONS:
-        return record(age=-ticks(upload_order()), content=fingerprint(table.columns))
+        return -ticks(upload_order())
     if table is EXPERIMENT_ASSIGNMENTS:
-        return record(assigned=F.col("assigned_at_utc"), variant=F.col("variant"))
-    return fingerprint(table.columns)
-
-
-def _contested_keys(rows: DataFrame, table: Table) -> DataFrame:
-    """The primary keys that complete rows of different content share, with the `best` rank among those."""
-    by_key = rows.where(present(*table.required)).withColumn("rank", _version_rank(table)).groupBy(*table.primary_key)
-    return by_key.agg(F.min("rank").alias("best"), F.max("rank").alias("worst")).where("best <> worst").drop("worst")
+        return F.struct("assigned_at_utc", "variant")
+    return F.lit(False)
 
 
 def _reject_extra_leaders(judged: DataFrame, rows: DataFrame) -> DataFrame:
-    leads = (F.col("outcome") == LOADED) & (F.col("is_leader") == 1)
+    leads = _is_loaded() & (F.col("is_leader") == 1)
     firsts = judged.where(leads).groupBy("team_id").agg(F.min("membership_id").alias("first_leader"))
     compared = lookup(judged, materialize(firsts), "team_id", "left", skewed_like=rows)
     return _reject(compared, leads & F.expr("membership_id > first_leader"), EXTRA_LEADER).drop("first_leader")

@@ -1,17 +1,17 @@
 """Properties of the physical plans that decide whether a query holds up on a large cluster."""
 
 import re
+from collections.abc import Callable
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from playtally.analytics import queries as analytics
 from playtally.catalog import JOBS
+from playtally.plans.warehouse import load_warehouse
 from playtally.quality import queries as quality
 
-REPORTS = [name for name, job in JOBS.items() if job.__module__ in (analytics.__name__, quality.__name__)]
-
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -22,11 +22,27 @@ def scanned_columns(rows: DataFrame) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", columns)) for columns in scans]
 
 
-@pytest.mark.parametrize("name", REPORTS)
+def plans_of_job(job: Callable, spark: SparkSession, data_dir: str) -> list[str]:
+    """The plans of the job's result and of everything that it writes."""
+    with (
+        patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as parquet,
+        patch.object(DataFrameWriter, "save", autospec=True, side_effect=DataFrameWriter.save) as save,
+    ):
+        result = job(spark, data_dir)
+    return [plan_of(result), *(plan_of(call.args[0]._df) for call in parquet.call_args_list + save.call_args_list)]
+
+
+def test_the_warehouse_load_shuffles_whole_events_at_most_twice_and_caches_nothing(spark, awkward_dir, no_broadcast):
+    plans = plans_of_job(load_warehouse, spark, awkward_dir)
+    assert not any("InMemoryTableScan" in plan for plan in plans)
+    # What an exchange moves is the output of the operator on the next line.
+    inputs = [line for plan in plans for line in re.findall(r"Exchange \w+partitioning.*\n(.*)", plan)]
+    assert 1 <= sum("metadata_json" in line for line in inputs) <= 2
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if not name.startswith("stream_")])
 def test_no_step_has_a_cross_join_a_global_window_or_row_wise_python(spark, empty_dir, name):
-    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
-        result = JOBS[name](spark, empty_dir)
-    for plan in map(plan_of, [result, *(call.args[0]._df for call in write.call_args_list)]):
+    for plan in plans_of_job(JOBS[name], spark, empty_dir):
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
         assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)", plan)
 
