@@ -10,7 +10,7 @@ from playtally.operators.facts import activity
 from playtally.sources.keyed import KeyedTable
 from playtally.sources.schema import EXPERIMENT_ASSIGNMENTS, LONG, SESSIONS, TEXT, Table
 from playtally.sources.tables import source_and_target
-from playtally.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, thinned
+from playtally.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream, run_stream
 
 ACTIVE_USERS = Table("active_users", {"grain": TEXT, "period": TEXT, "active_players": LONG}, ("grain", "period"))
 
@@ -26,15 +26,10 @@ def stream_active_users(
 ) -> DataFrame:
     """Keep the exact number of players of every day, week and month current, and return the stored figures."""
     source, target = source_and_target(spark, data_dir, output_dir)
-    counts = (
-        thinned(activity(read_stream(source, SESSIONS, pace)))
-        .select("player_id", F.inline(periods_of("day")))
-        .dropDuplicates()
-        .groupBy("grain", "period")
-        .agg(F.count("*").alias("active_players"))
-    )
+    audiences = activity(read_stream(source, SESSIONS, pace)).select("player_id", F.inline(periods_of("day")))
+    newcomers = first_arrivals(audiences, *audiences.columns).withColumn("active_players", F.lit(1))
     figures = KeyedTable(target, ACTIVE_USERS)
-    run_stream(counts, figures.upsert, target, ACTIVE_USERS.name, pace)
+    run_stream(newcomers, figures.add, target, ACTIVE_USERS.name, pace)
     return figures.read()
 
 

@@ -13,7 +13,7 @@ from playtally.sources.partitioned import BATCH_COLUMN, AppendedTable, UpdatedTa
 from playtally.sources.schema import GAME_EVENTS, LONG, TIME, Table
 from playtally.sources.scratch import temporary_table
 from playtally.sources.tables import DATE_COLUMN, source_and_target
-from playtally.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, thinned
+from playtally.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream, run_stream
 
 PLAY_SLOTS = Table(
     "play_slots",
@@ -48,7 +48,7 @@ def stream_play_bursts(
             slots.append(play_slots(events), str(batch))
             _redo_bursts(events, slots.read(), bursts, str(batch))
 
-    events = thinned(burst_events(read_stream(source, GAME_EVENTS, pace))).dropDuplicates(["event_id"])
+    events = first_arrivals(burst_events(read_stream(source, GAME_EVENTS, pace)), "event_id")
     run_stream(events, store, target, PLAY_BURSTS.name, pace)
     return bursts.read().drop(DATE_COLUMN)
 

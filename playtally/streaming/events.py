@@ -1,5 +1,7 @@
 """Live tables of events, matches and players from the stream of in-game events."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from playtally.sources.landing import accepted_lines, parse_json_lines, rejected
 from playtally.sources.partitioned import UpdatedTable
 from playtally.sources.schema import GAME_EVENTS, LANDING_LINES, LONG, TEXT, TIME, Table
 from playtally.sources.tables import source_and_target
-from playtally.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, thinned
+from playtally.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream, run_stream
 
 MATCHES = Table(
     "matches",
@@ -107,20 +109,25 @@ def stream_player_state(
         .where(present("player_id", "event_time_utc"))
         .select("event_id", "player_id", "event_time_utc", "level", *currency_changes())
     )
-    recency_of_level = F.when(F.isnotnull("level"), F.struct("event_time_utc", "event_id"))
-    states = (
-        thinned(events)
-        .dropDuplicates(["event_id"])
-        .groupBy("player_id")
-        .agg(
-            F.count("*").alias("event_count"),
-            F.min("event_time_utc").alias("first_event_at"),
-            F.max("event_time_utc").alias("last_event_at"),
-            F.max_by("level", recency_of_level).alias("level"),
-            F.sum("soft_change").alias("soft_balance"),
-            F.sum("hard_change").alias("hard_balance"),
-        )
+    at = F.col("event_time_utc")
+    level_seen = F.when(F.isnotnull("level"), F.struct(at, "event_id"))
+    states = first_arrivals(events, "event_id").withColumns(
+        {
+            "event_count": F.lit(1),
+            "first_event_at": at,
+            "last_event_at": at,
+            "soft_balance": F.col("soft_change"),
+            "hard_balance": F.col("hard_change"),
+            "level_seen": level_seen,
+        }
     )
-    players = KeyedTable(target, PLAYER_STATE)
-    run_stream(states, players.upsert, target, PLAYER_STATE.name, pace)
-    return players.read()
+    combine = {
+        **{name: F.sum(name) for name in ("event_count", "soft_balance", "hard_balance")},
+        "first_event_at": F.min("first_event_at"),
+        "last_event_at": F.max("last_event_at"),
+        "level": F.max_by("level", "level_seen"),
+        "level_seen": F.max("level_seen"),
+    }
+    players = KeyedTable(target, PLAYER_STATE.extended(level_seen=f"struct<at {TIME}, event_id {LONG}>"))
+    run_stream(states, partial(players.merge, combine=combine), target, PLAYER_STATE.name, pace)
+    return players.read().select(*PLAYER_STATE.columns)

@@ -9,7 +9,7 @@ from playtally.functions.money import euros
 from playtally.sources.keyed import KeyedTable
 from playtally.sources.schema import LONG, PURCHASES, TEXT, TIME, Table
 from playtally.sources.tables import source_and_target
-from playtally.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, thinned
+from playtally.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream, run_stream
 
 HOURLY_REVENUE = Table(
     "hourly_revenue",
@@ -55,7 +55,7 @@ def stream_hourly_revenue(
         }
         figures.add(purchases.withColumns(bookings), batch)
 
-    run_stream(thinned(priced).dropDuplicates(["purchase_id"]), store, target, HOURLY_REVENUE.name, pace)
+    run_stream(first_arrivals(priced, "purchase_id"), store, target, HOURLY_REVENUE.name, pace)
     return figures.read().select(
         "hour_start",
         "platform",

@@ -1,11 +1,11 @@
 """Reading a table as a stream, and running a stream into stored tables."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playtally.session import default_settings
 from playtally.sources import files
@@ -53,19 +53,15 @@ def read_stream(source: DataSet, table: Table, pace: Pace) -> DataFrame:
     return reader.parquet(source.location(f"{{{table.name}}}"))
 
 
-def thinned(stream: DataFrame) -> DataFrame:
-    """Drop the repeats that lie close together in the input, before any shuffle.
+def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
+    """One row per `key`, in the micro-batch that first sees it.
 
-    On a stream, `dropDuplicates` sends every row to the task that owns its key. This step plays the part of a
-    partial aggregate, so that a hot key arrives there a few times rather than millions of times.
+    On a stream, `dropDuplicates` sends every copy to the task that owns its key. An aggregate combines them before
+    the shuffle. Every micro-batch has its own fixed time, so a key is new while it has been seen at only one.
     """
-
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct_rows, stream.schema.toNullable())
+    others = (F.first(name).alias(name) for name in stream.columns if name not in key)
+    by_key = stream.withColumn("_seen", F.current_timestamp()).groupBy(*key)
+    return by_key.agg(F.expr("min(_seen) = max(_seen) AS _is_new"), *others).where("_is_new").select(*stream.columns)
 
 
 def run_stream(

@@ -1,5 +1,6 @@
 """Streams end in the same tables whatever the arrival order, batch borders and restarts."""
 
+import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -17,7 +18,17 @@ from playtally.streaming.events import stream_ingest_events, stream_match_pairs,
 from playtally.streaming.revenue import stream_hourly_revenue
 from playtally.streaming.runner import STATE_ON_DISK, Pace
 from tests.awkward import awkward_tables
-from tests.support import add_file, assert_matches_definition, assert_rows, at, crashing, frame, run_sql, write_data_set
+from tests.support import (
+    add_file,
+    assert_matches_definition,
+    assert_rows,
+    at,
+    crashing,
+    data_files,
+    frame,
+    run_sql,
+    write_data_set,
+)
 
 STREAMS = [
     (stream_active_users, SESSIONS),
@@ -115,6 +126,17 @@ def test_rejected_event_lines_are_quarantined_with_their_origin(spark, tmp_path)
     assert_rows(quarantined, [(0, "a.jsonl", texts[0], "malformed"), (1, "a.jsonl", texts[1], "missing_required")])
 
 
+def test_new_events_leave_the_stored_files_of_their_date_untouched(spark, tmp_path):
+    def arrive(number):
+        event = {"event_id": number, "player_id": 1, "event_time_utc": "2025-01-01T00:00:00Z", "event_type": "x"}
+        line = {"line_id": number, "feed": "game_events", "file_name": "a.jsonl", "line_text": json.dumps(event)}
+        add_file(tmp_path / "in", LANDING_LINES, [line])
+        assert stream_ingest_events(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == number
+        return data_files(tmp_path / "out/game_events.parquet").items()
+
+    assert arrive(1) < arrive(2)
+
+
 def test_a_stream_refuses_a_table_whose_checkpoint_is_gone(spark, awkward_dir, tmp_path):
     KeyedTable(DataSet(spark, str(tmp_path)), ACTIVE_USERS).upsert(frame(spark, ACTIVE_USERS, []), 0)
     with pytest.raises(ValueError, match="checkpoint"):
