@@ -1,9 +1,9 @@
 """Judging A/B experiments: is the split sound, and does a variant differ from its control?"""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +22,9 @@ ARM = ("experiment_name", "variant")
 # The 0.1% level of the chi-square distribution with two degrees of freedom.
 SPLIT_ALARM = 13.816
 
-# The amounts of one variant are resampled in this many tasks.
-_BOOTSTRAP_LOTS = 8
+# Amounts are resampled in bands of this many cents, which bounds a group, and this many amounts at a time.
+_BAND_CENTS = 2**14
+_AMOUNTS_PER_DRAW = 512
 
 
 def _assigned_players(assignments: DataFrame) -> DataFrame:
@@ -105,24 +106,24 @@ def ab_revenue_bootstrap(
         participant_revenue(purchases, assignments)
         .groupBy(*ARM, "cents")
         .agg(F.count("*").alias("players"))
-        .withColumn("seed", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *ARM, "cents"), 1))
+        .withColumn("seed", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *ARM, F.expr(f"cents DIV {_BAND_CENTS}")), 1))
     )
 
-    def resample(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Sample 0 is the data as observed.
+    def resample(band: pa.Table) -> pa.Table:
+        generator = np.random.default_rng(band["seed"][0].as_py())
         players, cents = np.zeros((2, resamples + 1), dtype=np.int64)
-        for batch in batches:
-            for amount in batch.itertuples():
-                taken = np.random.default_rng(amount.seed).poisson(amount.players, resamples + 1)
-                taken[0] = amount.players
-                players += taken
-                cents += taken * amount.cents
-        sums = {"sample": np.arange(resamples + 1), "players": players, "cents": cents}
-        yield pd.DataFrame({"experiment_name": key[0], "variant": key[1], **sums})
+        for part in band.sort_by("cents").to_batches(_AMOUNTS_PER_DRAW):
+            taken = generator.poisson(part["players"].to_numpy()[:, None], (len(part), resamples + 1))
+            # Sample 0 is the data as observed.
+            taken[:, 0] = part["players"]
+            players += taken.sum(axis=0)
+            cents += part["cents"].to_numpy() @ taken
+        arm = {name: pa.repeat(band[name][0], resamples + 1) for name in ARM}
+        return pa.table({**arm, "sample": np.arange(resamples + 1), "players": players, "cents": cents})
 
     samples = (
-        amounts.groupBy(*ARM, F.pmod("seed", F.lit(_BOOTSTRAP_LOTS)))
-        .applyInPandas(resample, "experiment_name string, variant string, sample long, players long, cents long")
+        amounts.groupBy(*ARM, "seed")
+        .applyInArrow(resample, "experiment_name string, variant string, sample long, players long, cents long")
         .groupBy(*ARM, "sample")
         .agg(F.sum("players").alias("players"), F.sum("cents").alias("cents"))
     )

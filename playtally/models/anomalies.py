@@ -13,7 +13,8 @@ from playtally.sources.tables import source_and_target
 
 # The measures of an account, and what an unusually high value points to.
 SUSPICIONS = {
-    "sessions_per_day": "shared_login",
+    "crowded_sessions_per_day": "shared_login",
+    "parallel_hours_per_day": "shared_login",
     "countries_in_a_day": "shared_login",
     "clock_hours_per_day": "bot",
     "play_hours_per_day": "bot",
@@ -39,7 +40,8 @@ def _session_totals(sessions: DataFrame) -> DataFrame:
         .groupBy("player_id", F.to_date("session_start_utc"))
         .agg(
             F.count("*").alias("sessions"),
-            F.least(total(played_seconds()) / SECONDS_PER_HOUR, F.lit(24)).alias("hours"),
+            (total(played_seconds()) / SECONDS_PER_HOUR).alias("hours"),
+            (F.max(played_seconds()) / SECONDS_PER_HOUR).alias("longest"),
             F.expr("bit_count(bit_or(shiftleft(1L, hour(session_start_utc)))) AS clock_hours"),
             F.count_distinct(F.upper(F.trim("country_code"))).alias("countries"),
         )
@@ -48,8 +50,10 @@ def _session_totals(sessions: DataFrame) -> DataFrame:
         F.count("*").alias("days"),
         F.sum("sessions").alias("sessions"),
         F.sum("clock_hours").alias("clock_hours"),
-        # One session that was left open overnight is no sign of a bot.
-        (F.sum("hours") - F.max("hours")).alias("hours_beside_longest_day"),
+        # Long days are compared on a log scale, as one session that was left open is no sign of a bot.
+        F.sum(F.log1p("hours")).alias("log_hours"),
+        # Hours that fit neither into a day nor into its longest session were played side by side.
+        F.expr("sum(greatest(hours - greatest(longest, 24), 0)) AS parallel_hours"),
         F.max("countries").alias("countries_in_a_day"),
     )
 
@@ -77,7 +81,8 @@ def _refund_counts(purchases: DataFrame) -> DataFrame:
 def account_measures(sessions: DataFrame, events: DataFrame, purchases: DataFrame) -> DataFrame:
     """One row per account with a session, an event or a purchase, with every measure of `SUSPICIONS`.
 
-    Rates have 1 added to their divisor, so that a single odd day or match does not make an account stand out.
+    Rates have a little added to their divisor, so that a single odd day or match does not make an account stand
+    out. A session is crowded if another one started in the same clock hour.
     """
     accounts = (
         _session_totals(sessions)
@@ -87,10 +92,11 @@ def account_measures(sessions: DataFrame, events: DataFrame, purchases: DataFram
     )
     return accounts.selectExpr(
         "player_id",
-        "sessions / (days + 1) AS sessions_per_day",
+        "(sessions - clock_hours) / (days + 1) AS crowded_sessions_per_day",
+        "parallel_hours / (days + 1) AS parallel_hours_per_day",
         "countries_in_a_day",
         "clock_hours / (days + 1) AS clock_hours_per_day",
-        "hours_beside_longest_day / (days + 1) AS play_hours_per_day",
+        "expm1(log_hours / (days + 3)) AS play_hours_per_day",
         "events / (sessions + 1) AS events_per_session",
         "greatest(lead, 0) / sqrt(matches + 1) AS win_surplus",
         "greatest(rewards, 0) / (matches + 1) AS reward_per_match",

@@ -1,20 +1,23 @@
 """Forecasting daily active players per country."""
 
-from collections import Counter
 from datetime import date, timedelta
+from itertools import product
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.columns import record, rows_of, tidy_country, total
-from playtally.game import LAUNCH_DATE
+from playtally.functions.columns import record, rows_of, tidy_country
+from playtally.game import LAUNCH_DATE, SEASON_DAYS
 from playtally.operators.facts import player_days
 from playtally.sources.schema import PLAYERS, SESSIONS
 from playtally.sources.scratch import materialize
 from playtally.sources.tables import load
 
-_HISTORY_DAYS = 28
-_HALF_LIFE_DAYS = 5
+# The settings that compete in backtests: how steeply later days are favoured, in how many days the rush of a new
+# season fades, and how strongly the weekday effects are drawn towards none.
+_SETTINGS = list(product((1, 2, 4), (2, 4, 8), (0.001, 0.1, 1)))
+_SHORTEST_HISTORY = 7
 
 
 def dau_by_country(sessions: DataFrame, players: DataFrame) -> DataFrame:
@@ -26,36 +29,48 @@ def dau_by_country(sessions: DataFrame, players: DataFrame) -> DataFrame:
 def forecast(daily: DataFrame, first_day: date, days: int) -> DataFrame:
     """`forecast_dau` for `days` days from `first_day`, for every country that was active before it.
 
-    A forecast is the country's level, smoothed exponentially over the last four weeks, times a factor for
-    the weekday. The factors are shared by all countries, as most are too small to show a weekly pattern.
+    Most countries are too small to show a pattern, so the whole audience is forecast, from one figure per day of
+    its history, and divided by the countries' shares. Every past day counts, and later ones count more.
     """
     history = daily.where(F.col("day") < first_day)
-    age = F.datediff(F.lit(first_day), "day")
-    is_recent = age <= _HISTORY_DAYS
-    overall = dict(history.where(is_recent).groupBy("day").sum("dau").collect())
-    oldest_age = (first_day - min(overall)).days if overall else 1
-    recent = {past: first_day - timedelta(days=past) for past in range(1, oldest_age + 1)}
-    factors = _weekday_factors({day: overall.get(day, 0) for day in recent.values()})
-
-    decay = 0.5 ** (1 / _HALF_LIFE_DAYS)
-    exposure = sum(decay**past * factors[day.weekday()] for past, day in recent.items())
-    level = total(F.col("dau") * decay**age, is_recent) / exposure
-    levels = history.groupBy("country_code").agg(level.alias("level"))
-    ahead = (first_day + timedelta(days=step) for step in range(days))
-    return levels.select(
-        "country_code", rows_of(record(day=day, forecast_dau=F.col("level") * factors[day.weekday()]) for day in ahead)
+    totals = dict(history.groupBy("day").sum("dau").collect())
+    start = min(totals, default=first_day - timedelta(days=1))
+    audience = np.array([totals.get(start + timedelta(days=age), 0) for age in range((first_day - start).days)], float)
+
+    weighted_total = float(audience @ np.arange(1, len(audience) + 1) ** 2)
+    share = F.try_divide(F.sum(F.col("dau") * (F.datediff("day", F.lit(start)) + 1) ** 2), F.lit(weighted_total))
+    ahead = (
+        record(day=first_day + timedelta(days=step), forecast_dau=F.col("share") * players)
+        for step, players in enumerate(forecast_audience(audience, start, days).tolist())
     )
+    return history.groupBy("country_code").agg(share.alias("share")).select("country_code", rows_of(ahead))
+
+
+def forecast_audience(audience: np.ndarray, start: date, days: int) -> np.ndarray:
+    """Continue a daily series that begins on `start`, with the settings that would have done best on its own past."""
+    cuts = range(len(audience) - days, _SHORTEST_HISTORY, -days)
+
+    def past_error(settings: tuple) -> float:
+        misses = (np.log1p(_extrapolate(audience[:cut], start, days, *settings)) for cut in cuts)
+        return sum(np.abs(miss - np.log1p(audience[cut : cut + days])).sum() * cut for miss, cut in zip(misses, cuts))
+
+    chosen = sorted(_SETTINGS, key=past_error)[: len(_SETTINGS) // 3] if cuts else _SETTINGS
+    return np.median([_extrapolate(audience, start, days, *settings) for settings in chosen], axis=0)
 
 
-def _weekday_factors(dau_of_day: dict[date, int]) -> list[float]:
-    """Each weekday's audience relative to the mean, drawn towards 1 where there is little to go on."""
-    mean = sum(dau_of_day.values()) / len(dau_of_day)
-    observed, expected = Counter(), Counter()
-    for day, dau in dau_of_day.items():
-        observed[day.weekday()] += dau
-        expected[day.weekday()] += mean
-    prior_players = 20
-    return [(observed[weekday] + prior_players) / (expected[weekday] + prior_players) for weekday in range(7)]
+def _extrapolate(
+    audience: np.ndarray, start: date, days: int, recency: float, fading_days: float, shrinkage: float
+) -> np.ndarray:
+    """A regression of the logarithm on that of the game's age, on the rush of a new season and on the weekday."""
+    age = np.arange(len(audience) + days)
+    season, day_in_season = np.divmod(age + (start - LAUNCH_DATE).days, SEASON_DAYS)
+    rush = (season > 0) * np.exp(-day_in_season / fading_days)
+    inputs = np.column_stack((np.ones(len(age)), np.log1p(age), rush, np.eye(7)[age % 7]))
+    past, future = inputs[:-days], inputs[-days:]
+    weighted = past.T * ((age[:-days] + 1) / len(audience)) ** recency
+    penalty = np.diag([0, 0.001, 0.001, *[shrinkage] * 7])
+    effects = np.linalg.solve(weighted @ past + penalty, weighted @ np.log1p(audience))
+    return np.maximum(np.expm1(future @ effects), 0)
 
 
 def forecast_dau(spark: SparkSession, data_dir: str, *, days: int = 14) -> DataFrame:

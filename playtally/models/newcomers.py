@@ -22,8 +22,6 @@ FEATURE_PREFIX = "x_"
 TEST_FROM = date(2025, 2, 1)
 
 _COUNTED_EVENTS = ("match_start", "level_up", "shop_open", "currency_spend", "client_error")
-_LONGEST_REAL_SESSION_SEC = 2 * 3600
-_SATURATION = 1000
 
 
 @dataclass(frozen=True)
@@ -98,13 +96,14 @@ def lifetime_value_examples(
 def _early_play(sessions: DataFrame, horizon: Horizon) -> DataFrame:
     """Session features of the players whose observed days are over, with `came_back` and `is_judged`."""
     age, observed = F.datediff("day", "first_day"), horizon.observes()
-    seconds = F.least(F.zeroifnull(played_seconds()), F.lit(_LONGEST_REAL_SESSION_SEC))
+    # On a log scale, a session that was left open for days does not outweigh all the real ones.
+    length = F.log1p(F.zeroifnull(played_seconds()) / 60)
     days = (
-        activity(sessions, "session_id", seconds.alias("seconds"))
+        activity(sessions, "session_id", length.alias("length"))
         .groupBy("player_id", "day", "session_id")
-        .agg(F.max("seconds").alias("seconds"))
+        .agg(F.max("length").alias("length"))
         .groupBy("player_id", "day")
-        .agg(F.count("*").alias("sessions"), F.sum("seconds").alias("seconds"))
+        .agg(F.count("*").alias("sessions"), F.sum("length").alias("length"))
         .withColumn("first_day", F.min("day").over(Window.partitionBy("player_id")))
     )
     return (
@@ -112,7 +111,7 @@ def _early_play(sessions: DataFrame, horizon: Horizon) -> DataFrame:
         .agg(
             *(total("sessions", age == day).alias(f"x_sessions_on_{day}") for day in range(horizon.observed + 1)),
             total("sessions", observed).alias("x_sessions"),
-            (total("seconds", observed) / 60).alias("x_minutes"),
+            total("length", observed).alias("x_play_length"),
             F.count_if(observed).alias("x_active_days"),
             F.max(F.when(observed, age)).alias("x_last_active_age"),
             F.bool_or(horizon.judges()).alias("came_back"),
@@ -124,7 +123,7 @@ def _early_play(sessions: DataFrame, horizon: Horizon) -> DataFrame:
 
 
 def _labelled(rows: DataFrame, label: Column, players: DataFrame, test_from: date) -> DataFrame:
-    """Add split, label and profile. Counts go on a saturating log scale, so that no bot dominates a fit."""
+    """Add split, label and profile. Counts go on a log scale, so that no bot dominates a fit."""
     profiles = players.withColumn("country_code", tidy_country("country_code")).select("player_id", *PROFILE)
     counts = [name for name in rows.columns if name.startswith(FEATURE_PREFIX)]
     return rows.join(profiles, "player_id", "left").select(
@@ -132,5 +131,5 @@ def _labelled(rows: DataFrame, label: Column, players: DataFrame, test_from: dat
         F.when(F.col("first_day") < test_from, "train").otherwise("test").alias("split"),
         F.when(F.col("is_judged"), label).alias("label"),
         *PROFILE,
-        *(F.expr(f"log1p(least(greatest({name}, 0), {_SATURATION})) AS {name}") for name in counts),
+        *(F.expr(f"log1p(greatest({name}, 0)) AS {name}") for name in counts),
     )

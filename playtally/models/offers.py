@@ -3,17 +3,15 @@
 import math
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.fpm import FPGrowth
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.columns import present, record
+from playtally.functions.columns import present, total
 from playtally.operators.facts import products
 from playtally.operators.frames import stack
 from playtally.operators.joins import lookup
+from playtally.operators.running import with_earlier
 from playtally.session import shuffle_partitions
 from playtally.sources.schema import DOUBLE, LONG, PRODUCT_CATALOG, PURCHASES, TEXT, Table
 from playtally.sources.scratch import materialize
@@ -25,9 +23,6 @@ OFFERS = Table("offers", {"player_id": LONG, "place": "int", "product_id": TEXT,
 # Offers are learned from purchases before this day and judged on those from it on.
 OFFERS_FROM = date(2025, 3, 1)
 
-# Every product is scored for every player, so the catalogue's size bounds each basket and score vector.
-MAX_PRODUCTS = 20_000
-
 # Affinities are whole millionths, which add up to the same score in any order.
 _AFFINITY_UNITS = 1_000_000
 
@@ -75,55 +70,48 @@ def first_purchases(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
 class Recommender:
     """Scores a product by the share of buyers of the player's own products who also bought it.
 
-    A basket is a vector over the catalogue, and a product's affinities are the mean of the baskets that hold
-    it. The work is a sum of vectors per product and per player, and no pairs of products are listed.
+    Only pairs of products that someone has bought together are counted, so the work follows the purchases and
+    not the size of the catalogue. All other products score 0, and best sellers win such ties.
     """
 
-    def __init__(self, owned: DataFrame, product_ids: list[str]) -> None:
-        """Learn from `owned`, the distinct `player_id` and `product_id` of past purchases."""
-        self._owned, self._product_ids = owned, product_ids
-        vectorizer = CountVectorizerModel.from_vocabulary(product_ids, inputCol="owned", outputCol="basket")
-        lists = owned.groupBy("player_id").agg(F.collect_list("product_id").alias("owned"))
-        self._baskets = vectorizer.transform(lists)
+    def __init__(self, owned: DataFrame, catalog: DataFrame, places: int) -> None:
+        """Learn from `owned`, the distinct `player_id` and `product_id` of past purchases, to fill `places` offers."""
+        self._owned, self._places = owned, places
+        listed = stack([owned, products(catalog).select("product_id")])
+        sales = materialize(listed.groupBy("product_id").agg(F.count("player_id").alias("buyers")))
+        ordered = sales.selectExpr("*", "buyers >= 0 AS is_listed", "-buyers AS descending")
+        ranked = with_earlier(ordered, ["is_listed"], ["descending", "product_id"], sums={"rank": F.lit(1)})
 
-    def personal_offers(self, places: int) -> DataFrame:
-        """Each player's best-scored products among those they do not own."""
-        together = (
-            self._baskets.select(F.explode("owned").alias("product_id"), "basket")
-            .groupBy("product_id")
-            .agg(_sum_of_vectors("basket").alias("shared"), F.count("*").alias("buyers"))
-        )
-        shares = F.transform("shared", lambda shared: F.rint(shared * _AFFINITY_UNITS / F.col("buyers")))
-        affinities = materialize(together.select("product_id", array_to_vector(shares).alias("affinity")))
-        summed = (
-            lookup(self._owned, affinities, "product_id")
-            .groupBy("player_id")
-            .agg(F.collect_list("product_id").alias("owned"), _sum_of_vectors("affinity").alias("sums"))
-        )
-        scores = F.transform("sums", lambda units: units / _AFFINITY_UNITS / F.size("owned"))
-        return self._best(summed, scores, places)
+        # Whatever a player owns, that many more best sellers hold enough that they do not.
+        baskets = owned.groupBy("player_id").agg(F.count("*").alias("basket"))
+        ranks = baskets.withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("basket") + places - 1)))
+        self._best_sellers = materialize(lookup(ranks, materialize(ranked.select("rank", *sales.columns)), "rank"))
 
-    def popular_offers(self, places: int) -> DataFrame:
+    def personal_offers(self) -> DataFrame:
+        """Each player's best-scored products among those they do not own."""
+        pairs = lookup(self._owned, self._owned.withColumnRenamed("product_id", "other"), "player_id")
+        together = materialize(pairs.groupBy("product_id", "other").count())
+        buyers = together.where("product_id = other").selectExpr("product_id", "count AS buyers")
+        units = F.rint(F.col("count") * _AFFINITY_UNITS / F.col("buyers")).alias("units")
+        affinities = materialize(together.join(buyers, "product_id").select("product_id", "other", units))
+        votes = lookup(self._owned, affinities, "product_id").selectExpr("player_id", "other AS product_id", "units")
+        baskets = self._best_sellers.where("rank = 0").select("player_id", "basket")
+        best = self._best(stack([votes, self._best_sellers]), "units").join(baskets, "player_id")
+        return best.withColumn("score", F.col("score") / _AFFINITY_UNITS / F.col("basket"))
+
+    def popular_offers(self) -> DataFrame:
         """The baseline: each player's products with most buyers among those they do not own."""
-        buyers = dict(self._owned.groupBy("product_id").count().collect())
-        scores = F.lit([float(buyers.get(product_id, 0)) for product_id in self._product_ids])
-        return self._best(self._baskets, scores, places)
-
-    def _best(self, players: DataFrame, scores: Column, places: int) -> DataFrame:
-        def offer(score: Column, product_id: Column) -> Column:
-            return record(rank=-score, product_id=product_id, score=score)
-
-        offers = F.zip_with(scores, F.lit(self._product_ids), offer)
-        unowned = F.filter(offers, lambda candidate: ~F.array_contains("owned", candidate["product_id"]))
-        best = F.posexplode(F.slice(F.sort_array(unowned), 1, places)).alias("position", "offer")
-        return players.select("player_id", best).selectExpr(
-            "player_id", "position + 1 AS place", "offer.product_id", "offer.score"
-        )
-
+        return self._best(self._best_sellers, "buyers")
 
-def _sum_of_vectors(column: str) -> Column:
-    """Aggregates vectors of whole numbers to an array of their exact sums."""
-    return F.transform(vector_to_array(Summarizer.sum(F.col(column))), F.rint)
+    def _best(self, candidates: DataFrame, points: str) -> DataFrame:
+        scored = (
+            stack([candidates, self._owned.withColumn("is_owned", F.lit(True))])
+            .groupBy("player_id", "product_id")
+            .agg(total(points).alias("score"), F.min("rank").alias("rank"), F.bool_or("is_owned").alias("is_owned"))
+        )
+        order = Window.partitionBy("player_id").orderBy(F.desc("score"), F.asc_nulls_last("rank"), "product_id")
+        placed = scored.where(F.isnull("is_owned")).withColumn("place", F.row_number().over(order))
+        return placed.where(F.col("place") <= self._places).select(*OFFERS.columns)
 
 
 def hit_rates(offers: dict[str, DataFrame], bought_later: DataFrame) -> DataFrame:
@@ -152,19 +140,12 @@ def recommend_products(
     """Write the next products to offer each payer, and a report of their hit rate beside that of best sellers."""
     source, target = source_and_target(spark, data_dir, output_dir)
     catalog = source.read(PRODUCT_CATALOG)
-    product_ids = sorted(row.product_id for row in products(catalog).select("product_id").head(MAX_PRODUCTS + 1))
-    if len(product_ids) > MAX_PRODUCTS:
-        raise ValueError(f"Offers can be chosen from at most {MAX_PRODUCTS} products")
-
     firsts = materialize(first_purchases(source.read(PURCHASES), catalog))
     owned = firsts.where(F.col("day") < offers_from).drop("day")
-    personal = popular = empty_table(spark, OFFERS)
-    if product_ids:
-        recommender = Recommender(owned, product_ids)
-        personal, popular = recommender.personal_offers(places), recommender.popular_offers(places)
-    target.write(personal, OFFERS)
+    recommender = Recommender(owned, catalog, places)
+    target.write(recommender.personal_offers(), OFFERS)
 
-    offers = target.read(OFFERS)
+    offers, popular = target.read(OFFERS), recommender.popular_offers()
     bought_later = firsts.where(F.col("day") >= offers_from).join(owned, "player_id", "left_semi")
     target.save(hit_rates({"personal": offers, "popular": popular}, bought_later), "offers_quality")
     return offers

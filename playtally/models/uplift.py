@@ -30,6 +30,10 @@ _RECENT_DAYS = 14
 
 # An effect seen in this many players is shrunk to half its size, so that a lone big spender proves nothing.
 _PRIOR_PLAYERS = 200
+# One in three train players is kept out of the fit. A recommendation stands only if it gains this many standard
+# errors among those.
+_CONFIRMING_ONE_IN = 3
+_CONFIRMING_ERRORS = 2.5
 
 
 def uplift_examples(
@@ -85,13 +89,16 @@ def _with_terms(rows: DataFrame) -> DataFrame:
 
 def _fit_revenue(groups: DataFrame) -> PipelineModel:
     """A ridge regression of the groups' mean revenue (`label`) on their terms, weighted by `players`."""
-    players, mean, mean_square = groups.selectExpr(
-        "sum(players)", "sum(players * label) / sum(players)", "sum(players * label * label) / sum(players)"
+    players, mean, mean_square, terms = groups.selectExpr(
+        "sum(players)",
+        "sum(players * label) / sum(players)",
+        "sum(players * label * label) / sum(players)",
+        "sum(2 * size(traits))",
     ).first()
     # Spark divides the penalty by the label's standard deviation.
     penalty = _PRIOR_PLAYERS / players * math.sqrt(max(mean_square - mean**2, 0))
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features"),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=terms),
         LinearRegression(weightCol="players", regParam=penalty, standardization=False),
     ]
     return Pipeline(stages=stages).fit(_with_terms(groups))
@@ -102,12 +109,37 @@ def fit_rules(examples: DataFrame, min_players: int = 50) -> DataFrame:
 
     One regression of revenue on traits and their interactions with the variant serves all experiments.
     Players with equal traits are alike to it, so it is fitted on their means. A variant is considered only if
-    `min_players` train players were given it; control always is, and wins ties.
+    `min_players` of them were given it. The best of several noisy estimates always looks like a gain, so control
+    stays unless other train players, whom the regression has not seen, confirm the variant.
     """
-    is_train, is_control = F.col("split") == "train", F.col("variant") == CONTROL
+    is_train = F.col("split") == "train"
+    confirms = F.pmod(F.xxhash64("player_id"), F.lit(_CONFIRMING_ONE_IN)) == 0
+    proposals = materialize(_propose(examples, is_train & ~confirms, min_players))
+    confirmed = _confirmed_variants(apply_rules(examples.where(is_train & confirms), proposals))
+    return proposals.join(confirmed, ["experiment_name", "recommended_variant"], "left").select(
+        "experiment_name",
+        "traits",
+        F.when(F.col("confirmed"), F.col("recommended_variant")).otherwise(CONTROL).alias("recommended_variant"),
+        F.when(F.col("confirmed"), F.col("uplift_eur")).otherwise(0.0).alias("uplift_eur"),
+    )
+
+
+def _confirmed_variants(targeting: DataFrame) -> DataFrame:
+    """Per experiment and recommended variant, whether it beat control among the players it is recommended for."""
+    treated, control = (
+        F.when(F.col("assigned_variant") == variant, F.col("revenue_eur"))
+        for variant in (F.col("recommended_variant"), CONTROL)
+    )
+    variance = sum(F.try_divide(F.var_samp(revenue), F.count(revenue)) for revenue in (treated, control))
+    confirmed = F.avg(treated) - F.avg(control) > _CONFIRMING_ERRORS * F.sqrt(variance)
+    return targeting.groupBy("experiment_name", "recommended_variant").agg(confirmed.alias("confirmed"))
+
+
+def _propose(examples: DataFrame, is_fitted: Column, min_players: int) -> DataFrame:
+    is_control = F.col("variant") == CONTROL
     groups = materialize(
         examples.groupBy(*ARM, "traits").agg(
-            F.count_if(is_train).alias("players"), F.avg(F.when(is_train, F.col("revenue_eur"))).alias("label")
+            F.count_if(is_fitted).alias("players"), F.avg(F.when(is_fitted, F.col("revenue_eur"))).alias("label")
         )
     )
     train = groups.where("players > 0")

@@ -13,6 +13,7 @@ from playtally.analytics.retention import first_session
 from playtally.definitions import definition_sql
 from playtally.models import anomalies, forecast, newcomers, offers, predictions, segments, uplift
 from playtally.sources.schema import GAME_EVENTS, PLAYERS, PURCHASES, SESSIONS
+from playtally.sources.scratch import materialize
 from playtally.sources.tables import DataSet, load
 from tests.support import assert_rows, at, run_sql, write_data_set
 
@@ -198,6 +199,20 @@ def test_offers_equal_counting_every_pair_even_when_few_products_remain(spark, a
         assert [score(row.product_id, basket) for row in own] == pytest.approx(best, abs=1e-6)
 
 
+def test_offers_come_from_a_catalogue_of_any_size(spark, tmp_path):
+    bought = [(1, 49_998), (1, 49_999), (2, 49_998), (3, 7), (4, 7)]
+    data_dir = write_data_set(
+        tmp_path,
+        product_catalog=[{"sku": f"{number:05}"} for number in range(50_000)],
+        purchases=[
+            {"player_id": player, "product_id": f"prod_{sku:05}", "purchase_time_utc": "2025-01-01", "price_eur": 1}
+            for player, sku in bought
+        ],
+    )
+    offered = offers.recommend_products(spark, data_dir).where("player_id = 2").orderBy("place").collect()
+    assert [(int(row.product_id[5:]), row.score) for row in offered] == [(49_999, 0.5), (7, 0), (0, 0), (1, 0), (2, 0)]
+
+
 def test_the_forecast_lists_every_test_day_of_the_countries_seen_before(spark, awkward_dir):
     actuals = """
         WITH active AS (
@@ -214,6 +229,15 @@ def test_the_forecast_lists_every_test_day_of_the_countries_seen_before(spark, a
     assert all(0 <= row.forecast_dau < np.inf for row in rows)
 
 
+def test_the_forecast_holds_for_every_fortnight_once_the_launch_is_over(spark, large_sample_dir):
+    daily = materialize(forecast.dau_by_country(*load(spark, large_sample_dir, SESSIONS, PLAYERS)))
+    actual = {(country, day): dau for country, day, dau in daily.collect()}
+    for fortnight in range(11):
+        ahead = forecast.forecast(daily, date(2025, 1, 27) + timedelta(weeks=2 * fortnight), 14).collect()
+        pairs = [(players, actual.get((country, day), 0)) for country, day, players in ahead]
+        assert sum(abs(players - dau) for players, dau in pairs) <= 0.3 * sum(dau for _, dau in pairs)
+
+
 def test_the_forecast_is_close_on_held_out_days(spark, large_sample_dir):
     days = forecast.forecast_dau(spark, large_sample_dir).toPandas()
     assert (days.groupby("country_code").day.nunique() == 14).all()
@@ -226,20 +250,23 @@ def test_the_forecast_repeats_a_weekly_pattern_and_ignores_the_future(spark):
     rows = [("DE", day, 2000 if day.weekday() >= 5 else 1000) for day in past]
     rows += [("DE", first_day, 9999), ("NEW", first_day, 5), ("GONE", past[-1], 5)]
     ahead = forecast.forecast(spark.createDataFrame(rows, "country_code string, day date, dau long"), first_day, 7)
-    assert [row.forecast_dau for row in ahead.orderBy("country_code", "day").collect()] == pytest.approx(
-        [1000] * 5 + [2000] * 2 + [0] * 7, rel=0.01
-    )
+    players = [row.forecast_dau for row in ahead.orderBy("country_code", "day").collect()]
+    assert players[:7] == pytest.approx([1000] * 5 + [2000] * 2, rel=0.01)
+    assert len(players) == 14 and all(0 < few < 0.01 for few in players[7:])
 
 
 def test_planted_accounts_are_flagged_for_the_right_reason(spark, tmp_path):
-    shared, cheat, refunder = 1, 2, 3
+    shared, cheat, refunder, bot, idler = 1, 2, 3, 4, 5
     starts = [(player, at("2025-01-01 18:00") + timedelta(days=day)) for player in range(200) for day in range(5)]
     starts += [(shared, start) for _, start in starts[:300]]
+    starts += [(bot, at("2025-01-06") + timedelta(hours=hour)) for hour in range(24 * 9)]
+    # The idler leaves one session open for three days, which proves nothing.
+    lengths = {5 * idler: 72 * 3600}
     results = [(player, outcome, 20) for player in range(200) for outcome in ("win", "loss")] + [(cheat, "win", 9000)]
     data_dir = write_data_set(
         tmp_path,
         sessions=[
-            {"session_id": n, "player_id": player, "session_start_utc": start}
+            {"session_id": n, "player_id": player, "session_start_utc": start, "duration_sec": lengths.get(n, 1800)}
             for n, (player, start) in enumerate(starts)
         ],
         game_events=[
@@ -255,7 +282,7 @@ def test_planted_accounts_are_flagged_for_the_right_reason(spark, tmp_path):
         purchases=[{"purchase_id": n, "player_id": refunder, "price_eur": -99} for n in range(8)],
     )
     flagged = anomalies.flag_unusual_accounts(spark, data_dir).where("flagged").select("player_id", "suspicion")
-    assert_rows(flagged, [(shared, "shared_login"), (cheat, "cheat"), (refunder, "refund_abuse")])
+    assert_rows(flagged, [(shared, "shared_login"), (cheat, "cheat"), (refunder, "refund_abuse"), (bot, "bot")])
 
 
 def test_every_account_with_events_gets_one_finite_score(spark, awkward_dir):
@@ -305,8 +332,9 @@ def test_uplift_covers_every_participant_and_keeps_control_without_evidence(spar
     assert_rows(targeting.select("recommended_variant", "roll_out").distinct(), [("control", False)])
 
 
-def test_uplift_that_is_only_noise_is_not_rolled_out(spark):
+def test_uplift_that_is_only_noise_keeps_control(spark):
     examples = spark.range(20_000).selectExpr(
+        "id AS player_id",
         "'exp' AS experiment_name",
         "IF(id % 2 = 0, 'control', 'a') AS variant",
         "IF(pmod(hash(id), 100) = 0, 500D, 0D) AS revenue_eur",
@@ -314,5 +342,5 @@ def test_uplift_that_is_only_noise_is_not_rolled_out(spark):
         "array(string(id % 7)) AS traits",
     )
     targeting = uplift.apply_rules(examples, uplift.fit_rules(examples))
-    assert not targeting.where("uplift_eur > 0").isEmpty()
+    assert_rows(targeting.select("recommended_variant", "uplift_eur").distinct(), [("control", 0.0)])
     assert not uplift.policy_value(targeting).first().roll_out
