@@ -26,7 +26,7 @@ from playtally.functions.columns import record
 from playtally.llm.anchors import anchored_segments
 from playtally.llm.bwt import repeated_ranges
 from playtally.llm.corpus import merged_spans, one_row_per_id, stored
-from playtally.operators.joins import lookup
+from playtally.operators.joins import lookup, sift
 from playtally.session import shuffle_partitions
 
 # A home draws at most _CROWD segments for each anchor in its _HOME_BYTES, which bounds a block at any corpus size.
@@ -51,7 +51,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     ranges = _repeated_ranges(texts, min_bytes, reach=max(1, 2 * min_bytes // 3))
     ordered = ranges.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
     spans = merged_spans(F.col("ranges"), lambda left, right: right["start"] <= left["end"])
-    marked = texts.join(stored(ordered.select("id", spans.alias("spans"))), "id", "left")
+    removals = stored(ordered.select("id", spans.alias("spans")))
+    touched, untouched = sift(texts, removals, "id")
+    marked = touched.join(removals, "id", "left").unionByName(untouched, allowMissingColumns=True)
     return marked.withColumn("spans", F.coalesce("spans", F.array())).select(
         F.col("id").alias("doc_id"),
         F.length("data").cast("long").alias("n_bytes"),
@@ -101,7 +103,8 @@ def _pieces(texts: DataFrame, length: int, reach: int) -> DataFrame:
         return record(start=span["start"], home=span["home"], data=_bytes(F.col("data"), span["start"], span["end"]))
 
     wanted = stored(listed.select("id", merged_spans(F.col("segments"), continues).alias("wanted")))
-    pieces = texts.join(wanted, "id").select("id", "copied", F.inline(F.transform("wanted", cut)))
+    touched, _ = sift(texts, wanted, "id")
+    pieces = touched.join(wanted, "id").select("id", "copied", F.inline(F.transform("wanted", cut)))
     return pieces.withColumn("digest", F.unhex(F.sha2("data", 256)))
 
 
