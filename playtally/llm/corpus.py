@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from playtally.session import default_settings
 from playtally.sources.scratch import materialize
 
+# `monotonically_increasing_id` holds the partition number above this many bits of row number.
+ROW_BITS = 33
+
 # Once a step's table is written, nothing reads the shuffle files behind it again.
 _LEAN_STORAGE = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -46,7 +49,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     `size` also bounds the broadcast by which the texts are fetched without a shuffle.
     """
     known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    # Without a first cut by hash, every partition would send `size` rows to the task that picks the lowest.
+    draw, share = F.xxhash64("doc_id"), (2 * size + 100) / max(known.count(), 1)
+    chosen = known.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, "doc_id").limit(size)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
