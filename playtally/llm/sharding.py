@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.llm.corpus import spare_name, stored
+from playtally.llm.corpus import ROW_BITS, spare_name, stored
 
 RECORD_OVERHEAD = 16
-# `monotonically_increasing_id` holds the partition number above this many bits of row number.
-_ROW_BITS = 33
 
 
 def record_size() -> Column:
@@ -46,9 +44,8 @@ def assign_shards(
 
     # Each piece ends a range or a shard, so there are fewer pieces than those together.
     pieces = _pieces(placed.select(F.col(place).alias("place"), F.col(weight).alias("size")), shards)
-    within = (F.shiftright(placed[place], _ROW_BITS) == pieces["range"]) & placed[place].between(
-        pieces["first"], pieces["last"]
-    )
+    in_range = F.shiftright(placed[place], ROW_BITS) == pieces["range"]
+    within = in_range & placed[place].between(pieces["first"], pieces["last"])
     slot = pieces["first_slot"] + placed[place] - pieces["first"]
     sharded = placed.join(F.broadcast(pieces), within).select(placed["*"], pieces["shard"], slot.alias("slot"))
     return sharded.drop(weight, place)
@@ -61,7 +58,7 @@ def write_shards(sharded: DataFrame, location: str) -> None:
 
 def _pieces(sizes: DataFrame, shards: int) -> DataFrame:
     """For each `range` and `shard` that overlap: the `first` and `last` place, and the first one's slot."""
-    sizes = sizes.withColumn("range", F.shiftright("place", _ROW_BITS))
+    sizes = sizes.withColumn("range", F.shiftright("place", ROW_BITS))
     ranges = sizes.groupBy("range").agg(F.sum("size").alias("bytes"))
     all_ranges = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier_ranges = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
