@@ -15,6 +15,7 @@ Shingles and columns are compared by 64-bit hashes; nothing else is approximate.
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import record, unit_hash
-from playtally.llm.corpus import one_row_per_id, stored
+from playtally.llm.corpus import ROW_BITS, one_row_per_id, stored
 from playtally.llm.incidence import incidence_rows
 from playtally.operators.graph import connected_components
-from playtally.operators.joins import lookup
+from playtally.operators.joins import lookup, sift
 
 _BLOCK_ROWS = 128
 _BLOCKS_PER_POSTING = 1024
@@ -68,8 +69,10 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
     Rows without an id cannot be linked and stay.
     """
     named = one_row_per_id(docs)
-    surplus = _components(_reduced_matrix(named, words, percent)).where("component_id < doc_id").select("doc_id")
-    return docs.where(F.isnull("doc_id")).unionByName(named.join(stored(surplus), "doc_id", "left_anti"))
+    linked = _components(_reduced_matrix(named, words, percent))
+    surplus = stored(linked.where("component_id < doc_id").select("doc_id"))
+    suspects, others = sift(named, surplus, "doc_id")
+    return docs.where(F.isnull("doc_id")).union(others).unionByName(suspects.join(surplus, "doc_id", "left_anti"))
 
 
 def _reduced_matrix(docs: DataFrame, words: int, percent: int) -> _Matrix:
@@ -109,9 +112,14 @@ def _anchors() -> Column:
 
 
 def _blocked(rows: DataFrame) -> DataFrame:
+    """Add `block`. Rows are numbered across partitions, so that blocks are full however many partitions there are."""
     order = (F.col("anchors")[0], "label", "id")
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return stored(ordered.withColumn("block", F.expr(f"monotonically_increasing_id() DIV {_BLOCK_ROWS}")))
+    placed = stored(ordered.withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
+    counts = dict(placed.groupBy("part").count().collect())
+    earlier = accumulate((counts.get(part, 0) for part in range(max(counts, default=0))), initial=0)
+    number = f"array({', '.join(f'{count}L' for count in earlier)})[part] + place % {2**ROW_BITS}"
+    return placed.withColumn("block", F.expr(f"({number}) DIV {_BLOCK_ROWS}")).drop("part", "place")
 
 
 def _components(matrix: _Matrix) -> DataFrame:
