@@ -7,6 +7,7 @@ from playtally.analytics.retention import active_column, enrolments, with_retent
 from playtally.functions.periods import periods_of
 from playtally.game import RETENTION_HORIZONS
 from playtally.operators.facts import activity
+from playtally.operators.joins import sift
 from playtally.sources.keyed import KeyedTable
 from playtally.sources.schema import EXPERIMENT_ASSIGNMENTS, LONG, SESSIONS, TEXT, Table
 from playtally.sources.tables import source_and_target
@@ -39,8 +40,8 @@ def stream_ab_retention(
     """Keep each variant's D1, D7 and D30 player retention current, and return the stored figures.
 
     The stream holds each player's set of active days, because a late session can move their first day and
-    with it every horizon. Each micro-batch upserts the players who changed and adds up the stored players
-    per variant, without reading any session again.
+    with it every horizon. A run's first micro-batch adds up all stored players, as assignments may have changed
+    since the last run. Later ones only add the new values of the players who changed, less their old ones.
     """
     source, target = source_and_target(spark, data_dir, output_dir)
     enrolled = enrolments(source.read(EXPERIMENT_ASSIGNMENTS))
@@ -57,10 +58,21 @@ def stream_ab_retention(
         .select("player_id", F.lit(1).alias("players"), *returned)
     )
 
-    def store(changed: DataFrame, batch: int) -> None:
+    def adjust(changed: DataFrame, batch: int) -> None:
+        (stored, _), (assigned, _) = (sift(rows, changed, "player_id") for rows in (players.read(), enrolled))
+        old = stored.join(changed, "player_id", "left_semi").withColumns({name: -F.col(name) for name in _COUNTERS})
+        figures.add(changed.unionByName(old).join(assigned, "player_id"), batch)
+        players.upsert(changed, batch)
+
+    def recount(changed: DataFrame, batch: int) -> None:
         players.upsert(changed, batch)
         by_variant = players.read().join(enrolled, "player_id").groupBy(*VARIANT_RETENTION.primary_key)
         figures.upsert(by_variant.agg(*(F.sum(name).alias(name) for name in _COUNTERS)), batch)
 
+    first_batch = figures.next_batch()
+
+    def store(changed: DataFrame, batch: int) -> None:
+        (adjust if batch > first_batch else recount)(changed, batch)
+
     run_stream(returns, store, target, VARIANT_RETENTION.name, pace)
     return with_retention_rates(figures.read(), "players")

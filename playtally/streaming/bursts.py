@@ -36,9 +36,9 @@ def stream_play_bursts(
     """Keep every player's stretches of continuous play current, and return the stored table.
 
     Events are summarised into half-hour slots as they arrive. For each player in a micro-batch, the bursts
-    from their earliest new event on are then worked out again from those slots. A burst that was already
-    under way at that moment is continued from its stored totals, so an account that never pauses does not
-    have its whole history merged again.
+    within reach of their new events are then worked out again, from the slots of just those dates. A burst that
+    was already under way is continued from its stored totals, so an account that never pauses does not have its
+    whole history merged again.
     """
     source, target = source_and_target(spark, data_dir, output_dir)
     slots, bursts = AppendedTable(target, PLAY_SLOTS), UpdatedTable(target, PLAY_BURSTS)
@@ -46,14 +46,14 @@ def stream_play_bursts(
     def store(events: DataFrame, batch: int) -> None:
         if bursts.begin(str(batch)) and not events.isEmpty():
             slots.append(play_slots(events), str(batch))
-            _redo_bursts(events, slots.read(), bursts, str(batch))
+            _redo_bursts(events, slots, bursts, str(batch))
 
     events = first_arrivals(burst_events(read_stream(source, GAME_EVENTS, pace)), "event_id")
     run_stream(events, store, target, PLAY_BURSTS.name, pace)
     return bursts.read().drop(DATE_COLUMN)
 
 
-def _redo_bursts(events: DataFrame, slots: DataFrame, bursts: UpdatedTable, batch: str) -> None:
+def _redo_bursts(events: DataFrame, slots: AppendedTable, bursts: UpdatedTable, batch: str) -> None:
     """Replace the stored bursts that `events` reopen with those that `slots`, which include the batch, now give."""
     first_day_in_reach = events.agg(F.to_date(add_seconds(F.min("event_time_utc"), -BURST_GAP_SEC))).first()[0]
     is_recent = F.col(DATE_COLUMN) >= first_day_in_reach
@@ -63,13 +63,15 @@ def _redo_bursts(events: DataFrame, slots: DataFrame, bursts: UpdatedTable, batc
     counted_in_head = within_head & (F.col(BATCH_COLUMN) != batch)
     with ExitStack() as scratch:
         players = scratch.enter_context(temporary_table(affected_players))
-        recent = lookup(slots.where(is_recent), players, "player_id", skewed_like=events)
-        unsettled = recent.where("first_at >= since").where(~counted_in_head).select(*PLAY_SLOTS.columns)
+        in_reach = slots.read(_dates_in_reach(players))
+        recent = lookup(in_reach.where(is_recent), players, "player_id", skewed_like=events)
+        unsettled = recent.where("first_at BETWEEN since AND until").where(~counted_in_head).select(*PLAY_SLOTS.columns)
         open_slots = scratch.enter_context(temporary_table(unsettled))
 
         # Session ids rise with time, so this bound lets the search for shared sessions skip older files.
         may_be_shared = F.col("session_id") >= open_slots.agg(F.min("session_id")).first()[0]
-        head_slots = lookup(slots.where(may_be_shared), players, "player_id", skewed_like=events).where(counted_in_head)
+        shared = lookup(in_reach.where(may_be_shared), players, "player_id", skewed_like=events)
+        head_slots = shared.where(counted_in_head)
 
         redone = bursts_of_slots(stack([open_slots, _heads_as_slots(players, head_slots, open_slots)]))
         changes = [redone.withColumn("removed", F.lit(False)), reopened.withColumn("removed", F.lit(True))]
@@ -79,13 +81,22 @@ def _redo_bursts(events: DataFrame, slots: DataFrame, bursts: UpdatedTable, batc
 def _affected(events: DataFrame, stored_bursts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The players with new events, and those of their stored bursts that may change.
 
-    A player's row has `since`, their earliest new event, and `head`, the burst under way at that moment, if any.
+    A player's row has `since`, their earliest new event, `head`, the burst under way at that moment, if any, and
+    `until`, the last moment that may change.
     """
-    arrivals = events.groupBy("player_id").agg(F.min("event_time_utc").alias("since"))
-    in_reach = add_seconds("burst_end", BURST_GAP_SEC) >= F.col("since")
-    reopened = stored_bursts.join(arrivals, "player_id").where(in_reach)
-    heads = reopened.where("burst_start < since").select("player_id", F.struct(*PLAY_BURSTS.columns).alias("head"))
-    return arrivals.join(heads, "player_id", "left"), reopened
+    span = F.min("event_time_utc").alias("since"), F.max("event_time_utc").alias("until")
+    arrivals = events.groupBy("player_id").agg(*span)
+    ends_in_reach = add_seconds("burst_end", BURST_GAP_SEC) >= F.col("since")
+    starts_in_reach = add_seconds("burst_start", -BURST_GAP_SEC) <= F.col("until")
+    reopened = stored_bursts.join(arrivals, "player_id").where(ends_in_reach & starts_in_reach)
+    head = F.when(F.col("burst_start") < F.col("since"), F.struct(*PLAY_BURSTS.columns))
+    reach = reopened.groupBy("player_id").agg(F.max(head).alias("head"), F.max("burst_end").alias("last_end"))
+    return arrivals.join(reach, "player_id", "left").withColumn("until", F.greatest("until", "last_end")), reopened
+
+
+def _dates_in_reach(players: DataFrame) -> list[str]:
+    dates = F.sequence(F.to_date(F.coalesce("head.burst_start", "since")), F.to_date("until"))
+    return [day.isoformat() for (day,) in players.select(F.explode(dates)).distinct().collect()]
 
 
 def _heads_as_slots(players: DataFrame, head_slots: DataFrame, open_slots: DataFrame) -> DataFrame:

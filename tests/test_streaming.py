@@ -74,6 +74,20 @@ def test_a_late_event_joins_two_bursts_across_midnight(spark, tmp_path):
     assert_rows(stream_play_bursts(spark, data_dir, out), expected)
 
 
+def test_a_late_event_reads_only_the_slots_of_its_own_date(spark, tmp_path):
+    def event(number, moment):
+        return {"event_id": number, "player_id": 1, "session_id": 5, "event_time_utc": moment}
+
+    events = [event(day, f"2025-01-0{day} 12:00") for day in (1, 2, 3)]
+    data_dir, out = write_data_set(tmp_path / "in", game_events=events), tmp_path / "out"
+    stream_play_bursts(spark, data_dir, str(out))
+    # The slots of the other dates are deliberately corrupted, so that reading them fails.
+    for part in out.glob("play_slots.parquet/utc_date=2025-01-0[13]/*/part-*"):
+        part.write_bytes(b"not Parquet")
+    add_file(tmp_path / "in", GAME_EVENTS, [event(4, "2025-01-02 12:10")])
+    assert_matches_definition(stream_play_bursts(spark, data_dir, str(out)), stream_play_bursts, data_dir)
+
+
 def test_a_burst_that_never_pauses_counts_each_session_once_as_it_grows(spark, tmp_path):
     events = [
         {
