@@ -1,7 +1,8 @@
 """Loading raw telemetry into tables that obey every declared rule, with an account of each rejected row."""
 
-from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,48 +34,47 @@ def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     source, target = source_and_target(spark, data_dir, output_dir)
     raw = source.read_all(WAREHOUSE_TABLES)
-    verdicts: dict[str, DataFrame] = {}
+    verdicts: dict[str, Future[DataFrame]] = {}
 
-    def judge(table: Table) -> None:
-        parents = {column: verdicts[name].where(_is_loaded()) for column, name in table.parents.items()}
-        verdicts[table.name] = materialize(judge_versions(raw[table.name], table, parents))
+    def judge(table: Table) -> DataFrame:
+        versions = materialize(row_versions(raw[table.name], table))
+        parents = {column: verdicts[name].result().where(_is_loaded()) for column, name in table.parents.items()}
+        return materialize(judge_versions(versions, table, parents))
 
     def load_table(table: Table) -> DataFrame:
-        loaded, rejected = apply_verdicts(raw[table.name], table, verdicts[table.name])
-        target.write(loaded, table)
-        return _account(table, raw[table.name], target.read(table), target.quarantine.save(rejected, table.name))
+        loaded, rejected = apply_verdicts(raw[table.name], table, verdicts[table.name].result())
+        writes = (lambda: target.write(loaded, table), lambda: target.quarantine.save(rejected, table.name))
+        _, quarantined = concurrently(spark, lambda write: write(), writes)
+        return _account(table, raw[table.name], target.read(table), quarantined)
 
-    for tables in _generations():
-        concurrently(spark, judge, tables)
-    return stack(concurrently(spark, load_table, WAREHOUSE_TABLES))
+    # A table waits only for the verdicts on its parents, not for their rows to be written.
+    with ThreadPoolExecutor(len(WAREHOUSE_TABLES)) as judges:
+        for table in WAREHOUSE_TABLES:
+            verdicts[table.name] = judges.submit(inheritable_thread_target(spark)(judge), table)
+        return stack(concurrently(spark, load_table, WAREHOUSE_TABLES))
 
 
-def _generations() -> Iterator[list[Table]]:
-    """The warehouse tables in groups whose parents all lie in earlier groups."""
-    waiting = list(WAREHOUSE_TABLES)
-    while waiting:
-        ready = [table for table in waiting if not any(TABLES[name] in waiting for name in table.parents.values())]
-        waiting = [table for table in waiting if table not in ready]
-        yield ready
+def row_versions(rows: DataFrame, table: Table) -> DataFrame:
+    """Per distinct row, known by a hash of its `content`: what the rules need to know of it, and its `row_count`.
 
+    All outcomes are settled on this narrow table, however wide the rows are.
+    """
+    keys = dict.fromkeys((*table.primary_key, *table.parents, *(["is_leader"] if table is TEAM_MEMBERSHIPS else [])))
+    completeness = F.when(present(*table.required), LOADED).otherwise(MISSING_REQUIRED).alias("outcome")
+    narrow = rows.select(*keys, _content(table).alias("content"), _precedence(table).alias("precedence"), completeness)
+    return narrow.groupBy(*narrow.columns).agg(F.count("*").alias("row_count"))
 
-def judge_versions(rows: DataFrame, table: Table, parents: dict[str, DataFrame]) -> DataFrame:
-    """Per distinct row, known by a hash of its `content`: its primary key, `outcome` and `row_count`.
 
-    Only keys, ranks and flags are shuffled for this, however wide the rows are.
+def judge_versions(versions: DataFrame, table: Table, parents: dict[str, DataFrame]) -> DataFrame:
+    """The primary key, `content`, `outcome` and `row_count` of all `row_versions`.
 
     Args:
         parents: For each foreign key column, the keys that its parent table loads.
     """
-    keys = dict.fromkeys((*table.primary_key, *parents, *(["is_leader"] if table is TEAM_MEMBERSHIPS else [])))
-    completeness = F.when(present(*table.required), LOADED).otherwise(MISSING_REQUIRED).alias("outcome")
-    narrow = rows.select(*keys, _content(table).alias("content"), _precedence(table).alias("precedence"), completeness)
-    judged = versions = materialize(narrow.groupBy(*narrow.columns).agg(F.count("*").alias("row_count")))
-
     rank = F.struct("precedence", "content")
     by_key = versions.where(_is_loaded()).groupBy(*table.primary_key)
     contested = by_key.agg(F.min(rank).alias("best"), F.count("*").alias("rivals")).where("rivals > 1").drop("rivals")
-    judged = _reject(lookup(judged, contested, table.primary_key, "left"), rank > F.col("best"), DUPLICATE_KEY)
+    judged = _reject(lookup(versions, contested, table.primary_key, "left"), rank > F.col("best"), DUPLICATE_KEY)
     for column, parent in parents.items():
         unknown = unknown_keys(versions, column, parent).withColumn("is_unknown", F.lit(True))
         judged = lookup(judged, unknown, column, "left", skewed_like=versions)
