@@ -27,7 +27,7 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         tasks = shuffle_partitions(rows.sparkSession)
         # Comparing hashes covers composite and null keys. A collision only salts a key that did not need it.
-        key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+        key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))
         size = min(_SAMPLE_ROWS_PER_TASK * tasks, _MAX_SAMPLE_ROWS)
         sample = bounded_sample(rows.select(key_hash.alias("key")), size, F.xxhash64(F.monotonically_increasing_id()))
         hot = [row.key for row in sample.groupBy("key").count().where(F.col("count") >= _HOT_SAMPLE_ROWS).collect()]
@@ -38,8 +38,9 @@ class HotKeys:
         """Join on the keys, salting the facts of hot keys and repeating only those keys' dimension rows."""
         if self._salts is None:
             return facts.join(dimension, self._keys, how)
+        hashable = (name for name, kind in facts.dtypes if "map<" not in kind)
         # The input partition tells identical copies apart, and a retried task sees the same one.
-        salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), self._salts))
+        salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), self._salts))
         repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
         return salted.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
 

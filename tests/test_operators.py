@@ -213,3 +213,9 @@ def test_a_level_up_counts_from_the_next_match(spark):
     reports[2]["ended_at_utc"] = "2025-01-06 00:05"
     events = prepare.match_events(prepare.running_level(frame(spark, MATCH_REPORTS, reports)))
     assert_rows(events.select("event_id", "level"), [(1, 1), (3, 1), (5, 2), (6, 2), (7, 2)])
+
+
+def test_a_hot_struct_key_is_salted_whatever_its_nullability_and_beside_a_map(spark, no_broadcast):
+    facts = spark.range(600).selectExpr("named_struct('part', id % 2) AS key", "map('a', id) AS tags")
+    dimension = spark.range(2).selectExpr("named_struct('part', nullif(id, 1)) AS key")
+    assert lookup(facts, dimension, "key").count() == 300
