@@ -37,8 +37,9 @@ class LexiconTrie:
     def distances(self, words: pa.Array) -> np.ndarray:
         """Each word's edit distance to the nearest term that forgives as many edits, or `NO_MATCH`.
 
-        A misspelling keeps the first letter. The automata of all words walk the trie together, and each leaves a
-        branch as soon as it has no live state there.
+        An edit omits, inserts or replaces a letter or swaps two neighbours, and a misspelling keeps the first
+        letter. The automata of all words walk the trie together, and each leaves a branch as soon as it has no live
+        state there.
         """
         lengths = pc.utf8_length(words).to_numpy()
         initials = pc.index_in(pc.utf8_slice_codeunits(words, 0, 1), pa.array(list(self.children), words.type))
@@ -55,25 +56,30 @@ class LexiconTrie:
         nearest = np.full(len(letters), NO_MATCH)
         accepting = np.uint32(1) << lengths.astype(np.uint32)
         start = np.tile(np.array([[2 ** (edits + 1) - 1] for edits in range(NO_MATCH)], np.uint32), len(letters))
-        pending = [(initial, self, np.arange(len(letters)), start)]
+        pending = [(initial, self, np.arange(len(letters)), start, np.zeros_like(start))]
         while pending:
-            letter, node, alive, states = pending.pop()
+            letter, node, alive, states, swaps = pending.pop()
             places = np.packbits(letters[alive] == ord(letter), axis=1, bitorder="little").view("<u4")[:, 0]
-            states = _read_letter(states, places) & (2 * accepting[alive] - 1)
+            states, swaps = _read_letter(states, swaps, places)
+            states &= 2 * accepting[alive] - 1
             for edits in range(node.term_edits + 1):
                 accepted = alive[states[edits] & accepting[alive] != 0]
                 nearest[accepted] = np.minimum(nearest[accepted], edits)
             living = states[node.most_edits] != 0
             if living.any():
-                alive, states = alive[living], states[:, living]
-                pending += [(letter, child, alive, states) for letter, child in node.children.items()]
+                alive, states, swaps = alive[living], states[:, living], swaps[:, living]
+                pending += [(letter, child, alive, states, swaps) for letter, child in node.children.items()]
         return nearest
 
 
-def _read_letter(states: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The automata's states after one more letter of a term, which their words hold at the bits of `places`."""
+def _read_letter(states: np.ndarray, swaps: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The automata's states after one more letter of a term, which their words hold at the bits of `places`.
+
+    Bit i of `swaps[e]` says that the path's last letter came one place early, so that the word's letter i is owed.
+    """
     after = (states & places) << 1
     for edits in range(1, NO_MATCH):
         omitted, replaced, inserted = states[edits - 1], states[edits - 1] << 1, after[edits - 1] << 1
-        after[edits] |= omitted | replaced | inserted
-    return after
+        swapped = (swaps[edits - 1] & places) << 2
+        after[edits] |= omitted | replaced | inserted | swapped
+    return after, states & (places >> 1)

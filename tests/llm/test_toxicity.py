@@ -14,11 +14,13 @@ INSULTS = ("snorkwit", "vurtzlewump", "zurx")
 
 
 def edit_distance(one: str, other: str) -> int:
-    row = list(range(len(other) + 1))
+    above = row = list(range(len(other) + 1))
     for number, letter in enumerate(one, 1):
-        above, row = row, [number]
+        two_above, above, row = above, row, [number]
         for at, theirs in enumerate(other):
             row.append(min(row[at] + 1, above[at + 1] + 1, above[at] + (letter != theirs)))
+            if number > 1 and at and (one[number - 2], letter) == (theirs, other[at - 1]):
+                row[-1] = min(row[-1], two_above[at - 1] + 1)
     return row[-1]
 
 
@@ -29,12 +31,14 @@ def test_the_automata_find_what_pairwise_distances_do(terms, words):
         distances = ((edit_distance(word, term), term) for term in terms if term[0] == word[0])
         return min((edits for edits, term in distances if edits <= (len(term) > 4) + (len(term) > 8)), default=NO_MATCH)
 
-    words = [*words, *(f"{term[:-2]}za" for term in terms), "a" * 31, "a" * 90]
+    swapped = [term[:at] + term[at : at + 2][::-1] + term[at + 2 :] for term in terms for at in (1, 4)]
+    words = [*words, *swapped, *(f"{term[:-2]}za" for term in terms + swapped), "a" * 31, "a" * 90]
     assert LexiconTrie(terms).distances(pa.array(words, pa.string())).tolist() == list(map(nearest, words))
 
 
 def test_misspelled_abuse_counts_and_quotation_does_not(spark):
     abusive = ["You SNORKWIT!", "you sn0rkw1t", "you snorkwt", "you v*rtzlewmp", f"{LONG_TEXT} {'you zurx ' * 6}"]
+    abusive += ["you snrokwit", "you vrutzlewupm"]
     harmless = ['She wrote “you snorkwit” there', "the word snorkwit is rude", "you zurk", "snorkwitless"]
     docs = documents(spark, [*enumerate(abusive + harmless), *ODD_ROWS])
     kept = ToxicityModel(INSULTS).drop_toxic(docs)
