@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from playtally.functions.columns import unit_hash
 from playtally.llm.corpus import stored
 from playtally.llm.domains import document_key, train_classifier
+from playtally.operators.joins import lookup
 
 _log = logging.getLogger(__name__)
 _STEPS_BETWEEN_WRITES = 12
@@ -39,7 +40,8 @@ class Mixture:
     def apply(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """Each row of the fitted `docs`, with all its columns unchanged, as often as it was drawn."""
         drawn = self.draw(seed).where("copies > 0").select("document", "copies")
-        chosen = docs.select(document_key().alias("document"), F.struct("*").alias("row")).join(drawn, "document")
+        keyed = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
+        chosen = lookup(keyed, drawn, "document")
         return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
