@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from playtally.analytics import queries as analytics_queries
 from playtally.analytics import ranges
-from playtally.models import anomalies, forecast, offers, predictions, segments, uplift
+from playtally.models import anomalies, forecast, offers, predictions, segments, triage, uplift
 from playtally.plans import build, dumps, erasure, export, full_report, incremental, ingest, publish, refresh, warehouse
 from playtally.quality import queries as quality_queries
 from playtally.streaming import audience, bursts, events, revenue
@@ -17,7 +17,7 @@ _MODULES = (
     quality_queries,
     *(warehouse, build, ingest, export, publish, full_report, incremental, refresh),
     *(audience, revenue, events, bursts),
-    *(predictions, segments, offers, forecast, anomalies, uplift),
+    *(predictions, segments, offers, forecast, anomalies, triage, uplift),
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

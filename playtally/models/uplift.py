@@ -15,9 +15,19 @@ from playtally.game import SEED
 from playtally.operators.facts import player_days, player_purchases
 from playtally.operators.frames import stack
 from playtally.operators.joins import lookup
-from playtally.sources.schema import DOUBLE, EXPERIMENT_ASSIGNMENTS, PLAYERS, PURCHASES, SESSIONS, TEXT, Table
+from playtally.sources.schema import (
+    DOUBLE,
+    EXPERIMENT_ASSIGNMENTS,
+    OFFER_ASSIGNMENTS,
+    PLAYERS,
+    PURCHASES,
+    SESSIONS,
+    TEXT,
+    WEBSHOP_PURCHASES,
+    Table,
+)
 from playtally.sources.scratch import materialize
-from playtally.sources.tables import empty_table, source_and_target
+from playtally.sources.tables import DataSet, empty_table, source_and_target
 
 # The saved model.
 RULES = Table(
@@ -37,13 +47,22 @@ _CONFIRMING_ERRORS = 2.5
 
 
 def uplift_examples(
-    assignments: DataFrame, players: DataFrame, sessions: DataFrame, purchases: DataFrame, seed: int = SEED
+    assignments: DataFrame,
+    players: DataFrame,
+    sessions: DataFrame,
+    purchases: DataFrame,
+    seed: int = SEED,
+    *,
+    sales: DataFrame | None = None,
 ) -> DataFrame:
     """Per experiment and participant: `variant`, `revenue_eur` since assignment, `split`, and their `traits`.
 
     Traits use only the profile and the days before the assignment, which no variant can have influenced.
+
+    Args:
+        sales: The purchases that count as revenue, if the experiment concerns another shop than the game's own.
     """
-    outcomes = materialize(participant_revenue(purchases, assignments))
+    outcomes = materialize(participant_revenue(purchases if sales is None else sales, assignments))
     spend = player_purchases(purchases).groupBy("player_id", F.to_date("purchase_time_utc").alias("day"))
     days = stack([player_days(sessions).withColumn("played", F.lit(1)), spend.agg(F.sum("price_eur").alias("spent"))])
     before = (
@@ -61,6 +80,9 @@ def uplift_examples(
         "channel": F.col("acquisition_channel"),
         "activity": _magnitude("recent_days", base=3),
         "spend": _magnitude("earlier_eur", base=10),
+        # These pool the bands above, each of which may hold too few players to show an effect.
+        "active": F.zeroifnull("recent_days") > 0,
+        "payer": F.zeroifnull("earlier_eur") > 0,
     }
     return (
         outcomes.join(before, ["experiment_name", "player_id"], "left")
@@ -205,7 +227,19 @@ def policy_value(targeting: DataFrame) -> DataFrame:
 def variant_uplift_targeting(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the variant expected to earn most from each player, and whether held-out players bear that out."""
     source, target = source_and_target(spark, data_dir, output_dir)
-    examples = materialize(uplift_examples(*map(source.read, (EXPERIMENT_ASSIGNMENTS, PLAYERS, SESSIONS, PURCHASES))))
+    return _target(uplift_examples(*map(source.read, (EXPERIMENT_ASSIGNMENTS, PLAYERS, SESSIONS, PURCHASES))), target)
+
+
+def target_mailed_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the mailed offer, or none, that is expected to earn most from each player in the web shop."""
+    source, target = source_and_target(spark, data_dir, output_dir)
+    tables = map(source.read, (OFFER_ASSIGNMENTS, PLAYERS, SESSIONS, PURCHASES))
+    return _target(uplift_examples(*tables, sales=source.read(WEBSHOP_PURCHASES)), target)
+
+
+def _target(examples: DataFrame, target: DataSet) -> DataFrame:
+    """Fit and save the rules, their held-out value and every player's recommendation."""
+    examples = materialize(examples)
     target.write(fit_rules(examples), RULES)
     targeting = apply_rules(examples, target.read(RULES)).drop("traits")
     verdicts = target.save(policy_value(targeting), "uplift_quality").select("experiment_name", "roll_out")

@@ -217,7 +217,41 @@ STORE_RECEIPTS = Table(
 
 LANDING_LINES = Table("landing_lines", {"line_id": LONG, "feed": TEXT, "file_name": TEXT, "line_text": TEXT})
 
+# Events of the ranked servers, each with the details of its session.
+RANKED_EVENTS = Table(
+    "ranked_events",
+    {
+        **GAME_EVENTS.columns,
+        "session_start_utc": TIME,
+        "duration_sec": LONG,
+        "client_version": TEXT,
+        "country_code": TEXT,
+        "platform": TEXT,
+        "entry_point": TEXT,
+    },
+)
+
+ACCOUNT_REVIEWS = Table(
+    "account_reviews", {"review_id": LONG, "player_id": LONG, "reviewed_at_utc": TIME, "verdict": TEXT}
+)
+
+OFFER_ASSIGNMENTS = Table("offer_assignments", EXPERIMENT_ASSIGNMENTS.columns)
+
+WEBSHOP_PURCHASES = Table(
+    "webshop_purchases",
+    {
+        "purchase_id": LONG,
+        "player_id": LONG,
+        "purchase_time_utc": TIME,
+        "product_id": TEXT,
+        "price_eur": LONG,
+        "received_at": TIME,
+    },
+)
+
 # The tables with declared rules, parents before their children.
 WAREHOUSE_TABLES = (PLAYERS, TEAMS, TEAM_MEMBERSHIPS, SESSIONS, GAME_EVENTS, PURCHASES, EXPERIMENT_ASSIGNMENTS)
 FEED_TABLES = (PRODUCT_CATALOG, SESSION_REPORTS, MATCH_REPORTS, STORE_RECEIPTS, LANDING_LINES)
 TABLES = {table.name: table for table in WAREHOUSE_TABLES + FEED_TABLES}
+# The tables of the services beside the game, which only the jobs for those services read.
+SERVICE_TABLES = (RANKED_EVENTS, ACCOUNT_REVIEWS, OFFER_ASSIGNMENTS, WEBSHOP_PURCHASES)

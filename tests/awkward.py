@@ -12,7 +12,7 @@ import random
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from playtally.sources.schema import GAME_EVENTS, PURCHASES, SESSIONS, TEAM_MEMBERSHIPS, Table
+from playtally.sources.schema import GAME_EVENTS, PURCHASES, SESSIONS, TEAM_MEMBERSHIPS, WEBSHOP_PURCHASES, Table
 from tests.support import at
 
 HOT_PLAYER = 1
@@ -170,6 +170,17 @@ class _Generator(random.Random):
             "assigned_at_utc": self.time(),
         }
 
+    def ranked_event(self, number: int) -> dict:
+        details = {"session_start_utc": self.time(), "country_code": self.choice(_COUNTRIES), "platform": "iOS"}
+        return self.event(number) | self.holed(details)
+
+    def review(self, number: int) -> dict:
+        verdict = self.choice(["clean", "clean", "bot", "cheat", "unheard of", None])
+        return {"review_id": number, "player_id": self.player(), "reviewed_at_utc": self.time(), "verdict": verdict}
+
+    def web_purchase(self, number: int) -> dict:
+        return {name: value for name, value in self.purchase(number).items() if name in WEBSHOP_PURCHASES.columns}
+
     def session_report(self, number: int) -> dict:
         row = {"player_id": self.player(), "local_start": self.time(), "duration_sec": self.choice(_LENGTHS)}
         return {"session_id": number, "time_zone": self.choice(_ZONES), "build_number": "007", **self.holed(row)}
@@ -246,7 +257,7 @@ class _Generator(random.Random):
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
-    """The rows of all twelve tables."""
+    """The rows of all tables."""
     make = _Generator(seed)
     players = [make.profile(number) for number in range(1, 31)]
     players[0] |= {"created_at_utc": at("2024-12-31"), "time_zone": "UTC-8"}
@@ -263,4 +274,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "match_reports": make.with_copies(make.match_report, 120),
         "store_receipts": make.with_copies(make.receipt, 60),
         "landing_lines": [make.line(number) for number in range(1, 601)],
+        "ranked_events": make.with_copies(make.ranked_event, 500),
+        "account_reviews": make.with_copies(make.review, 60),
+        "offer_assignments": make.with_copies(make.assignment, 60),
+        "webshop_purchases": make.with_copies(make.web_purchase, 100),
     }

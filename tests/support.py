@@ -16,10 +16,11 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.definitions import definition_sql
-from playtally.sources.schema import DOUBLE, LONG, TABLES, TEXT, TIME, Table
+from playtally.sources.schema import DOUBLE, LONG, SERVICE_TABLES, TABLES, TEXT, TIME, Table
 
 _ARROW_TYPES = {LONG: pa.int64(), DOUBLE: pa.float64(), TEXT: pa.string(), TIME: pa.timestamp("us")}
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+_ALL_TABLES = (*TABLES.values(), *SERVICE_TABLES)
 
 at = datetime.fromisoformat
 
@@ -52,8 +53,8 @@ def add_file(folder: Path, table: Table, rows: Iterable[Mapping]) -> None:
 
 def write_data_set(folder: Path, **rows: Iterable[Mapping]) -> str:
     """Write all telemetry tables, empty unless rows are given under their name, and return the location."""
-    for name, table in TABLES.items():
-        add_file(folder, table, rows.pop(name, []))
+    for table in _ALL_TABLES:
+        add_file(folder, table, rows.pop(table.name, []))
     assert not rows, f"unknown tables: {list(rows)}"
     return str(folder)
 
@@ -61,9 +62,9 @@ def write_data_set(folder: Path, **rows: Iterable[Mapping]) -> str:
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on every table of the data set."""
     connection = duckdb.connect()
-    for name in TABLES:
-        location = Path(data_dir) / f"{name}.parquet"
-        connection.read_parquet(str(location / "*.parquet" if location.is_dir() else location)).create_view(name)
+    for table in _ALL_TABLES:
+        location = Path(data_dir) / f"{table.name}.parquet"
+        connection.read_parquet(str(location / "*.parquet" if location.is_dir() else location)).create_view(table.name)
     return connection
 
 

@@ -332,6 +332,18 @@ def test_uplift_covers_every_participant_and_keeps_control_without_evidence(spar
     assert_rows(targeting.select("recommended_variant", "roll_out").distinct(), [("control", False)])
 
 
+def test_targeted_offers_earn_more_from_held_out_players_than_any_one_offer_for_all(spark, large_sample_dir, tmp_path):
+    targeting = uplift.target_mailed_offers(spark, large_sample_dir, str(tmp_path))
+    in_web_shop = definition_sql(ab_revenue_comparison).replace("FROM purchases", "FROM webshop_purchases")
+    expected = run_sql(large_sample_dir, in_web_shop.replace("experiment_assignments", "offer_assignments"))
+    arms = targeting.groupBy("experiment_name", "assigned_variant").agg(F.count("*"), F.avg("revenue_eur"))
+    assert_rows(arms, [(*row[:3], row[4]) for row in expected])
+
+    untargeted = targeting.where("split = 'test'").toPandas().groupby("assigned_variant").revenue_eur.mean()
+    value = spark.read.parquet(f"{tmp_path}/uplift_quality.parquet").first()
+    assert value.roll_out and value.control_eur + value.gain_eur > untargeted.max() + value.gain_error_eur
+
+
 def test_uplift_that_is_only_noise_keeps_control(spark):
     examples = spark.range(20_000).selectExpr(
         "id AS player_id",
