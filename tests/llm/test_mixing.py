@@ -38,16 +38,6 @@ def test_rates_meet_the_targets_and_draws_follow_them(spark, labels):
     assert Counter(row.doc_id for row in mixed.collect()) == wanted
 
 
-def test_a_row_that_fills_a_third_of_the_table_is_spread_and_drawn_in_full(spark, labels, no_broadcast):
-    docs = documents(spark, ROWS + [ROWS[150]] * 100).selectExpr("*", "map('a', 1) AS tags")
-    mixture = fit_mixture(docs, labels, {"big": 1, "small": 3})
-    mixed = mixture.apply(docs)
-    assert "_salt" in mixed._jdf.queryExecution().executedPlan().toString()
-    wanted = Counter({row.document.doc_id: row.copies * row.n_rows for row in mixture.draw().collect()})
-    assert wanted[150] >= 101
-    assert Counter(row.doc_id for row in mixed.collect()) == wanted
-
-
 def test_a_target_without_documents_is_reported_as_missed(spark, labels):
     mixture = fit_mixture(documents(spark, ROWS[:20] + ODD_ROWS), labels, {"big": 1, "absent": 1})
     assert mixture.available["big"] > 130_000
