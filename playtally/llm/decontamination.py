@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from math import ceil
 
 import ahocorasick
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from playtally.llm.corpus import lower_ascii, spare_name, stored, valid_text
+from playtally.operators.frames import stack
+from playtally.operators.joins import lookup, sift
 
 # A word is a run of ASCII letters and digits and of any characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -37,23 +41,24 @@ def find_contamination(
     text.
 
     Null and empty texts and items have no words, and an item without an id hits without being listed. Each row is
-    scanned whole and on its own, without a shuffle, so repeated rows stay and an empty table gives no rows; an
-    empty benchmark hits nothing. Columns with the names of the added ones are replaced.
+    scanned whole and on its own, so repeated rows stay and an empty table gives no rows; an empty benchmark hits
+    nothing. Columns with the names of the added ones are replaced.
 
     Args:
         fields: The benchmark's text columns, such as question and answer. No window spans two of them.
-        max_windows: How many windows one automaton holds, at about 3 KB each in every task. This bounds what is
-            broadcast. A larger benchmark is dealt over several automata, each of which costs a pass.
+        max_windows: How many windows one automaton holds, at about 3 KB each in every worker. This bounds what is
+            broadcast. One automaton needs one scan and no shuffle. A larger benchmark is dealt over several, each
+            of which costs a scan and stores only its hits.
     """
     if window < 1:
         raise ValueError("window must be positive")
     windows = stored(_windows(benchmark, window, fields))
     passes = max(1, ceil(windows.count() / max_windows))
+    share = F.pmod(F.xxhash64("words", "item"), F.lit(passes))
+    *earlier, last = (windows.where(share == number) for number in range(passes))
     findings = spare_name(docs, "findings")
-    scanned = docs.withColumn(findings, F.lit(None).cast(from_arrow_type(_FINDINGS)))
-    for number in range(passes):
-        share = windows.where(F.pmod(F.xxhash64("words", "item"), F.lit(passes)) == number)
-        scanned = (stored(scanned) if number else scanned).withColumn(findings, _scan(share, F.col(findings)))
+    rows = _with_earlier_findings(docs.select(F.struct("*").alias("row")), earlier)
+    scanned = rows.select("row.*", _scan(last, F.col("earlier")).alias(findings))
     return scanned.withColumns({field.name: F.col(findings)[field.name] for field in _FINDINGS}).drop(findings)
 
 
@@ -74,23 +79,48 @@ def _windows(benchmark: DataFrame, window: int, fields: Sequence[str]) -> DataFr
     return split.where(F.size("words") > 0).select(F.explode(joined).alias("words"), "item").distinct()
 
 
-def _scan(windows: DataFrame, earlier: Column) -> Column:
-    """The findings of one automaton over `windows`, merged with the `earlier` ones."""
-    listed = windows.groupBy("words").agg(F.collect_list("item")).collect()
-    patterns = windows.sparkSession.sparkContext.broadcast([tuple(row) for row in listed])
+def _with_earlier_findings(rows: DataFrame, shares: Sequence[DataFrame]) -> DataFrame:
+    """Add `earlier`, the findings of an automaton for each share of the windows. Clean texts are rarely shuffled."""
+    nothing = F.lit(None).cast(from_arrow_type(pa.list_(_FINDINGS)))
+    if not shares:
+        return rows.withColumn("earlier", nothing)
+    keyed = rows.withColumn("digest", F.sha2(valid_text("row.text"), 256))
+    scans = (keyed.select("digest", _scan(share, nothing).alias("found")) for share in shares)
+    hits = stack([stored(scan.where("found.n_hit > 0").dropDuplicates(["digest"])) for scan in scans])
+    known = stored(hits.groupBy("digest").agg(F.collect_list("found").alias("earlier")))
+    suspects, clean = sift(keyed, known, "digest")
+    return lookup(suspects, known, "digest", "left").unionByName(clean.withColumn("earlier", nothing))
 
-    @F.arrow_udf(from_arrow_type(_FINDINGS))
-    def scan_for_benchmark(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+
+@dataclass
+class _Patterns:
+    """Windows and their items. A worker keeps a broadcast from task to task, and so builds its automaton only once."""
+
+    items_by_window: dict[str, list[str]]
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
-        for joined, items in patterns.value:
+        for joined, items in self.items_by_window.items():
             words = joined.encode().split()
             automaton.add_word(_spaced(words), (len(words), items))
         automaton.make_automaton()
+        return automaton
+
+
+def _scan(windows: DataFrame, earlier: Column) -> Column:
+    """The findings in `row.text` of one automaton over `windows`, merged with the list of `earlier` ones."""
+    listed = windows.groupBy("words").agg(F.collect_list("item")).collect()
+    patterns = windows.sparkSession.sparkContext.broadcast(_Patterns(dict(listed)))
+
+    @F.arrow_udf(from_arrow_type(_FINDINGS))
+    def scan_for_benchmark(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        automaton = patterns.value.automaton
         for texts, known in batches:
             rows = zip(texts, known.to_pylist())
             yield pa.array([_findings(automaton, text.as_buffer().to_pybytes(), old) for text, old in rows], _FINDINGS)
 
-    return scan_for_benchmark(valid_text("text"), earlier)
+    return scan_for_benchmark(valid_text("row.text"), earlier)
 
 
 def _spaced(words: list[bytes]) -> str:
@@ -98,10 +128,10 @@ def _spaced(words: list[bytes]) -> str:
     return f" {b' '.join(words).decode('latin-1')} "
 
 
-def _findings(automaton: ahocorasick.Automaton, text: bytes, earlier: dict | None) -> tuple:
+def _findings(automaton: ahocorasick.Automaton, text: bytes, earlier: list[dict] | None) -> tuple:
     words = text.translate(_NORMAL_BYTES).split()
-    items = set(earlier["items"]) if earlier else set()
-    hits = [(span["first_word"], span["end_word"]) for span in earlier["spans"]] if earlier else []
+    items = {item for found in earlier or () for item in found["items"]}
+    hits = [(span["first_word"], span["end_word"]) for found in earlier or () for span in found["spans"]]
 
     normal, position, words_read = _spaced(words), 0, 0
     for last, (length, owners) in automaton.iter(normal) if len(automaton) else ():

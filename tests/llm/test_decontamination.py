@@ -3,6 +3,8 @@ import re
 import pyarrow as pa
 import pytest
 
+from playtally.llm import decontamination
+from playtally.llm.corpus import stored
 from playtally.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, documents, prose, table
 from tests.support import assert_rows
@@ -55,6 +57,28 @@ def test_clean_rows_stay_unchanged(spark, benchmark):
     assert_rows(kept, [(doc_id, "theirs") for doc_id, text in ROWS if not brute_force(text)[1]])
 
 
+def test_several_automata_store_no_text_and_need_no_broadcast_join(spark, benchmark, no_broadcast, monkeypatch):
+    written = set()
+
+    def watched(rows):
+        written.update(rows.columns)
+        return stored(rows)
+
+    monkeypatch.setattr(decontamination, "stored", watched)
+    rows = ROWS + [ROWS[2]] * 300
+    found = find_contamination(documents(spark, rows), benchmark, max_windows=6)
+    expected = {text: brute_force(text) for _, text in ROWS}
+    assert_rows(found.select("doc_id", "n_words", "n_hit", "items"), [(key, *expected[text]) for key, text in rows])
+    assert written == {"words", "item", "digest", "found", "earlier"}
+
+
+def test_one_automaton_scans_once_and_reads_only_the_columns_asked_for(spark, benchmark):
+    found = find_contamination(stored(documents(spark, ROWS[:3])), benchmark).select("doc_id", "n_words", "n_hit")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+
+
 def test_questions_and_answers_are_sought_separately(spark):
     items = table(spark, [("q1", "Which one?", "The red")], item_id=pa.string(), ask=pa.string(), answer=pa.string())
     found = find_contamination(documents(spark, [(1, "the red"), (2, "one the")]), items, 2, ("ask", "answer"))
