@@ -7,6 +7,7 @@ r * t * p[d] tokens to domain d. The rates minimise the squared distance between
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from playtally.functions.columns import unit_hash
 from playtally.llm.corpus import stored
 from playtally.llm.domains import document_key, train_classifier
+from playtally.operators.joins import HotKeys
 
 _log = logging.getLogger(__name__)
 _STEPS_BETWEEN_WRITES = 12
@@ -37,9 +39,13 @@ class Mixture:
         return self.rates.withColumn("copies", F.floor(F.col("rate") + unit_hash(F.lit(seed), "document")))
 
     def apply(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """Each row of the fitted `docs`, with all its columns unchanged, as often as it was drawn."""
+        """Each row of the fitted `docs`, with all its columns unchanged, as often as it was drawn.
+
+        A row that `docs` repeats very often is spread over many tasks.
+        """
         drawn = self.draw(seed).where("copies > 0").select("document", "copies")
-        chosen = docs.select(document_key().alias("document"), F.struct("*").alias("row")).join(drawn, "document")
+        rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
+        chosen = HotKeys(rows, ["document"]).join(rows, drawn)
         return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
@@ -50,6 +56,7 @@ def fit_mixture(
     *,
     labelled_docs: DataFrame | None = None,
     budget: float = 1.0,
+    max_rate: float = inf,
     max_examples: int = 20_000,
     tolerance: float = 0.001,
     max_steps: int = 200,
@@ -65,11 +72,14 @@ def fit_mixture(
         targets: The weight of each domain. Weights need not sum to 1.
         labelled_docs: Where the texts of the labelled documents are, if not in `docs`.
         budget: The tokens to draw, as a multiple of those in `docs`.
+        max_rate: How often a document may be repeated at most, so that a scarce domain is not learned by heart.
         max_examples: The classifier is fitted on a sample of at most this many labelled documents.
         tolerance: Stop once every domain is within this share of the budget from its target, or at a standstill.
     """
     if budget <= 0 or not targets or min(targets.values()) < 0 or not sum(targets.values()):
         raise ValueError("The budget and some target must be positive, and no target may be negative")
+    if max_rate < budget:
+        raise ValueError("No rates up to max_rate can fill the budget")
     domains = tuple(targets)
     classifier = train_classifier(docs if labelled_docs is None else labelled_docs, labels, domains, max_examples)
     rates = stored(classifier.memberships(docs).withColumn("rate", F.signum("n_tokens") * budget))
@@ -81,7 +91,7 @@ def fit_mixture(
     for step in range(1, max_steps + 1):
         if _distance(expected, wanted) <= allowed:
             break
-        rates = rates.withColumn("rate", _descend(expected, wanted, available))
+        rates = rates.withColumn("rate", _descend(expected, wanted, available, max_rate))
         if step % _STEPS_BETWEEN_WRITES == 0:
             rates = stored(rates)
         before, expected = expected, _domain_tokens(rates, len(domains))
@@ -98,15 +108,15 @@ def _domain_tokens(rates: DataFrame, domains: int) -> list[float]:
     return list(rates.agg(*totals).first())
 
 
-def _descend(expected: list[float], wanted: list[float], available: list[float]) -> Column:
-    """The rate after one gradient step and the projection onto non-negative values.
+def _descend(expected: list[float], wanted: list[float], available: list[float], max_rate: float) -> Column:
+    """The rate after one gradient step and the projection onto the values from 0 to `max_rate`.
 
     Each domain's squared error is divided by its available tokens, and each document's gradient by its own. As
     posteriors sum to 1, the curvature is then at most 1, so a step of length 1 always lowers the error.
     """
     errors = [(have - want) / stock if stock else 0.0 for have, want, stock in zip(expected, wanted, available)]
     gradient = sum(F.col("posteriors")[number] * error for number, error in enumerate(errors))
-    return F.greatest(F.col("rate") - gradient, F.lit(0.0)) * F.signum("n_tokens")
+    return F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(max_rate)) * F.signum("n_tokens")
 
 
 def _distance(ones: list[float], others: list[float]) -> float:

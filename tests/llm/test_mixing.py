@@ -44,5 +44,23 @@ def test_a_target_without_documents_is_reported_as_missed(spark, labels):
     assert mixture.expected == pytest.approx({"big": mixture.wanted["big"], "absent": 0})
 
 
+def test_a_scarce_domain_is_repeated_no_more_than_allowed(spark, labels):
+    mixture = fit_mixture(documents(spark, ROWS[:170]), labels, {"big": 1, "small": 1}, max_rate=2)
+    assert max(row.rate for row in mixture.rates.collect()) == 2
+    assert mixture.expected["small"] == pytest.approx(2 * mixture.available["small"], rel=0.02)
+    assert mixture.expected["big"] == pytest.approx(mixture.wanted["big"], rel=0.02)
+    with pytest.raises(ValueError):
+        fit_mixture(documents(spark, ROWS), labels, {"big": 1}, budget=3, max_rate=2)
+
+
+def test_a_heavily_repeated_row_is_salted_and_keeps_every_copy(spark, labels, no_broadcast):
+    docs = documents(spark, ROWS + [(None, ROWS[150][1])] * 100)
+    mixture = fit_mixture(docs, labels, {"big": 1, "small": 3, "unwanted": 0})
+    mixed = mixture.apply(docs)
+    assert "_salt" in mixed._jdf.queryExecution().optimizedPlan().toString()
+    wanted = Counter({row.document.doc_id: row.copies * row.n_rows for row in mixture.draw().collect()})
+    assert wanted[None] >= 100 and Counter(row.doc_id for row in mixed.collect()) == wanted
+
+
 def test_an_empty_table_gives_no_rates(spark, labels):
     assert fit_mixture(documents(spark, []), labels, {"big": 1}).draw().isEmpty()
