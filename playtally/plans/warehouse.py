@@ -38,8 +38,9 @@ def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     def judge(table: Table) -> DataFrame:
         versions = materialize(row_versions(raw[table.name], table))
+        contested = materialize(contested_keys(versions, table))
         parents = {column: verdicts[name].result().where(_is_loaded()) for column, name in table.parents.items()}
-        return materialize(judge_versions(versions, table, parents))
+        return materialize(judge_versions(versions, contested, table, parents))
 
     def load_table(table: Table) -> DataFrame:
         loaded, rejected = apply_verdicts(raw[table.name], table, verdicts[table.name].result())
@@ -65,16 +66,20 @@ def row_versions(rows: DataFrame, table: Table) -> DataFrame:
     return narrow.groupBy(*narrow.columns).agg(F.count("*").alias("row_count"))
 
 
-def judge_versions(versions: DataFrame, table: Table, parents: dict[str, DataFrame]) -> DataFrame:
+def contested_keys(versions: DataFrame, table: Table) -> DataFrame:
+    """The primary keys that several complete `row_versions` claim, each with the rank of the `best` of them."""
+    by_key = versions.where(_is_loaded()).groupBy(*table.primary_key)
+    return by_key.agg(F.min(_rank()).alias("best"), F.count("*").alias("rivals")).where("rivals > 1").drop("rivals")
+
+
+def judge_versions(versions: DataFrame, contested: DataFrame, table: Table, parents: dict[str, DataFrame]) -> DataFrame:
     """The primary key, `content`, `outcome` and `row_count` of all `row_versions`.
 
     Args:
+        contested: Their `contested_keys`, which can be found while the parents are still being judged.
         parents: For each foreign key column, the keys that its parent table loads.
     """
-    rank = F.struct("precedence", "content")
-    by_key = versions.where(_is_loaded()).groupBy(*table.primary_key)
-    contested = by_key.agg(F.min(rank).alias("best"), F.count("*").alias("rivals")).where("rivals > 1").drop("rivals")
-    judged = _reject(lookup(versions, contested, table.primary_key, "left"), rank > F.col("best"), DUPLICATE_KEY)
+    judged = _reject(lookup(versions, contested, table.primary_key, "left"), _rank() > F.col("best"), DUPLICATE_KEY)
     for column, parent in parents.items():
         unknown = unknown_keys(versions, column, parent).withColumn("is_unknown", F.lit(True))
         judged = lookup(judged, unknown, column, "left", skewed_like=versions)
@@ -109,6 +114,10 @@ def _is_loaded() -> Column:
     return F.col("outcome") == LOADED
 
 
+def _rank() -> Column:
+    return F.struct("precedence", "content")
+
+
 def _content(table: Table) -> Column:
     """128 bits of hash, which tell apart even trillions of rows."""
     return record(high=fingerprint(table.columns), low=fingerprint(table.columns, seed=1))
