@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from playtally.functions.columns import record
 from playtally.llm.corpus import lower_ascii, valid_text
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_FITTING = pa.struct({"name": pa.string(), "verdict": pa.string()})
 _HITS = pa.struct(
     {"strict_hits": pa.int32(), "soft_terms": pa.int32(), "soft_weight": pa.float64(), "terms": pa.list_(pa.string())}
 )
@@ -22,7 +22,7 @@ _HITS = pa.struct(
 
 @dataclass(frozen=True)
 class Rule:
-    """Allows or blocks a host and its subdomains, for the paths that start with `path`."""
+    """Allows or blocks a host and its subdomains, in any ASCII case, for the paths that start with `path`."""
 
     verdict: str
     host: str
@@ -32,6 +32,11 @@ class Rule:
         if self.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"A verdict is {ALLOW} or {BLOCK}, not {self.verdict!r}")
 
+    @property
+    def name(self) -> str:
+        """Host and path as one string, whose length is the rule's precedence."""
+        return self.host + self.path
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -65,6 +70,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabul
     A null or empty address, or one without `://`, has an empty host and path. Each row is judged whole and on its
     own, without a shuffle, so repeated rows stay and an empty table gives no rows. Columns with the names of the
     added ones are replaced.
+
+    Rules are looked up by host, so a long blocklist costs an address no more than a short one.
     """
     url = valid_text("url")
     host, path = lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)), F.regexp_extract(url, _HOST_AND_PATH, 2)
@@ -78,15 +85,23 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabul
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
-    dotted_host, path = F.concat(F.lit("."), "host"), F.col("path")
-    fitting = (
-        F.when(
-            dotted_host.endswith(f".{rule.host}") & path.startswith(rule.path),
-            record(name=rule.host + rule.path, verdict=rule.verdict),
-        )
-        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    )
-    return F.coalesce(*fitting, F.lit(None).cast("struct<name string, verdict string>"))
+    """The `name` and `verdict` of the rule that decides on `host` and `path`; null if none fits."""
+    by_host: dict[str, list[tuple[int, Rule]]] = {}
+    for rank, rule in enumerate(sorted(rules, key=lambda rule: -len(rule.name))):
+        by_host.setdefault(rule.host.encode().lower().decode(), []).append((rank, rule))
+    most_labels = max((host.count(".") + 1 for host in by_host), default=1)
+
+    def decide(host: str, path: str) -> tuple[str, str] | None:
+        labels = host.split(".")[-most_labels:]
+        listed = (entry for first in range(len(labels)) for entry in by_host.get(".".join(labels[first:]), ()))
+        fitting = [(rank, rule.name, rule.verdict) for rank, rule in listed if path.startswith(rule.path)]
+        return min(fitting)[1:] if fitting else None
+
+    @F.arrow_udf(from_arrow_type(_FITTING))
+    def longest_rule(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        return pa.array(list(map(decide, hosts.to_pylist(), paths.to_pylist())), _FITTING)
+
+    return longest_rule("host", "path")
 
 
 def _vocabulary_hits(url: Column, vocabulary: Vocabulary) -> Column:

@@ -2,7 +2,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from playtally.llm.queries import SITE_RULES
-from playtally.llm.url_filter import Vocabulary, judge_urls
+from playtally.llm.url_filter import ALLOW, BLOCK, Rule, Vocabulary, judge_urls
 from tests.llm.texts import table
 from tests.support import assert_rows
 
@@ -34,6 +34,20 @@ def test_rules_decide_first_and_the_vocabulary_otherwise(spark):
     assert_rows(judge_urls(pages, SITE_RULES).select("url", "host", "path", "rule", "verdict"), CASES)
 
 
+def test_a_long_blocklist_is_applied_by_length_and_then_by_order(spark):
+    blocklist = [Rule(BLOCK, f"Site{number}.test") for number in range(50_000)]
+    rules = [*blocklist, Rule(ALLOW, "site7.test", "/a/"), Rule(BLOCK, "m.site7.test")]
+    # Made-up addresses.
+    cases = [
+        (f"http://{'a.' * 100_000}SITE49999.test/", "Site49999.test/", "block"),
+        ("http://m.site7.test/a/b", "site7.test/a/", "allow"),
+        ("http://m.site7.test/b", "m.site7.test/", "block"),
+        ("http://site50000.test/", None, "allow"),
+        ("http://site7.test.example/", None, "allow"),
+    ]
+    assert_rows(judge_urls(table(spark, cases, url=pa.string()), rules).select("url", "rule", "verdict"), cases)
+
+
 def test_overlapping_terms_are_all_counted(spark):
     vocabulary = Vocabulary(strict=["A-B"], soft={"a": 0.25, "b": 1.0, "c": 2.0})
     judged = judge_urls(table(spark, [("x://a-b/a-b/cc",)], url=pa.string()), vocabulary=vocabulary)
