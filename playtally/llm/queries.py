@@ -1,7 +1,7 @@
 """The corpus operators applied, with their production settings, to the tables of a corpus folder.
 
 The tables are `documents` (doc_id, text, lang), `labels` (doc_id, quality, toxic), `benchmark` (item_id, text),
-`pages` (page_id, url) and `conversations` (conv_id, turn, role, text).
+`pages` (page_id, url), `conversations` (conv_id, turn, role, text) and `embeddings` (vec_id, embedding).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,13 +12,18 @@ from playtally.llm.corpus import read, stored
 from playtally.llm.decontamination import find_contamination
 from playtally.llm.jaccard import similarity_classes
 from playtally.llm.mixing import Mixture, fit_mixture
+from playtally.llm.packing import pack_pieces
 from playtally.llm.repeats import remove_repeats
 from playtally.llm.secrets import GENERIC_RULES, find_secrets
 from playtally.llm.sharding import assign_shards, record_size
+from playtally.llm.tokens import token_pieces, tokenizer_file
 from playtally.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity
 from playtally.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from playtally.llm.whitening import fit_whitening, is_usable
 
 SHARDS = 40
+TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
+GRID_STEPS, LEADING_COMPONENTS = 256, 4
 LOW_QUALITY = "low_quality"
 # The share of the training tokens that good text in each language, and poor text in any, should make up.
 DOMAIN_TARGETS = {"en": 0.40, "de": 0.20, "fr": 0.20, "es": 0.15, LOW_QUALITY: 0.05}
@@ -136,5 +141,45 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies when the corpus is packed into sequences of 4,096 tokens."""
+    docs = read(spark, data_dir, "documents")
+    pieces = token_pieces(docs, tokenizer_file(TOKENIZER), END_ID, SEQUENCE_TOKENS, by_word=True)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's four leading whitened coordinates, on a grid of 1/256 where equal vectors are fitted once.
+
+    `deviation` is the exact squared distance from the mean times the square of `n`, the number of fitted vectors;
+    it is null if that exceeds a long.
+    """
+    on_grid = F.transform("embedding", lambda entry: F.floor(GRID_STEPS * entry.cast("double")))
+    vectors = read(spark, data_dir, "embeddings").where(is_usable("embedding")).select("vec_id", on_grid.alias("x"))
+    fitted = stored(vectors.select("x").distinct())
+    whitening = fit_whitening(fitted, "x").leading(LEADING_COMPONENTS)
+
+    entries = fitted.where(F.size("x") == len(whitening.mean)).select(F.posexplode("x"))
+    sums = [total for _, total in sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())]
+    count = F.lit(whitening.count).cast("long")
+
+    def squared_offset(entry: Column, total: Column) -> Column:
+        offset = F.try_subtract(F.try_multiply(count, entry), total)
+        return F.try_multiply(offset, offset)
+
+    squares = F.zip_with("x", F.lit(sums).cast("array<long>"), squared_offset)
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), lambda so_far, square: F.try_add(so_far, square))
+    whitened = whitening.apply(vectors.withColumn("deviation", deviation), "x")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(whitening.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(whitening.identity_error(fitted, "x")).alias("identity_error"),
+    )
+
+
 def _listed(spans: Column, *fields: str) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields))), ",")
