@@ -8,14 +8,27 @@ from pyspark.sql import DataFrame
 from playtally.analytics import queries as analytics_queries
 from playtally.analytics import ranges
 from playtally.models import anomalies, forecast, offers, predictions, segments, triage, uplift
-from playtally.plans import build, dumps, erasure, export, full_report, incremental, ingest, publish, refresh, warehouse
+from playtally.plans import (
+    build,
+    dumps,
+    erasure,
+    export,
+    full_report,
+    incremental,
+    ingest,
+    publish,
+    refresh,
+    timeline,
+    upkeep,
+    warehouse,
+)
 from playtally.quality import queries as quality_queries
 from playtally.streaming import audience, bursts, events, revenue
 
 _MODULES = (
     analytics_queries,
     quality_queries,
-    *(warehouse, build, ingest, export, publish, full_report, incremental, refresh),
+    *(warehouse, build, ingest, export, publish, full_report, incremental, refresh, upkeep, timeline),
     *(audience, revenue, events, bursts),
     *(predictions, segments, offers, forecast, anomalies, triage, uplift),
 )
@@ -32,5 +45,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 # These take another kind of folder than raw telemetry: a dump, a warehouse, or published datasets.
 FOLLOW_UP_JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
-    for job in (dumps.import_database_dump, ranges.date_range_report, erasure.erase_players, publish.render_dashboard)
+    for job in (
+        *(dumps.import_database_dump, dumps.import_events_file),
+        *(erasure.erase_players, upkeep.erase_reviewed_accounts),
+        *(ranges.date_range_report, publish.render_dashboard, timeline.player_history),
+    )
 }

@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from playtally.catalog import FOLLOW_UP_JOBS, JOBS
 from playtally.session import build_session
@@ -26,6 +26,10 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
     if option.annotation in (date, date | None):
         required = default is option.empty
         command.add_argument(flag, type=date.fromisoformat, default=default, required=required, metavar="YYYY-MM-DD")
+    elif option.annotation == datetime | None:
+        command.add_argument(flag, type=datetime.fromisoformat, metavar="YYYY-MM-DDTHH:MM:SS")
+    elif default is option.empty:
+        command.add_argument(flag, type=option.annotation, required=True)
     elif isinstance(default, Pace):
         command.add_argument("--files-per-batch", type=int, help="most files per micro-batch")
         command.add_argument("--every", help="keep running, with a micro-batch at this interval, e.g. '5 minutes'")

@@ -30,11 +30,15 @@ def csv_fields(line: Column, width: int) -> Column:
     return F.when(well_formed, F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CSV_FIELD})")))
 
 
+def csv_text(field: Column) -> Column:
+    """One of `csv_fields` without its quotes; null if it is empty and has none."""
+    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unquoted).when(field != "", field)
+
+
 def csv_value(field: Column, data_type: str) -> Column:
     """One of `csv_fields`, unquoted and typed. An empty field is null."""
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    text = F.when(field.startswith('"'), unquoted).otherwise(field)
-    return F.when(~field.isin("", '""'), from_text(text, data_type))
+    return F.when(field != '""', from_text(csv_text(field), data_type))
 
 
 def json_members(text: Column) -> Column:

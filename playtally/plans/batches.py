@@ -1,29 +1,30 @@
-"""Feeding a job the input files that it has not consumed yet, in one committed batch per month of arrival."""
+"""Feeding a job the input files that it has not consumed yet, in one committed batch per period of arrival."""
 
 import hashlib
 import json
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
+from typing import Self
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from playtally.functions.periods import month_key
+from playtally.functions.periods import day_key, month_key
 from playtally.operators.frames import stack
 from playtally.sources import files
-from playtally.sources.progress import Progress
+from playtally.sources.progress import DELIVERIES, Progress
 from playtally.sources.schema import Table
 from playtally.sources.scratch import temporary_table
-from playtally.sources.tables import DataSet, empty_table, many_folders, read_table
+from playtally.sources.tables import DataSet, empty_table, read_table
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The rows of one delivery that were received in one `month` (YYYY-MM). No other batch has its `name`."""
+    """The rows of one delivery that were received in one `month` (YYYY-MM) or a day of it. Its `name` is unique."""
 
     month: str
     name: str
@@ -32,12 +33,22 @@ class Batch:
 
 @dataclass(frozen=True)
 class Delivery:
-    """The input files that a run finds unconsumed. The same files are always the same delivery."""
+    """The input files that a run finds unconsumed. The same files are always the same delivery.
+
+    They count as consumed once a `with` block over the delivery has ended well.
+    """
 
     source: DataSet
     new_files: Sequence[Row]
     progress: Progress
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, failure: type[BaseException] | None, *_: object) -> None:
+        if self.new_files and not failure:
+            files.publish_note(self.source.spark, f"{self.progress.folder}/{self.name}.json", self.manifest)
+
     @property
     def manifest(self) -> str:
         """The files as JSON lines."""
@@ -49,50 +60,55 @@ class Delivery:
         return hashlib.sha256(self.manifest.encode()).hexdigest()[:20]
 
     def read(self, table: Table) -> DataFrame:
-        """The table's rows in the new files. No other file is opened."""
+        """The table's rows in the new files, but for those that a load has taken. No other file is opened."""
         paths = [files.literal(file.path) for file in self.new_files if file.table == table.name]
         if not paths:
             return empty_table(self.source.spark, table)
-        return read_table(self.source.spark, paths, table, self.source.format_of(table.name)).select(*table.columns)
+        rows = read_table(self.source.spark, paths, table, self.source.format_of(table.name)).select(*table.columns)
+        loaded = self.progress.details_of(f"loaded_{self.name}")
+        return rows.where(F.to_date("received_at") >= date.fromisoformat(loaded["before"])) if loaded else rows
+
+    def mark_loaded(self, before: date) -> None:
+        """Note that a load has taken the rows of these very files that were received `before` a day."""
+        self.progress.record(f"loaded_{self.name}", {"before": before.isoformat()})
 
-    def for_each_month(self, rows: DataFrame, apply: Callable[[Batch], None]) -> None:
-        """Call `apply` for every UTC month of `received_at` that is not committed, oldest first, and commit it.
+    def for_each_batch(self, rows: DataFrame, apply: Callable[[Batch], None], daily: bool = False) -> None:
+        """Call `apply` for every `arrival_period` that is not committed, oldest first, and commit it.
 
         Rows may come again, in a repeated batch or in other files, so `apply` must not count any twice.
         """
         if not self.new_files:
             return
-        # Splitting the input once spares every batch a scan of all months.
-        with temporary_table(rows.withColumn("arrival", month_key("received_at")), partition_by="arrival") as arrivals:
+        # Splitting the input once spares every batch a scan of all periods.
+        with temporary_table(rows.withColumn("arrival", arrival_period(daily)), partition_by="arrival") as arrivals:
             counts = dict(arrivals.groupBy("arrival").count().collect())
             if None in counts:
                 raise ValueError(f"{counts[None]} rows have no received_at and so belong to no batch")
-            for month in sorted(counts):
-                name = f"{month}_{self.name}"
+            for period in sorted(counts):
+                name = f"{period}_{self.name}"
                 if not self.progress.is_done(name):
-                    apply(Batch(month, name, arrivals.where(F.col("arrival") == month).drop("arrival")))
+                    apply(Batch(period[:7], name, arrivals.where(F.col("arrival") == period).drop("arrival")))
                     self.progress.mark_done(name)
-                    log.info("Committed %d rows of %s in %s", counts[month], month, self.progress.folder)
+                    log.info("Committed %d rows of %s in %s", counts[period], period, self.progress.folder)
 
 
-@contextmanager
-def new_delivery(source: DataSet, tables: Sequence[Table], ledger: str) -> Iterator[Delivery]:
-    """The files of `tables` that the folder `ledger` does not list, which it will once the block has ended well.
+def arrival_period(daily: bool) -> Column:
+    """The UTC day or month of `received_at`."""
+    return day_key("received_at") if daily else month_key("received_at")
+
+
+def new_delivery(source: DataSet, tables: Sequence[Table], ledger: str) -> Delivery:
+    """The files of `tables` that the folder `ledger` does not list as consumed.
 
     So the input may hold the whole history or only the latest arrivals. A file that was replaced counts as new.
     """
     spark, manifests = source.spark, f"{ledger}/*.json"
-    with many_folders(spark):
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        present = stack(
-            reader.load(source.location(table.name, source.format_of(table.name))).select(
-                F.lit(table.name).alias("table"), "path", "length", F.unix_millis("modificationTime").alias("modified")
-            )
-            for table in tables
-        )
+    present = stack(source.files_of(table.name).select(F.lit(table.name).alias("table"), "*") for table in tables)
     if files.count_matches(spark, manifests):
         present = present.join(spark.read.schema(present.schema).json(manifests), present.columns, "left_anti")
-    delivery = Delivery(source, present.collect(), Progress(spark, ledger))
-    yield delivery
-    if delivery.new_files:
-        files.publish_note(spark, f"{ledger}/{delivery.name}.json", delivery.manifest)
+    return Delivery(source, present.collect(), Progress(spark, ledger))
+
+
+def table_delivery(source: DataSet, target: DataSet, table: Table) -> Delivery:
+    """The files of a table that its stored namesake has not taken in since it was last replaced."""
+    return new_delivery(source, [table], target.ledger(table.name, DELIVERIES).folder)

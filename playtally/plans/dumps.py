@@ -5,10 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.functions.columns import present
 from playtally.operators.frames import stack
 from playtally.quality.profiling import exact_column_profile
 from playtally.session import concurrently
+from playtally.sources import files
+from playtally.sources.landing import MALFORMED, MISSING_REQUIRED, OK
+from playtally.sources.records import read_records
 from playtally.sources.schema import GAME_EVENTS, WAREHOUSE_TABLES, Table
+from playtally.sources.scratch import materialize
 from playtally.sources.tables import DataSet, source_and_target
 
 # What the game's database calls the tables that the warehouse names differently.
@@ -38,3 +43,25 @@ def import_database_dump(
         return profile.select(F.lit(table.name).alias("table_name"), "column_name", source_name, *profile.columns[1:])
 
     return stack(concurrently(spark, import_table, WAREHOUSE_TABLES))
+
+
+def import_events_file(spark: SparkSession, csv_file: str, output_dir: str | None = None) -> DataFrame:
+    """Replace the events table by one CSV file of any size, and trace every record to its line in that file.
+
+    Many tasks read the file, although its values may hold line breaks. Returns each record's `record_number`,
+    `first_line`, `status` and values. Those that are `malformed` or `missing_required` go, with their file name,
+    line and text, to `quarantine/game_events_records.parquet`. A missing file is an error.
+    """
+    if not files.exists(spark, csv_file):
+        raise FileNotFoundError(f"No file at {csv_file}")
+    _, target = source_and_target(spark, csv_file, output_dir)
+    table = GAME_EVENTS.as_uploaded()
+    status = F.when(~F.col("is_well_formed"), MALFORMED).when(present(*table.required), OK).otherwise(MISSING_REQUIRED)
+    is_ok = F.col("status") == OK
+    judged = read_records(spark, files.literal(csv_file), table).withColumn("status", status)
+    records = materialize(judged.withColumn("line_text", F.when(~is_ok, F.col("line_text"))))
+
+    target.write(records.where(is_ok), table)
+    origin = ("file_name", "record_number", "first_line", "status", "player_id", "line_text")
+    target.quarantine.save(records.where(~is_ok).select(*origin), f"{table.name}_records")
+    return records.select("record_number", "first_line", "status", *table.columns)

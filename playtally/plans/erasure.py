@@ -1,5 +1,10 @@
-"""Removing from stored tables what erased accounts left behind."""
+"""Removing from a warehouse what erased accounts left behind.
 
+An erasure first writes tombstones for the accounts and their sessions and memberships, and then clears every table
+against all tombstones there are. So a stopped run is finished by the next, in whatever order the tables were done.
+"""
+
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +12,12 @@ from pyspark.sql import functions as F
 
 from playtally.functions.columns import total
 from playtally.operators.frames import stack
-from playtally.operators.joins import lookup
 from playtally.quality.constraints import unknown_keys
 from playtally.session import concurrently
+from playtally.sources import files
+from playtally.sources.keyed import KeyedTable
 from playtally.sources.partitioned import ReplacedTable, UpdatedTable
+from playtally.sources.progress import CHANGES
 from playtally.sources.schema import (
     EXPERIMENT_ASSIGNMENTS,
     GAME_EVENTS,
@@ -21,7 +28,8 @@ from playtally.sources.schema import (
     Table,
 )
 from playtally.sources.scratch import materialize
-from playtally.sources.tables import DATE_COLUMN, DataSet
+from playtally.sources.tables import DATE_COLUMN, STAGING, DataSet, empty_table, many_folders, write_rows
+from playtally.sources.tombstones import Tombstones, survivors
 
 PERSONAL_TABLES = (TEAM_MEMBERSHIPS, GAME_EVENTS, PURCHASES, EXPERIMENT_ASSIGNMENTS, SESSIONS)
 
@@ -31,63 +39,100 @@ Stored = UpdatedTable | ReplacedTable
 def erase_players(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Delete, in the stored tables themselves, the rows of accounts that `players` no longer lists.
 
+    This is `erase_accounts` for those accounts. Returns per table and date the rows before, deleted, unlinked and
+    after.
+    """
+    erasure = _Erasure(DataSet(spark, warehouse_dir))
+    named = stack(rows.select("player_id") for rows in erasure.rows.values() if "player_id" in rows.columns)
+    account = erasure.run(unknown_keys(named, "player_id", erasure.rows[erasure.tables[PLAYERS.name]]))
+    return stack(account[table.name] for table in PERSONAL_TABLES)
+
+
+def erase_accounts(spark: SparkSession, warehouse_dir: str, accounts: DataFrame) -> DataFrame:
+    """Delete the `player_id`s of `accounts` from the warehouse for good: rows that arrive later are turned away.
+
     A session with any upload by such an account goes entirely, as do its events and purchases without a player.
-    Other players' rows lose their reference to it. Only the dates with an affected row are rewritten, and a
-    stopped run is finished by the next. Returns per table and date the rows before, deleted, unlinked and after.
+    Other players' rows lose their reference to it. Only the dates with an affected row are rewritten. The
+    quarantine is cleared too, and so are the superseded copies that earlier updates and merges left beside a table.
+    Returns per table and date the rows before, deleted, unlinked and after.
     """
-    warehouse = DataSet(spark, warehouse_dir)
-    players = warehouse.read(PLAYERS)
-    tables = [_open(warehouse, table) for table in PERSONAL_TABLES]
-    run = uuid4().hex
-    for stored in tables:
-        stored.begin(run)
-    *others, sessions = tables
-
-    named = stack(stored.read().select("player_id") for stored in tables)
-    accounts = materialize(unknown_keys(named, "player_id", players))
-    uploads = lookup(sessions.read().select("player_id", "session_id"), accounts, "player_id", "left_semi")
-    erased_sessions = materialize(uploads.select("session_id").distinct())
-
-    def erase(stored: Stored) -> DataFrame:
-        return _erase(stored, _marked(stored, accounts, erased_sessions), run)
-
-    # The sessions go last: after a stop, only they can tell which sessions are erased.
-    return stack([*concurrently(spark, erase, others), erase(sessions)])
-
-
-def _open(warehouse: DataSet, table: Table) -> Stored:
-    if not table.time_column:
-        return ReplacedTable(warehouse, table)
-    if warehouse.format_of(table.name) != "parquet":
-        raise ValueError(f"Rows can be erased from Parquet tables only, and {table.name} is none")
-    return UpdatedTable(warehouse, table)
-
-
-def _marked(stored: Stored, accounts: DataFrame, erased_sessions: DataFrame) -> DataFrame:
-    """The stored rows with `utc_date` and whether they are to be `deleted` or `unlinked`."""
-    rows = lookup(stored.read(), accounts.withColumn("erased_account", F.lit(True)), "player_id", "left")
-    of_account = F.isnotnull("erased_account")
-    if not stored.table.time_column:
-        undated = rows.withColumn(DATE_COLUMN, F.lit(None).cast("date"))
-        return undated.withColumns({"deleted": of_account, "unlinked": F.lit(False)})
-    listed = erased_sessions.withColumn("erased_session", F.lit(True))
-    rows = lookup(rows, listed, "session_id", "left", skewed_like=stored.read())
-    of_session = F.isnotnull("erased_session")
-    deleted = of_account | (of_session & (F.isnull("player_id") | (stored.table is SESSIONS)))
-    return rows.withColumns({"deleted": deleted, "unlinked": of_session & ~deleted})
-
-
-def _erase(stored: Stored, marked: DataFrame, run: str) -> DataFrame:
-    counts = (F.count_if(name).alias(name) for name in ("deleted", "unlinked"))
-    before = materialize(marked.groupBy(DATE_COLUMN).agg(F.count("*").alias("rows_before"), *counts))
-    dates = [row[DATE_COLUMN] for row in before.where("deleted + unlinked > 0").collect()]
-    kept = marked.where("NOT deleted")
-    if dates and isinstance(stored, UpdatedTable):
-        stored.rewrite(kept.withColumn("session_id", F.when(~F.col("unlinked"), F.col("session_id"))), dates, run)
-    elif dates:
-        stored.replace(kept, run)
-
-    entries = stack([before, stored.read().withColumn("rows_after", F.lit(1))])
+    return stack(_Erasure(DataSet(spark, warehouse_dir)).run(accounts).values())
+
+
+class _Erasure:
+    """One run over the tables of a warehouse and of its quarantine, and the `rows` that it found in each."""
+
+    def __init__(self, warehouse: DataSet) -> None:
+        self._spark, self._batch, self._tombstones = warehouse.spark, f"erasure-{uuid4().hex}", Tombstones(warehouse)
+        opened = concurrently(self._spark, partial(self._open, warehouse), (PLAYERS, *PERSONAL_TABLES))
+        quarantine = warehouse.quarantine
+        set_aside = concurrently(self._spark, partial(self._open, quarantine), _tables_in(quarantine))
+        self.tables = {stored.table.name: stored for stored in opened}
+        opened += [stored for stored in set_aside if {"player_id", "line_text"} & stored.table.columns.keys()]
+        self.rows = dict(zip(opened, concurrently(self._spark, lambda stored: stored.read(), opened)))
+
+    def run(self, accounts: DataFrame) -> dict[str, DataFrame]:
+        """Erase the accounts, and return for each table of the warehouse an account of its rows."""
+        self._tombstones.add(accounts, "player_id")
+        concurrently(self._spark, self._bury_ids, (SESSIONS, TEAM_MEMBERSHIPS))
+        counts = dict(zip(self.rows, concurrently(self._spark, self._clear, self.rows)))
+        return {name: _account(stored, counts[stored]) for name, stored in self.tables.items()}
+
+    def _open(self, data_set: DataSet, table: Table) -> Stored:
+        kind = UpdatedTable if table.time_column else ReplacedTable
+        kind(data_set, table).begin(self._batch)
+        if not data_set.committed_changes(table.name) and data_set.format_of(table.name) != "parquet":
+            raise ValueError(f"Rows can be erased from Parquet tables only, and {table.name} is none")
+        return kind(data_set, data_set.as_stored(table))
+
+    def _bury_ids(self, table: Table) -> None:
+        (key,) = table.primary_key
+        owners = self.rows[self.tables[table.name]].select(key, "player_id")
+        self._tombstones.add(self._tombstones.mark(owners).where("deleted"), key)
+
+    def _clear(self, stored: Stored) -> DataFrame:
+        """Take the marked rows out of a table and its superseded copies, and return the earlier counts per date."""
+        marked = self._tombstones.mark(self.rows[stored])
+        counts = (F.count_if(name).alias(name) for name in ("deleted", "unlinked"))
+        before = materialize(_dated(marked).groupBy(DATE_COLUMN).agg(F.count("*").alias("rows_before"), *counts))
+        dates = [row[DATE_COLUMN] for row in before.where("deleted + unlinked > 0").collect()]
+        if stored.data_set.committed_changes(stored.table.name):
+            KeyedTable(stored.data_set, stored.table).compact(survivors(marked))
+        elif dates and isinstance(stored, UpdatedTable):
+            stored.rewrite(survivors(marked), dates, self._batch)
+        elif dates:
+            stored.replace(survivors(marked), self._batch)
+        self._blank_copies(stored, STAGING, subfolder="")
+        self._blank_copies(stored, CHANGES, subfolder="/batch=[0-9]+")
+        return before
+
+    def _blank_copies(self, stored: Stored, suffix: str, subfolder: str) -> None:
+        """Write an empty table over each superseded copy that holds an erased row. Other copies stay as they are."""
+        location = stored.data_set.location(stored.table.name, suffix)
+        if not files.exists(self._spark, location):
+            return
+        with many_folders(self._spark):
+            copies = self._spark.read.schema(stored.table.ddl).parquet(location, recursiveFileLookup=True)
+        origin = F.regexp_extract("_metadata.file_path", rf".*\.{suffix}({subfolder})/", 1)
+        tainted = self._tombstones.mark(copies.withColumn("origin", origin)).where("deleted OR unlinked")
+        for row in tainted.select("origin").distinct().collect():
+            write_rows(empty_table(self._spark, stored.table), location + row.origin)
+
+
+def _tables_in(quarantine: DataSet) -> list[Table]:
+    """The quarantine's tables, which nothing declares, including any that a stopped run was about to replace."""
+    entries = files.list_names(quarantine.spark, quarantine.folder) if quarantine.exists() else []
+    names = {entry.rpartition(".")[0] for entry in entries}
+    found = (name for name in names if f"{name}.parquet" in entries or quarantine.staging(name).pending())
+    return [Table(name, {}) for name in sorted(found)]
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows if DATE_COLUMN in rows.columns else rows.withColumn(DATE_COLUMN, F.lit(None).cast("date"))
+
+
+def _account(stored: Stored, before: DataFrame) -> DataFrame:
+    entries = stack([before, _dated(stored.read()).select(DATE_COLUMN, F.lit(1).alias("rows_after"))])
     return entries.groupBy(F.lit(stored.table.name).alias("table_name"), DATE_COLUMN).agg(
         *(total(name).alias(name) for name in ("rows_before", "deleted", "unlinked", "rows_after"))
     )

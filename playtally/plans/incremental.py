@@ -1,66 +1,92 @@
-"""Jobs that keep stored fact tables current from arriving rows, across replays and restarts."""
+"""Jobs that keep stored fact tables current from arriving rows, across replays and restarts.
+
+They start a table, or continue one that a load wrote. Only input files that no earlier run has consumed are read,
+and rows of erased accounts are turned away.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.operators.facts import first_deliveries, latest_uploads
+from playtally.functions.columns import present
+from playtally.operators.facts import first_deliveries, latest_uploads, upload_order
 from playtally.operators.frames import stack
 from playtally.operators.prepare import screen
-from playtally.plans.batches import Batch, new_delivery
+from playtally.plans.batches import Batch, arrival_period, table_delivery
 from playtally.session import concurrently
-from playtally.sources.partitioned import BATCH_COLUMN, AppendedTable, PartitionedTable, UpdatedTable
+from playtally.sources.partitioned import BATCH_COLUMN, PartitionedTable, ReplacedTable, UpdatedTable
 from playtally.sources.schema import GAME_EVENTS, PURCHASES, SESSIONS, TEXT, Table
-from playtally.sources.tables import DATE_COLUMN, source_and_target
+from playtally.sources.tables import DATE_COLUMN, DataSet, source_and_target
+from playtally.sources.tombstones import Tombstones
 
 
-def append_fact_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append events and purchases month by month, each id once, and count the stored rows per table and date.
+def append_fact_batches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, daily: bool = False
+) -> DataFrame:
+    """Append events and purchases in batches, each id once, and count the stored rows per table and date.
 
-    Only input files that no earlier run has consumed are read. A late row is stored under its own date, beside
-    what is there. Rows without player or time are quarantined. `batches` counts the months that added rows.
+    There is a batch per month of arrival, or per day if `daily`. A late row is stored under its own date, beside
+    what is there. Rows without player or time are quarantined. `batches` counts the periods that added rows.
     """
     source, target = source_and_target(spark, data_dir, output_dir)
 
-    def append_table(table: Table) -> DataFrame:
-        stored = AppendedTable(target, table)
-        set_aside = PartitionedTable(target.quarantine, table.extended(reason=TEXT), {BATCH_COLUMN: TEXT})
-        (key,) = table.primary_key
-
-        def append(batch: Batch) -> None:
-            accepted, rejected = screen(batch.rows, "player_id", table.time_column)
-            of_other_batches = F.col(BATCH_COLUMN) != batch.name
-            # A redelivered row has the same time, so only the batch's own dates can hold it already.
-            known = stored.read(stored.dates_of(batch.rows)).where(of_other_batches)
-            stored.append(first_deliveries(accepted, key).join(known, key, "left_anti"), batch.name)
-            known = set_aside.read([f"{batch.month}_*"]).where(of_other_batches).select(key).distinct()
-            set_aside.replace_partition(rejected.join(known, key, "left_anti"), batch.name)
-
-        with new_delivery(source, [table], target.location(table.name, "batches")) as delivery:
-            delivery.for_each_month(delivery.read(table), append)
-        return (
-            stored.read()
-            .groupBy(F.lit(table.name).alias("table_name"), DATE_COLUMN)
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_distinct("player_id").alias("players"),
-                F.count_distinct(F.substring_index(BATCH_COLUMN, "_", 1)).alias("batches"),
-            )
+    def append_and_count(table: Table) -> DataFrame:
+        stored = append_arrivals(source, target, table, daily).read()
+        return stored.groupBy(F.lit(table.name).alias("table_name"), DATE_COLUMN).agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("player_id").alias("players"),
+            F.count_distinct(arrival_period(daily)).alias("batches"),
         )
 
-    return stack(concurrently(spark, append_table, (GAME_EVENTS, PURCHASES)))
+    return stack(concurrently(spark, append_and_count, (GAME_EVENTS, PURCHASES)))
 
 
-def upsert_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    daily: bool = False,
+    complete_only: bool = False,
+) -> DataFrame:
     """Keep the latest upload of every session in a table stored by start date, and return that table.
 
-    Only input files that no earlier run has consumed are read.
+    There is a batch per month of arrival, or per day if `daily`. With `complete_only`, uploads that lack their
+    player or start are ignored.
     """
     source, target = source_and_target(spark, data_dir, output_dir)
-    stored = UpdatedTable(target, SESSIONS)
+    return upsert_uploads(source, target, daily, complete_only).read().drop(DATE_COLUMN)
+
+
+def append_arrivals(source: DataSet, target: DataSet, table: Table, daily: bool) -> UpdatedTable:
+    """Append the new rows of a fact table whose rows never change."""
+    stored, tombstones, (key,) = UpdatedTable(target, table), Tombstones(target), table.primary_key
+    rejects = Table(f"{table.name}_arrivals", {**table.columns, "reason": TEXT})
+    set_aside = PartitionedTable(target.quarantine, rejects, {BATCH_COLUMN: TEXT})
+
+    def append(batch: Batch) -> None:
+        if not stored.begin(batch.name):
+            return
+        ReplacedTable(target.quarantine, rejects).begin(batch.name)
+        accepted, rejected = screen(tombstones.screen(batch.rows), "player_id", table.time_column)
+        known = set_aside.read([f"{batch.month}*"]).where(F.col(BATCH_COLUMN) != batch.name).select(key).distinct()
+        set_aside.replace_partition(rejected.join(known, key, "left_anti"), batch.name)
+        # A redelivered row has the same time, so only the batch's own dates can hold it already.
+        known = stored.read(stored.dates_of(batch.rows))
+        stored.append(first_deliveries(accepted, key).join(known, key, "left_anti"), batch.name)
+
+    with table_delivery(source, target, table) as delivery:
+        delivery.for_each_batch(delivery.read(table), append, daily)
+    return stored
+
+
+def upsert_uploads(source: DataSet, target: DataSet, daily: bool, complete_only: bool) -> UpdatedTable:
+    """Upsert the new uploads of sessions."""
+    stored, tombstones = UpdatedTable(target, SESSIONS), Tombstones(target)
 
     def upsert(batch: Batch) -> None:
-        stored.upsert(latest_uploads(batch.rows), batch.name, precedence=F.col("received_at"))
+        uploads = batch.rows.where(present("player_id", SESSIONS.time_column)) if complete_only else batch.rows
+        stored.upsert(latest_uploads(tombstones.screen(uploads)), batch.name, precedence=upload_order())
 
-    with new_delivery(source, [SESSIONS], target.location(SESSIONS.name, "batches")) as delivery:
-        delivery.for_each_month(delivery.read(SESSIONS), upsert)
-    return stored.read().drop(DATE_COLUMN)
+    with table_delivery(source, target, SESSIONS) as delivery:
+        delivery.for_each_batch(delivery.read(SESSIONS), upsert, daily)
+    return stored

@@ -113,7 +113,7 @@ def refresh_kpis_incremental(spark: SparkSession, data_dir: str, output_dir: str
     with new_delivery(source, [SESSIONS, PURCHASES], target.location("kpis", "batches")) as delivery:
         if not delivery.new_files:
             return state.change_log()
-        delivery.for_each_month(kpi_facts(delivery.read(SESSIONS), delivery.read(PURCHASES)), state.refresh)
+        delivery.for_each_batch(kpi_facts(delivery.read(SESSIONS), delivery.read(PURCHASES)), state.refresh)
         change_log = target.save(state.change_log(), "kpi_change_log")
         upsert_kpis({dataset.name: _current_figures(change_log, dataset) for dataset in _REFRESHED}, target)
     return change_log

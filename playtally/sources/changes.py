@@ -1,13 +1,13 @@
-"""Reading a table that is stored as one folder of changed rows per batch.
+"""The layout of a table that is stored as one folder of changed rows per batch.
 
 Every 8th batch folds the last 8 into its own folder, every 64th the last 64, and so on. So a row is rewritten
 only a logarithmic number of times, and a reader merges only a logarithmic number of folders.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.sources.schema import LONG, Table
+from playtally.sources.schema import Table
 
 _FOLD = 8
 
@@ -20,22 +20,16 @@ def first_folded(batch: int) -> int:
     return batch + 1 - span
 
 
-def versions(spark: SparkSession, location: str, table: Table, batches: range) -> DataFrame:
-    """The rows of a non-empty range of batches, each with the `batch` of the folder that it was found in."""
-    folders, batch = [], batches[-1]
+def batch_folders(batches: range) -> str:
+    """A glob pattern for the names of the folders that hold the rows of a non-empty range of batches."""
+    numbers, batch = [], batches[-1]
     while batch in batches:
-        folders.append(f"{location}/batch={batch}")
+        numbers.append(str(batch))
         batch = first_folded(batch) - 1
-    return spark.read.schema(table.extended(batch=LONG).ddl).option("basePath", location).parquet(*folders)
+    return f"batch={{{','.join(numbers)}}}"
 
 
 def latest(rows: DataFrame, table: Table) -> DataFrame:
-    """Of `versions`, each key's last."""
+    """Of rows with the `batch` of the folder that they were found in, each key's last."""
     values = (F.max_by(name, "batch").alias(name) for name in table.columns if name not in table.primary_key)
     return rows.groupBy(*table.primary_key).agg(*values).select(*table.columns)
-
-
-def read_changes(spark: SparkSession, location: str, table: Table, batches: int) -> DataFrame:
-    """The table after its first `batches` batches, of which there must be at least one."""
-    rows = versions(spark, location, table, range(batches))
-    return latest(rows, table) if first_folded(batches - 1) else rows.select(*table.columns)

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.joins import sift
-from playtally.sources.changes import first_folded, latest, read_changes, versions
-from playtally.sources.progress import Progress
+from playtally.sources.buckets import Buckets
+from playtally.sources.changes import first_folded, latest
+from playtally.sources.progress import CHANGES, LAYOUT
 from playtally.sources.schema import Table
-from playtally.sources.tables import DataSet, conform, empty_table, write_rows
+from playtally.sources.tables import DataSet, conform, empty_table, write_table
 
 
 class KeyedTable:
@@ -17,23 +18,32 @@ class KeyedTable:
 
     A batch is visible only once it is complete, and no batch touches the files of another. Reports read such a
     table like any other.
+
+    Args:
+        bucketed: Store the rows in hash buckets, so that a small batch reads only those of its own keys. This suits
+            tables that grow with the players. The number of buckets is fixed by the first batch.
     """
 
-    def __init__(self, data_set: DataSet, table: Table) -> None:
+    def __init__(self, data_set: DataSet, table: Table, *, bucketed: bool = False) -> None:
         self.spark = data_set.spark
         self.table = table
-        self.location = data_set.location(table.name, "changes")
-        self._progress = Progress(self.spark, data_set.location(table.name, "progress"))
+        self.location = data_set.location(table.name, CHANGES)
+        self._data_set, self._bucketed = data_set, bucketed
 
     def next_batch(self) -> int:
         """The number of the first batch that has not been committed."""
-        return self._progress.count_done()
+        return self._data_set.committed_changes(self.table.name)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as of the last committed batch. Later batches do not change the returned frame.
 
-    def read(self) -> DataFrame:
-        """The rows as of the last committed batch. Later batches do not change the returned frame."""
-        if batches := self.next_batch():
-            return read_changes(self.spark, self.location, self.table, batches)
-        return empty_table(self.spark, self.table)
+        Args:
+            near: Rows with the table's key. Only the buckets of these keys are then listed and read.
+        """
+        if not (batches := self.next_batch()):
+            return empty_table(self.spark, self.table)
+        folders = "" if near is None else self._buckets().folders_of(conform(near, self.table))
+        return self._data_set.read_changes(self.table, range(batches), folders)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace `rows`, which hold each key once. A replayed batch changes nothing."""
@@ -42,21 +52,24 @@ class KeyedTable:
             return
         if batch > expected:
             raise ValueError(f"{self.location} expects batch {expected}, not {batch}")
+        if not batch:
+            count = Buckets.sized_for(self.spark, self.table.primary_key).count if self._bucketed else 1
+            self._data_set.ledger(self.table.name, LAYOUT).mark_done("buckets", str(count))
         rows = conform(rows, self.table)
         if folded := range(first_folded(batch), batch):
-            earlier = versions(self.spark, self.location, self.table, folded)
-            rows = latest(earlier.unionByName(rows.withColumn("batch", F.lit(batch))), self.table)
-        write_rows(rows, f"{self.location}/batch={batch}")
-        self._progress.mark_done(str(batch))
+            earlier = self._data_set.read_changes(self.table, folded).withColumn("batch", F.lit(batch - 1))
+            rows = latest(earlier.union(rows.withColumn("batch", F.lit(batch))), self.table)
+        self._buckets().write(rows, f"{self.location}/batch={batch}")
+        self._data_set.ledger(self.table.name, CHANGES).mark_done(str(batch))
 
     def merge(self, rows: DataFrame, batch: int, combine: Mapping[str, Column]) -> None:
         """Aggregate `rows`, any number per key, with the stored row of their key, each column as `combine` says.
 
-        Stored rows of other keys are scanned but not shuffled. A replayed batch changes nothing.
+        Stored rows of other keys are not shuffled. A replayed batch changes nothing.
         """
         key = F.xxhash64(*self.table.primary_key)
         new = conform(rows, self.table).withColumns({"_key": key, "_is_new": F.lit(True)})
-        stored, _ = sift(self.read().withColumns({"_key": key, "_is_new": F.lit(False)}), new, "_key")
+        stored, _ = sift(self.read(near=new).withColumns({"_key": key, "_is_new": F.lit(False)}), new, "_key")
         values = (value.alias(name) for name, value in combine.items())
         merged = stored.union(new).groupBy(*self.table.primary_key).agg(F.bool_or("_is_new").alias("changed"), *values)
         self.upsert(merged.where("changed"), batch)
@@ -65,3 +78,14 @@ class KeyedTable:
         """`merge` for a table of counters."""
         counters = (name for name in self.table.columns if name not in self.table.primary_key)
         self.merge(increments, batch, {name: F.sum(name) for name in counters})
+
+    def compact(self, rows: DataFrame) -> None:
+        """Turn the table into a plain one of `rows`, which may be made from it, and retire all of its batches.
+
+        Readers use the batches until the plain table is complete. Batch numbers then start from 0 again.
+        """
+        write_table(rows, self._data_set.location(self.table.name), self.table)
+        self._data_set.start_edition(self.table.name)
+
+    def _buckets(self) -> Buckets:
+        return Buckets(self.table.primary_key, int(self._data_set.ledger(self.table.name, LAYOUT).stamp_of("buckets")))

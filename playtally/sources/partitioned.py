@@ -1,17 +1,28 @@
-"""Plain partitioned Parquet tables that change one batch at a time and survive restarts."""
+"""Plain Parquet tables that change one batch at a time and survive restarts."""
 
-import json
-from collections.abc import Callable, Collection, Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.session import concurrently
 from playtally.sources import files
-from playtally.sources.progress import Progress
-from playtally.sources.schema import TEXT, Table
+from playtally.sources.key_index import KeyIndex
+from playtally.sources.schema import Table
 from playtally.sources.scratch import temporary_table
-from playtally.sources.tables import DATE_COLUMN, DataSet, by_date, conform, empty_table, many_folders, write_table
+from playtally.sources.tables import (
+    DATE_COLUMN,
+    DataSet,
+    by_date,
+    conform,
+    empty_table,
+    many_folders,
+    read_folders,
+    write_table,
+)
 
 BATCH_COLUMN = "batch"
 
@@ -31,11 +42,8 @@ class PartitionedTable:
 
     def read(self, only: Collection[str] | None = None) -> DataFrame:
         """All stored rows, or `only` those values of the first partition column, without listing the others."""
-        pattern = self.location if only is None else self._folder(f"{{{','.join(only)}}}")
-        if not files.count_matches(self.spark, pattern):
-            return empty_table(self.spark, self._stored)
-        with many_folders(self.spark):
-            return self.spark.read.schema(self._stored.ddl).option("basePath", self.location).parquet(pattern)
+        pattern = "" if only is None else f"{self._partitions[0]}={{{','.join(only)}}}"
+        return read_folders(self.spark, self.location, pattern, self._stored)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrite the partitions in which `rows` fall, and no others."""
@@ -46,108 +54,81 @@ class PartitionedTable:
         """Overwrite everything under one value of the first partition column, even with no rows."""
         first, *nested = self._partitions
         writer = conform(rows, self._stored).drop(first).write.partitionBy(nested)
-        writer.option("partitionOverwriteMode", "STATIC").parquet(self._folder(value), mode="overwrite")
+        writer.option("partitionOverwriteMode", "STATIC").parquet(self.folder(value), mode="overwrite")
 
-    def _folder(self, value: str) -> str:
+    def folder(self, value: str) -> str:
+        """Where the rows with one value of the first partition column lie."""
         return f"{self.location}/{self._partitions[0]}={value}"
 
 
-class _DatedTable(PartitionedTable):
-    """A fact table partitioned first by the UTC date of its time column."""
-
-    def dates_of(self, rows: DataFrame) -> list[str]:
-        """The date partitions in which `rows` belong: a list no longer than the calendar."""
-        return sorted(row[0] for row in rows.select(self._date_name()).distinct().collect())
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        with many_folders(self.spark):
-            super().replace_partitions(by_date(rows, self.table))
-
-    def _refuse_if_dates_hold(self, pattern: str) -> None:
-        """Spark cannot read a table in which only some files lie in date folders, or only some in batch folders."""
-        file_system, path = files.hadoop_path(self.spark, self.location)
-        is_flat = file_system.isFile(path) or files.count_matches(self.spark, f"{self.location}/*.parquet")
-        if is_flat or files.count_matches(self.spark, f"{self._folder('*')}/{pattern}"):
-            raise ValueError(f"{self.location} was written by another kind of job; choose another output folder")
-
-    def _date_name(self) -> Column:
-        return F.coalesce(F.to_date(self.table.time_column).cast("string"), F.lit(_NO_DATE))
-
-
-class AppendedTable(_DatedTable):
-    """A table that only grows. Each batch has its own folder within a date, so a replay rewrites itself."""
+class _StagedTable(ABC):
+    """A table whose every change is staged in full, committed, and only then published."""
 
     def __init__(self, data_set: DataSet, table: Table) -> None:
-        super().__init__(data_set, table, {DATE_COLUMN: "date", BATCH_COLUMN: TEXT})
-        self._refuse_if_dates_hold("part-*")
-
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add `rows` under their own dates, beside those of other batches."""
-        self.replace_partitions(rows.withColumn(BATCH_COLUMN, F.lit(batch)))
-
-
-class _Staging:
-    """A folder beside a table, in which a change is written in full before the table is touched.
-
-    A note marks the change as complete. If a job stops while publishing it, the next one publishes it again.
-    """
-
-    def __init__(self, data_set: DataSet, table: Table, publish: Callable[[dict], None]) -> None:
-        self.folder = data_set.location(table.name, "staging")
-        self._spark, self._publish, self._note = data_set.spark, publish, f"{self.folder}/_batch"
-        self._progress = Progress(self._spark, data_set.location(table.name, "progress"))
+        self.spark, self.data_set, self.table = data_set.spark, data_set, table
+        self.location = data_set.location(table.name)
+        self._staging = data_set.staging(table.name)
 
     def begin(self, batch: str) -> bool:
+        """Finish any interrupted change, so that the table can be read. False if `batch` is already applied."""
         self._finish()
-        return not self._progress.is_done(batch)
+        return not self._staging.ledger.is_done(batch)
 
-    def commit(self, batch: str, **details: object) -> None:
-        files.publish_note(self._spark, self._note, json.dumps({"batch": batch, **details}))
+    def _commit(self, batch: str, **details: object) -> None:
+        self._staging.commit(batch, **details)
         self._finish()
 
     def _finish(self) -> None:
-        note = json.loads(files.read_note(self._spark, self._note) or "null")
-        if note and not self._progress.is_done(note["batch"]):
-            self._publish(note)
-            self._progress.mark_done(note["batch"])
+        if change := self._staging.pending():
+            self._publish(change)
+            self._staging.ledger.mark_done(change["batch"])
 
+    @abstractmethod
+    def _publish(self, change: dict) -> None:
+        """Bring the staged rows into the table. Doing so again, wholly or after a part, must do no harm."""
 
-class ReplacedTable:
-    """A table without dates that is replaced, as a whole, by rows made from itself."""
 
-    def __init__(self, data_set: DataSet, table: Table) -> None:
-        self.table = table
-        self._data_set = data_set
-        self._staging = _Staging(data_set, table, lambda _: data_set.write(self._read(self._staging.folder), table))
-
-    def begin(self, batch: str) -> bool:
-        """Finish any interrupted replacement, so that the table can be read. False if `batch` is already applied."""
-        return self._staging.begin(batch)
+class ReplacedTable(_StagedTable):
+    """A table without dates that is replaced, as a whole, by rows made from itself. Batch folders are kept."""
 
     def read(self) -> DataFrame:
         """The stored rows. A missing table is an error."""
-        return self._read(self._data_set.location(self.table.name))
+        return self.data_set.read(self.table)
 
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Make `rows` the table's content, in a batch that `begin` has admitted."""
         write_table(rows, self._staging.folder, self.table)
-        self._staging.commit(batch)
+        self._commit(batch)
 
-    def _read(self, location: str) -> DataFrame:
-        return self._data_set.spark.read.schema(self.table.ddl).parquet(location)
+    def _publish(self, change: dict) -> None:
+        rows = self.spark.read.parquet(self._staging.folder)
+        writer = rows.write.partitionBy([name for name in rows.columns if name == BATCH_COLUMN])
+        writer.option("partitionOverwriteMode", "STATIC").parquet(self.location, mode="overwrite")
 
 
-class UpdatedTable(_DatedTable):
-    """A table whose rows get replaced. Only the dates that lose a row are rewritten; others just gain files."""
+class UpdatedTable(_StagedTable):
+    """A fact table in the date folders that a load writes. Only the dates that lose a row are ever rewritten."""
 
     def __init__(self, data_set: DataSet, table: Table) -> None:
-        super().__init__(data_set, table, {DATE_COLUMN: "date"})
-        self._refuse_if_dates_hold(f"{BATCH_COLUMN}=*")
-        self._staging = _Staging(data_set, table, self._publish)
+        super().__init__(data_set, table)
+        file_system, path = files.hadoop_path(self.spark, self.location)
+        # Spark cannot read a table in which only some files lie in date folders.
+        if file_system.isFile(path) or files.count_matches(self.spark, f"{self.location}/*.parquet"):
+            raise ValueError(f"{self.location} is not stored by date; load it into a warehouse first")
+        self._dates = PartitionedTable(data_set, table, {DATE_COLUMN: "date"})
+        self._index = KeyIndex(data_set, table)
 
-    def begin(self, batch: str) -> bool:
-        """Finish any interrupted update, so that the table can be read. False if `batch` is already applied."""
-        return self._staging.begin(batch)
+    def read(self, only: Collection[str] | None = None) -> DataFrame:
+        """All stored rows with their `utc_date`, or `only` those of some dates, without listing the others."""
+        return self._dates.read(only)
+
+    def dates_of(self, rows: DataFrame) -> list[str]:
+        """The date partitions in which `rows` belong: a list no longer than the calendar."""
+        return _date_names(rows, self.table.time_column)
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add `rows` as new files under their own dates, in a batch that `begin` has admitted."""
+        self._stage(rows, [], batch, added=rows)
 
     def commit(self, changes: DataFrame, batch: str) -> None:
         """Apply a batch that `begin` has admitted.
@@ -156,14 +137,13 @@ class UpdatedTable(_DatedTable):
         suffice), false for a row to add.
         """
         with temporary_table(conform(changes, self.table.extended(removed="boolean"))) as changed:
-            loses_rows = dict(changed.groupBy(self._date_name()).agg(F.bool_or("removed")).collect())
-            replaced = [name for name, loses in loses_rows.items() if loses]
-            kept = self.read(replaced).join(changed.where("removed"), list(self.table.primary_key), "left_anti")
-            added = changed.where("NOT removed")
-            self._stage(conform(kept, self.table).unionByName(conform(added, self.table)), replaced, batch)
+            removed, added = changed.where("removed"), changed.where("NOT removed")
+            replaced = self.dates_of(removed)
+            kept = self.read(replaced).join(removed, list(self.table.primary_key), "left_anti")
+            self._stage(conform(kept, self.table).union(conform(added, self.table)), replaced, batch, added)
 
     def rewrite(self, rows: DataFrame, dates: Collection[date | None], batch: str) -> None:
-        """Make those `rows` whose `utc_date` is among `dates` the content of these, in an admitted batch."""
+        """Make those stored `rows` whose `utc_date` is among `dates` the content of these, in an admitted batch."""
         day = F.col(DATE_COLUMN)
         chosen = rows.where(day.isin([one for one in dates if one]) | (day.isNull() & (None in dates)))
         self._stage(chosen, [one.isoformat() if one else _NO_DATE for one in dates], batch)
@@ -171,31 +151,43 @@ class UpdatedTable(_DatedTable):
     def upsert(self, rows: DataFrame, batch: str, precedence: Column) -> None:
         """Insert `rows`, which hold each key once, replacing stored rows of lower `precedence`.
 
-        A replacement may move a row to another date, so the key column of all dates is searched. The batch's
-        range of ids lets that scan skip the files that cannot hold a match.
+        A replacement may move a row to another date, so the stored rows are found through a `KeyIndex`. A batch
+        of new keys opens no date at all.
         """
         if not self.begin(batch):
             return
+        if not self._index.is_built():
+            self._index.build(self.read())
         (key,), time = self.table.primary_key, self.table.time_column
-        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
         old = F.struct(precedence.alias("precedence"), time).alias("old")
-        stored = self.read().where(F.col(key).between(lowest, highest)).select(key, old)
-        winners = rows.join(stored, key, "left").where(F.isnull("old") | (precedence > F.col("old.precedence")))
-        sides = winners.withColumn("removed", F.expr("explode(IF(old IS NULL, array(false), array(false, true)))"))
-        self.commit(sides.withColumn(time, F.expr(f"IF(removed, old.{time}, {time})")), batch)
-
-    def _stage(self, rows: DataFrame, replaced: list[str], batch: str) -> None:
-        write_table(rows, self._staging.folder, self.table)
+        with temporary_table(rows) as arrived:
+            stored = self.read(_date_names(self._index.dates_holding(arrived), "day")).select(key, old)
+            winners = arrived.join(stored, key, "left").where(F.isnull("old") | (precedence > F.col("old.precedence")))
+            sides = winners.withColumn("removed", F.expr("explode(IF(old IS NULL, array(false), array(false, true)))"))
+            self.commit(sides.withColumn(time, F.expr(f"IF(removed, old.{time}, {time})")), batch)
+
+    def _stage(self, rows: DataFrame, replaced: list[str], batch: str, added: DataFrame | None = None) -> None:
+        writes = [partial(write_table, rows, self._staging.folder, self.table)]
+        writes += [] if added is None else [partial(self._index.add, added)]
+        concurrently(self.spark, lambda write: write(), writes)
         folders = (name.partition("=") for name in files.list_names(self.spark, self._staging.folder))
         staged = [value for column, _, value in folders if column == DATE_COLUMN]
-        self._staging.commit(batch, staged=staged, replaced=replaced)
-
-    def _publish(self, note: dict) -> None:
-        staged = {name: f"{self._staging.folder}/{DATE_COLUMN}={name}" for name in note["staged"]}
-        for name in staged.keys() - note["replaced"]:
-            files.move_data_files(self.spark, staged[name], self._folder(name))
-        if rewritten := [staged[name] for name in note["replaced"] if name in staged]:
+        self._commit(batch, staged=staged, replaced=replaced, columns=dict(self.table.columns))
+
+    def _publish(self, change: dict) -> None:
+        # The job that staged the change may have known more columns than the one that finishes it.
+        table = self.table.extended(**change["columns"])
+        dates = PartitionedTable(self.data_set, table, {DATE_COLUMN: "date"})
+        staged = {name: f"{self._staging.folder}/{DATE_COLUMN}={name}" for name in change["staged"]}
+        for name in staged.keys() - change["replaced"]:
+            files.move_data_files(self.spark, staged[name], dates.folder(name))
+        if rewritten := [staged[name] for name in change["replaced"] if name in staged]:
             with many_folders(self.spark):
-                self.replace_partitions(self.spark.read.schema(self.table.ddl).parquet(*rewritten))
-        for name in note["replaced"] - staged.keys():
-            self.replace_partition(empty_table(self.spark, self.table), name)
+                dates.replace_partitions(by_date(self.spark.read.schema(table.ddl).parquet(*rewritten), table))
+        for name in change["replaced"] - staged.keys():
+            dates.replace_partition(empty_table(self.spark, table), name)
+
+
+def _date_names(rows: DataFrame, moment: str) -> list[str]:
+    name = F.coalesce(F.to_date(moment).cast("string"), F.lit(_NO_DATE))
+    return sorted(row[0] for row in rows.select(name).distinct().collect())

@@ -1,11 +1,15 @@
 """Durable notes of finished work, by which a stopped job knows where to go on."""
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from playtally.sources import files
 
+# The kinds of work that are noted per table, each in a ledger of its own.
+CHANGES, UPDATES, DELIVERIES, LAYOUT = "changes", "updates", "deliveries", "layout"
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -30,6 +34,37 @@ class Progress:
         """Record that `step` has finished."""
         files.write_note(self.spark, f"{self.folder}/{step}.done", stamp)
 
-    def count_done(self) -> int:
-        """How many steps have ever finished."""
-        return files.count_matches(self.spark, f"{self.folder}/*.done")
+    def count_done(self, prefix: str = "") -> int:
+        """How many steps whose names start with `prefix` have ever finished."""
+        return files.count_matches(self.spark, f"{self.folder}/{prefix}*.done")
+
+    def record(self, step: str, details: dict) -> None:
+        """`mark_done` with a stamp that `details_of` reads back."""
+        self.mark_done(step, json.dumps(details))
+
+    def details_of(self, step: str) -> dict | None:
+        """What was last recorded for `step`; None if nothing was, or if a crash cut the note short."""
+        try:
+            return json.loads(self.stamp_of(step) or "")
+        except json.JSONDecodeError:
+            return None
+
+
+@dataclass(frozen=True)
+class Staging:
+    """A folder beside a table, in which a change is written in full before the table is touched.
+
+    A note in the ledger commits the change. If a job stops while publishing it, the next one publishes it again.
+    """
+
+    folder: str
+    ledger: Progress
+
+    def commit(self, batch: str, **details: object) -> None:
+        """Declare the folder's content complete, with what it takes to publish it."""
+        self.ledger.record("staged", {"batch": batch, **details})
+
+    def pending(self) -> dict | None:
+        """The details of the change that is committed but not yet published, if there is one."""
+        change = self.ledger.details_of("staged")
+        return change if change and not self.ledger.is_done(change["batch"]) else None

@@ -15,13 +15,15 @@ from pyspark.sql.types import StructType
 from playtally.functions.parsing import from_text
 from playtally.session import default_settings
 from playtally.sources import files
-from playtally.sources.changes import read_changes
-from playtally.sources.progress import Progress
-from playtally.sources.schema import TABLES, TEXT, TIME, Table
+from playtally.sources.changes import batch_folders, first_folded, latest
+from playtally.sources.progress import CHANGES, LAYOUT, UPDATES, Progress, Staging
+from playtally.sources.records import read_records
+from playtally.sources.schema import LONG, TABLES, TEXT, TIME, Table
 from playtally.sources.scratch import new_folder
 
 FORMATS = ("parquet", "csv", "json")
 DATE_COLUMN = "utc_date"
+STAGING, KEY_INDEX = "staging", "key_index"
 
 # The first and last UTC date to read, both inclusive; None leaves that end open.
 Days = tuple[date | None, date | None]
@@ -139,7 +141,8 @@ def read_table(
 
     Columns are matched by name, and omitted ones get their default, or null. In text formats, a number or
     time that is not well-formed becomes null. A table stored by date also has the column `utc_date`, and
-    filters on it skip whole folders. A CSV file is read by many tasks unless its values hold line breaks.
+    filters on it skip whole folders. A large CSV file is read by many tasks, even if its values hold line breaks,
+    and a malformed record in it is an error.
     """
     _check_format(file_format)
     reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
@@ -147,7 +150,11 @@ def read_table(
         with many_folders(spark):
             return reader.schema(_with_defaults(table, table.ddl)).load(location)
     if file_format == "csv":
-        reader = reader.option("multiLine", _spans_lines(spark, location))
+        if _spans_lines(spark, location):
+            fault = F.raise_error(F.format_string("Malformed CSV record in %s on line %d", "file_name", "first_line"))
+            checked = F.when(F.col("is_well_formed"), True).otherwise(fault)
+            return read_records(spark, location, table).where(checked).select(*table.columns)
+        reader = reader.option("multiLine", False)
     else:
         reader = reader.schema(_with_defaults(table, ", ".join(f"{name} {TEXT}" for name in table.columns)))
     texts = reader.load(location)
@@ -156,11 +163,24 @@ def read_table(
     return conform(texts.withColumns(typed), table)
 
 
+def read_folders(spark: SparkSession, location: str, pattern: str, table: Table) -> DataFrame:
+    """The rows of a Parquet table in the subfolders that match a glob `pattern`, or in all if that is empty.
+
+    Other subfolders are not listed, and missing ones hold no rows. `table` may include partition columns.
+    """
+    chosen = f"{location}/{pattern}".rstrip("/")
+    if not files.count_matches(spark, chosen):
+        return empty_table(spark, table)
+    with many_folders(spark):
+        return spark.read.schema(table.ddl).option("basePath", location).parquet(chosen).selectExpr(*table.columns)
+
+
 @dataclass(frozen=True)
 class DataSet:
     """A folder of tables, each a file or folder named `<table>.<format>`.
 
-    Jobs write their tables in the same layout, so one job's output can be another's input.
+    Jobs write their tables in the same layout, so one job's output can be another's input. Jobs that change a table
+    in place keep ledgers beside it. These belong to one edition of the table, and lapse when it is replaced whole.
 
     Attributes:
         stored_as: The names under which tables are stored, where those are not the declared ones.
@@ -174,6 +194,47 @@ class DataSet:
         """Where a table lies, or with another `suffix` than a file format, something that belongs to it."""
         return f"{self.folder.rstrip('/')}/{self.stored_as.get(name, name)}.{suffix}"
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return files.exists(self.spark, self.folder)
+
+    def holds(self, name: str) -> bool:
+        """Whether a table of that name is stored, in any format."""
+        return any(files.exists(self.spark, self.location(name, file_format)) for file_format in FORMATS)
+
+    def ledger(self, name: str, kind: str) -> Progress:
+        """Where one kind of work on the current edition of a table is noted."""
+        editions = Progress(self.spark, self.location(name, "progress"))
+        return Progress(self.spark, f"{editions.folder}/edition-{editions.count_done()}/{kind}")
+
+    def start_edition(self, name: str) -> None:
+        """Let a table's ledgers lapse, and with them its batches of changes, its index and any staged change."""
+        editions = Progress(self.spark, self.location(name, "progress"))
+        editions.mark_done(f"edition-{editions.count_done()}")
+
+    def staging(self, name: str) -> Staging:
+        """Where a change to a table waits until it is published."""
+        return Staging(self.location(name, STAGING), self.ledger(name, UPDATES))
+
+    def committed_changes(self, name: str) -> int:
+        """How many batches of changed rows make up a table; 0 for a plain one."""
+        return self.ledger(name, CHANGES).count_done() if self._has_ledgers(name) else 0
+
+    def _has_ledgers(self, name: str) -> bool:
+        return files.exists(self.spark, self.location(name, "progress"))
+
+    def files_of(self, name: str) -> DataFrame:
+        """The `path`, `length` and `modified` time of a table's files, none of which is opened."""
+        location = self.location(name, self.format_of(name))
+        with many_folders(self.spark):
+            found = self.spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+        return found.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+
+    def stamp(self, name: str) -> str:
+        """A text that changes whenever a file of the table is added, replaced or removed."""
+        listed = self.files_of(name)
+        return "{}-{}".format(*listed.agg(F.count("*"), F.bit_xor(F.xxhash64(*listed.columns))).first())
+
     def format_of(self, name: str) -> str:
         """The format in which a table is stored, preferring Parquet. A missing table is an error."""
         for file_format in FORMATS:
@@ -183,7 +244,7 @@ class DataSet:
 
     def table_names(self) -> list[str]:
         """The sorted names of all stored tables, declared or not. A missing folder is an error."""
-        if not files.exists(self.spark, self.folder):
+        if not self.exists():
             raise FileNotFoundError(f"No data set at {self.folder}")
         entries = (entry.rpartition(".") for entry in files.list_names(self.spark, self.folder))
         return sorted({name for name, _, suffix in entries if name and suffix in FORMATS})
@@ -199,13 +260,33 @@ class DataSet:
         return rows.selectExpr(*table.columns)
 
     def _stored_rows(self, table: Table) -> DataFrame:
-        changes = self.location(table.name, "changes")
-        if files.exists(self.spark, changes):
-            if batches := Progress(self.spark, self.location(table.name, "progress")).count_done():
-                return read_changes(self.spark, changes, table, batches)
+        if not table.time_column and self._has_ledgers(table.name):
+            if batches := self.committed_changes(table.name):
+                return self.read_changes(table, range(batches))
+            if self.staging(table.name).pending():
+                return read_table(self.spark, self.location(table.name, STAGING), table)
         file_format = self.format_of(table.name)
         return read_table(self.spark, self.location(table.name, file_format), table, file_format)
 
+    def read_changes(self, table: Table, batches: range, subfolders: str = "") -> DataFrame:
+        """Each key's last row in a non-empty range of batches, from only the `subfolders` that a pattern names."""
+        pattern = f"{batch_folders(batches)}/{subfolders}"
+        rows = read_folders(self.spark, self.location(table.name, CHANGES), pattern, table.extended(batch=LONG))
+        return latest(rows, table) if first_folded(batches[-1]) > batches[0] else rows.drop("batch")
+
+    def as_stored(self, table: Table) -> Table:
+        """A Parquet table with all further columns that any of its files holds, for rewriting it without loss."""
+        keyed = bool(self.committed_changes(table.name))
+        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=keyed or bool(table.time_column))
+        try:
+            with many_folders(self.spark):
+                found = reader.parquet(self.location(table.name, CHANGES if keyed else "parquet")).dtypes
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return table
+        return table.extended(**{name: kind for name, kind in found if name not in table.columns})
+
     def read_all(self, tables: Iterable[Table]) -> dict[str, DataFrame]:
         """The given tables by name."""
         return {table.name: self.read(table) for table in tables}
@@ -213,7 +294,7 @@ class DataSet:
     def discover(self, name: str) -> DataFrame:
         """A table with the columns and types found in its files, or as declared where the files hold no types."""
         file_format = self.format_of(name)
-        if file_format != "parquet" and name in TABLES:
+        if name in TABLES and (file_format != "parquet" or self.committed_changes(name)):
             return self.read(TABLES[name])
         try:
             with many_folders(self.spark):
@@ -226,10 +307,16 @@ class DataSet:
 
     def write(self, rows: DataFrame, table: Table, file_format: str = "parquet", mode: str = "overwrite") -> None:
         """Replace or append to a declared table."""
+        if self._has_ledgers(table.name) and mode == "overwrite":
+            self.start_edition(table.name)
+        elif self._has_ledgers(table.name):
+            self.ledger(table.name, LAYOUT).mark_done(KEY_INDEX, "incomplete")
         write_table(rows, self.location(table.name, file_format), table, file_format, mode)
 
     def save(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace the undeclared Parquet table `name` with `rows`, and read it back."""
+        if self._has_ledgers(name):
+            self.start_edition(name)
         write_rows(rows, self.location(name))
         return self.spark.read.schema(rows.schema).parquet(self.location(name))
 

@@ -8,15 +8,18 @@ from playtally.functions.periods import periods_of
 from playtally.game import RETENTION_HORIZONS
 from playtally.operators.facts import activity
 from playtally.operators.joins import sift
+from playtally.sources.buckets import Buckets
 from playtally.sources.keyed import KeyedTable
+from playtally.sources.progress import LAYOUT
 from playtally.sources.schema import EXPERIMENT_ASSIGNMENTS, LONG, SESSIONS, TEXT, Table
-from playtally.sources.tables import source_and_target
+from playtally.sources.tables import conform, read_folders, source_and_target
 from playtally.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream, run_stream
 
 ACTIVE_USERS = Table("active_users", {"grain": TEXT, "period": TEXT, "active_players": LONG}, ("grain", "period"))
 
 _COUNTERS = dict.fromkeys(("players", *map(active_column, RETENTION_HORIZONS)), LONG)
 PLAYER_RETURNS = Table("player_returns", {"player_id": LONG, **_COUNTERS}, ("player_id",))
+ENROLMENTS = Table("enrolments", {"experiment_name": TEXT, "variant": TEXT, "player_id": LONG})
 VARIANT_RETENTION = Table(
     "variant_retention", {"experiment_name": TEXT, "variant": TEXT, **_COUNTERS}, ("experiment_name", "variant")
 )
@@ -40,12 +43,13 @@ def stream_ab_retention(
     """Keep each variant's D1, D7 and D30 player retention current, and return the stored figures.
 
     The stream holds each player's set of active days, because a late session can move their first day and
-    with it every horizon. A run's first micro-batch adds up all stored players, as assignments may have changed
-    since the last run. Later ones only add the new values of the players who changed, less their old ones.
+    with it every horizon. A micro-batch adds the new values of the players who changed, less their old ones, and
+    reads only their buckets. All players are added up again only when a run finds the assignments changed.
     """
     source, target = source_and_target(spark, data_dir, output_dir)
-    enrolled = enrolments(source.read(EXPERIMENT_ASSIGNMENTS))
-    players, figures = KeyedTable(target, PLAYER_RETURNS), KeyedTable(target, VARIANT_RETENTION)
+    players, figures = KeyedTable(target, PLAYER_RETURNS, bucketed=True), KeyedTable(target, VARIANT_RETENTION)
+    assignments, ledger = source.stamp(EXPERIMENT_ASSIGNMENTS.name), target.ledger(VARIANT_RETENTION.name, LAYOUT)
+    enrolled = target.location(VARIANT_RETENTION.name, ENROLMENTS.name)
 
     returned = (
         F.array_contains("days", F.array_min("days") + horizon).cast(LONG).alias(active_column(horizon))
@@ -58,21 +62,31 @@ def stream_ab_retention(
         .select("player_id", F.lit(1).alias("players"), *returned)
     )
 
-    def adjust(changed: DataFrame, batch: int) -> None:
-        (stored, _), (assigned, _) = (sift(rows, changed, "player_id") for rows in (players.read(), enrolled))
+    def adjust(changed: DataFrame, batch: int, buckets: Buckets) -> None:
+        nearby = players.read(near=changed), read_folders(spark, enrolled, buckets.folders_of(changed), ENROLMENTS)
+        (stored, _), (assigned, _) = (sift(rows, changed, "player_id") for rows in nearby)
         old = stored.join(changed, "player_id", "left_semi").withColumns({name: -F.col(name) for name in _COUNTERS})
         figures.add(changed.unionByName(old).join(assigned, "player_id"), batch)
         players.upsert(changed, batch)
 
     def recount(changed: DataFrame, batch: int) -> None:
         players.upsert(changed, batch)
-        by_variant = players.read().join(enrolled, "player_id").groupBy(*VARIANT_RETENTION.primary_key)
-        figures.upsert(by_variant.agg(*(F.sum(name).alias(name) for name in _COUNTERS)), batch)
-
-    first_batch = figures.next_batch()
+        if batch < figures.next_batch():
+            return
+        buckets = Buckets.sized_for(spark, ["player_id"])
+        ledger.record("counted", {})
+        buckets.write(conform(enrolments(source.read(EXPERIMENT_ASSIGNMENTS)), ENROLMENTS), enrolled)
+        members = players.read().join(read_folders(spark, enrolled, "", ENROLMENTS), "player_id")
+        totals = (F.sum(name).alias(name) for name in _COUNTERS)
+        figures.upsert(members.groupBy(*VARIANT_RETENTION.primary_key).agg(*totals), batch)
+        ledger.record("counted", {"assignments": assignments, "buckets": buckets.count})
 
     def store(changed: DataFrame, batch: int) -> None:
-        (adjust if batch > first_batch else recount)(changed, batch)
+        counted = ledger.details_of("counted")
+        if counted and counted["assignments"] == assignments:
+            adjust(changed, batch, Buckets(["player_id"], counted["buckets"]))
+        else:
+            recount(changed, batch)
 
     run_stream(returns, store, target, VARIANT_RETENTION.name, pace)
     return with_retention_rates(figures.read(), "players")

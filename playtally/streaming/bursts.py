@@ -2,18 +2,19 @@
 
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.analytics.bursts import BURST_GAP_SEC, burst_events, bursts_of_slots, play_slots, slot_of
 from playtally.functions.clock import add_seconds
 from playtally.operators.frames import stack
 from playtally.operators.joins import lookup
-from playtally.sources.partitioned import BATCH_COLUMN, AppendedTable, UpdatedTable
-from playtally.sources.schema import GAME_EVENTS, LONG, TIME, Table
+from playtally.sources.partitioned import BATCH_COLUMN, UpdatedTable
+from playtally.sources.progress import LAYOUT
+from playtally.sources.schema import GAME_EVENTS, LONG, TEXT, TIME, Table
 from playtally.sources.scratch import temporary_table
 from playtally.sources.tables import DATE_COLUMN, source_and_target
-from playtally.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream, run_stream
+from playtally.streaming.runner import CATCH_UP, Pace, batch_name, first_arrivals, read_stream, run_stream
 
 PLAY_SLOTS = Table(
     "play_slots",
@@ -41,29 +42,35 @@ def stream_play_bursts(
     whole history merged again.
     """
     source, target = source_and_target(spark, data_dir, output_dir)
-    slots, bursts = AppendedTable(target, PLAY_SLOTS), UpdatedTable(target, PLAY_BURSTS)
+    slots, bursts = UpdatedTable(target, PLAY_SLOTS.extended(batch=TEXT)), UpdatedTable(target, PLAY_BURSTS)
 
-    def store(events: DataFrame, batch: int) -> None:
-        if bursts.begin(str(batch)) and not events.isEmpty():
-            slots.append(play_slots(events), str(batch))
-            _redo_bursts(events, slots, bursts, str(batch))
+    def store(events: DataFrame, number: int) -> None:
+        batch = batch_name(number)
+        if bursts.begin(batch) and not events.isEmpty():
+            if slots.begin(batch):
+                slots.append(play_slots(events).withColumn(BATCH_COLUMN, F.lit(batch)), batch)
+            _redo_bursts(events, slots, bursts, batch)
 
     events = first_arrivals(burst_events(read_stream(source, GAME_EVENTS, pace)), "event_id")
     run_stream(events, store, target, PLAY_BURSTS.name, pace)
     return bursts.read().drop(DATE_COLUMN)
 
 
-def _redo_bursts(events: DataFrame, slots: AppendedTable, bursts: UpdatedTable, batch: str) -> None:
+def _redo_bursts(events: DataFrame, slots: UpdatedTable, bursts: UpdatedTable, batch: str) -> None:
     """Replace the stored bursts that `events` reopen with those that `slots`, which include the batch, now give."""
-    first_day_in_reach = events.agg(F.to_date(add_seconds(F.min("event_time_utc"), -BURST_GAP_SEC))).first()[0]
-    is_recent = F.col(DATE_COLUMN) >= first_day_in_reach
-    affected_players, reopened = _affected(events, bursts.read().where(is_recent))
+    span = F.min("event_time_utc").alias("since"), F.max("event_time_utc").alias("until")
+    arrivals = events.groupBy("player_id").agg(*span)
+    days = _days_between(arrivals, add_seconds("since", -BURST_GAP_SEC), add_seconds("until", BURST_GAP_SEC))
+    is_recent = F.col(DATE_COLUMN) >= F.to_date(F.lit(days[0]))
+    starts = _EarliestStarts(bursts)
+    candidates = starts.bursts_on(days)
+    affected_players, reopened = _affected(arrivals, candidates)
 
     within_head = F.isnotnull("head") & F.expr("first_at BETWEEN head.burst_start AND head.burst_end")
     counted_in_head = within_head & (F.col(BATCH_COLUMN) != batch)
     with ExitStack() as scratch:
         players = scratch.enter_context(temporary_table(affected_players))
-        in_reach = slots.read(_dates_in_reach(players))
+        in_reach = slots.read(_days_between(players, F.coalesce("head.burst_start", "since"), F.col("until")))
         recent = lookup(in_reach.where(is_recent), players, "player_id", skewed_like=events)
         unsettled = recent.where("first_at BETWEEN since AND until").where(~counted_in_head).select(*PLAY_SLOTS.columns)
         open_slots = scratch.enter_context(temporary_table(unsettled))
@@ -73,19 +80,46 @@ def _redo_bursts(events: DataFrame, slots: AppendedTable, bursts: UpdatedTable,
         shared = lookup(in_reach.where(may_be_shared), players, "player_id", skewed_like=events)
         head_slots = shared.where(counted_in_head)
 
-        redone = bursts_of_slots(stack([open_slots, _heads_as_slots(players, head_slots, open_slots)]))
+        merged = bursts_of_slots(stack([open_slots, _heads_as_slots(players, head_slots, open_slots)]))
+        redone = scratch.enter_context(temporary_table(merged))
+        starts.update(days, stack([candidates, redone]))
         changes = [redone.withColumn("removed", F.lit(False)), reopened.withColumn("removed", F.lit(True))]
         bursts.commit(stack(changes), batch)
 
 
-def _affected(events: DataFrame, stored_bursts: DataFrame) -> tuple[DataFrame, DataFrame]:
+class _EarliestStarts:
+    """For each stored date, a day before which none of the bursts that end on it began.
+
+    So a late event opens a later date only if a burst reaches back that far. Without the note, all dates are read.
+    """
+
+    def __init__(self, bursts: UpdatedTable) -> None:
+        self._bursts, self._ledger = bursts, bursts.data_set.ledger(PLAY_BURSTS.name, LAYOUT)
+        self._by_end = self._ledger.details_of("earliest_starts")
+
+    def bursts_on(self, days: list[str]) -> DataFrame:
+        """The stored bursts of every date that may hold one that is under way on any of the `days`."""
+        return self._bursts.read(None if self._by_end is None else self._dates_reaching(days))
+
+    def update(self, days: list[str], bursts: DataFrame) -> None:
+        """Take in the `bursts_on` these days together with the new ones, before those are committed."""
+        ends, starts = (F.to_date(name).cast("string") for name in ("burst_end", "burst_start"))
+        seen = self._dates_reaching(days)
+        unseen = {end: start for end, start in (self._by_end or {}).items() if end not in seen}
+        for end, start in bursts.groupBy(ends).agg(F.min(starts)).collect():
+            unseen[end] = min(start, unseen.get(end, start))
+        self._ledger.record("earliest_starts", unseen)
+
+    def _dates_reaching(self, days: list[str]) -> list[str]:
+        return [end for end, start in (self._by_end or {}).items() if any(start <= day <= end for day in days)]
+
+
+def _affected(arrivals: DataFrame, stored_bursts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The players with new events, and those of their stored bursts that may change.
 
     A player's row has `since`, their earliest new event, `head`, the burst under way at that moment, if any, and
     `until`, the last moment that may change.
     """
-    span = F.min("event_time_utc").alias("since"), F.max("event_time_utc").alias("until")
-    arrivals = events.groupBy("player_id").agg(*span)
     ends_in_reach = add_seconds("burst_end", BURST_GAP_SEC) >= F.col("since")
     starts_in_reach = add_seconds("burst_start", -BURST_GAP_SEC) <= F.col("until")
     reopened = stored_bursts.join(arrivals, "player_id").where(ends_in_reach & starts_in_reach)
@@ -94,9 +128,9 @@ def _affected(events: DataFrame, stored_bursts: DataFrame) -> tuple[DataFrame, D
     return arrivals.join(reach, "player_id", "left").withColumn("until", F.greatest("until", "last_end")), reopened
 
 
-def _dates_in_reach(players: DataFrame) -> list[str]:
-    dates = F.sequence(F.to_date(F.coalesce("head.burst_start", "since")), F.to_date("until"))
-    return [day.isoformat() for (day,) in players.select(F.explode(dates)).distinct().collect()]
+def _days_between(players: DataFrame, first: Column, last: Column) -> list[str]:
+    days = F.explode(F.sequence(F.to_date(first), F.to_date(last)))
+    return sorted(day.isoformat() for (day,) in players.select(days).distinct().collect())
 
 
 def _heads_as_slots(players: DataFrame, head_slots: DataFrame, open_slots: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from playtally.sources.landing import accepted_lines, parse_json_lines, rejected
 from playtally.sources.partitioned import UpdatedTable
 from playtally.sources.schema import GAME_EVENTS, LANDING_LINES, LONG, TEXT, TIME, Table
 from playtally.sources.tables import source_and_target
-from playtally.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream, run_stream
+from playtally.sources.tombstones import Tombstones
+from playtally.streaming.runner import CATCH_UP, Pace, batch_name, first_arrivals, read_stream, run_stream
 
 MATCHES = Table(
     "matches",
@@ -51,16 +52,18 @@ def stream_ingest_events(
     """Load uploaded JSON lines into the events table, stored by UTC date, and return that table.
 
     An event sent more than once keeps its lowest `line_id`, even if that line arrives last. Unusable lines
-    are quarantined with their file name and status.
+    are quarantined with their file name and status. The table may be that of a warehouse; then events that came by
+    other ways stay as they are, and lines of erased accounts are turned away.
     """
     source, target = source_and_target(spark, data_dir, output_dir)
     uploaded = GAME_EVENTS.as_uploaded()
-    events = UpdatedTable(target, uploaded.extended(line_id=LONG))
+    events = UpdatedTable(target, GAME_EVENTS.extended(line_id=LONG))
 
     def store(lines: DataFrame, batch: int) -> None:
+        lines = Tombstones(target).screen(lines)
         target.quarantine.save_batch(rejected_lines(lines), f"{uploaded.name}_lines", batch)
         earliness = -F.col("line_id")
-        events.upsert(best_rows(accepted_lines(lines), "event_id", earliness), str(batch), earliness)
+        events.upsert(best_rows(accepted_lines(lines), "event_id", earliness), batch_name(batch), earliness)
 
     run_stream(parse_json_lines(read_stream(source, LANDING_LINES, pace), uploaded), store, target, uploaded.name, pace)
     return events.read().select(*uploaded.columns)
@@ -128,6 +131,7 @@ def stream_player_state(
         "level": F.max_by("level", "level_seen"),
         "level_seen": F.max("level_seen"),
     }
-    players = KeyedTable(target, PLAYER_STATE.extended(level_seen=f"struct<at {TIME}, event_id {LONG}>"))
+    stored_form = PLAYER_STATE.extended(level_seen=f"struct<at {TIME}, event_id {LONG}>")
+    players = KeyedTable(target, stored_form, bucketed=True)
     run_stream(states, partial(players.merge, combine=combine), target, PLAYER_STATE.name, pace)
     return players.read().select(*PLAYER_STATE.columns)

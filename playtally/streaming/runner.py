@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playtally.session import default_settings
 from playtally.sources import files
+from playtally.sources.progress import CHANGES, UPDATES
 from playtally.sources.schema import Table
 from playtally.sources.scratch import temporary_table
 from playtally.sources.tables import DataSet
@@ -42,6 +43,11 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def batch_name(number: int | str) -> str:
+    """A micro-batch's name among the other batches that a table takes."""
+    return f"stream-{number}"
+
+
 def read_stream(source: DataSet, table: Table, pace: Pace) -> DataFrame:
     """The Parquet files of a table, those present and those yet to come, as a stream."""
     if source.format_of(table.name) != "parquet":
@@ -73,7 +79,8 @@ def run_stream(
     """
     checkpoint = target.location(name, "checkpoint")
     # A new checkpoint would number its batches from 0 again, and the table would skip them as replays.
-    if files.exists(target.spark, target.location(name, "progress")) and not files.exists(target.spark, checkpoint):
+    stored_batches = target.ledger(name, CHANGES).count_done() + target.ledger(name, UPDATES).count_done(batch_name(""))
+    if stored_batches and not files.exists(target.spark, checkpoint):
         raise ValueError(f"The table {name} exists but {checkpoint} does not; choose another output folder")
 
     def on_batch(batch: DataFrame, number: int) -> None:

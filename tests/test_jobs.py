@@ -245,7 +245,7 @@ def test_the_full_report_resumes_after_a_stop_and_starts_afresh_after_finishing(
 
 # Each monthly job, and the step by which it publishes a batch.
 MONTHLY_JOBS = {
-    incremental.append_fact_batches: (PartitionedTable, "replace_partitions"),
+    incremental.append_fact_batches: (files, "move_data_files"),
     incremental.upsert_sessions: (files, "move_data_files"),
     refresh.refresh_kpis_incremental: (KeyedTable, "add"),
 }
@@ -295,7 +295,7 @@ def test_a_row_that_is_delivered_again_later_is_not_appended_again(spark, three_
     stored = incremental.append_fact_batches(spark, str(three_months), str(out))
     assert_rows(stored.where("table_name = 'game_events'").select("row_count", "batches"), [(2, 2)])
     assert_rows(
-        spark.read.parquet(f"{out}/quarantine/game_events.parquet").select("event_id", "reason"),
+        spark.read.parquet(f"{out}/quarantine/game_events_arrivals.parquet").select("event_id", "reason"),
         [(3, "missing_event_time_utc")],
     )
 
@@ -401,7 +401,7 @@ def test_erasure_finishes_after_a_stop_and_leaves_other_dates_alone(spark, tmp_p
     stored = DataSet(spark, str(out))
     with pytest.raises(FileNotFoundError, match="players"):
         erasure.erase_players(spark, str(out))
-    with pytest.raises(ValueError, match="another kind of job"):
+    with pytest.raises(ValueError, match="not stored by date"):
         erasure.erase_players(spark, raw)
     for table in (PLAYERS, *erasure.PERSONAL_TABLES):
         stored.write(DataSet(spark, raw).read(table), table)

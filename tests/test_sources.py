@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from playtally.sources import changes, files
+from playtally.sources import changes, files, key_index
 from playtally.sources.keyed import KeyedTable
-from playtally.sources.partitioned import AppendedTable, UpdatedTable
+from playtally.sources.partitioned import PartitionedTable, UpdatedTable
 from playtally.sources.progress import Progress
 from playtally.sources.schema import LONG, PURCHASES, SESSIONS, TEAM_MEMBERSHIPS, TEXT, TIME, Table
 from playtally.sources.scratch import materialize, shared_folder, successive_tables, temporary_table
@@ -108,20 +108,59 @@ def test_a_cluster_has_to_name_its_shared_folder(master):
 
 
 def test_appending_a_batch_again_stores_it_once(spark, store):
-    table = AppendedTable(store, NOTES)
+    store.write(notes(spark, (0, "2025-01-01")), NOTES)
+    table = UpdatedTable(store, NOTES)
     for batch, number in [("a", 1), ("b", 2), ("a", 1)]:
-        table.append(notes(spark, (number, "2025-01-01")), batch)
-    assert_rows(table.read().select("id", "batch"), [(1, "a"), (2, "b")])
+        if table.begin(batch):
+            table.append(notes(spark, (number, "2025-01-01")), batch)
+    assert_rows(store.read(NOTES).select("id"), [(0,), (1,), (2,)])
     assert table.read(["2025-01-02"]).isEmpty()
 
 
-def test_tables_of_one_layout_are_not_extended_in_another(spark, store):
-    whole, appended = store.within("whole"), store.within("appended")
-    whole.write(notes(spark, (1, "2025-01-01")), NOTES)
-    AppendedTable(appended, NOTES).append(notes(spark, (1, "2025-01-01")), "a")
-    for kind, data_set in [(AppendedTable, whole), (UpdatedTable, appended)]:
-        with pytest.raises(ValueError, match="another kind of job"):
-            kind(data_set, NOTES)
+def test_a_table_without_date_folders_is_not_extended_by_some(spark, store):
+    write_rows(notes(spark, (1, "2025-01-01")), store.location("notes"))
+    with pytest.raises(ValueError, match="not stored by date"):
+        UpdatedTable(store, NOTES)
+
+
+def test_an_upsert_opens_only_the_dates_that_hold_its_keys(spark, store, monkeypatch):
+    monkeypatch.setattr(key_index, "_FILES_PER_REGION", 1)
+    store.write(notes(spark, (1, "2025-01-01", 1), (2, "2025-01-02", 1), (-(2**63), None, 1)), NOTES)
+    table, version, read, opened = UpdatedTable(store, NOTES), F.col("version"), PartitionedTable.read, set()
+    table.upsert(notes(spark, (63, "2025-01-03", 1)), "builds the index", version)
+    table.append(notes(spark, (2**40, "2025-01-04", 1)), "appended")
+
+    def watched(self, only=None):
+        rows = read(self, only)
+        opened.update(Path(name).parent.name.removeprefix("utc_date=") for name in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(PartitionedTable, "read", watched)
+    table.upsert(notes(spark, (0, "2025-01-02", 1), (3, "2025-01-02", 1)), "new keys", version)
+    assert opened == set()
+    table.upsert(notes(spark, *((key, "2025-01-09", 2) for key in (-(2**63), 63, 2**40))), "late", version)
+    assert opened == {"__HIVE_DEFAULT_PARTITION__", "2025-01-03", "2025-01-04"}
+    expected = [(0, 1), (1, 1), (2, 1), (3, 1), (-(2**63), 2), (63, 2), (2**40, 2)]
+    assert_rows(table.read().select("id", "version"), expected)
+
+
+@pytest.mark.parametrize("mode", ["append", "overwrite"])
+def test_an_upsert_finds_the_rows_that_were_written_by_other_means(spark, store, mode):
+    UpdatedTable(store, NOTES).upsert(notes(spark, (1, "2025-01-01", 1)), "first", F.col("version"))
+    store.write(notes(spark, (2, "2025-01-02", 1)), NOTES, mode=mode)
+    UpdatedTable(store, NOTES).upsert(notes(spark, (2, "2025-01-03", 2)), "second", F.col("version"))
+    assert_rows(store.read(NOTES).where("id = 2").select("version"), [(2,)])
+
+
+def test_replacing_a_table_retires_its_changes_and_a_stopped_update(spark, store):
+    KeyedTable(store, COUNTERS).upsert(counters(spark, ("old", 1)), 0)
+    with crashing(files, "move_data_files"):
+        UpdatedTable(store, NOTES).append(notes(spark, (1, "2025-01-01")), "stopped")
+    store.write(counters(spark, ("new", 1)), COUNTERS)
+    store.write(notes(spark, (2, "2025-01-01")), NOTES)
+    assert UpdatedTable(store, NOTES).begin("stopped")
+    assert_rows(store.read(COUNTERS), [("new", 1)])
+    assert_rows(store.read(NOTES).select("id"), [(2,)])
 
 
 def test_upsert_moves_rows_between_dates_and_leaves_other_dates_alone(spark, store):
@@ -138,10 +177,10 @@ def test_upsert_moves_rows_between_dates_and_leaves_other_dates_alone(spark, sto
 def test_an_update_stopped_while_copying_is_finished_by_the_next(spark, store):
     table, version = UpdatedTable(store, NOTES), F.col("version")
     table.upsert(notes(spark, (1, "2025-01-01", 1), (2, "2025-01-01", 1)), "first", version)
-    with crashing(UpdatedTable, "replace_partitions"):
+    with crashing(PartitionedTable, "replace_partitions"):
         table.upsert(notes(spark, (1, "2025-01-01", 2)), "second", version)
     # The worst moment to stop: the date's old files are gone and its new ones are not there yet.
-    table.replace_partition(notes(spark), "2025-01-01")
+    PartitionedTable(store, NOTES, {"utc_date": "date"}).replace_partition(notes(spark), "2025-01-01")
     UpdatedTable(store, NOTES).upsert(notes(spark, (3, "2025-01-01", 1)), "third", version)
     assert_rows(table.read().select("id", "version"), [(1, 2), (2, 1), (3, 1)])
 
@@ -154,8 +193,8 @@ def test_keyed_table_adds_each_batch_once_and_folds_only_recent_batches(spark, s
     for number in [0, 1, 1, 2, 0, 3, 4, 5]:
         table.add(counters(spark, *batches[number]), number)
     assert_rows(table.read(), [("a", 0), (None, 5), ("still", 1), ("b", 6), ("c", 1)])
-    assert {Path(name).parent.name for name in table.read().inputFiles()} == {"batch=3", "batch=5"}
-    assert_rows(spark.read.parquet(f"{table.location}/batch=5"), [("b", 6), ("c", 1)])
+    assert {Path(name).parent.parent.name for name in table.read().inputFiles()} == {"batch=3", "batch=5"}
+    assert_rows(spark.read.parquet(f"{table.location}/batch=5").drop("bucket"), [("b", 6), ("c", 1)])
 
 
 def test_keyed_table_hides_an_unfinished_batch_and_refuses_a_gap(spark, store):

@@ -27,6 +27,7 @@ from tests.support import (
     data_files,
     frame,
     run_sql,
+    unreadable,
     write_data_set,
 )
 
@@ -74,18 +75,42 @@ def test_a_late_event_joins_two_bursts_across_midnight(spark, tmp_path):
     assert_rows(stream_play_bursts(spark, data_dir, out), expected)
 
 
-def test_a_late_event_reads_only_the_slots_of_its_own_date(spark, tmp_path):
+def test_a_late_event_reads_only_the_slots_and_bursts_of_its_own_date(spark, tmp_path):
     def event(number, moment):
         return {"event_id": number, "player_id": 1, "session_id": 5, "event_time_utc": moment}
 
     events = [event(day, f"2025-01-0{day} 12:00") for day in (1, 2, 3)]
     data_dir, out = write_data_set(tmp_path / "in", game_events=events), tmp_path / "out"
     stream_play_bursts(spark, data_dir, str(out))
-    # The slots of the other dates are deliberately corrupted, so that reading them fails.
-    for part in out.glob("play_slots.parquet/utc_date=2025-01-0[13]/*/part-*"):
-        part.write_bytes(b"not Parquet")
     add_file(tmp_path / "in", GAME_EVENTS, [event(4, "2025-01-02 12:10")])
-    assert_matches_definition(stream_play_bursts(spark, data_dir, str(out)), stream_play_bursts, data_dir)
+    others = list(out.glob("play_*.parquet/utc_date=2025-01-0[13]/part-*"))
+    with unreadable(others):
+        bursts = stream_play_bursts(spark, data_dir, str(out))
+    assert len(others) == 4
+    assert_matches_definition(bursts, stream_play_bursts, data_dir)
+
+
+@pytest.mark.parametrize("job", [stream_player_state, stream_ab_retention])
+def test_a_batch_of_one_player_reads_one_bucket(spark, tmp_path, job):
+    def play(day, players):
+        keys = [(100 * day + player, player, f"2025-01-0{day}") for player in players]
+        for table in (SESSIONS, GAME_EVENTS):
+            names = (*table.primary_key, "player_id", table.time_column)
+            add_file(tmp_path / "in", table, [dict(zip(names, key)) for key in keys])
+
+    assigned = [{"experiment_name": "exp", "player_id": player, "variant": "A"} for player in range(60)]
+    data_dir, out = write_data_set(tmp_path / "in", experiment_assignments=assigned), tmp_path / "out"
+    play(1, range(60))
+    job(spark, data_dir, str(out))
+    play(2, [7])
+
+    (own,) = spark.sql("SELECT pmod(xxhash64(7L), 8)").first()
+    stored = [*out.glob("player_*.changes/*/*/part-*"), *out.glob("*.enrolments/*/part-*")]
+    others = [part for part in stored if part.parent.name != f"bucket={own}"]
+    with unreadable(others):
+        result = job(spark, data_dir, str(out))
+    assert len(others) == len(stored) * 7 / 8 > 0
+    assert_matches_definition(result, job, data_dir)
 
 
 def test_a_burst_that_never_pauses_counts_each_session_once_as_it_grows(spark, tmp_path):
