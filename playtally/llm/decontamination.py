@@ -1,24 +1,24 @@
 """Finding the passages of a corpus that repeat the questions and answers of a benchmark."""
 
-import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property
-from math import ceil
+from functools import partial
+from string import ascii_letters, digits
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from playtally.llm.corpus import lower_ascii, spare_name, stored, valid_text
-from playtally.operators.frames import stack
-from playtally.operators.joins import lookup, sift
+from playtally.llm.arrays import byte_class, chunks, in_class, joined_bytes, offsets_of, run_starts, spread, true_runs
+from playtally.llm.automaton import UNKNOWN, Automaton
+from playtally.llm.corpus import spare_name, valid_text
+from playtally.llm.memo import once_per_worker
 
 # A word is a run of ASCII letters and digits and of any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_NORMAL_BYTES = bytes(value if re.match(_WORD, chr(value)) else ord(" ") for value in range(256)).lower()
+_WORD_BYTES = byte_class((ascii_letters + digits).encode() + bytes(range(0x80, 0x100)))
+_CHUNK_BYTES = 2**22
 
 _SPAN = pa.struct(dict.fromkeys(("start", "end", "first_word", "end_word"), pa.int64()))
 _FINDINGS = pa.struct(
@@ -31,14 +31,14 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 10,
     fields: Sequence[str] = ("text",),
-    max_windows: int = 50_000,
+    broadcast_bytes: int = 2**26,
 ) -> DataFrame:
     """Add each document's `n_words`, how many of them are hit (`n_hit`), by which `items`, and where (`spans`).
 
     Texts are compared as sequences of words, ignoring ASCII case and punctuation. A word is hit if it lies in an
     occurrence of `window` consecutive words of an item; a shorter item counts whole. `items` are the `item_id`s
     as sorted strings. A span is a maximal run of hit words, with `start` and `end` in code points of the original
-    text.
+    text. All windows are in one automaton, so the corpus is scanned once and never shuffled.
 
     Null and empty texts and items have no words, and an item without an id hits without being listed. Each row is
     scanned whole and on its own, so repeated rows stay and an empty table gives no rows; an empty benchmark hits
@@ -46,19 +46,26 @@ def find_contamination(
 
     Args:
         fields: The benchmark's text columns, such as question and answer. No window spans two of them.
-        max_windows: How many windows one automaton holds, at about 3 KB each in every worker. This bounds what is
-            broadcast. One automaton needs one scan and no shuffle. A larger benchmark is dealt over several, each
-            of which costs a scan and stores only its hits.
+        broadcast_bytes: The benchmark's texts are broadcast, and more bytes than this are refused as a mistake.
+            Each worker's automaton takes about 170 bytes per window of ten words, or 25 times the text.
     """
     if window < 1:
         raise ValueError("window must be positive")
-    windows = stored(_windows(benchmark, window, fields))
-    passes = max(1, ceil(windows.count() / max_windows))
-    share = F.pmod(F.xxhash64("words", "item"), F.lit(passes))
-    *earlier, last = (windows.where(share == number) for number in range(passes))
+    texts = F.explode(F.array(*map(valid_text, fields)))
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), texts.alias("text")).distinct()
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item", "text")))).first()[0] or 0
+    if size > broadcast_bytes:
+        raise ValueError(f"The benchmark has {size} bytes; raise broadcast_bytes if the workers have the memory")
+    matcher = once_per_worker(docs.sparkSession, items.toArrow(), partial(_Matcher, window=window))
+
+    @F.arrow_udf(from_arrow_type(_FINDINGS))
+    def scan_for_benchmark(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            parts = (matcher().findings(batch[rows]) for rows in chunks(batch, _CHUNK_BYTES))
+            yield pa.concat_arrays([pa.array([], _FINDINGS), *parts])
+
     findings = spare_name(docs, "findings")
-    rows = _with_earlier_findings(docs.select(F.struct("*").alias("row")), earlier)
-    scanned = rows.select("row.*", _scan(last, F.col("earlier")).alias(findings))
+    scanned = docs.withColumn(findings, scan_for_benchmark(valid_text("text")))
     return scanned.withColumns({field.name: F.col(findings)[field.name] for field in _FINDINGS}).drop(findings)
 
 
@@ -68,83 +75,72 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     return found.where("n_hit = 0").select("row.*")
 
 
-def _windows(benchmark: DataFrame, window: int, fields: Sequence[str]) -> DataFrame:
-    """Distinct pairs of `words`, a window joined by single spaces, and `item`."""
-    texts = benchmark.select(
-        F.col("item_id").cast("string").alias("item"), F.explode(F.array(*map(valid_text, fields))).alias("text")
-    )
-    split = texts.select("item", F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(_WORD), 0).alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    joined = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window), " "))
-    return split.where(F.size("words") > 0).select(F.explode(joined).alias("words"), "item").distinct()
-
-
-def _with_earlier_findings(rows: DataFrame, shares: Sequence[DataFrame]) -> DataFrame:
-    """Add `earlier`, the findings of an automaton for each share of the windows. Clean texts are rarely shuffled."""
-    nothing = F.lit(None).cast(from_arrow_type(pa.list_(_FINDINGS)))
-    if not shares:
-        return rows.withColumn("earlier", nothing)
-    keyed = rows.withColumn("digest", F.sha2(valid_text("row.text"), 256))
-    scans = (keyed.select("digest", _scan(share, nothing).alias("found")) for share in shares)
-    hits = stack([stored(scan.where("found.n_hit > 0").dropDuplicates(["digest"])) for scan in scans])
-    known = stored(hits.groupBy("digest").agg(F.collect_list("found").alias("earlier")))
-    suspects, clean = sift(keyed, known, "digest")
-    return lookup(suspects, known, "digest", "left").unionByName(clean.withColumn("earlier", nothing))
-
-
-@dataclass
-class _Patterns:
-    """Windows and their items. A worker keeps a broadcast from task to task, and so builds its automaton only once."""
-
-    items_by_window: dict[str, list[str]]
-
-    @cached_property
-    def automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for joined, items in self.items_by_window.items():
-            words = joined.encode().split()
-            automaton.add_word(_spaced(words), (len(words), items))
-        automaton.make_automaton()
-        return automaton
-
-
-def _scan(windows: DataFrame, earlier: Column) -> Column:
-    """The findings in `row.text` of one automaton over `windows`, merged with the list of `earlier` ones."""
-    listed = windows.groupBy("words").agg(F.collect_list("item")).collect()
-    patterns = windows.sparkSession.sparkContext.broadcast(_Patterns(dict(listed)))
-
-    @F.arrow_udf(from_arrow_type(_FINDINGS))
-    def scan_for_benchmark(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        automaton = patterns.value.automaton
-        for texts, known in batches:
-            rows = zip(texts, known.to_pylist())
-            yield pa.array([_findings(automaton, text.as_buffer().to_pybytes(), old) for text, old in rows], _FINDINGS)
-
-    return scan_for_benchmark(valid_text("row.text"), earlier)
-
-
-def _spaced(words: list[bytes]) -> str:
-    """The form that the automaton reads: one character per byte, with spaces that keep matches to whole words."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
-
-def _findings(automaton: ahocorasick.Automaton, text: bytes, earlier: list[dict] | None) -> tuple:
-    words = text.translate(_NORMAL_BYTES).split()
-    items = {item for found in earlier or () for item in found["items"]}
-    hits = [(span["first_word"], span["end_word"]) for found in earlier or () for span in found["spans"]]
-
-    normal, position, words_read = _spaced(words), 0, 0
-    for last, (length, owners) in automaton.iter(normal) if len(automaton) else ():
-        words_read, position = words_read + normal.count(" ", position, last), last
-        hits.append((words_read - length, words_read))
-        items.update(owners)
-
-    runs: list[list[int]] = []
-    for first, end in sorted(hits):
-        if runs and first <= runs[-1][1]:
-            runs[-1][1] = max(runs[-1][1], end)
-        else:
-            runs.append([first, end])
-    places = [match.span() for match in re.finditer(_WORD, text.decode())] if runs else []
-    spans = [(places[first][0], places[end - 1][1], first, end) for first, end in runs]
-    return len(words), sum(end - first for first, end in runs), sorted(items), spans
+class _Words:
+    """The words of consecutive texts in lower case, and where each lies in the texts' bytes."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        self.data, self.offsets = joined_bytes(texts)
+        in_word = in_class(self.data, _WORD_BYTES)
+        self.starts, self.ends = true_runs(in_word)
+        self.firsts = np.searchsorted(self.starts, self.offsets)
+        buffers = offsets_of(self.ends - self.starts), np.frombuffer(self.data.lower(), np.uint8)[in_word]
+        self.words = pa.Array.from_buffers(pa.large_binary(), len(self.starts), [None, *map(pa.py_buffer, buffers)])
+
+    def code_points(self, text: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Positions in `data` as numbers of code points from the start of their texts."""
+        continuations = np.flatnonzero(np.frombuffer(self.data, np.uint8) & 0xC0 == 0x80)
+        skipped = np.searchsorted(continuations, positions) - np.searchsorted(continuations, self.offsets[text])
+        return positions - self.offsets[text] - skipped
+
+
+class _Matcher:
+    """One automaton over the numbered words of all windows, and the items that each window comes from."""
+
+    def __init__(self, items: pa.Table, window: int) -> None:
+        split = _Words(items["text"].combine_chunks())
+        coded, sizes = split.words.dictionary_encode(), np.diff(split.firsts)
+        row, place = spread(np.maximum(sizes - window + 1, sizes > 0))
+        self._vocabulary = coded.dictionary
+        self._automaton = Automaton(coded.indices.to_numpy(), split.firsts[row] + place, np.minimum(sizes, window)[row])
+
+        self._names = items["item"].drop_null().unique().sort().cast(pa.string())
+        item = pc.index_in(items["item"], self._names).fill_null(-1).to_numpy()[row]
+        self._finals, self._owners = _distinct_pairs(self._automaton.finals[item >= 0], item[item >= 0])
+
+    def findings(self, texts: pa.Array) -> pa.StructArray:
+        split = _Words(texts)
+        numbers = pc.index_in(split.words, self._vocabulary).fill_null(UNKNOWN).to_numpy()
+        symbols, borders = np.insert(numbers, split.firsts[1:], UNKNOWN), split.firsts + np.arange(len(texts) + 1)
+        lasts, finals = self._automaton.scan(symbols)
+
+        openings = np.bincount(lasts + 1 - self._automaton.length_of(finals), minlength=len(symbols))
+        firsts, ends = true_runs(np.cumsum(openings - np.bincount(lasts + 1, minlength=len(symbols))) > 0)
+        text = np.searchsorted(borders, firsts, side="right") - 1
+        places = split.code_points(text, np.stack((split.starts[firsts - text], split.ends[ends - 1 - text])))
+        spans = pa.StructArray.from_arrays([*places, firsts - borders[text], ends - borders[text]], type=_SPAN)
+
+        hit_words = np.bincount(text, ends - firsts, len(texts)).astype(np.int64)
+        holder, item = self._items(np.searchsorted(borders, lasts, side="right") - 1, finals)
+        lists = _per_text(holder, self._names.take(item), len(texts)), _per_text(text, spans, len(texts))
+        return pa.StructArray.from_arrays([np.diff(split.firsts), hit_words, *lists], type=_FINDINGS)
+
+    def _items(self, text: np.ndarray, finals: np.ndarray) -> np.ndarray:
+        """The distinct pairs of text and item, given the longest window that ends at each hit."""
+        matched = [_distinct_pairs(text, finals)]
+        while matched[-1].size:
+            text, shorter = matched[-1][0], self._automaton.next_shorter(matched[-1][1])
+            matched.append(_distinct_pairs(text[shorter > 0], shorter[shorter > 0]))
+        text, finals = np.hstack(matched)
+        lows, highs = (np.searchsorted(self._finals, finals, side) for side in ("left", "right"))
+        match, place = spread(highs - lows)
+        return _distinct_pairs(text[match], self._owners[lows[match] + place])
+
+
+def _distinct_pairs(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Pairs of non-negative 32-bit integers in ascending order, each once, as two rows."""
+    packed = np.sort(ones.astype(np.int64) << 32 | others)
+    return np.stack(np.divmod(packed[run_starts(packed)], 2**32))
+
+
+def _per_text(text: np.ndarray, values: pa.Array, texts: int) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(texts + 1)).astype(np.int32), values)

@@ -1,9 +1,13 @@
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from playtally.llm import decontamination
+from playtally.llm.automaton import UNKNOWN, Automaton
 from playtally.llm.corpus import stored
 from playtally.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, documents, prose, table
@@ -44,9 +48,10 @@ def benchmark(spark):
     return table(spark, ITEMS, item_id=pa.int64(), text=pa.string())
 
 
-@pytest.mark.parametrize("max_windows", [1000, 5])
-def test_hits_equal_brute_force_and_map_to_the_original(spark, benchmark, max_windows):
-    found = find_contamination(documents(spark, ROWS), benchmark, max_windows=max_windows).collect()
+@pytest.mark.parametrize("chunk_bytes", [2**22, 50])
+def test_hits_equal_brute_force_and_map_to_the_original(spark, benchmark, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(decontamination, "_CHUNK_BYTES", chunk_bytes)
+    found = find_contamination(documents(spark, ROWS), benchmark).collect()
     expected = [(doc_id, "theirs", *brute_force(text)) for doc_id, text in ROWS]
     assert_rows([(row.doc_id, row.findings, row.n_words, row.n_hit, row["items"]) for row in found], expected)
     assert [row.text[span.start : span.end] for row in found if row.doc_id == 1 for span in row.spans] == [LEAK]
@@ -57,19 +62,34 @@ def test_clean_rows_stay_unchanged(spark, benchmark):
     assert_rows(kept, [(doc_id, "theirs") for doc_id, text in ROWS if not brute_force(text)[1]])
 
 
-def test_several_automata_store_no_text_and_need_no_broadcast_join(spark, benchmark, no_broadcast, monkeypatch):
-    written = set()
-
-    def watched(rows):
-        written.update(rows.columns)
-        return stored(rows)
-
-    monkeypatch.setattr(decontamination, "stored", watched)
-    rows = ROWS + [ROWS[2]] * 300
-    found = find_contamination(documents(spark, rows), benchmark, max_windows=6)
-    expected = {text: brute_force(text) for _, text in ROWS}
-    assert_rows(found.select("doc_id", "n_words", "n_hit", "items"), [(key, *expected[text]) for key, text in rows])
-    assert written == {"words", "item", "digest", "found", "earlier"}
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=6), max_size=12), st.randoms(use_true_random=True))
+def test_the_automaton_finds_every_occurrence_of_every_pattern(patterns, generator):
+    symbols, lengths = [symbol for pattern in patterns for symbol in pattern], np.array(list(map(len, patterns)), int)
+    automaton = Automaton(np.array(symbols, np.int32), np.cumsum(lengths) - lengths, lengths)
+    text, found = generator.choices([UNKNOWN, *symbols], k=generator.randrange(400)), set()
+    ends, finals = automaton.scan(np.array(text, np.int32))
+    while len(ends):
+        found.update(zip(ends.tolist(), finals.tolist(), automaton.length_of(finals).tolist()))
+        finals = automaton.next_shorter(finals)
+        ends, finals = ends[finals > 0], finals[finals > 0]
+    assert found == {
+        (at + len(pattern) - 1, final, len(pattern))
+        for pattern, final in zip(patterns, automaton.finals.tolist())
+        for at in range(len(text))
+        if text[at : at + len(pattern)] == pattern
+    }
+
+
+def test_a_million_windows_take_one_scan(spark):
+    words = "transform(sequence(1, 59), at -> 'w' || pmod(xxhash64(id, at), 50000))"
+    items = spark.range(20_000).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    docs = items.selectExpr("item_id AS doc_id", "'so ' || substring_index(text, ' ', -int(9 + item_id % 3)) AS text")
+    found = find_contamination(docs, items).select("doc_id", "n_hit", "items")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert_rows(found, [(key, 9 + key % 3, [str(key)]) if key % 3 else (key, 0, []) for key in range(20_000)])
+    with pytest.raises(ValueError, match="broadcast_bytes"):
+        find_contamination(docs, items, broadcast_bytes=10**6)
 
 
 def test_one_automaton_scans_once_and_reads_only_the_columns_asked_for(spark, benchmark):
