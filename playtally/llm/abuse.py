@@ -1,6 +1,6 @@
 """Measuring how abusive texts are: which words match a lexicon, and whether they are used or only quoted."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from string import ascii_lowercase, digits
 
@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playtally.llm.arrays import byte_class, chunks, in_class, joined_bytes, offsets_of, true_runs
-from playtally.llm.levenshtein import NO_MATCH, LexiconTrie
+from playtally.llm.arrays import byte_class, chunks, in_class, joined_bytes, offsets_of, run_starts, spread, true_runs
+from playtally.llm.levenshtein import NO_MATCH, Lexicon
+from playtally.llm.memo import WordMemo
 
 MEASURES = 2
 _CHUNK_BYTES = 2**21
@@ -19,10 +20,10 @@ _INNER_SYMBOLS = byte_class(b"@$*!")
 # Digits and symbols that stand in for the letters they look like.
 _LOOKALIKES = bytes.maketrans(b"013457@$!", b"oieastasi")
 
-# What a match counts for at each edit distance, and what its surroundings make of that.
-_WEIGHT_BY_DISTANCE = np.array([1.0, 0.7, 0.5])
-_QUOTED, _REPORTED, _ADDRESSED = 0.15, 0.4, 1.5
-_QUOTE_WINDOW, _CUE_WINDOW, _PASSAGE_WORDS = 40, 5, 100
+# What can hold of a match. A context is a combination of these, numbered by its bits; TRAITS_OF lists them per context.
+TRAITS = ("one_edit", "two_edits", "quoted", "reported", "aimed")
+TRAITS_OF = np.arange(2 ** len(TRAITS))[:, None] >> np.arange(len(TRAITS)) & 1
+_CUE_WINDOW, _PASSAGE_WORDS = 5, 100
 # Words that report or name speech, and words that address someone, in English, German, French and Spanish.
 _REPORTING = (
     *("said", "says", "wrote", "called", "calls", "quote", "quoted", "word", "words", "term", "slur", "insult"),
@@ -68,37 +69,49 @@ def _paired_marks(data: bytes, offsets: np.ndarray) -> np.ndarray:
     return np.column_stack((marks[opening], marks[opening + 1]))
 
 
-def abuse_measures(words: Words, trie: LexiconTrie, innocent: pa.Array) -> np.ndarray:
-    """Two measures per text that are 0 without abuse: its density over the text, and its peak within a passage.
+def term_matcher(terms: Iterable[str], innocent: Iterable[str]) -> WordMemo[int]:
+    """Gives words their distance from the `terms`. The `innocent` ones only happen to lie near one, and never match."""
+    lexicon, exempt = Lexicon(terms), set(innocent)
+
+    def distances(words: list[str]) -> list[int]:
+        found = zip(words, lexicon.distances(words).tolist())
+        return [NO_MATCH if distance and word in exempt else distance for word, distance in found]
+
+    return WordMemo(distances)
+
+
+def count_matches(words: Words, matcher: WordMemo[int], weights: np.ndarray) -> np.ndarray:
+    """By text, measure and context: the matches per passage length of the whole text, and those in its worst passage.
 
     Args:
-        innocent: Ordinary words that only happen to lie near a term.
+        weights: What a match counts for in each context, which decides what the worst passage is.
     """
-    distances = trie.distances(words.vocabulary)
-    distances[_is_among(words.vocabulary, innocent) & (distances > 0)] = NO_MATCH
-    hits = np.flatnonzero((distances < NO_MATCH)[words.codes])
+    distances = np.array(matcher(words.vocabulary.to_numpy(zero_copy_only=False).tolist()), np.int8)[words.codes]
+    hits = np.flatnonzero(distances < NO_MATCH)
     text = np.searchsorted(words.text_offsets, hits, side="right") - 1
-    weights = _in_context(words, hits, text, _WEIGHT_BY_DISTANCE[distances[words.codes[hits]]])
+    contexts = _contexts(words, hits, text, distances[hits])
 
-    lengths = np.diff(words.text_offsets)
-    running = np.concatenate(([0], np.cumsum(weights)))
+    running = np.concatenate(([0], np.cumsum(weights[contexts])))
     passage_ends = np.searchsorted(hits, np.minimum(hits + _PASSAGE_WORDS, words.text_offsets[text + 1]))
-    peaks = np.zeros(len(lengths))
-    np.maximum.at(peaks, text, running[passage_ends] - running[:-1])
-    density = np.bincount(text, weights, len(lengths)) * _PASSAGE_WORDS / np.maximum(lengths, _PASSAGE_WORDS)
-    return np.log1p(np.column_stack((density, peaks.round(6))))
+    worst = np.lexsort(((running[:-1] - running[passage_ends]).round(6), text))[run_starts(text)]
+    passage, place = spread(passage_ends[worst] - worst)
+
+    lengths = np.diff(words.text_offsets)
+    counts = np.zeros((len(lengths), MEASURES, len(weights)))
+    np.add.at(counts, (text, 0, contexts), _PASSAGE_WORDS / np.maximum(lengths, _PASSAGE_WORDS)[text])
+    np.add.at(counts, (text[worst[passage]], 1, contexts[worst[passage] + place]), 1)
+    return counts
 
 
-def _in_context(words: Words, hits: np.ndarray, text: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """A hit aimed at someone weighs most, however it is spelled; one in a short quotation or reported weighs little."""
+def _contexts(words: Words, hits: np.ndarray, text: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    """A hit is aimed if it stands near a form of address and outside quotes; how it is spelled is then no excuse."""
     around = hits[:, None] + np.arange(-_CUE_WINDOW, _CUE_WINDOW + 1)
     nearby = words.codes[around.clip(words.text_offsets[text, None], words.text_offsets[text + 1, None] - 1)]
+    quoted = np.searchsorted(words.quotes.ravel(), hits, side="right") % 2 == 1
     reported = _is_among(words.vocabulary, pa.array(_REPORTING))[nearby].any(axis=1)
-    addressed = _is_among(words.vocabulary, pa.array(_ADDRESSING))[nearby].any(axis=1)
-    short_quotes = words.quotes[np.diff(words.quotes)[:, 0] <= _QUOTE_WINDOW]
-    quoted = np.searchsorted(short_quotes.ravel(), hits, side="right") % 2 == 1
-    mentioned = np.where(quoted, _QUOTED, 1) * np.where(reported, _REPORTED, 1)
-    return np.where(addressed & ~quoted, _ADDRESSED, weights) * mentioned
+    aimed = _is_among(words.vocabulary, pa.array(_ADDRESSING))[nearby].any(axis=1) & ~quoted
+    traits = np.column_stack(((distances == 1) & ~aimed, (distances == 2) & ~aimed, quoted, reported, aimed))
+    return traits @ (1 << np.arange(len(TRAITS)))
 
 
 def _is_among(words: pa.Array, chosen: pa.Array) -> np.ndarray:

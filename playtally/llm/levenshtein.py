@@ -1,85 +1,128 @@
-"""Matching words against a lexicon despite misspellings, by intersecting Levenshtein automata with its trie."""
+"""Matching words against a lexicon despite misspellings, by intersecting Levenshtein automata with its trie.
 
-from collections.abc import Iterable
+After d letters of a term, an automaton that forgives k edits can only be within k places of its word's d-th letter.
+Its states are kept as the bits of that band, so words and terms may have any length.
+
+Automata start at the root, where any letter may be an edit and so every branch would stay alive. But one half of a
+term holds at most half of the edits. So the terms are walked from both ends, each time sparing edits in the first
+half. See Mihov and Schulz, "Fast approximate search in large dictionaries" (2004).
+"""
+
+from collections.abc import Iterable, Sequence
+from itertools import groupby
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+
+from playtally.llm.arrays import offsets_of, spread
 
 MAX_EDITS = 2
 NO_MATCH = MAX_EDITS + 1
-# An automaton's states are the bits of a 32-bit integer, one more than its word has letters.
-_STATE_BITS = 32
-MAX_TERM_LENGTH = _STATE_BITS - 1 - MAX_EDITS
 # The term lengths from which one and two edits are forgiven. Shorter terms have too many innocent neighbours.
 _EDIT_LENGTHS = (5, 9)
+# How many pairs of word and node advance at a time.
+_PAIRS = 2**13
 
 
-class LexiconTrie:
-    """A node of the trie of a lexicon's terms; the root stands for the whole lexicon."""
+def forgiven_edits(term: str) -> int:
+    """How far a word may be from `term` and still match it."""
+    return sum(len(term) >= length for length in _EDIT_LENGTHS)
 
-    def __init__(self, terms: Iterable[str] = ()) -> None:
-        self.children: dict[str, LexiconTrie] = {}
-        self.term_edits = -1
-        self.most_edits = 0
-        for term in terms:
-            self._add(term)
 
-    def _add(self, term: str) -> None:
-        if not 0 < len(term) <= MAX_TERM_LENGTH:
-            raise ValueError(f"A term has 1 to {MAX_TERM_LENGTH} characters")
-        node, edits = self, sum(len(term) >= length for length in _EDIT_LENGTHS)
-        for letter in term:
-            node = node.children.setdefault(letter, LexiconTrie())
-            node.most_edits = max(node.most_edits, edits)
-        node.term_edits = edits
+class Lexicon:
+    """Terms in tries, by the edits that they forgive and by the direction in which they are read."""
 
-    def distances(self, words: pa.Array) -> np.ndarray:
+    def __init__(self, terms: Iterable[str]) -> None:
+        self._tries = []
+        for edits, alike in groupby(sorted(set(terms) - {""}, key=len), forgiven_edits):
+            listed = list(alike)
+            self._tries += [_Trie(listed, edits, direction) for direction in (1, -1)[: edits + 1]]
+
+    def distances(self, words: Sequence[str]) -> np.ndarray:
         """Each word's edit distance to the nearest term that forgives as many edits, or `NO_MATCH`.
 
-        An edit omits, inserts or replaces a letter or swaps two neighbours, and a misspelling keeps the first
-        letter. The automata of all words walk the trie together, and each leaves a branch as soon as it has no live
-        state there.
+        An edit omits, inserts or replaces a letter or swaps two neighbours, anywhere in the word. The automata of
+        all words walk a trie together, and each leaves a branch as soon as it has no live state there.
         """
-        lengths = pc.utf8_length(words).to_numpy()
-        initials = pc.index_in(pc.utf8_slice_codeunits(words, 0, 1), pa.array(list(self.children), words.type))
-        branches = initials.fill_null(-1).to_numpy()
-        distances = np.full(len(words), NO_MATCH)
-        for number, (initial, branch) in enumerate(self.children.items()):
-            chosen = np.flatnonzero((branches == number) & (lengths < _STATE_BITS))
-            letters = np.array(words.take(chosen).to_pylist(), f"U{_STATE_BITS}").view(np.uint32)
-            distances[chosen] = branch._intersect(initial, letters.reshape(-1, _STATE_BITS), lengths[chosen])
-        return distances
-
-    def _intersect(self, initial: str, letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Bit i of `states[e]` says that the path so far is within e edits of the word's first i letters."""
-        nearest = np.full(len(letters), NO_MATCH)
-        accepting = np.uint32(1) << lengths.astype(np.uint32)
-        start = np.tile(np.array([[2 ** (edits + 1) - 1] for edits in range(NO_MATCH)], np.uint32), len(letters))
-        pending = [(initial, self, np.arange(len(letters)), start, np.zeros_like(start))]
-        while pending:
-            letter, node, alive, states, swaps = pending.pop()
-            places = np.packbits(letters[alive] == ord(letter), axis=1, bitorder="little").view("<u4")[:, 0]
-            states, swaps = _read_letter(states, swaps, places)
-            states &= 2 * accepting[alive] - 1
-            for edits in range(node.term_edits + 1):
-                accepted = alive[states[edits] & accepting[alive] != 0]
-                nearest[accepted] = np.minimum(nearest[accepted], edits)
-            living = states[node.most_edits] != 0
-            if living.any():
-                alive, states, swaps = alive[living], states[:, living], swaps[:, living]
-                pending += [(letter, child, alive, states, swaps) for letter, child in node.children.items()]
+        # A band may reach beyond its word, where no state is accepted.
+        margin = "\0" * 2 * MAX_EDITS
+        letters = np.frombuffer("".join((margin, *words, margin)).encode("utf-32-le"), np.uint32)
+        borders = len(margin) + offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
+        nearest = np.full(len(words), NO_MATCH)
+        for trie in self._tries:
+            trie.intersect(letters, borders, nearest)
         return nearest
 
 
+class _Trie:
+    """Nodes in breadth-first order, with the lengths of the terms below each and the edits allowed on reaching it."""
+
+    def __init__(self, terms: list[str], edits: int, direction: int) -> None:
+        self._edits, self._direction = edits, direction
+        nodes = [(-1, 0, min(map(len, terms)), max(map(len, terms)), 0)]
+        paths, depth = [(0, term) for term in sorted(term[::direction] for term in terms)], 0
+        while paths:
+            longer = []
+            for (parent, letter), group in groupby(paths, lambda path: (path[0], path[1][depth])):
+                below = [term for _, term in group]
+                shortest, longest = min(map(len, below)), max(map(len, below))
+                longer += [(len(nodes), term) for term in below if len(term) > depth + 1]
+                nodes.append((parent, ord(letter), shortest, longest, self._allowance(depth + 1, shortest)))
+            paths, depth = longer, depth + 1
+        parents, self._letter, self._shortest, self._longest, self._allowed = np.array(nodes, np.int32).T.copy()
+        self._first_child = np.searchsorted(parents, np.arange(len(nodes) + 1))
+
+    def _allowance(self, depth: int, length: int) -> int:
+        """The second half begins one letter late, as a swap across the middle belongs to the first."""
+        if self._direction == 1:
+            return self._edits // 2 if depth <= length // 2 else self._edits
+        return (self._edits - 1) // 2 if depth < length - length // 2 else self._edits
+
+    def intersect(self, letters: np.ndarray, borders: np.ndarray, nearest: np.ndarray) -> None:
+        """Lower `nearest` to the distances that the words' automata accept.
+
+        Bit j of `states[e]` says that the path so far is within e edits of the word's first `depth + j - k` letters.
+        """
+        k, lengths = self._edits, np.diff(borders)
+        origins = borders[:-1] if self._direction == 1 else borders[1:] - 1
+        words = np.flatnonzero(self._may_hold(0, lengths))
+        start = np.tile(np.array([[2 ** (edits + 1) - 1 << k] for edits in range(k + 1)], np.uint8), len(words))
+        pending = _in_slices(0, words, np.zeros_like(words), start, np.zeros_like(start))
+        while pending:
+            depth, words, nodes, states, swaps = pending.pop()
+            counts = self._first_child[nodes + 1] - self._first_child[nodes]
+            nodes = np.repeat(self._first_child[nodes], counts) + spread(counts)[1]
+            letter, places = self._letter[nodes], np.zeros(len(nodes), np.uint8)
+            for bit in range(2 * k + 1):
+                theirs = letters[origins[words] + self._direction * (depth + bit - k)].view(np.int32)
+                places |= (np.repeat(theirs, counts) == letter).view(np.uint8) << bit
+            states, swaps = _read_letter(np.repeat(states, counts, 1), np.repeat(swaps, counts, 1), places)
+
+            living = np.flatnonzero(np.where(self._allowed[nodes] == k, states[k], states[self._allowance(0, 2)]))
+            words = np.repeat(words, counts)
+            living = living[self._may_hold(nodes[living], lengths[words[living]])]
+            words, nodes, states, swaps = words[living], nodes[living], states[:, living], swaps[:, living]
+
+            ended = np.flatnonzero((self._shortest[nodes] == depth + 1) & (lengths[words] <= depth + 1 + k))
+            accepting = states[:, ended] >> (lengths[words[ended]] - depth - 1 + k) & 1
+            np.minimum.at(nearest, words[ended], np.where(accepting[k], accepting.argmax(axis=0), NO_MATCH))
+            pending += _in_slices(depth + 1, words, nodes, states, swaps)
+
+    def _may_hold(self, nodes: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+        return (self._shortest[nodes] - self._edits <= lengths) & (lengths <= self._longest[nodes] + self._edits)
+
+
+def _in_slices(depth: int, *columns: np.ndarray) -> list[tuple]:
+    firsts = range(0, len(columns[0]), _PAIRS)
+    return [(depth, *(column[..., first : first + _PAIRS] for column in columns)) for first in firsts]
+
+
 def _read_letter(states: np.ndarray, swaps: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The automata's states after one more letter of a term, which their words hold at the bits of `places`.
 
-    Bit i of `swaps[e]` says that the path's last letter came one place early, so that the word's letter i is owed.
+    A bit of `swaps[e]` says that the path's last letter came one place early, so that the one before it is owed.
     """
-    after = (states & places) << 1
-    for edits in range(1, NO_MATCH):
-        omitted, replaced, inserted = states[edits - 1], states[edits - 1] << 1, after[edits - 1] << 1
-        swapped = (swaps[edits - 1] & places) << 2
-        after[edits] |= omitted | replaced | inserted | swapped
-    return after, states & (places >> 1)
+    after = states & places
+    for edits in range(1, len(states)):
+        omitted, replaced, inserted = states[edits - 1] >> 1, states[edits - 1], after[edits - 1] << 1
+        after[edits] |= omitted | replaced | inserted | swaps[edits - 1] & places << 1
+    return after, states & places >> 1

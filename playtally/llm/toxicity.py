@@ -1,18 +1,19 @@
 """A toxicity filter built on a lexicon that is learned from labelled documents, in whatever languages they use."""
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.llm.abuse import MEASURES, abuse_measures, split_words
+from playtally.llm.abuse import MEASURES, TRAITS_OF, count_matches, split_words, term_matcher
 from playtally.llm.arrays import spread
 from playtally.llm.corpus import labelled_sample, stored, valid_text
-from playtally.llm.levenshtein import MAX_TERM_LENGTH, NO_MATCH, LexiconTrie
+from playtally.llm.levenshtein import NO_MATCH, Lexicon
+from playtally.llm.memo import once_per_worker
 from playtally.llm.shingles import shingle_sets
 
 THRESHOLD = 0.5
@@ -23,19 +24,26 @@ _MIN_EVIDENCE = 12.0
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 _SKETCH_SIZE = 4
 
-# Intercept and weights of the measures before any label is seen, and how firmly they are held.
-_PRIOR = (-4.0, 3.0, 2.0)
-_PRIOR_STRENGTH = 1.0
-_NEWTON_STEPS = 30
+# The model's numbers before any label is seen, and how firmly they are held.
+_PRIOR_COEFFICIENTS = (-4.0, 3.0, 2.0)
+_PRIOR_LOG_FACTORS = tuple(map(log, (0.7, 0.5, 0.15, 0.4, 1.5)))
+_PRIOR_STRENGTH = np.array([1.0] * len(_PRIOR_COEFFICIENTS) + [4.0] * len(_PRIOR_LOG_FACTORS))
+_NEWTON_STEPS = 60
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The abusive `terms`, the `innocent` words near them, and a logistic regression on the measures of abuse."""
+    """The abusive `terms`, the `innocent` words near them, and a logistic regression on weighted counts of matches.
+
+    Attributes:
+        coefficients: The intercept, and the slopes of log(1 + count) for the whole text and for its worst passage.
+        log_factors: For each of the `abuse.TRAITS`, the logarithm of what it multiplies the weight of a match by.
+    """
 
     terms: tuple[str, ...]
     innocent: tuple[str, ...] = ()
-    coefficients: tuple[float, ...] = _PRIOR
+    coefficients: tuple[float, ...] = _PRIOR_COEFFICIENTS
+    log_factors: tuple[float, ...] = _PRIOR_LOG_FACTORS
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the probability that `text` is toxic, replacing any column of that name.
@@ -43,29 +51,39 @@ class ToxicityModel:
         A text without a match, such as a null or empty one, gets the lowest score. Each row is scored whole and
         by its text alone, without a shuffle, so repeated rows stay and an empty table gives no rows.
         """
-        return docs.withColumn("score", self._probability())
+        return docs.withColumn("score", self._probability(docs.sparkSession))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows, with all their columns unchanged, that score below `threshold`."""
-        return docs.where(self._probability() < threshold)
+        return docs.where(self._probability(docs.sparkSession) < threshold)
+
+    def _probability(self, spark: SparkSession) -> Column:
+        count, parameters = self._counter(spark), np.array(self.coefficients + self.log_factors)
 
-    def _probability(self) -> Column:
-        intercept, *weights = self.coefficients
-        measures = self._measures()
-        return 1 / (1 + F.exp(-intercept - sum(measures[number] * weight for number, weight in enumerate(weights))))
+        @F.arrow_udf("double")
+        def toxicity(texts: pa.Array) -> pa.Array:
+            return pa.array(_predict(count(texts), parameters)[0])
 
-    def _measures(self) -> Column:
-        terms, innocent = self.terms, self.innocent
+        return toxicity(valid_text("text"))
+
+    def _match_counts(self, spark: SparkSession) -> Column:
+        count = self._counter(spark)
 
         @F.arrow_udf("array<double>")
-        def measure_abuse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            trie, exempt = LexiconTrie(terms), pa.array(innocent, pa.string())
-            for texts in batches:
-                parts = [abuse_measures(words, trie, exempt).ravel() for words in split_words(texts)]
-                offsets = pa.array(MEASURES * np.arange(len(texts) + 1), pa.int32())
-                yield pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0), *parts]))
+        def match_counts(texts: pa.Array) -> pa.Array:
+            return pa.array(list(count(texts).reshape(-1, MEASURES * len(TRAITS_OF))), pa.list_(pa.float64()))
+
+        return match_counts(valid_text("text"))
 
-        return measure_abuse(valid_text("text"))
+    def _counter(self, spark: SparkSession) -> Callable[[pa.Array], np.ndarray]:
+        matcher = once_per_worker(spark, (self.terms, self.innocent), lambda lists: term_matcher(*lists))
+        weights = np.exp(TRAITS_OF @ self.log_factors)
+
+        def count(texts: pa.Array) -> np.ndarray:
+            parts = (count_matches(words, matcher(), weights) for words in split_words(texts))
+            return np.concatenate([np.empty((0, MEASURES, len(weights))), *parts])
+
+        return count
 
 
 def train_toxicity(
@@ -73,17 +91,17 @@ def train_toxicity(
     labels: DataFrame,
     seed_terms: Iterable[str] = (),
     max_examples: int = 20_000,
-    max_terms: int = 20_000,
 ) -> ToxicityModel:
     """Learn a model from the documents that `labels` (`doc_id`, `toxic` as 0 or 1) covers.
 
-    Null labels and ids are ignored, and a document with both labels is toxic. Copies and near copies count once,
-    as their ordinary words would otherwise look abusive. Without examples the model knows the seed terms only.
+    Ids may be of any type. Null labels and ids are ignored, and a document with both labels is toxic. Copies and
+    near copies count once, as their ordinary words would otherwise look abusive. Without examples the model knows
+    the seed terms only.
 
     Args:
         seed_terms: Words that are abusive whatever the labels say.
-        max_examples: The model is fitted on a sample of at most this many labelled documents.
-        max_terms: The size of the model: at most this many learned terms, and as many innocent words.
+        max_examples: The model is fitted on a sample of at most this many labelled documents. It keeps every term
+            and innocent word that it finds in them, so this also bounds its size.
     """
     marked = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("label"))
     sample = stored(labelled_sample(docs, marked, max_examples).withColumn("text", valid_text("text")))
@@ -91,21 +109,21 @@ def train_toxicity(
     uses = examples.mapInArrow(_word_uses, "word string, toxic long, clean long").groupBy("word")
     counts = stored(uses.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
-    learned = _abusive_words(counts).orderBy(F.desc("toxic"), "word").limit(max_terms).collect()
-    terms = tuple(sorted({*map(str.lower, seed_terms), *(row.word for row in learned)}))
-    near_misses = _near_misses(counts.where("clean > 0"), terms)
-    neighbours = near_misses.orderBy(F.desc("clean"), "word").limit(max_terms).collect()
+    terms = tuple(sorted({*map(str.lower, seed_terms), *(row.word for row in _abusive_words(counts).collect())}))
+    neighbours = sorted(_near_misses(counts.where("clean > 0"), terms).collect())
 
     # An example must not vouch for its own words, or the regression would expect fewer stray matches than occur.
     untrained = ToxicityModel(terms, tuple(row.word for row in neighbours if row.clean > 1))
-    measured = examples.select("doc_id", "label", untrained._measures().alias("measures")).dropDuplicates(["doc_id"])
-    coefficients = _fit_logistic(sorted((row.measures, row.label) for row in measured.collect()))
-    return replace(untrained, innocent=tuple(row.word for row in neighbours), coefficients=coefficients)
+    counted = examples.select("doc_id", "label", untrained._match_counts(docs.sparkSession).alias("matches"))
+    parameters = _fit(sorted(counted.dropDuplicates(["doc_id"]).groupBy("matches", "label").count().collect()))
+    coefficients, log_factors = parameters[: 1 + MEASURES], parameters[1 + MEASURES :]
+    return ToxicityModel(terms, tuple(row.word for row in neighbours), coefficients, log_factors)
 
 
 def _originals(sample: DataFrame) -> DataFrame:
     """The ids of the examples that share none of their smallest shingle hashes with an earlier one of their label."""
-    sketches = sample.mapInArrow(_sketches, "doc_id long, label boolean, size long, shingle long")
+    id_type = sample.schema["doc_id"].dataType.simpleString()
+    sketches = sample.mapInArrow(_sketches, f"doc_id {id_type}, label boolean, size long, shingle long")
     firsts = sketches.groupBy("label", "shingle").agg(F.min(F.struct("doc_id", "size")).alias("first"))
     return firsts.groupBy("first.doc_id", "first.size").count().where("count >= size").select("doc_id")
 
@@ -117,7 +135,7 @@ def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text, shingles = text[place < _SKETCH_SIZE], shingles[place < _SKETCH_SIZE]
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"][rows].take(text).cast(pa.int64()),
+                    "doc_id": batch["doc_id"][rows].take(text),
                     "label": batch["label"][rows].take(text),
                     "size": np.minimum(sizes, _SKETCH_SIZE)[text],
                     "shingle": shingles,
@@ -146,7 +164,7 @@ def _abusive_words(counts: DataFrame) -> DataFrame:
     base_rate = (toxic + 1) / (toxic + clean + 2)
     whole_word = F.concat("word", F.lit(" "))
     stems = F.array_distinct(F.array(whole_word, *(F.left(whole_word, F.lit(length)) for length in _STEM_LENGTHS)))
-    stemmed = counts.where(F.length("word") <= MAX_TERM_LENGTH).withColumn("stem", F.explode(stems))
+    stemmed = counts.withColumn("stem", F.explode(stems))
 
     precision = (F.col("toxic") + base_rate) / (F.col("toxic") + F.col("clean") + 1)
     evidence = F.col("toxic") * (F.log(precision) - log(base_rate)) + F.col("clean") * (
@@ -154,27 +172,37 @@ def _abusive_words(counts: DataFrame) -> DataFrame:
     )
     pooled = stemmed.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     telling = pooled.where((precision >= max(_MIN_PRECISION, (1 + base_rate) / 2)) & (evidence >= _MIN_EVIDENCE))
-    return stemmed.where("toxic > clean").join(telling, "stem", "left_semi").select("word", "toxic").distinct()
+    return stemmed.where("toxic > clean").join(telling, "stem", "left_semi").select("word").distinct()
 
 
 def _near_misses(counts: DataFrame, terms: tuple[str, ...]) -> DataFrame:
     @F.arrow_udf("long")
     def edit_distance(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        trie = LexiconTrie(terms)
-        return (pa.array(trie.distances(words)) for words in batches)
+        lexicon = Lexicon(terms)
+        return (pa.array(lexicon.distances(words.to_pylist())) for words in batches)
 
     return counts.where(edit_distance("word").between(1, NO_MATCH - 1))
 
 
-def _fit_logistic(examples: list[tuple[list[float], bool]]) -> tuple[float, ...]:
-    """The most probable coefficients under a normal prior, by damped Newton steps."""
-    inputs = np.array([[1.0, *measures] for measures, _ in examples]).reshape(-1, 1 + MEASURES)
-    outcomes = np.array([label for _, label in examples], float)
-    coefficients = prior = np.array(_PRIOR)
+def _predict(counts: np.ndarray, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's probability, and the derivatives of its log odds by the coefficients and the log factors."""
+    coefficients, log_factors = np.split(parameters, [1 + MEASURES])
+    weighted = counts * np.exp(TRAITS_OF @ log_factors)
+    totals = weighted.sum(axis=2)
+    inputs = np.column_stack((np.ones(len(counts)), np.log1p(totals)))
+    by_context = (weighted * (coefficients[1:] / (1 + totals))[:, :, None]).sum(axis=1)
+    return (1 + np.tanh(inputs @ coefficients / 2)) / 2, np.hstack((inputs, by_context @ TRAITS_OF))
+
+
+def _fit(examples: list[tuple[list[float], bool, int]]) -> tuple[float, ...]:
+    """The most probable parameters under a normal prior, by damped Gauss-Newton steps, from counted examples."""
+    counts = np.array([matches for matches, _, _ in examples]).reshape(-1, MEASURES, len(TRAITS_OF))
+    outcomes, copies = np.array([example[1:] for example in examples], float).reshape(-1, 2).T
+    parameters = prior = np.array(_PRIOR_COEFFICIENTS + _PRIOR_LOG_FACTORS)
     for _ in range(_NEWTON_STEPS):
-        predicted = (1 + np.tanh(inputs @ coefficients / 2)) / 2
-        gradient = inputs.T @ (predicted - outcomes) + _PRIOR_STRENGTH * (coefficients - prior)
-        curvature = (inputs.T * predicted * (1 - predicted)) @ inputs + _PRIOR_STRENGTH * np.eye(len(prior))
+        predicted, slopes = _predict(counts, parameters)
+        gradient = slopes.T @ (copies * (predicted - outcomes)) + _PRIOR_STRENGTH * (parameters - prior)
+        curvature = (slopes.T * copies * predicted * (1 - predicted)) @ slopes + np.diag(_PRIOR_STRENGTH)
         step = np.linalg.solve(curvature, gradient)
-        coefficients = coefficients - step / max(1, np.abs(step).max())
-    return tuple(coefficients.tolist())
+        parameters = parameters - step / max(2, 2 * np.abs(step).max())
+    return tuple(parameters.tolist())

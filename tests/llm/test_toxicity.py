@@ -1,10 +1,13 @@
+import math
 import random
+import re
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playtally.llm.levenshtein import NO_MATCH, LexiconTrie
+from playtally.llm.levenshtein import NO_MATCH, Lexicon
 from playtally.llm.toxicity import ToxicityModel, train_toxicity
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, documents, prose, table
 from tests.support import assert_rows
@@ -28,20 +31,68 @@ def edit_distance(one: str, other: str) -> int:
 @given(st.lists(st.text("aé", min_size=1, max_size=12)), st.lists(st.text("aéz", min_size=1, max_size=14)))
 def test_the_automata_find_what_pairwise_distances_do(terms, words):
     def nearest(word: str) -> int:
-        distances = ((edit_distance(word, term), term) for term in terms if term[0] == word[0])
+        distances = ((edit_distance(word, term), term) for term in terms)
         return min((edits for edits, term in distances if edits <= (len(term) > 4) + (len(term) > 8)), default=NO_MATCH)
 
-    swapped = [term[:at] + term[at : at + 2][::-1] + term[at + 2 :] for term in terms for at in (1, 4)]
-    words = [*words, *swapped, *(f"{term[:-2]}za" for term in terms + swapped), "a" * 31, "a" * 90]
-    assert LexiconTrie(terms).distances(pa.array(words, pa.string())).tolist() == list(map(nearest, words))
+    swapped = [term[:at] + term[at : at + 2][::-1] + term[at + 2 :] for term in terms for at in (0, 1, 4)]
+    words = [*words, *swapped, *(f"{term[:-2]}za" for term in terms + swapped), "", "a" * 31, "a" * 90]
+    assert Lexicon(terms).distances(words).tolist() == list(map(nearest, words))
+
+
+@pytest.mark.parametrize("length", [4, 5, 8, 9, 10, 70])
+def test_edits_are_forgiven_at_every_place_of_a_term_of_any_length(length):
+    def edited(word: str, places: range) -> set[str]:
+        cuts = [(word[:at], word[at:]) for at in places]
+        return {a + rest for a, b in cuts for rest in (b[1:], f"z{b}", f"z{b[1:]}", b[:2][::-1] + b[2:])}
+
+    term, places = ("abcdefghijk" * 7)[:length], range(0, length + 1, 1 if length < 20 else 17)
+    words = sorted({twice for once in edited(term, places) for twice in {once} | edited(once, places)})
+    distances = [edit_distance(word, term) for word in words]
+    expected = [edits if edits <= (length > 4) + (length > 8) else NO_MATCH for edits in distances]
+    assert Lexicon([term]).distances(words).tolist() == expected
+
+
+def plain_score(text: str) -> float:
+    """The untrained model's score of a text of lower-case words and paired quotation marks."""
+    words = [(match[0], text.count('"', 0, match.start()) % 2) for match in re.finditer("[a-z]+", text)]
+    weights = []
+    for at, (word, quoted) in enumerate(words):
+        distances = [edit_distance(word, term) for term in INSULTS]
+        edits = min((edits for edits, forgiven in zip(distances, (1, 2, 0)) if edits <= forgiven), default=None)
+        nearby = {other for other, _ in words[max(at - 5, 0) : at + 6]}
+        weight = 0 if edits is None else 1.5 if "you" in nearby and not quoted else (1, 0.7, 0.5)[edits]
+        weights.append(weight * (0.15 if quoted else 1) * (0.4 if "said" in nearby else 1))
+    density = sum(weights) * 100 / max(len(words), 100)
+    peak = max((sum(weights[at : at + 100]) for at in range(len(words))), default=0)
+    return 1 / (1 + math.exp(4 - 3 * math.log1p(density) - 2 * math.log1p(peak)))
+
+
+def test_scores_equal_a_plain_reading_word_by_word(spark):
+    generator = random.Random(1)
+    stock = [*INSULTS, "norkwit", "uvrtzlewmp", "zurk", "you", "you", "said", *["calm"] * 90]
+    stretches = ([" ".join(generator.choices(stock, k=generator.randrange(70))) for _ in range(5)] for _ in range(40))
+    texts = [' " '.join(parts) for parts in stretches]
+    scored = ToxicityModel(INSULTS).score(documents(spark, enumerate(texts)))
+    assert_rows(scored.select("doc_id", "score"), enumerate(map(plain_score, texts)))
+
+
+def test_what_quotation_means_is_learned_from_documents_with_any_kind_of_id(spark):
+    def quotation_factor(is_toxic: int) -> float:
+        kinds = [("snorkwit snorkwit", 1), ('"snorkwit snorkwit"', is_toxic), ("calm", 0)]
+        rows = [(f"id{at}", f"{prose(at, 30)} {words}", label) for at, (words, label) in enumerate(kinds * 60)]
+        examples = table(spark, rows, doc_id=pa.string(), text=pa.string(), toxic=pa.int32())
+        return math.exp(train_toxicity(examples, examples, INSULTS).log_factors[2])
+
+    assert quotation_factor(is_toxic=0) < 0.15 < 0.5 < quotation_factor(is_toxic=1)
 
 
 def test_misspelled_abuse_counts_and_quotation_does_not(spark):
     abusive = ["You SNORKWIT!", "you sn0rkw1t", "you snorkwt", "you v*rtzlewmp", f"{LONG_TEXT} {'you zurx ' * 6}"]
-    abusive += ["you snrokwit", "you vrutzlewupm"]
+    abusive += ["you snrokwit", "you vrutzlewupm", "you znorkwit", "you norkwit", f"you x{'glumpf' * 7}"]
     harmless = ['She wrote “you snorkwit” there', "the word snorkwit is rude", "you zurk", "snorkwitless"]
+    harmless += [f'"{prose(0, 30)} you snorkwit {prose(1, 30)}"']
     docs = documents(spark, [*enumerate(abusive + harmless), *ODD_ROWS])
-    kept = ToxicityModel(INSULTS).drop_toxic(docs)
+    kept = ToxicityModel((*INSULTS, "glumpf" * 7)).drop_toxic(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("text"), [(text,) for text in harmless + [text for _, text in ODD_ROWS]])
 
