@@ -28,8 +28,8 @@ _MANY_HOLDERS = 2**14
 def incidence_rows(docs: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
     """Every document's `n_shingles`, and the non-empty rows of the reduced matrix. Ids must be unique.
 
-    A row has `doc_id`, its `columns` from the rarest to the most frequent, their `weights`, and the sum of those
-    as `shared`.
+    A row has `doc_id`, its `columns` from the rarest to the most frequent, their `weights`, the sums of those from
+    each column on as `rests`, and the sum of all as `shared`.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     census = stored(texts.mapInArrow(partial(_census, words=words), "doc_id long, n_shingles long, votes array<long>"))
@@ -42,8 +42,8 @@ def incidence_rows(docs: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
 
     by_shingle = shuffle_records(texts, partial(_entries, words=words), partial(_column_key, hot=hot), entries)
     by_document = shuffle_records(by_shingle, partial(_shared_entries, hot=hot), lambda records: records[0], entries)
-    rows = by_document.mapInArrow(_rows, "doc_id long, columns array<long>, weights array<long>, shared long")
-    return census.drop("votes"), rows
+    rows = by_document.mapInArrow(_rows, "doc_id long, columns array<long>, weights array<long>, rests array<int>")
+    return census.drop("votes"), rows.withColumn("shared", F.col("rests")[0].cast("long"))
 
 
 def _census(batches: Batches, words: int) -> Iterator[pa.RecordBatch]:
@@ -112,12 +112,13 @@ def _rows(batches: Batches) -> Iterator[pa.RecordBatch]:
         cells = run_starts(documents[order], columns[order])
         documents, columns, weights = documents[order[cells]], columns[order[cells]], np.diff(cells, append=len(order))
         firsts = run_starts(documents)
-        offsets = pa.array(np.append(firsts, len(cells)), pa.int32())
+        offsets, before = np.append(firsts, len(cells)).astype(np.int32), np.append(cells, len(order))
+        rests = np.repeat(before[offsets[1:]], np.diff(offsets)) - cells
         yield pa.record_batch(
             {
                 "doc_id": documents[firsts],
                 "columns": pa.ListArray.from_arrays(offsets, columns),
                 "weights": pa.ListArray.from_arrays(offsets, weights),
-                "shared": np.add.reduceat(weights, firsts),
+                "rests": pa.ListArray.from_arrays(offsets, rests.astype(np.int32)),
             }
         )

@@ -7,7 +7,9 @@ Three bounds that follow from the set sizes alone decide what has to be multipli
 * A row of size n needs an overlap of t * n, so one that shares less with the whole corpus is left out.
 * Two rows that link share a column of their prefixes, the rarest columns without which t * n is out of reach.
   Boilerplate ranks last and so brings no blocks together.
-* The smaller of two rows that link is at least t times the larger.
+* Two rows overlap by no more than either weighs from their first common column on, and a link needs
+  t / (1 + t) times the sum of their sizes. So each column of a prefix has a reach, the largest partner that it can
+  bring. Pages of one template that are less alike than t are out of each other's reach.
 
 Shingles and columns are compared by 64-bit hashes; nothing else is approximate.
 """
@@ -16,21 +18,25 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from playtally.functions.columns import record, unit_hash
 from playtally.llm.corpus import ROW_BITS, one_row_per_id, stored
 from playtally.llm.incidence import incidence_rows
 from playtally.operators.graph import connected_components
 from playtally.operators.joins import lookup, sift
+from playtally.session import shuffle_partitions
 
 _BLOCK_ROWS = 128
-_BLOCKS_PER_POSTING = 1024
+_BLOCKS_PER_POSTING = 32
+_CELLS_PER_TASK = 8
 _PANEL_COLUMNS = 4096
 _ROW = ("id", "label", "copies", "n_shingles", "columns", "weights")
 
@@ -50,8 +56,8 @@ def similarity_classes(docs: DataFrame, words: int = 5, percent: int = 75, *, co
 
     Two documents link if the Jaccard similarity of their sets of `words`-word shingles is at least `percent`.
     Null and blank texts link with nothing, and a text of fewer words is one shingle. Texts of any length are read
-    whole. Rows without an id are left out, rows with the same id count as one (the greatest text), other columns
-    are ignored, and an empty table gives no rows.
+    whole. Ids other than integers are refused. Rows without an id are left out, rows with the same id count as one
+    (the greatest text), other columns are ignored, and an empty table gives no rows.
 
     Args:
         count_links: Also give `n_links`, the number of other documents that each one links with. This needs the
@@ -78,25 +84,23 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
 def _reduced_matrix(docs: DataFrame, words: int, percent: int) -> _Matrix:
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("words must be positive and percent must lie in (0, 100]")
+    if not isinstance(docs.schema["doc_id"].dataType, IntegralType):
+        raise TypeError("doc_id must be an integer; xxhash64 makes one of any other id")
     sizes, rows = incidence_rows(docs, words)
     viable = rows.join(sizes, "doc_id").where(100 * F.col("shared") >= percent * F.col("n_shingles"))
     content = F.unhex(F.sha2(F.to_json(F.struct("n_shingles", "columns", "weights")), 256))
-    viable = stored(viable.withColumn("content", content))
+    viable = stored(viable.withColumns({"content": content, "reaches": _reaches(percent)}).drop("rests"))
     alike = stored(viable.groupBy("content").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")))
     distinct = viable.withColumnRenamed("doc_id", "id").join(alike.drop("content"), "id")
-    described = distinct.withColumns({"label": F.col("id"), "prefix": _prefix(percent), "anchors": _anchors()})
+    described = distinct.withColumns({"label": F.col("id"), "anchors": _anchors()})
     members = lookup(viable.select("doc_id", "content"), alike, "content").select("doc_id", "id")
     return _Matrix(sizes, members, _blocked(described.drop("content")), percent)
 
 
-def _prefix(percent: int) -> Column:
-    """The columns from which on the row still weighs enough for a link."""
-
-    def count_column(seen: Column, weight: Column) -> Column:
-        enough = 100 * seen["rest"] >= percent * F.col("n_shingles")
-        return record(rest=seen["rest"] - weight, length=seen["length"] + enough.cast("int"))
-
-    return F.slice("columns", 1, F.aggregate("weights", record(rest=F.col("shared"), length=0), count_column)["length"])
+def _reaches(percent: int) -> Column:
+    """The falling reaches of the prefix, the columns from which on the row still weighs enough for a link."""
+    prefix = f"filter(rests, rest -> 100L * rest >= {percent} * n_shingles)"
+    return F.expr(f"transform({prefix}, rest -> {100 + percent}L * rest DIV {percent} - n_shingles)")
 
 
 def _anchors() -> Column:
@@ -130,7 +134,7 @@ def _components(matrix: _Matrix) -> DataFrame:
     """
     early = _forest(_leader_tiles(matrix.rows), matrix.percent)
     rows = _blocked(_relabelled(matrix.rows, early))
-    late = _forest(_candidate_tiles(rows, matrix.percent, every_link=False), matrix.percent)
+    late = _forest(_candidate_tiles(rows, every_link=False), matrix.percent)
     linked = _relabelled(rows.select("id", "label"), late).join(early.union(late), "id", "left_semi")
     return lookup(matrix.members, linked, "id").select("doc_id", F.col("label").alias("component_id"))
 
@@ -142,7 +146,7 @@ def _relabelled(rows: DataFrame, forest: DataFrame) -> DataFrame:
 
 
 def _link_counts(matrix: _Matrix) -> DataFrame:
-    tiles = _candidate_tiles(matrix.rows, matrix.percent, every_link=True)
+    tiles = _candidate_tiles(matrix.rows, every_link=True)
     partners = _per_tile(tiles, partial(_partner_counts, percent=matrix.percent), "id long, partners long")
     totals = partners.groupBy("id").agg(F.sum("partners").alias("n_links"))
     return lookup(matrix.members, totals, "id").drop("id")
@@ -159,33 +163,62 @@ def _leader_tiles(rows: DataFrame) -> DataFrame:
     return _side(rows, "block", "block", is_left=True).union(_side(guests, "block", "block", is_left=False))
 
 
-def _candidate_tiles(rows: DataFrame, percent: int, every_link: bool) -> DataFrame:
-    """The tiles of blocks that share a prefix column at compatible sizes, each with only the rows concerned."""
-    block = Window.partitionBy("block")
-    # A lone row is not settled: whether the documents that it stands for link with each other is still open.
-    is_one_class = (F.min("label").over(block) == F.max("label").over(block)) & (F.count("*").over(block) > 1)
-    settled = F.when(is_one_class, F.col("label"))
-    prefixes = rows.select("block", F.col("n_shingles").alias("size"), "prefix", settled.alias("settled"))
-    postings = (
-        prefixes.withColumn("column", F.explode("prefix"))
-        .groupBy("column", "settled", F.expr(f"block DIV {_BLOCKS_PER_POSTING}"))
-        .agg(F.collect_set("block").alias("blocks"), F.min("size").alias("least"), F.max("size").alias("most"))
-    )
-    compatible = f"100 * here.most >= {percent} * there.least AND 100 * there.most >= {percent} * here.least"
-    pairs = postings.alias("here").join(postings.alias("there"), "column").where(compatible)
-    if not every_link:
-        pairs = pairs.where("(here.settled = there.settled) IS NOT TRUE")
+def _candidate_tiles(rows: DataFrame, every_link: bool) -> DataFrame:
+    """The tiles of blocks that reach each other at a prefix column, each with only the rows concerned."""
+    pairs = _posting_pairs(stored(_postings(rows, every_link)))
+    forth, back = record(own=F.col("here"), partner=F.col("there")), record(own=F.col("there"), partner=F.col("here"))
+    # Two leading postings are paired both ways already.
+    directed = pairs.select("column", F.inline(F.slice(F.array(forth, back), 1, F.expr("IF(there.leads, 1, 2)"))))
     meetings = (
-        pairs.withColumn("block", F.explode("here.blocks"))
-        .withColumn("other", F.explode("there.blocks"))
+        directed.withColumn("block", F.explode("own.blocks"))
+        .withColumn("other", F.explode("partner.blocks"))
         .groupBy("block", "other")
-        .agg(F.collect_set("column").alias("common"))
+        .agg(F.collect_set("column").alias("common"), F.min("partner.least").alias("least"))
     )
-    sent = rows.join(meetings, "block").where(F.arrays_overlap("prefix", "common"))
+    reaching = F.expr("slice(columns, 1, size(filter(reaches, reach -> reach >= least)))")
+    sent = rows.join(meetings, "block").where(F.arrays_overlap(reaching, "common"))
     tiles = _side(sent, "block", "other", is_left=True).union(_side(sent, "other", "block", is_left=False))
     return tiles if every_link else tiles.where("left_block <= right_block")
 
 
+def _postings(rows: DataFrame, every_link: bool) -> DataFrame:
+    """Short lists of the `blocks` with a prefix `column`, with their rows' `least` size and greatest `reach`.
+
+    A posting `leads` if its rows reach their own size, as the smaller of two linked rows must. It is `settled` on a
+    label if its blocks are known to lie in that class, and not every link is wanted.
+    """
+    block = Window.partitionBy("block")
+    # A lone row is not settled: whether the documents that it stands for link with each other is still open.
+    is_one_class = (F.min("label").over(block) == F.max("label").over(block)) & (F.count("*").over(block) > 1)
+    settled = F.when(is_one_class & (not every_link), F.col("label")).alias("settled")
+    prefix = F.transform("reaches", lambda reach, place: record(column=F.col("columns")[place], reach=reach))
+    entries = rows.select("block", "n_shingles", settled, prefix.alias("prefix")).select("*", F.inline("prefix"))
+    stripe = F.expr(f"block DIV {_BLOCKS_PER_POSTING} AS stripe")
+    return entries.groupBy("column", "settled", F.expr("reach >= n_shingles AS leads"), stripe).agg(
+        F.collect_set("block").alias("blocks"), F.min("n_shingles").alias("least"), F.max("reach").alias("reach")
+    )
+
+
+def _posting_pairs(postings: DataFrame) -> DataFrame:
+    """The postings of a `column` that may hold a new link: `here`, which leads, and `there`.
+
+    A column's pairs form a square, which is cut into a grid with as many cells as its postings warrant. One side
+    goes to the cells of a grid row and the other to those of a grid column, so a hot column has no task of its own.
+    """
+    tasks = shuffle_partitions(postings.sparkSession)
+    is_open = F.expr("bool_or(leads) AND (bool_or(settled IS NULL) OR min(settled) < max(settled)) AS is_open")
+    side = F.least(F.count("*"), F.lit(isqrt(_CELLS_PER_TASK * tasks))).alias("side")
+    grids = postings.groupBy("column").agg(is_open, side).where("is_open")
+    placed = lookup(postings, grids, "column")
+    own, every = F.expr("pmod(xxhash64(stripe, settled, leads), side)"), F.expr("explode(sequence(0, side - 1))")
+    posting, cell = F.struct("blocks", "least", "reach", "leads", "settled"), ["column", "down", "across"]
+    here = placed.where("leads").select("column", own, every, posting).toDF(*cell, "here")
+    there = placed.select("column", every, own, posting).toDF(*cell, "there")
+    pairs = here.repartition(tasks, *cell).join(there.repartition(tasks, *cell), cell)
+    in_reach = "here.least <= there.reach AND there.least <= here.reach"
+    return pairs.where(f"{in_reach} AND (here.settled = there.settled) IS NOT TRUE")
+
+
 def _side(rows: DataFrame, left: str, right: str, is_left: bool) -> DataFrame:
     return rows.selectExpr(f"{left} AS left_block", f"{right} AS right_block", f"{is_left} AS is_left", *_ROW)
 

@@ -80,3 +80,18 @@ def test_one_row_of_each_class_stays_with_its_columns(spark, rows):
 
 def test_an_empty_table_has_no_classes(spark):
     assert jaccard.similarity_classes(documents(spark, [])).isEmpty()
+
+
+def test_pages_of_one_template_that_are_not_alike_enough_never_meet(spark):
+    template = prose(7, 204)
+    # Pages share a few words in threes, so that their rows differ.
+    pages = [(page, f"{template} {prose(page // 3 + 10, 7)} {prose(-page - 10, 36 + page % 5)}") for page in range(600)]
+    docs = documents(spark, [*pages, (600, f"{pages[0][1]} again")])
+    rows = jaccard._reduced_matrix(docs, 5, 75).rows
+    assert rows.count() > 500
+    assert jaccard._candidate_tiles(rows, every_link=True).select("id").distinct().count() <= 4
+
+
+def test_ids_that_are_no_integers_are_refused(spark):
+    with pytest.raises(TypeError, match="integer"):
+        jaccard.similarity_classes(spark.sql("SELECT 'a' AS doc_id, 'text' AS text"))
