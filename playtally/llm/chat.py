@@ -30,60 +30,71 @@ class ChatTemplate:
 
 
 def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", template: ChatTemplate = ChatTemplate(), max_turns: int = 1024
+    turns: DataFrame, speaker: str = "role", template: ChatTemplate = ChatTemplate(), turns_per_row: int = 1024
 ) -> DataFrame:
-    """One training example per `conv_id`, `part` and `participant`, with `n_turns`, `text` and `mask`.
+    """Each whole conversation once per participant: `conv_id`, `participant`, `n_turns`, `text` and `mask`.
 
     The participant's turns are rendered as the assistant's, everyone else's as those of a named user, and system
     turns as they are. `mask` lists what to train on, the participant's texts with their closing marker, as
     `start` and exclusive `end` in code points.
 
-    A conversation of more than `max_turns` continues in further parts, counted from 0, each rendered for those
-    who speak in it. So no turn is lost or cut, and no task gathers a conversation of unbounded length.
+    No task gathers a conversation of unbounded length: a rendering of more than `turns_per_row` turns takes several
+    rows, numbered as `part` from 0. Their texts concatenate to exactly the whole, whatever that setting is. `offset`
+    is the number of code points before a row's text, from which its mask counts.
 
-    Turns are ordered by `turn` with nulls first, then by speaker and text. Repeated rows count once. A null
-    speaker is `unknown`, a null text is empty, and rows without a `conv_id` form one conversation. System turns
-    alone make no example, and neither does an empty table. Other columns are ignored.
+    Turns are ordered by `turn` with nulls first, then by speaker, the start of the text and its hash. Repeated rows
+    count once. A null speaker is `unknown`, a null text is empty, and rows without a `conv_id` form one
+    conversation. System turns alone make no example, and neither does an empty table. Other columns are ignored.
 
     Args:
         speaker: The column that names who speaks.
     """
-    if max_turns < 1:
-        raise ValueError("max_turns must be positive")
+    if turns_per_row < 1:
+        raise ValueError("turns_per_row must be positive")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     spoken = turns.select(
         F.struct("conv_id").alias("conversation"),
         record(
             turn=F.col("turn"),
             speaker=F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)),
-            text=F.coalesce(F.col("text").cast("string"), F.lit("")),
+            opening=F.left(text, F.lit(64)),
+            text_hash=F.xxhash64(text),
+            text=text,
         ).alias("turn"),
     )
-    parts = _in_parts(spoken, max_turns).groupBy("conversation", "part")
-    dialogues = parts.agg(F.sort_array(F.collect_set("turn")).alias("turns"))
-    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
-    rotated = dialogues.withColumn("participant", F.explode(participants))
+    lengths = spoken.groupBy("conversation").count()
+    long_ones = stored(lengths.where(F.col("count") > turns_per_row).select("conversation"))
+    zero = F.lit(0).cast("long")
+    short = _gathered(lookup(spoken, long_ones, "conversation", "left_anti").withColumn("part", zero))
+    participants = F.explode(F.array_remove(F.array_distinct("turns.speaker"), SYSTEM))
+    examples = _rendered(short.withColumn("participant", participants), template).withColumn("offset", zero)
+    if not long_ones.isEmpty():
+        long_turns = stored(lookup(spoken, long_ones, "conversation", "left_semi").distinct())
+        examples = examples.union(_rendered_in_parts(long_turns, template, turns_per_row))
+    return examples.select("conversation.conv_id", "participant", "part", "offset", "n_turns", "text", "mask")
+
+
+def _rendered_in_parts(spoken: DataFrame, template: ChatTemplate, turns_per_row: int) -> DataFrame:
+    """Every part of the conversations for every participant, also for those who are silent in it."""
+    # Turns are ranked in slices that are cut at a broadcast sample of the order, so that holds no whole text.
+    order = F.col("turn").dropFields("text")
+    ranked = with_earlier(spoken.withColumn("order", order), ["conversation"], ["order"], sums={"rank": F.lit(1)})
+    parts = _gathered(ranked.withColumn("part", F.expr(f"rank DIV {turns_per_row}")))
+    speakers = spoken.select("conversation", F.col("turn.speaker").alias("participant")).distinct()
+    rotated = lookup(parts, speakers.where(F.col("participant") != SYSTEM), "conversation", skewed_like=spoken)
+    rendered = stored(_rendered(rotated, template))
+    return with_earlier(rendered, ["conversation", "participant"], ["part"], sums={"offset": F.length("text")})
+
+
+def _gathered(spoken: DataFrame) -> DataFrame:
+    return spoken.groupBy("conversation", "part").agg(F.sort_array(F.collect_set("turn")).alias("turns"))
+
+
+def _rendered(rotated: DataFrame, template: ChatTemplate) -> DataFrame:
     rendered = rotated.withColumn("turns", F.transform("turns", lambda turn: _render(turn, template)))
     pieces = F.transform("turns", lambda turn: F.concat(turn["header"], turn["body"], F.lit("\n")))
-    return rendered.select(
-        "conversation.conv_id",
-        "part",
-        "participant",
-        F.size("turns").alias("n_turns"),
-        F.array_join(pieces, "").alias("text"),
-        _mask(F.col("turns")).alias("mask"),
-    )
-
-
-def _in_parts(spoken: DataFrame, max_turns: int) -> DataFrame:
-    """Add `part`. Only the turns of long conversations have to be ranked, which is done in slices."""
-    lengths = spoken.groupBy("conversation").count()
-    long_ones = stored(lengths.where(F.col("count") > max_turns).select("conversation"))
-    short = lookup(spoken, long_ones, "conversation", "left_anti").withColumn("part", F.lit(0).cast("long"))
-    distinct = stored(lookup(spoken, long_ones, "conversation", "left_semi").distinct())
-    # The slices are cut at a broadcast sample of the order, so that has to be short whatever the texts are.
-    order = F.struct("turn.turn", "turn.speaker", F.left("turn.text", F.lit(64)), F.xxhash64("turn.text"))
-    ranked = with_earlier(distinct.withColumn("order", order), ["conversation"], ["order"], sums={"rank": F.lit(1)})
-    return short.union(ranked.selectExpr("conversation", "turn", f"rank DIV {max_turns} AS part"))
+    described = {"n_turns": F.size("turns"), "text": F.array_join(pieces, ""), "mask": _mask(F.col("turns"))}
+    return rendered.withColumns(described).drop("turns")
 
 
 def _render(turn: Column, template: ChatTemplate) -> Column:

@@ -1,9 +1,11 @@
 from collections import defaultdict
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from playtally.llm import queries
 from playtally.llm.chat import rotate_perspectives
 from tests.llm.texts import LONG_TEXT, runs_python, table
 from tests.support import assert_rows
@@ -25,31 +27,46 @@ TURNS = [
 ]
 
 
-def brute_force(max_turns: int) -> list[tuple]:
+def brute_force(turns: list[tuple]) -> list[tuple]:
     dialogues, examples = defaultdict(set), []
-    for conv_id, turn, role, text in TURNS:
+    for conv_id, turn, role, text in turns:
         dialogues[conv_id].add((-1 if turn is None else turn, role or "unknown", text or ""))
     for conv_id, dialogue in dialogues.items():
-        for part, first in enumerate(range(0, len(dialogue), max_turns)):
-            turns = sorted(dialogue)[first : first + max_turns]
-            for participant in {role for _, role, _ in turns} - {"system"}:
-                rendered, mask = "", []
-                for _, role, text in turns:
-                    roles = {participant: "assistant", "system": "system"}
-                    rendered += f"<|im_start|>{roles.get(role, 'user name=' + role.replace(' ', '_'))}\n"
-                    if role == participant:
-                        mask.append((len(rendered), len(rendered + text + "<|im_end|>")))
-                    rendered += f"{text}<|im_end|>\n"
-                examples.append((conv_id, part, participant, len(turns), rendered, mask))
+        for participant in {role for _, role, _ in dialogue} - {"system"}:
+            rendered, mask = "", []
+            for _, role, text in sorted(dialogue):
+                roles = {participant: "assistant", "system": "system"}
+                rendered += f"<|im_start|>{roles.get(role, 'user name=' + role.replace(' ', '_'))}\n"
+                if role == participant:
+                    mask.append((len(rendered), len(rendered) + len(text + "<|im_end|>")))
+                rendered += f"{text}<|im_end|>\n"
+            examples.append((conv_id, participant, len(dialogue), rendered, mask))
     return examples
 
 
-@pytest.mark.parametrize("max_turns", [1024, 7])
-def test_every_participant_gets_the_dialogue_from_their_side(spark, max_turns):
-    turns = table(spark, TURNS, **COLUMNS).withColumns(dict.fromkeys(("part", "participant", "turns"), F.lit(1)))
-    examples = rotate_perspectives(turns, max_turns=max_turns)
+@pytest.mark.parametrize("turns_per_row", [1024, 7])
+def test_every_participant_gets_the_whole_dialogue_from_their_side(spark, turns_per_row):
+    # A made-up dialogue in which one participant speaks only at the start and another only at the end.
+    speakers = ["system", "early", *["ann", "bo"] * 1500, "late"]
+    rows = TURNS + [(4, turn, speaker, f"é {turn}") for turn, speaker in enumerate(speakers)]
+    turns = table(spark, rows, **COLUMNS).withColumns(dict.fromkeys(("part", "participant", "turns"), F.lit(1)))
+    examples, wholes = rotate_perspectives(turns, turns_per_row=turns_per_row), defaultdict(lambda: (0, "", []))
     assert not runs_python(examples)
-    assert_rows([(*row[:-1], list(map(tuple, row.mask))) for row in examples.collect()], brute_force(max_turns))
+    for row in examples.orderBy("part").collect():
+        count, text, mask = wholes[row.conv_id, row.participant]
+        assert row.offset == len(text) and row.n_turns <= turns_per_row
+        spans = [(row.offset + start, row.offset + end) for start, end in row.mask]
+        wholes[row.conv_id, row.participant] = count + row.n_turns, text + row.text, mask + spans
+    assert_rows([key + whole for key, whole in wholes.items()], brute_force(rows))
+
+
+def test_the_query_lists_and_counts_what_is_trained_on(spark, sample_dir):
+    stored = pq.read_table(f"{sample_dir}/conversations.parquet", columns=list(COLUMNS)).to_pylist()
+    expected = [
+        (*example, ",".join(f"{start}:{end}" for start, end in mask), sum(end - start for start, end in mask))
+        for *example, mask in brute_force([tuple(row.values()) for row in stored])
+    ]
+    assert_rows(queries.chat_perspectives(spark, sample_dir).drop("part", "offset"), expected)
 
 
 def test_a_text_cannot_forge_a_turn(spark):
