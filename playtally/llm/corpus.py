@@ -1,11 +1,13 @@
 """DataFrame helpers that the corpus operators share."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.session import default_settings
+from playtally.session import default_settings, shuffle_partitions
 from playtally.sources.scratch import materialize
 
 # `monotonically_increasing_id` holds the partition number above this many bits of row number.
@@ -16,6 +18,7 @@ _LEAN_STORAGE = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_COPIES_IN_PLACE = 256
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -24,9 +27,14 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+def lean_storage(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings under which a written step takes little disk."""
+    return default_settings(spark, _LEAN_STORAGE)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they survive lost executors, and read them back."""
-    with default_settings(rows.sparkSession, _LEAN_STORAGE):
+    with lean_storage(rows.sparkSession):
         return materialize(rows)
 
 
@@ -55,6 +63,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
+def numbered_copies(rows: DataFrame, most: int) -> DataFrame:
+    """Each `row` as many times as its positive `copies`, of which none exceeds `most`, with a `copy` number from 0.
+
+    A row with many copies is expanded in two steps with a shuffle between them, so no task writes them all.
+    """
+    whole = rows.select("row", F.lit(0).alias("first"), F.col("copies").alias("end"))
+    if most > _COPIES_IN_PLACE:
+        share, is_heavy = max(isqrt(most), _COPIES_IN_PLACE), F.col("end") > _COPIES_IN_PLACE
+        shares = whole.where(is_heavy).withColumn("first", F.explode(F.expr(f"sequence(0, end - 1, {share})")))
+        dealt = shares.repartition(shuffle_partitions(rows.sparkSession), "row.doc_id", "first")
+        whole = whole.where(~is_heavy).union(dealt.withColumn("end", F.expr(f"least(end, first + {share})")))
+    return whole.select("row", F.explode(F.expr("sequence(bigint(first), end - 1)")).alias("copy"))
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

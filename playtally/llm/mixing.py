@@ -7,18 +7,20 @@ r * t * p[d] tokens to domain d. The rates minimise the squared distance between
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from math import inf
+from math import ceil, inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import unit_hash
-from playtally.llm.corpus import stored
+from playtally.llm.corpus import numbered_copies, stored
 from playtally.llm.domains import document_key, train_classifier
 from playtally.operators.joins import HotKeys
 
 _log = logging.getLogger(__name__)
 _STEPS_BETWEEN_WRITES = 12
+# Text that is repeated more often than this teaches little and tends to be learned by heart.
+_WORRYING_RATE = 16
 
 
 @dataclass(frozen=True)
@@ -27,9 +29,11 @@ class Mixture:
 
     Attributes:
         rates: Per distinct `document`: `n_rows`, `n_tokens`, `posteriors` in the targets' order, and `rate`.
+        highest_rate: How often the most repeated document is drawn on average.
     """
 
     rates: DataFrame
+    highest_rate: float
     available: dict[str, float]
     wanted: dict[str, float]
     expected: dict[str, float]
@@ -41,12 +45,12 @@ class Mixture:
     def apply(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """Each row of the fitted `docs`, with all its columns unchanged, as often as it was drawn.
 
-        A row that `docs` repeats very often is spread over many tasks.
+        A row that `docs` repeats very often, or that is drawn very often, is spread over many tasks.
         """
         drawn = self.draw(seed).where("copies > 0").select("document", "copies")
         rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
         chosen = HotKeys(rows, ["document"]).join(rows, drawn)
-        return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+        return numbered_copies(chosen, ceil(self.highest_rate)).select("row.*")
 
 
 def fit_mixture(
@@ -99,7 +103,10 @@ def fit_mixture(
             break
     if _distance(expected, wanted) > allowed:
         _log.warning("The mixture yields %s tokens for the targets %s", expected, wanted)
-    return Mixture(rates, *(dict(zip(domains, tokens)) for tokens in (available, wanted, expected)))
+    highest = rates.agg(F.max("rate")).first()[0] or 0.0
+    if highest > _WORRYING_RATE:
+        _log.warning("The targets repeat a document %.0f times; max_rate would limit that", highest)
+    return Mixture(rates, highest, *(dict(zip(domains, tokens)) for tokens in (available, wanted, expected)))
 
 
 def _domain_tokens(rates: DataFrame, domains: int) -> list[float]:

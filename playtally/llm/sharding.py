@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.llm.corpus import ROW_BITS, spare_name, stored
+from playtally.llm.corpus import ROW_BITS, numbered_copies, spare_name, stored
+from playtally.operators.joins import sift
 
 RECORD_OVERHEAD = 16
 
@@ -51,6 +52,24 @@ def assign_shards(
     return sharded.drop(weight, place)
 
 
+def shuffled_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+    """`assign_shards` in the order of a seeded hash, which scatters the copies of a repeated row as well.
+
+    Copies are told apart by a number, so the order depends on nothing but the rows and the seed. Only the rows whose
+    id repeats are shuffled once more to be numbered.
+    """
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1"))
+    suspects, singles = sift(docs.select("doc_id", F.struct("*").alias("row")), repeated, "doc_id")
+    alike = suspects.groupBy(F.sha2(F.to_json("row"), 256))
+    distinct = alike.agg(F.first("row").alias("row"), F.count("*").alias("copies"))
+    twins = numbered_copies(distinct, repeated.agg(F.max("count")).first()[0] or 1)
+
+    draw = spare_name(docs, "draw")
+    numbered = twins.union(singles.select("row", F.lit(0)))
+    drawn = numbered.select("row.*", F.xxhash64(F.lit(seed), "row.doc_id", "row.text", "copy").alias(draw))
+    return assign_shards(drawn, shards, order=[draw]).drop(draw)
+
+
 def write_shards(sharded: DataFrame, location: str) -> None:
     """Write the result of `assign_shards` as a new Parquet table with one folder per shard."""
     sharded.sortWithinPartitions("shard", "slot").write.parquet(location, partitionBy="shard")

@@ -1,8 +1,12 @@
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from playtally.llm import queries
+from playtally.llm.corpus import numbered_copies
 from playtally.llm.mixing import fit_mixture
 from tests.llm.texts import ODD_ROWS, documents, prose, runs_python, table
 
@@ -64,3 +68,38 @@ def test_a_heavily_repeated_row_is_salted_and_keeps_every_copy(spark, labels, no
 
 def test_an_empty_table_gives_no_rates(spark, labels):
     assert fit_mixture(documents(spark, []), labels, {"big": 1}).draw().isEmpty()
+
+
+def test_posteriors_and_rates_equal_those_of_a_plain_classifier_and_a_direct_solution(spark):
+    texts = ["a a a b", "a b a", "b b c", "c c b a", "a a", "c b c c", "b"]
+    known = table(spark, enumerate("xxyy"), doc_id=pa.int64(), label=pa.string())
+    mixture = fit_mixture(documents(spark, enumerate(texts)), known, {"x": 0.55, "y": 0.45}, tolerance=1e-4)
+    found = mixture.rates.orderBy("document.doc_id").collect()
+
+    counts = np.array([[text.count(token) for token in "abc"] for text in texts])
+    uses, tokens = counts[:4].reshape(2, 2, 3).sum(axis=1), counts.sum(axis=1)
+    likelihoods = (uses / uses.sum(axis=1, keepdims=True) + uses.sum(axis=0) / uses.sum()) / 2
+    odds = np.exp(counts @ np.log(likelihoods).T / np.sqrt(tokens)[:, None])
+    posteriors = odds / odds.sum(axis=1, keepdims=True)
+    # No rate comes near zero, so the descent ends at the least change of rates that meets the targets.
+    lacking = tokens.sum() * np.array([0.55, 0.45]) - tokens @ posteriors
+    rates = 1 + posteriors @ np.linalg.solve(posteriors.T * tokens @ posteriors, lacking)
+    assert np.array([row.posteriors for row in found]) == pytest.approx(posteriors)
+    assert [row.rate for row in found] == pytest.approx(rates, abs=0.005)
+
+
+def test_the_query_meets_the_targets_and_names_the_likeliest_domain(spark, sample_dir):
+    rows, domains = queries.mixing_rates(spark, sample_dir).toPandas(), np.array(list(queries.DOMAIN_TARGETS))
+    posteriors = rows[[f"p_{domain}" for domain in domains]].to_numpy()
+    texts = dict(spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect())
+    assert dict(zip(rows.doc_id, rows.n_tokens)) == {key: len(text.encode().split()) for key, text in texts.items()}
+    assert (rows.domain == domains[posteriors.argmax(axis=1)]).all() and (abs(rows.copies - rows.rate) < 1).all()
+    shares = (rows.rate * rows.n_tokens).to_numpy() @ posteriors / rows.n_tokens.sum()
+    assert shares == pytest.approx(list(queries.DOMAIN_TARGETS.values()), abs=0.001)
+
+
+def test_the_copies_of_one_row_are_written_by_many_tasks(spark):
+    rows = spark.sql("SELECT named_struct('doc_id', id) AS row, IF(id = 0, 20000L, 3L) AS copies FROM range(2)")
+    copies = numbered_copies(rows, most=20_000).select("row.doc_id", "copy", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in copies) == [(0, copy) for copy in range(20_000)] + [(1, 0), (1, 1), (1, 2)]
+    assert max(Counter(row[2] for row in copies).values()) < 5000

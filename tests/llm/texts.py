@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for their results or along the way.
 CLASHING = ("id", "count", "row", "place", "weight", "score", "shard", "spans", "findings", "label", "odd.name")
+CLASHING += ("document", "rate", "copies", "copy", "draw", "first", "term", "word", "text_hash", "owner", "length")
 
 
 def prose(seed: int, words: int, letters: str = "abcdefghijklmnop") -> str:
