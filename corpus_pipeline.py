@@ -6,12 +6,15 @@ empty texts and repeated rows is stated by the operator that it calls; an empty
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playtally.llm.corpus import read, stored
+from playtally.llm.corpus import read
 from playtally.llm.decontamination import drop_contaminated
 from playtally.llm.jaccard import drop_near_duplicates
-from playtally.llm.queries import SHARDS, domain_mixture, toxicity_model
-from playtally.llm.sharding import assign_shards
+from playtally.llm.queries import DOMAIN_TARGETS, SHARDS, domain_mixture, toxicity_model
+from playtally.llm.secrets import find_secrets, redacted
+from playtally.llm.sharding import shuffled_shards, write_shards
+from playtally.llm.stages import run_stages
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +38,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeated or not, a `shard` and a `slot` of its own."""
-    return assign_shards(docs, SHARDS)
+    """Give every row, repeated or not, a `shard` and a `slot` of its own, in an order fit for training."""
+    return shuffled_shards(docs, SHARDS)
 
 
 STAGES = [
@@ -48,9 +51,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, writing each one's result as Parquet for the next to read."""
-    docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's `documents`, writing each one's result as Parquet for the next to read.
+
+    A run that is given the `work_dir` of an earlier one on the same input goes on after its last finished stage.
+    """
+    inputs, settings = ("documents", "labels", "benchmark"), repr((DOMAIN_TARGETS, SHARDS))
+    return run_stages(spark, STAGES, sf_dir, work_dir, inputs=inputs, settings=settings)
+
+
+def publish(spark: SparkSession, sf_dir: str, shard_dir: str, work_dir: str | None = None) -> None:
+    """Write the result of `run` to a new folder with one subfolder per shard, with every secret masked."""
+    scanned = find_secrets(run(spark, sf_dir, work_dir).select(F.struct("*").alias("row"), "text"))
+    masked = F.col("row").withField("text", redacted(F.col("text"), F.col("secrets")))
+    write_shards(scanned.select(masked.alias("row")).select("row.*"), shard_dir)
