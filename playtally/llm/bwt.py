@@ -12,10 +12,13 @@ _SYMBOL_BITS = 9
 _SYMBOLS_PER_KEY = 63 // _SYMBOL_BITS
 
 
-def repeated_ranges(passages: Sequence[bytes], copied: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def repeated_ranges(
+    passages: Sequence[bytes], copied: np.ndarray, length: int, owners: np.ndarray | None = None
+) -> tuple[np.ndarray, ...]:
     """Passage number, start and end of the byte ranges made up of `length`-byte strings that occur twice or more.
 
     `copied` marks the passages that stand for several equal ones. Ranges of a passage ascend and may overlap.
+    If the passages have `owners`, a string counts only if different ones hold it, and `copied` implies that they do.
     """
     sizes = np.array([len(passage) + 1 for passage in passages])
     offsets = offsets_of(sizes)
@@ -26,7 +29,13 @@ def repeated_ranges(passages: Sequence[bytes], copied: np.ndarray, length: int)
     suffixes = suffix_array(symbols)
     reaches = common_prefixes(symbols[suffixes - 1], length) == length
     repeated = np.repeat(copied, sizes)
-    repeated[suffixes[reaches[:-1] | reaches[1:]]] = True
+    if owners is None:
+        repeated[suffixes[reaches[:-1] | reaches[1:]]] = True
+    else:
+        strings, owner = np.flatnonzero(~reaches[:-1]), np.repeat(owners, sizes)[suffixes]
+        shared = np.minimum.reduceat(owner, strings) < np.maximum.reduceat(owner, strings)
+        shared |= np.logical_or.reduceat(repeated[suffixes], strings)
+        repeated[suffixes] = np.repeat(shared, np.diff(strings, append=len(suffixes)))
     repeated &= np.arange(len(symbols)) + length < np.repeat(offsets[1:], sizes)
 
     firsts, stops = true_runs(repeated)

@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from playtally.functions.columns import record
 from playtally.llm.anchors import anchored_segments
 from playtally.llm.bwt import repeated_ranges
-from playtally.llm.corpus import merged_spans, one_row_per_id, stored
+from playtally.llm.corpus import lean_storage, merged_spans, one_row_per_id, stored
 from playtally.operators.joins import lookup, sift
 from playtally.session import shuffle_partitions
+from playtally.sources.scratch import temporary_table
 
 # A home draws at most _CROWD segments for each anchor in its _HOME_BYTES, which bounds a block at any corpus size.
 _HOME_BYTES = 4096
@@ -44,14 +45,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     and texts of any length are read whole. Rows without an id are left out, rows with the same id count as one
     (the greatest text), other columns are ignored, and an empty table gives no rows.
     """
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be positive")
-    data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    texts = one_row_per_id(docs).select(F.col("doc_id").alias("id"), data.alias("data"), F.lit(False).alias("copied"))
-    ranges = _repeated_ranges(texts, min_bytes, reach=max(1, 2 * min_bytes // 3))
-    ordered = ranges.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
-    spans = merged_spans(F.col("ranges"), lambda left, right: right["start"] <= left["end"])
-    removals = stored(ordered.select("id", spans.alias("spans")))
+    texts = _texts(docs)
+    removals = _spans(texts, min_bytes, across=False)
     touched, untouched = sift(texts, removals, "id")
     marked = touched.join(removals, "id", "left").unionByName(untouched, allowMissingColumns=True)
     return marked.withColumn("spans", F.coalesce("spans", F.array())).select(
@@ -62,19 +57,46 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     )
 
 
-def _repeated_ranges(texts: DataFrame, length: int, reach: int) -> DataFrame:
-    """`id`, `start` and `end` of the ranges of `texts` (`id`, `data`, `copied`) that consist of repeated strings."""
+def shared_passages(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
+    """Per document that shares a string of `min_bytes` with another: `doc_id`, `spans`, and their bytes as `n_shared`.
+
+    This is the search of `remove_repeats`, and treats odd rows alike, but a repeat within one document does not
+    count. The default is about fifty tokens, the usual length from which shared text is taken for copied.
+    """
+    found = _spans(_texts(docs), min_bytes, across=True)
+    return found.selectExpr("id AS doc_id", "spans", "aggregate(spans, 0L, (n, s) -> n + s.end - s.start) AS n_shared")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+    described = one_row_per_id(docs).select("doc_id", data, F.lit(False), F.xxhash64("doc_id"))
+    return described.toDF("id", "data", "copied", "owner")
+
+
+def _spans(texts: DataFrame, length: int, across: bool) -> DataFrame:
+    """The `id` and the maximal repeated `spans` of the texts that have any."""
+    if length < 1:
+        raise ValueError("min_bytes must be positive")
+    ranges = _repeated_ranges(texts, length, max(1, 2 * length // 3), across)
+    ordered = ranges.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
+    spans = merged_spans(F.col("ranges"), lambda left, right: right["start"] <= left["end"])
+    return stored(ordered.select("id", spans.alias("spans")))
+
+
+def _repeated_ranges(texts: DataFrame, length: int, reach: int, across: bool) -> DataFrame:
+    """`id`, `start` and `end` of the ranges of `texts` that consist of strings repeated anywhere or `across` owners."""
     pieces = stored(_pieces(texts, length, reach))
+    recurs = F.min("owner") < F.max("owner") if across else F.count("*") > 1
     distinct = pieces.groupBy(F.col("digest").alias("id"), "home").agg(
-        F.first("data").alias("data"), (F.bool_or("copied") | (F.count("*") > 1)).alias("copied")
+        F.first("data").alias("data"), (F.bool_or("copied") | recurs).alias("copied"), F.min("owner").alias("owner")
     )
     housed = distinct.where(F.isnotnull("home")).repartition(shuffle_partitions(texts.sparkSession), "home")
     found = housed.sortWithinPartitions("home").mapInArrow(
-        partial(_search_blocks, length=length), "id binary, start int, end int"
+        partial(_search_blocks, length=length, across=across), "id binary, start int, end int"
     )
     if not pieces.where(F.isnull("home")).isEmpty():
         crowded = stored(distinct.where(F.isnull("home")).drop("home"))
-        found = found.union(_repeated_ranges(crowded, length, max(1, reach // _REACH_DIVISOR)))
+        found = found.union(_repeated_ranges(crowded, length, max(1, reach // _REACH_DIVISOR), across))
     places = pieces.select("id", "digest", F.col("start").alias("offset"))
     located = lookup(places, stored(found).withColumnRenamed("id", "digest"), "digest")
     return located.selectExpr("id", "offset + start AS start", "offset + end AS end")
@@ -83,35 +105,43 @@ def _repeated_ranges(texts: DataFrame, length: int, reach: int) -> DataFrame:
 def _pieces(texts: DataFrame, length: int, reach: int) -> DataFrame:
     """The parts of `texts` that may hold a repeat, each with its `home`, or null if its anchor is crowded."""
     schema = f"id {texts.schema['id'].dataType.simpleString()}, anchor long, start int, end int, recurring boolean"
-    segments = stored(texts.mapInArrow(partial(anchored_segments, length=length, reach=reach), schema))
+    anchored = texts.mapInArrow(partial(anchored_segments, length=length, reach=reach), schema)
+    with lean_storage(texts.sparkSession), temporary_table(anchored) as segments:
+        wanted = stored(_routed_spans(segments, length, reach))
+
+    def cut(span: Column) -> Column:
+        return record(start=span["start"], home=span["home"], data=_bytes(F.col("data"), span["start"], span["end"]))
+
+    touched, _ = sift(texts, wanted, "id")
+    pieces = touched.join(wanted, "id").select("id", "copied", "owner", F.inline(F.transform("wanted", cut)))
+    return pieces.withColumn("digest", F.unhex(F.sha2("data", 256)))
+
 
+def _routed_spans(segments: DataFrame, length: int, reach: int) -> DataFrame:
+    """Per `id`, as `wanted`, the runs of segments whose anchors recur and have the same home."""
     # The stretch number only touches low bits, so one text wins all the anchors that it shares with another.
     stretch = F.xxhash64("id").bitwiseXOR(F.expr(f"start DIV {_HOME_BYTES}"))
-    homes = (
+    homes = stored(
         segments.groupBy("anchor")
         .agg(F.count("*").alias("segments"), F.bool_or("recurring").alias("recurring"), F.min(stretch).alias("home"))
         .where("segments > 1 OR recurring")
         .select("anchor", F.when((F.col("segments") <= _CROWD) | (reach == 1), F.col("home")).alias("home"))
     )
-    routed = lookup(segments.drop("recurring"), homes, "anchor").groupBy("id")
+    candidates, _ = sift(segments.drop("recurring"), homes, "anchor")
+    routed = lookup(candidates, homes, "anchor").groupBy("id")
     listed = routed.agg(F.sort_array(F.collect_list(F.struct("start", "end", "home"))).alias("segments"))
 
     def continues(left: Column, right: Column) -> Column:
         return (left["home"] == right["home"]) & (right["start"] == left["end"] - length + 1)
 
-    def cut(span: Column) -> Column:
-        return record(start=span["start"], home=span["home"], data=_bytes(F.col("data"), span["start"], span["end"]))
-
-    wanted = stored(listed.select("id", merged_spans(F.col("segments"), continues).alias("wanted")))
-    touched, _ = sift(texts, wanted, "id")
-    pieces = touched.join(wanted, "id").select("id", "copied", F.inline(F.transform("wanted", cut)))
-    return pieces.withColumn("digest", F.unhex(F.sha2("data", 256)))
+    return listed.select("id", merged_spans(F.col("segments"), continues).alias("wanted"))
 
 
-def _search_blocks(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _search_blocks(batches: Iterable[pa.RecordBatch], length: int, across: bool) -> Iterator[pa.RecordBatch]:
     for block in _blocks(piece for batch in batches for piece in batch.to_pylist()):
         copied = np.array([piece["copied"] for piece in block])
-        number, start, end = repeated_ranges([piece["data"] for piece in block], copied, length)
+        owners = np.array([piece["owner"] for piece in block]) if across else None
+        number, start, end = repeated_ranges([piece["data"] for piece in block], copied, length, owners)
         ids = pa.array([piece["id"] for piece in block], pa.binary()).take(number)
         yield pa.record_batch({"id": ids, "start": start.astype(np.int32), "end": end.astype(np.int32)})
 
