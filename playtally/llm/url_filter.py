@@ -1,23 +1,19 @@
 """Judging web addresses by host and path rules and, where no rule fits, by a weighted vocabulary."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from playtally.llm.corpus import lower_ascii, valid_text
+from playtally.llm.corpus import lower_ascii, spare_name, valid_text
+from playtally.llm.url_vocabulary import HITS, Vocabulary
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_FITTING = pa.struct({"name": pa.string(), "verdict": pa.string()})
-_HITS = pa.struct(
-    {"strict_hits": pa.int32(), "soft_terms": pa.int32(), "soft_weight": pa.float64(), "terms": pa.list_(pa.string())}
-)
+_RULES = pa.list_(pa.struct({"rank": pa.int64(), "path": pa.string(), "name": pa.string(), "verdict": pa.string()}))
 
 
 @dataclass(frozen=True)
@@ -38,95 +34,56 @@ class Rule:
         return self.host + self.path
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """One `strict` term blocks an address; `soft` ones do if enough different ones weigh enough together."""
-
-    strict: Sequence[str]
-    soft: Mapping[str, float]
-    min_soft_terms: int = 2
-    min_soft_weight: float = 2.0
-
-
-# Words that mark adult, gambling, drug-selling, piracy and advertising sites. The softer, the more innocent uses.
-UNWANTED_SITES = Vocabulary(
-    strict=("porn", "porno", "xxx", "hentai", "casino", "sportsbook", "viagra", "cialis", "warez", "keygen"),
-    soft={
-        **dict.fromkeys(("adult", "sex", "nude", "escort", "bets", "betting", "poker", "pills", "spam"), 1.5),
-        **dict.fromkeys(("webcam", "dating", "bet", "slots", "pharmacy", "torrent", "crack", "ads", "track"), 1.0),
-        **dict.fromkeys(("free", "cheap", "win", "bonus", "hot", "live", "buy", "click", "farm", "x"), 0.5),
-    },
-)
-
-
-def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabulary = UNWANTED_SITES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabulary | None = None) -> DataFrame:
     """Add the `host` and `path` of each `url`, the `rule` that fits it if any, the `verdict` and the evidence.
 
-    The longest fitting rule decides, and the first listed of equally long ones. Without one the vocabulary does.
-    Its terms are sought in the whole address, percent-decoded and in any case, and count only if no letter
-    adjoins them, so that `essex` does not hold `sex`. The evidence is `strict_hits`, the number of distinct
-    `soft_terms`, their `soft_weight`, and all distinct `terms`.
+    The longest fitting rule decides, and the first listed of equally long ones. Without one the vocabulary does, by
+    default the starter one. Its terms are sought in the whole address, percent-decoded and in any case. They count
+    only as whole words or as the parts of a compound of known ones, so `onlinecasino` holds `casino`, but `essex`
+    does not hold `sex`. The evidence is `strict_hits`, the number of distinct `soft_terms` that weigh against the
+    address, the `soft_weight` of all, and all distinct `terms`.
 
     A null or empty address, or one without `://`, has an empty host and path. Each row is judged whole and on its
     own, without a shuffle, so repeated rows stay and an empty table gives no rows. Columns with the names of the
     added ones are replaced.
-
-    Rules are looked up by host, so a long blocklist costs an address no more than a short one.
     """
-    url = valid_text("url")
+    vocabulary, url = vocabulary or Vocabulary.starter(), valid_text("url")
     host, path = lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)), F.regexp_extract(url, _HOST_AND_PATH, 2)
-    hits = _vocabulary_hits(url, vocabulary)
-    parsed = pages.withColumns({"host": host, "path": path, **{field.name: hits[field.name] for field in _HITS}})
-
-    soft = (F.col("soft_terms") >= vocabulary.min_soft_terms) & (F.col("soft_weight") >= vocabulary.min_soft_weight)
-    by_vocabulary = F.when((F.col("strict_hits") > 0) | soft, BLOCK).otherwise(ALLOW)
-    fitting = _longest_rule(rules)
-    return parsed.withColumns({"rule": fitting["name"], "verdict": F.coalesce(fitting["verdict"], by_vocabulary)})
+    hits = vocabulary.hits(url)
+    parsed = pages.withColumns({"host": host, "path": path, **{field.name: hits[field.name] for field in HITS}})
+    by_vocabulary = F.when(vocabulary.rejects(), BLOCK).otherwise(ALLOW)
+    judged = parsed.withColumns({"rule": F.lit(None).cast("string"), "verdict": by_vocabulary})
+    return _overruled(judged, rules) if rules else judged
 
 
-def _longest_rule(rules: Sequence[Rule]) -> Column:
-    """The `name` and `verdict` of the rule that decides on `host` and `path`; null if none fits."""
-    by_host: dict[str, list[tuple[int, Rule]]] = {}
-    for rank, rule in enumerate(sorted(rules, key=lambda rule: -len(rule.name))):
-        by_host.setdefault(rule.host.encode().lower().decode(), []).append((rank, rule))
-    most_labels = max((host.count(".") + 1 for host in by_host), default=1)
-
-    def decide(host: str, path: str) -> tuple[str, str] | None:
-        labels = host.split(".")[-most_labels:]
-        listed = (entry for first in range(len(labels)) for entry in by_host.get(".".join(labels[first:]), ()))
-        fitting = [(rank, rule.name, rule.verdict) for rank, rule in listed if path.startswith(rule.path)]
-        return min(fitting)[1:] if fitting else None
+def filter_quality(judged: DataFrame) -> DataFrame:
+    """One row with the `precision` and `recall` of the verdicts against a boolean column `blocked`."""
+    rejected, blocked = (F.col("verdict") == BLOCK) & F.isnotnull("blocked"), F.col("blocked")
+    right = F.count_if(rejected & blocked)
+    return judged.agg(
+        F.try_divide(right, F.count_if(rejected)).alias("precision"),
+        F.try_divide(right, F.count_if(blocked)).alias("recall"),
+    )
 
-    @F.arrow_udf(from_arrow_type(_FITTING))
-    def longest_rule(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array(list(map(decide, hosts.to_pylist(), paths.to_pylist())), _FITTING)
 
-    return longest_rule("host", "path")
+def _overruled(judged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Set `rule` and `verdict` where a rule fits.
 
-
-def _vocabulary_hits(url: Column, vocabulary: Vocabulary) -> Column:
-    strict = {term.lower() for term in vocabulary.strict}
-    soft = {term.lower(): weight for term, weight in vocabulary.soft.items() if term.lower() not in strict}
-
-    @F.arrow_udf(from_arrow_type(_HITS))
-    def vocabulary_hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = ahocorasick.Automaton()
-        for term in (*strict, *soft):
-            automaton.add_word(term, term)
-        automaton.make_automaton()
-        for urls in batches:
-            yield pa.array([_tally(_whole_terms(automaton, url), strict, soft) for url in urls.to_pylist()], _HITS)
-
-    return vocabulary_hits(url)
-
-
-def _whole_terms(automaton: ahocorasick.Automaton, url: str) -> list[str]:
-    text = f" {unquote(url).lower()} "
-    matches = automaton.iter(text) if len(automaton) else ()
-    return [term for last, term in matches if not text[last - len(term)].isalpha() and not text[last + 1].isalpha()]
-
-
-def _tally(found: list[str], strict: set[str], soft: Mapping[str, float]) -> tuple:
-    terms = sorted(set(found))
-    weights = [soft[term] for term in terms if term in soft]
-    return sum(term in strict for term in found), len(weights), float(sum(weights)), terms
+    The caller's rules are broadcast and looked up by the host's suffixes, with one join for each number of labels
+    that a rule's host has. So a long blocklist costs an address no more than a short one.
+    """
+    by_labels: dict[int, dict[str, list[tuple]]] = defaultdict(lambda: defaultdict(list))
+    for rank, rule in enumerate(sorted(rules, key=lambda rule: -len(rule.name))):
+        entry = rank, rule.path, rule.name, rule.verdict
+        by_labels[rule.host.count(".") + 1][rule.host.encode().lower().decode()].append(entry)
+
+    suffix, candidates = spare_name(judged, "suffix"), []
+    for labels, by_host in by_labels.items():
+        candidates.append(spare_name(judged, "candidates"))
+        listed = pa.table({suffix: list(by_host), candidates[-1]: pa.array(by_host.values(), _RULES)})
+        on_suffix = F.substring_index("host", ".", -labels) == F.col(suffix)
+        judged = judged.join(F.broadcast(judged.sparkSession.createDataFrame(listed)), on_suffix, "left").drop(suffix)
+    of_host = F.flatten(F.array_compact(F.array(*candidates)))
+    longest = F.array_min(F.filter(of_host, lambda rule: F.startswith("path", rule["path"])))
+    decided = {"rule": longest["name"], "verdict": F.coalesce(longest["verdict"], "verdict")}
+    return judged.withColumns(decided).drop(*candidates)

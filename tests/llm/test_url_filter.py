@@ -1,8 +1,12 @@
+import random
+import re
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from playtally.llm.queries import SITE_RULES
-from playtally.llm.url_filter import ALLOW, BLOCK, Rule, Vocabulary, judge_urls
+from playtally.llm.queries import SITE_RULES, url_verdicts, url_vocabulary
+from playtally.llm.url_filter import ALLOW, BLOCK, Rule, filter_quality, judge_urls
+from playtally.llm.url_vocabulary import Vocabulary, fit_vocabulary
 from tests.llm.texts import table
 from tests.support import assert_rows
 
@@ -22,6 +26,11 @@ CASES = [
     ("http://bets.test/bets/bets", "bets.test", "/bets/bets", None, "allow"),
     ("http://free-win.test/", "free-win.test", "/", None, "allow"),
     (f"http://a.test/?{'n' * 200_000}=porn", "a.test", "/", None, "block"),
+    ("http://onlinecasino.test", "onlinecasino.test", "", None, "block"),
+    ("http://sport.org/track/live/win", "sport.org", "/track/live/win", None, "allow"),
+    ("http://help.org/spam/track", "help.org", "/spam/track", None, "allow"),
+    ("http://school.org/adult/sex-education", "school.org", "/adult/sex-education", None, "allow"),
+    (f"http://a.test/?{'free' * 50_000}", "a.test", "/", None, "allow"),
     ("example.com/en/", "", "", None, "allow"),
     ("", "", "", None, "allow"),
     (None, "", "", None, "allow"),
@@ -30,7 +39,7 @@ CASES = [
 
 
 def test_rules_decide_first_and_the_vocabulary_otherwise(spark):
-    pages = table(spark, CASES, url=pa.string()).withColumns(dict.fromkeys(("host", "verdict", "terms"), F.lit(1)))
+    pages = table(spark, CASES, url=pa.string()).withColumns(dict.fromkeys(("host", "verdict", "suffix"), F.lit(1)))
     assert_rows(judge_urls(pages, SITE_RULES).select("url", "host", "path", "rule", "verdict"), CASES)
 
 
@@ -57,3 +66,60 @@ def test_overlapping_terms_are_all_counted(spark):
 def test_empty_tables_and_vocabularies_block_nothing(spark):
     assert judge_urls(table(spark, [], url=pa.string())).isEmpty()
     assert judge_urls(table(spark, CASES, url=pa.string()), (), Vocabulary([], {})).where("verdict = 'block'").isEmpty()
+
+
+def test_terms_equal_those_of_trying_every_split_of_every_word(spark):
+    def splits(word: str) -> list[list[str]]:
+        firsts = [term for term in known if word.startswith(term)]
+        return [[term, *rest] for term in firsts for rest in splits(word[len(term) :])] if word else [[]]
+
+    generator, known = random.Random(0), ("aab", "baa", "aabaab", "ccc")
+    urls = ["".join(generator.choices([*known, "a", "-", "7", "/"], k=12)) for _ in range(500)]
+    vocabulary = Vocabulary(["ccc"], dict.fromkeys(known[:3], 1.0))
+    expected = []
+    for url in urls:
+        found = [term for word in re.findall("[a-c]+", url) for term in min(splits(word), key=len, default=[])]
+        blocked = "ccc" in found or len(set(found)) > 1
+        expected.append((url, sorted(set(found)), found.count("ccc"), BLOCK if blocked else ALLOW))
+    judged = judge_urls(table(spark, zip(urls), url=pa.string()), vocabulary=vocabulary)
+    assert_rows(judged.select("url", "terms", "strict_hits", "verdict"), expected)
+
+
+def labelled_urls(seed: int, count: int) -> list[tuple[str, bool]]:
+    """Made-up addresses. Unwanted ones hold a sure word or two doubtful ones, and others one doubtful at most."""
+    generator, rows = random.Random(seed), []
+    doubtful, plain = ["bets", "pills", "blarg", "fnord", "quux", "zork"], ["oak", "tea", "map", "owl", "art", "casino"]
+    for number in range(count):
+        blocked, words = number % 3 == 0, generator.sample(plain, 2)
+        words += ["grue"] if number % 12 == 0 else generator.sample(doubtful, 2 if blocked else generator.randrange(2))
+        generator.shuffle(words)
+        name = generator.choice(["-", ""]).join(words[:2])
+        rows.append((f"http://{name}{number}.test/{'/'.join(words[2:])}", blocked))
+    return rows
+
+
+def test_a_fitted_vocabulary_judges_held_out_addresses_well(spark, tmp_path):
+    columns = {"url": pa.string(), "blocked": pa.bool_()}
+    one_host = [(f"http://grue.test/oak/{page}", True) for page in range(3000)]
+    examples = table(spark, [*labelled_urls(0, 1500), *one_host, (None, True), ("x", None)], **columns)
+    examples.write.parquet(str(tmp_path / "url_labels.parquet"))
+    Vocabulary.starter().to_table(spark).write.parquet(str(tmp_path / "url_vocabulary.parquet"))
+    fitted = url_vocabulary(spark, str(tmp_path))
+    assert {"grue", "porn"} <= set(fitted.strict) and {"oak", "casino"} <= fitted.soft.keys()
+
+    held_out = table(spark, labelled_urls(1, 900), **columns)
+    before, after = (filter_quality(judge_urls(held_out, (), words)).first() for words in (None, fitted))
+    assert max(before) < 0.5 and min(after) > 0.97
+    assert fit_vocabulary(examples.limit(0), Vocabulary.starter()) == Vocabulary.starter()
+
+
+def test_the_query_applies_the_site_rules_and_the_starter_vocabulary(spark, sample_dir):
+    pages, expected = spark.read.parquet(f"{sample_dir}/pages.parquet"), []
+    unwanted = "free-bets|adult-x|casino-win|ads-track|spam-farm|cheap-pills"
+    for page_id, url in pages.select("page_id", "url").collect():
+        host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
+        rules = [rule for rule in SITE_RULES if f".{host.lower()}".endswith(f".{rule.host}")]
+        fitting = [(len(rule.name), rule.name, rule.verdict) for rule in rules if path.startswith(rule.path)]
+        by_words = 0, None, BLOCK if re.search(unwanted, host.lower()) else ALLOW
+        expected.append((page_id, host.lower(), path, *max(fitting, default=by_words)[1:]))
+    assert_rows(url_verdicts(spark, sample_dir).select("page_id", "host", "path", "rule", "verdict"), expected)
