@@ -85,7 +85,7 @@ def test_an_empty_table_has_no_classes(spark):
 def test_pages_of_one_template_that_are_not_alike_enough_never_meet(spark):
     template = prose(7, 204)
     # Pages share a few words in threes, so that their rows differ.
-    pages = [(page, f"{template} {prose(page // 3 + 10, 7)} {prose(-page - 10, 36 + page % 5)}") for page in range(600)]
+    pages = [(at, f"{template} {prose(at // 3 + 10, 7)} {prose(at + 1000, 36 + at % 5)}") for at in range(600)]
     docs = documents(spark, [*pages, (600, f"{pages[0][1]} again")])
     rows = jaccard._reduced_matrix(docs, 5, 75).rows
     assert rows.count() > 500
