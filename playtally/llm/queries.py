@@ -2,6 +2,7 @@
 
 The tables are `documents` (doc_id, text, lang), `labels` (doc_id, quality, toxic), `benchmark` (item_id, text),
 `pages` (page_id, url), `conversations` (conv_id, turn, role, text) and `embeddings` (vec_id, embedding).
+The tables `url_vocabulary` (term, strict, weight) and `url_labels` (url, blocked) are optional.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +14,15 @@ from playtally.llm.decontamination import find_contamination
 from playtally.llm.jaccard import similarity_classes
 from playtally.llm.mixing import Mixture, fit_mixture
 from playtally.llm.packing import pack_pieces
-from playtally.llm.repeats import remove_repeats
+from playtally.llm.repeats import remove_repeats, shared_passages
 from playtally.llm.secrets import GENERIC_RULES, find_secrets
 from playtally.llm.sharding import assign_shards, record_size
 from playtally.llm.tokens import token_pieces, tokenizer_file
 from playtally.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity
 from playtally.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from playtally.llm.url_vocabulary import TERMS, Vocabulary, fit_vocabulary
 from playtally.llm.whitening import fit_whitening, is_usable
+from playtally.sources.tables import DataSet
 
 SHARDS = 40
 TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
@@ -54,8 +57,19 @@ def domain_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> Mixtu
     return fit_mixture(docs, rated.select("doc_id", domain.alias("label")), DOMAIN_TARGETS, labelled_docs=corpus)
 
 
+def url_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
+    """The corpus's own vocabulary or else the starter one, fitted to the corpus's labelled addresses if it has any."""
+    corpus, vocabulary = DataSet(spark, data_dir), Vocabulary.starter()
+    if corpus.holds(TERMS.name):
+        vocabulary = Vocabulary.from_table(corpus.read(TERMS))
+    return fit_vocabulary(corpus.discover("url_labels"), vocabulary) if corpus.holds("url_labels") else vocabulary
+
+
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's likeliest domain, posteriors, sampling rate and drawn copies under the target mixture."""
+    """Every document's likeliest domain, posteriors, sampling rate and drawn copies under the target mixture.
+
+    Of equally likely domains, the one listed first in `DOMAIN_TARGETS` is named.
+    """
     drawn = domain_mixture(spark, read(spark, data_dir, "documents"), data_dir).draw()
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
     return drawn.select(
@@ -70,7 +84,7 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, by which rule, and the vocabulary hits in it."""
-    judged = judge_urls(read(spark, data_dir, "pages"), SITE_RULES)
+    judged = judge_urls(read(spark, data_dir, "pages"), SITE_RULES, url_vocabulary(spark, data_dir))
     return judged.select("page_id", "host", "path", "rule", "verdict", "strict_hits", "soft_terms", "soft_weight")
 
 
@@ -90,14 +104,22 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all 400-byte strings that occur twice are removed, and a digest of the rest."""
-    return remove_repeats(read(spark, data_dir, "documents")).select(
+    """What each document loses when all 400-byte strings that occur twice are removed, and a digest of the rest.
+
+    Passages of fifty or sixty words are mostly shorter than that and stay. So that they can be reviewed, `n_shared`
+    counts the bytes in 200-byte strings that another document holds too, and `has_duplicate` says if there are any.
+    """
+    docs = read(spark, data_dir, "documents")
+    shared = shared_passages(docs).select("doc_id", "n_shared")
+    removed = remove_repeats(docs).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    reported = removed.join(shared, "doc_id", "left").fillna({"n_shared": 0})
+    return reported.withColumn("has_duplicate", F.col("n_shared") > 0)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import hashlib
 import random
 from collections import Counter
 from itertools import groupby
@@ -5,13 +6,15 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playtally.llm import bwt, repeats
+from playtally.llm import bwt, queries, repeats
 from playtally.llm.anchors import anchored_segments
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, by_id, documents, prose
+from tests.support import assert_rows
 
 PASSAGES = st.lists(st.text("ab\0", max_size=40).map(str.encode), min_size=1, max_size=5)
 
@@ -20,9 +23,16 @@ def windows(data: bytes, length: int) -> list[int]:
     return [hash(data[at : at + length]) for at in range(len(data) - length + 1)]
 
 
-def repeated_starts(texts: list[bytes], length: int) -> list[list[int]]:
+def covered(data: bytes, starts: list[int], length: int) -> np.ndarray:
+    flags = np.zeros(len(data), bool)
+    for start in starts:
+        flags[start : start + length] = True
+    return flags
+
+
+def repeated_starts(texts: list[bytes], length: int, across: bool = False) -> list[list[int]]:
     hashed = [windows(data, length) for data in texts]
-    counts = Counter(window for text in hashed for window in text)
+    counts = Counter(window for text in hashed for window in (set(text) if across else text))
     return [[at for at, window in enumerate(text) if counts[window] > 1] for text in hashed]
 
 
@@ -73,13 +83,28 @@ def test_removal_equals_brute_force(spark, monkeypatch, crowd):
     encoded = {doc_id: text.encode() for doc_id, text in by_id(rows).items()}
     assert found.keys() == encoded.keys()
     for (doc_id, data), starts in zip(encoded.items(), repeated_starts(list(encoded.values()), 400)):
-        removed = np.zeros(len(data), bool)
-        for start in starts:
-            removed[start : start + 400] = True
+        removed = covered(data, starts, 400)
         assert found[doc_id].n_bytes == len(data)
         assert found[doc_id].kept == np.frombuffer(data, np.uint8)[~removed].tobytes()
         assert len(found[doc_id].spans) == sum(is_removed for is_removed, _ in groupby(removed.tolist()))
 
+    across = zip(encoded.items(), repeated_starts(list(encoded.values()), 200, across=True))
+    expected = [(doc_id, int(covered(data, starts, 200).sum())) for (doc_id, data), starts in across if starts]
+    assert_rows(repeats.shared_passages(documents(spark, rows)).select("doc_id", "n_shared"), expected)
+
+
+def test_the_query_equals_brute_force_on_the_sample_corpus(spark, data_root):
+    stored = pq.read_table(data_root / "sf0.001/documents.parquet").to_pydict()
+    texts, expected = [text.encode() for text in stored["text"]], []
+    found = repeated_starts(texts, 400), repeated_starts(texts, 200, across=True)
+    for doc_id, data, starts, shared in zip(stored["doc_id"], texts, *found):
+        removed = covered(data, starts, 400)
+        spans = sum(is_removed for is_removed, _ in groupby(removed.tolist()))
+        digest = hashlib.sha256(np.frombuffer(data, np.uint8)[~removed].tobytes()).hexdigest()
+        n_shared = int(covered(data, shared, 200).sum())
+        expected.append((doc_id, len(data), int(removed.sum()), spans, digest, n_shared, n_shared > 0))
+    assert_rows(queries.repeat_removal(spark, str(data_root / "sf0.001")), expected)
+
 
 def test_an_empty_table_gives_no_rows(spark):
     assert repeats.remove_repeats(documents(spark, [])).isEmpty()
