@@ -1,8 +1,9 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+import re
 from collections.abc import Iterable, Iterator
-from functools import partial
+from itertools import compress
 from pathlib import Path
 from struct import pack
 
@@ -19,7 +20,8 @@ from playtally.llm.memo import WordMemo, once_per_worker
 ID_BYTES = 4
 _CHUNK_BYTES = 2**22
 _TEXTS_PER_CALL = 512
-_PROBE = " It's one,\ttwo\n\n 33 é ́x a-b\r\n"
+_PROBE = " It's one,\ttwo\n\n 33 é \N{COMBINING ACUTE ACCENT}x a-b. unheardofness Ends. it'll, 3.5!.\r\n"
+_PLAIN_WORD, _PUNCTUATED_END = re.compile("[a-z]+"), re.compile("[a-z][.,]")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -39,18 +41,21 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, *,
     Args:
         tokenizer: A JSON file of the `tokenizers` library. It is read here and sent to the executors.
         by_word: Encode each distinct word once, which is several times faster. This gives the same ids if the
-            tokenizer splits at ASCII white space and drops it; one that is seen not to do so is refused.
+            tokenizer splits at ASCII white space and drops it, splits off a full stop or comma after a letter, and
+            hands a word of the letters a to z to its model unchanged. One that is seen not to do so is refused.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
     definition = Path(tokenizer).read_text(encoding="utf-8")
     if by_word:
-        whole, *words = _encode(_load(definition), [_PROBE, *_PROBE.split()])
-        if whole != b"".join(words):
-            raise ValueError(f"{tokenizer} encodes white space, so it cannot be applied word by word")
-    encoder = once_per_worker(docs.sparkSession, definition, partial(_Encoder, by_word=by_word))
+        probed = _WordEncoder(definition)
+        if probed.ids(pa.array([_PROBE])) != _Encoder.ids(probed, pa.array([_PROBE])):
+            raise ValueError(f"{tokenizer} cannot be applied word by word, as it does not just split at white space")
+    encoder = once_per_worker(docs.sparkSession, definition, _WordEncoder if by_word else _Encoder)
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for batch in batches:
             for rows in chunks(batch["text"], _CHUNK_BYTES):
                 ended = pc.binary_join_element_wise(encoder().ids(batch["text"][rows]), pack("<I", end_id), b"")
@@ -61,20 +66,37 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, *,
 
 
 class _Encoder:
-    def __init__(self, definition: str, by_word: bool) -> None:
-        # A task has one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._encode = partial(_encode, _load(definition))
-        self._memo = WordMemo(self._encode) if by_word else None
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = _load(definition)
+
+    def ids(self, texts: pa.Array) -> pa.Array:
+        return pa.array(_encode(self._tokenizer, texts.to_pylist()), pa.binary())
+
+
+class _WordEncoder(_Encoder):
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        self._model_only = Tokenizer(self._tokenizer.model)
+        self._memo = WordMemo(self._unseen_words)
 
     def ids(self, texts: pa.Array) -> pa.Array:
-        if self._memo is None:
-            return pa.array(self._encode(texts.to_pylist()), pa.binary())
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         of_word = pa.array(self._memo(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, of_word.take(coded.indices)), b"")
 
+    def _unseen_words(self, words: list[str]) -> Iterator[bytes]:
+        """Most are plain and need no normalising, or are a known word that ends a sentence."""
+        routes = [0 if _PLAIN_WORD.fullmatch(word) else 1 if _PUNCTUATED_END.match(word[-2:]) else 2 for word in words]
+        plain, punctuated, others = (list(compress(words, map(route.__eq__, routes))) for route in range(3))
+        encoded = _encode(self._model_only, plain), self._punctuated(punctuated), _encode(self._tokenizer, others)
+        return (next(encoded[route]) for route in routes)
+
+    def _punctuated(self, words: list[str]) -> Iterator[bytes]:
+        marks = dict(zip(".,", self._memo(".,")))
+        for word, stem in zip(words, self._memo([word[:-1] for word in words])):
+            yield stem + marks[word[-1]]
+
 
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
