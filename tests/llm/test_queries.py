@@ -1,5 +1,7 @@
 """The queries and the pipeline on the sample corpus."""
 
+import hashlib
+import re
 from pathlib import Path
 
 import duckdb
@@ -28,6 +30,24 @@ def test_queries_match_their_sql(spark, data_root, query):
     assert_rows(query(spark, str(data_root / "sf0.001")), defined_rows(query, data_root / "sf0.001"))
 
 
+def test_secret_counts_and_digests_equal_those_of_plain_searches(spark, sample_dir):
+    searches = {
+        "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 12),
+        "access": ("(AKIA[A-Z0-9]+)", 18),
+        "hex": ("([0-9a-f]+)", 16),
+    }
+    expected = []
+    for doc_id, text in read(spark, sample_dir, "documents").select("doc_id", "text").collect():
+        spans = {
+            kind: [match.span(1) for match in re.finditer(pattern, text, re.ASCII) if len(match[1]) >= length]
+            for kind, (pattern, length) in searches.items()
+        }
+        ordered = sorted(((kind, *span) for kind in spans for span in spans[kind]), key=lambda found: found[1])
+        listed = ",".join(":".join(map(str, found)) for found in ordered)
+        expected.append((doc_id, *map(len, spans.values()), hashlib.sha256(listed.encode()).hexdigest()))
+    assert_rows(queries.secret_findings(spark, sample_dir).drop("spans"), expected)
+
+
 def test_toxicity_is_predicted_on_held_out_labels(spark, large_sample_dir):
     scores = queries.toxicity_scores(spark, large_sample_dir).where("held_out")
     outcomes = scores.join(read(spark, large_sample_dir, "labels"), "doc_id").select("toxic", "predicted").collect()
