@@ -307,10 +307,13 @@ class DataSet:
 
     def write(self, rows: DataFrame, table: Table, file_format: str = "parquet", mode: str = "overwrite") -> None:
         """Replace or append to a declared table."""
-        if self._has_ledgers(table.name) and mode == "overwrite":
-            self.start_edition(table.name)
-        elif self._has_ledgers(table.name):
-            self.ledger(table.name, LAYOUT).mark_done(KEY_INDEX, "incomplete")
+        if file_format == "parquet" and self._has_ledgers(table.name):
+            if mode == "overwrite":
+                self.start_edition(table.name)
+            elif self.committed_changes(table.name):
+                raise ValueError(f"{table.name} is kept by key; merge rows into it instead of appending them")
+            else:
+                self.ledger(table.name, LAYOUT).mark_done(KEY_INDEX, "incomplete")
         write_table(rows, self.location(table.name, file_format), table, file_format, mode)
 
     def save(self, rows: DataFrame, name: str) -> DataFrame:

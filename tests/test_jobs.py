@@ -172,7 +172,8 @@ def test_good_lines_are_stored_and_bad_ones_quarantined(spark, awkward_dir, out,
 
 
 def test_a_stopped_merge_leaves_the_table_as_it_was_and_a_repeated_one_changes_nothing(spark, awkward_dir, out):
-    with crashing(Progress, "mark_done", on_call=2):
+    # The third note commits the merge, after those of the table's layout and of its first batch.
+    with crashing(Progress, "mark_done", on_call=3):
         ingest.merge_membership_changes(spark, awkward_dir, str(out))
     stored = KeyedTable(DataSet(spark, str(out)), TEAM_MEMBERSHIPS)
     assert_rows(stored.read(), DataSet(spark, awkward_dir).read(TEAM_MEMBERSHIPS).collect())
