@@ -14,6 +14,7 @@ from playtally.llm.memo import WordMemo
 
 MEASURES = 2
 _CHUNK_BYTES = 2**21
+_REMEMBERED_WORDS = 2**18
 
 _LETTERS = byte_class((ascii_lowercase + digits).encode() + bytes(range(0x80, 0x100)))
 _INNER_SYMBOLS = byte_class(b"@$*!")
@@ -77,7 +78,7 @@ def term_matcher(terms: Iterable[str], innocent: Iterable[str]) -> WordMemo[int]
         found = zip(words, lexicon.distances(words).tolist())
         return [NO_MATCH if distance and word in exempt else distance for word, distance in found]
 
-    return WordMemo(distances)
+    return WordMemo(distances, _REMEMBERED_WORDS)
 
 
 def count_matches(words: Words, matcher: WordMemo[int], weights: np.ndarray) -> np.ndarray:

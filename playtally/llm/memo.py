@@ -8,8 +8,6 @@ from pyspark.sql import SparkSession
 Plain = TypeVar("Plain")
 Value = TypeVar("Value")
 
-# These only bound memory: a word that is not remembered is worked out again.
-_REMEMBERED_WORDS = 2**20
 _REMEMBERED_LENGTH = 40
 
 
@@ -29,10 +27,13 @@ def once_per_worker(spark: SparkSession, data: Plain, build: Callable[[Plain], V
 
 
 class WordMemo(Generic[Value]):
-    """A function of many distinct words at once that is asked only about those it has not seen."""
+    """A function of many distinct words at once that is asked only about those it has not seen.
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[Value]]) -> None:
-        self._compute = compute
+    It remembers up to `capacity` short words. This only bounds memory: any other word is worked out again.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], Iterable[Value]], capacity: int) -> None:
+        self._compute, self._capacity = compute, capacity
         self._known: dict[str, Value] = {}
 
     def __call__(self, words: Sequence[str]) -> list[Value]:
@@ -43,7 +44,7 @@ class WordMemo(Generic[Value]):
             if len(words[place]) <= _REMEMBERED_LENGTH:
                 self._known[words[place]] = value
         # Frequent words tend to be seen early, so the later ones make room.
-        if len(self._known) > _REMEMBERED_WORDS:
-            for _ in range(len(self._known) - 3 * _REMEMBERED_WORDS // 4):
+        if len(self._known) > self._capacity:
+            for _ in range(len(self._known) - 3 * self._capacity // 4):
                 self._known.popitem()
         return values

@@ -20,6 +20,7 @@ from playtally.llm.memo import WordMemo, once_per_worker
 ID_BYTES = 4
 _CHUNK_BYTES = 2**22
 _TEXTS_PER_CALL = 512
+_REMEMBERED_WORDS = 2**20
 _PROBE = " It's one,\ttwo\n\n 33 é \N{COMBINING ACUTE ACCENT}x a-b. unheardofness Ends. it'll, 3.5!.\r\n"
 _PLAIN_WORD, _PUNCTUATED_END = re.compile("[a-z]+"), re.compile("[a-z][.,]")
 
@@ -77,7 +78,7 @@ class _WordEncoder(_Encoder):
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
         self._model_only = Tokenizer(self._tokenizer.model)
-        self._memo = WordMemo(self._unseen_words)
+        self._memo = WordMemo(self._unseen_words, _REMEMBERED_WORDS)
 
     def ids(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from playtally.llm import memo, queries
+from playtally.llm import queries, tokens
 from playtally.llm.packing import assemble_sequences, pack_pieces, plan_sequences
 from playtally.llm.tokens import token_pieces, tokenizer_file
 from tests.llm.texts import ODD_ROWS, documents, prose, table
@@ -77,7 +77,7 @@ def test_the_plan_for_a_trillion_pieces_is_small():
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_pieces_hold_the_ids_of_whole_texts(spark, monkeypatch, name, by_word):
-    monkeypatch.setattr(memo, "_REMEMBERED_WORDS", 100)
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 100)
     rows = [*enumerate(TRICKY + [prose(seed, 30 * seed) for seed in range(20)]), *ODD_ROWS]
     pieces = token_pieces(documents(spark, rows), tokenizer_file(name), 1, 500, by_word=by_word)
     assert_rows(pieces, plain_pieces(rows, name, 500))
