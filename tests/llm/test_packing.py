@@ -17,7 +17,8 @@ from playtally.llm.tokens import token_pieces, tokenizer_file
 from tests.llm.texts import ODD_ROWS, documents, prose, table
 from tests.support import assert_rows
 
-TRICKY = ["It's  ΟΔΟΣ İ e ́\x1c\x85x\v\f", "a<|endoftext|>b <|startoftext|>", "x" * 5000, "\0 1234 'll"]
+TRICKY = ["It's  ΟΔΟΣ İ e \N{COMBINING ACUTE ACCENT}\x1c\x85x\v\f"]
+TRICKY += ["a<|endoftext|>b <|startoftext|>", "x" * 5000, "\0 1234 'll"]
 
 
 def sequential_loads(lengths: list[int], capacity: int) -> list[int]:
