@@ -38,7 +38,7 @@ def test_records_end_where_a_sequential_reader_ends_them(lines):
 def test_one_file_is_read_by_many_tasks_with_equal_rows(spark, tmp_path, monkeypatch, split_bytes, batch_rows):
     generator = random.Random(0)
     texts = [None, "", "\n" * 5000, "x" * 5000, *("".join(generator.choices(SNIPPETS, k=6)) for _ in range(400))]
-    content, expected = '﻿id,"text"\r\n', []
+    content, expected = '\N{ZERO WIDTH NO-BREAK SPACE}id,"text"\r\n', []
     for number, text in enumerate(texts, 1):
         expected.append((number, content.count("\n") + 1, number, text, 1))
         content += f"{number},{quoted(text)}" + generator.choice(["\n", "\r\n", "\n\n"])
