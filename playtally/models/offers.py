@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from playtally.functions.columns import present, total
 from playtally.operators.facts import products
 from playtally.operators.frames import stack
-from playtally.operators.joins import lookup
+from playtally.operators.joins import lookup, tiled_join
+from playtally.operators.ranking import best_sums
 from playtally.operators.running import with_earlier
 from playtally.session import shuffle_partitions
 from playtally.sources.schema import DOUBLE, LONG, PRODUCT_CATALOG, PURCHASES, TEXT, Table
@@ -71,7 +72,8 @@ class Recommender:
     """Scores a product by the share of buyers of the player's own products who also bought it.
 
     Only pairs of products that someone has bought together are counted, so the work follows the purchases and
-    not the size of the catalogue. All other products score 0, and best sellers win such ties.
+    not the size of the catalogue. All other products score 0, and best sellers win ties. The offers are exact,
+    though a player is scored only on those products that can still reach one of the places.
     """
 
     def __init__(self, owned: DataFrame, catalog: DataFrame, places: int) -> None:
@@ -81,35 +83,44 @@ class Recommender:
         sales = materialize(listed.groupBy("product_id").agg(F.count("player_id").alias("buyers")))
         ordered = sales.selectExpr("*", "buyers >= 0 AS is_listed", "-buyers AS descending")
         ranked = with_earlier(ordered, ["is_listed"], ["descending", "product_id"], sums={"rank": F.lit(1)})
+        self._sales = materialize(ranked.select("rank", *sales.columns))
 
         # Whatever a player owns, that many more best sellers hold enough that they do not.
         baskets = owned.groupBy("player_id").agg(F.count("*").alias("basket"))
         ranks = baskets.withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("basket") + places - 1)))
-        self._best_sellers = materialize(lookup(ranks, materialize(ranked.select("rank", *sales.columns)), "rank"))
+        self._best_sellers = materialize(lookup(ranks, self._sales, "rank"))
+        self._baskets = self._best_sellers.where("rank = 0").select("player_id", "basket")
 
     def personal_offers(self) -> DataFrame:
         """Each player's best-scored products among those they do not own."""
-        pairs = lookup(self._owned, self._owned.withColumnRenamed("product_id", "other"), "player_id")
-        together = materialize(pairs.groupBy("product_id", "other").count())
-        buyers = together.where("product_id = other").selectExpr("product_id", "count AS buyers")
-        units = F.rint(F.col("count") * _AFFINITY_UNITS / F.col("buyers")).alias("units")
-        affinities = materialize(together.join(buyers, "product_id").select("product_id", "other", units))
-        votes = lookup(self._owned, affinities, "product_id").selectExpr("player_id", "other AS product_id", "units")
-        baskets = self._best_sellers.where("rank = 0").select("player_id", "basket")
-        best = self._best(stack([votes, self._best_sellers]), "units").join(baskets, "player_id")
+        holdings = self._owned.selectExpr("player_id AS owner", "product_id AS key")
+        liked = best_sums(holdings, materialize(self._affinities()), self._places)
+        scored = liked.selectExpr("owner AS player_id", "item AS product_id", "rank", "points")
+        best = self._best(stack([scored, self._best_sellers]), "points").join(self._baskets, "player_id")
         return best.withColumn("score", F.col("score") / _AFFINITY_UNITS / F.col("basket"))
 
     def popular_offers(self) -> DataFrame:
         """The baseline: each player's products with most buyers among those they do not own."""
         return self._best(self._best_sellers, "buyers")
 
+    def _affinities(self) -> DataFrame:
+        """As `points`, the share of the buyers of a product (`key`) who bought another (`item`), and its `rank`."""
+        owned = lookup(self._owned, self._baskets, "player_id")
+        sides = (owned.withColumnRenamed("product_id", name) for name in ("key", "item"))
+        pairs = tiled_join(*sides, "player_id", "basket").where("key <> item")
+        together = materialize(pairs.groupBy("key", "item").count())
+        sized = lookup(together, self._sales.selectExpr("product_id AS key", "buyers"), "key")
+        ranked = lookup(sized, self._sales.selectExpr("product_id AS item", "rank"), "item", skewed_like=together)
+        points = F.rint(F.col("count") * _AFFINITY_UNITS / F.col("buyers")).cast("long")
+        return ranked.select("key", "item", "rank", points.alias("points")).where("points > 0")
+
     def _best(self, candidates: DataFrame, points: str) -> DataFrame:
         scored = (
             stack([candidates, self._owned.withColumn("is_owned", F.lit(True))])
             .groupBy("player_id", "product_id")
             .agg(total(points).alias("score"), F.min("rank").alias("rank"), F.bool_or("is_owned").alias("is_owned"))
         )
-        order = Window.partitionBy("player_id").orderBy(F.desc("score"), F.asc_nulls_last("rank"), "product_id")
+        order = Window.partitionBy("player_id").orderBy(F.desc("score"), "rank")
         placed = scored.where(F.isnull("is_owned")).withColumn("place", F.row_number().over(order))
         return placed.where(F.col("place") <= self._places).select(*OFFERS.columns)
 

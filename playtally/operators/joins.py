@@ -19,6 +19,7 @@ _MAX_SAMPLE_ROWS = 2**14
 _SALTS_PER_TASK = 8
 
 _BITMAP_WORD_BITS = 20
+_TILE_ROWS = 256
 
 
 class HotKeys:
@@ -75,6 +76,23 @@ def lookup(
     return HotKeys(facts if skewed_like is None else skewed_like, keys).join(facts, dimension, how)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFrame:
+    """An inner join for a `key` that may have many rows on both sides, which salting one side would not spread.
+
+    Both sides carry `size`, the key's number of rows in `left`. The rows of a large key are dealt into bands by
+    their hash, and each pair of bands is joined as a tile of its own.
+    """
+    bands, tile = F.ceil(F.col(size) / _TILE_ROWS), [key, size, "_row", "_column"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        banded = rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), bands))
+        tiled = banded.withColumn(other, F.explode(F.sequence(F.lit(0), bands - 1)))
+        # Without a fixed count, Spark would merge tasks by their small input, however large their output is.
+        return tiled.repartition(shuffle_partitions(rows.sparkSession), *tile)
+
+    return dealt(left, "_row", "_column").join(dealt(right, "_column", "_row"), tile).drop("_row", "_column")
+
+
 def sift(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split wide `rows`, without a shuffle, into those whose `key` may be `listed` and those whose key is not.
 

@@ -15,7 +15,7 @@ from playtally.operators import prepare
 from playtally.operators.frames import bounded_sample
 from playtally.operators.graph import connected_components, page_rank
 from playtally.operators.intervals import OPEN_END, covering_intervals, label_points
-from playtally.operators.joins import lookup
+from playtally.operators.joins import lookup, tiled_join
 from playtally.operators.running import exact_medians, with_earlier
 from playtally.operators.sampling import draw_variants, sample_daily
 from playtally.sources.schema import MATCH_REPORTS, SESSION_REPORTS
@@ -85,6 +85,14 @@ def test_lookup_refuses_joins_that_salting_would_falsify(skewed):
         lookup(skewed, skewed, "key", "full")
 
 
+def test_a_tiled_join_gives_every_pair_once_and_spreads_a_large_key(spark, monkeypatch):
+    monkeypatch.setattr("playtally.operators.joins._TILE_ROWS", 16)
+    rows = spark.range(300).selectExpr("IF(id < 200, 0, id DIV 2) AS key", "IF(id < 200, 200, 2) AS size", "id")
+    pairs = tiled_join(rows, rows.withColumnRenamed("id", "other"), "key", "size")
+    assert pairs.count() == pairs.distinct().count() == 200**2 + 50 * 2**2
+    assert largest_task_share(pairs) < 0.3
+
+
 def test_sample_is_bounded_and_uniform(skewed):
     sample = bounded_sample(skewed, 600, F.xxhash64("id")).collect()
     assert len({row.id for row in sample}) == 600
