@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.corpus import stored
-from playtally.operators.joins import HotKeys
+from playtally.functions.columns import present
+from playtally.llm.corpus import one_row_per_id, stored
+from playtally.operators.joins import HotKeys, lookup
 
 # How often the lexicon is halved for each signature. Large subsets tell texts apart; small ones survive edits.
 HALVINGS = (0, 1, 1, 2, 2, 3, 3, 4, 4, 5, 5, 6, 6, 7, 7, 8)
@@ -62,6 +63,36 @@ def fingerprint_texts(
     return kept.select("doc_id", signatures.alias("signatures")).withColumn("fingerprint", F.lower(spelled))
 
 
+def compare_revisions(docs: DataFrame, revisions: DataFrame) -> DataFrame:
+    """How much of each document's fingerprint survives in a revised text, and how much it shares with a peer.
+
+    `revisions` has `doc_id`, the revised `text`, and the `peer_id` of a document to compare with. The lexicon is
+    that of `docs`. Per revision, the result has `doc_id`, the original's `n_chars` and `fingerprint`,
+    `revised_sha256`, `revised_fingerprint`, and the original's `likeness` as `near_revised` and `near_peer`.
+
+    Null counts as an empty text. In both tables, rows without an id are left out and rows with the same id count
+    as one (the greatest text). What depends on an unknown document or peer is null. Other columns are ignored, and
+    no revisions give no rows.
+    """
+    docs = one_row_per_id(docs.select("doc_id", "text")).fillna({"text": ""})
+    revisions = one_row_per_id(revisions.select("doc_id", "text", "peer_id")).fillna({"text": ""})
+    lexicon = build_lexicon(docs)
+    prints = stored(fingerprint_texts(docs, lexicon))
+    revised = stored(fingerprint_texts(revisions, lexicon)).toDF("doc_id", "revised", "revised_fingerprint")
+
+    digests = revisions.select("doc_id", "peer_id", F.sha2("text", 256).alias("revised_sha256"))
+    paired = lookup(digests, prints.selectExpr("doc_id AS peer_id", "signatures AS peer"), "peer_id", "left")
+    originals = prints.join(docs.select("doc_id", F.length("text").cast("long").alias("n_chars")), "doc_id")
+
+    def near(other: str) -> Column:
+        alike = likeness(F.col("signatures"), F.col(other))
+        return F.when(present("signatures", other), alike).alias(f"near_{other}")
+
+    joined = paired.join(revised, "doc_id").join(originals, "doc_id", "left")
+    described = ("doc_id", "n_chars", "revised_sha256", "fingerprint", "revised_fingerprint")
+    return joined.select(*described, near("revised"), near("peer"))
+
+
 def likeness(signatures: Column, others: Column) -> Column:
     """The share of agreeing signatures among those that at least one of two texts has; 1 for equal texts."""
 

@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from hashlib import sha256
 from math import log
 
 import pytest
@@ -7,8 +8,15 @@ import xxhash
 from pyspark.sql import functions as F
 
 from playtally.llm import fingerprints
-from playtally.llm.fingerprints import HALVINGS, build_lexicon, fingerprint_texts, likeness, subset_bits
-from tests.llm.texts import ODD_ROWS, documents, prose, runs_python
+from playtally.llm.fingerprints import (
+    HALVINGS,
+    build_lexicon,
+    compare_revisions,
+    fingerprint_texts,
+    likeness,
+    subset_bits,
+)
+from tests.llm.texts import ODD_ROWS, by_id, documents, prose, runs_python
 
 BASE = prose(0, 200, "abcd")
 ROWS = [
@@ -47,6 +55,43 @@ def test_signatures_agree_exactly_where_the_subsets_of_terms_do(spark, monkeypat
     assert found[9001].fingerprint == found[9002].fingerprint != found[9003].fingerprint
 
 
+def test_revisions_and_peers_are_as_alike_as_their_subsets_of_terms(spark):
+    texts = by_id(ROWS)
+    changed = [(doc_id, text and text[: len(text) * 9 // 10]) for doc_id, text in ROWS] + [(77, "of no document")]
+    revisions = documents(spark, changed).withColumn("peer_id", F.expr("IF(doc_id = 5, NULL, doc_id + 1)"))
+    compared = compare_revisions(documents(spark, ROWS), revisions)
+    assert not runs_python(compared)
+
+    holders = Counter(code for text in texts.values() for code in codes(text))
+    lexicon = {code for code, count in holders.items() if count > 1 and log(len(texts) / count) >= 1}
+
+    def subsets(text):
+        terms, (_, *halved) = codes(text) & lexicon, subset_bits(HALVINGS, 0)
+        return [terms or {text}, *({code for code in terms if not code & bits} for bits in halved)]
+
+    def alike(one, other):
+        if one is None or other is None:
+            return None
+        agreements = [left == right for left, right in zip(subsets(one), subsets(other)) if left or right]
+        return sum(agreements) / len(agreements)
+
+    found = compared.collect()
+    assert sorted(row.doc_id for row in found) == sorted(by_id(changed))
+    for row in found:
+        text, revised = texts.get(row.doc_id), by_id(changed)[row.doc_id]
+        assert row.n_chars == (None if text is None else len(text))
+        assert row.revised_sha256 == sha256(revised.encode()).hexdigest()
+        assert row.near_revised == alike(text, revised)
+        assert row.near_peer == alike(text, None if row.doc_id == 5 else texts.get(row.doc_id + 1))
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "the only text")]], ids=["no_document", "one_document"])
+def test_a_tiny_corpus_is_wholly_like_itself(spark, rows):
+    docs = documents(spark, rows)
+    compared = compare_revisions(docs, docs.withColumn("peer_id", F.col("doc_id")))
+    assert compared.select("near_revised", "near_peer").collect() == [(1.0, 1.0)] * len(rows)
+
+
 def test_likeness_skips_subsets_that_both_texts_lack(spark):
     alike = likeness(F.expr("array(1, 2, NULL, NULL, 5)"), F.expr("array(1, 3, 4, NULL, 5)"))
     assert spark.range(1).select(alike).first()[0] == 0.5
