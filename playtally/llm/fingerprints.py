@@ -25,7 +25,7 @@ def build_lexicon(docs: DataFrame, min_idf: float = 1.0, max_idf: float = 8.0) -
     Terms are runs of letters and digits in lower case. The frequency is the natural logarithm of all rows over
     the rows with the term. A term of a single row is never telling, as no two texts could agree on it.
     """
-    terms = docs.select(F.explode(F.array_distinct(_words())).alias("word")).where("word <> ''")
+    terms = docs.select(F.explode(_distinct_words()).alias("word")).where("word <> ''")
     frequencies = terms.groupBy(F.xxhash64("word").alias("term")).count()
     idf = F.log(docs.count() / F.col("count"))
     return stored(frequencies.where(idf.between(min_idf, max_idf) & (F.col("count") > 1)).select("term"))
@@ -45,7 +45,7 @@ def fingerprint_texts(
     """
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
-    words = hashed.select("doc_id", "text_hash", F.posexplode(_words()).alias("place", "word"))
+    words = hashed.select("doc_id", "text_hash", F.posexplode(_distinct_words()).alias("place", "word"))
     terms = words.select("doc_id", "text_hash", F.expr("place = 0 AS is_first"), F.xxhash64("word").alias("term"))
 
     telling = lexicon.select("term", F.col("term").alias("telling"))
@@ -109,8 +109,8 @@ def subset_bits(halvings: Sequence[int], seed: int) -> list[int]:
     return [sum(1 << bit for bit in generator.sample(range(63), count)) for count in halvings]
 
 
-def _words() -> Column:
-    return F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
+def _distinct_words() -> Column:
+    return F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
 
 
 def _signature(terms: Column, bits: int) -> Column:
