@@ -68,6 +68,23 @@ class Manifest:
         folded = rows.withColumn("folded_root", fold_proof(found, F.col("proof"))).drop("rank", "changes")
         return folded.withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
 
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """Per `doc_id` and `source` that differs between two editions, how many rows were `added` and `removed`.
+
+        An edited row counts as both, and a further copy of a row as added. Null ids and sources count like any
+        other. No text is read, and blocks that are equal in both editions are not expanded into their leaves.
+        """
+        if tuple(self.fields) != tuple(earlier.fields):
+            raise ValueError("Manifests that commit to different fields cannot be compared")
+        now, before = (edition.blocks.select("tree", "block", "members") for edition in (self, earlier))
+        both = now.withColumn("sign", F.lit(1)).union(before.withColumn("sign", F.lit(-1)))
+        surplus = F.sum("sign").alias("surplus")
+        differing = both.groupBy("tree", "block", _parent(F.col("members.digest"))).agg(surplus).where("surplus <> 0")
+        leaves = both.join(differing, ["tree", "block"], "left_semi").select("tree.source", "sign", F.inline("members"))
+        balances = leaves.groupBy(F.col("key").alias("doc_id"), "source", "digest").agg(surplus).where("surplus <> 0")
+        counts = ("sum(greatest(surplus, 0)) AS added", "sum(greatest(-surplus, 0)) AS removed")
+        return balances.groupBy("doc_id", "source").agg(*map(F.expr, counts))
+
 
 def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, block_levels: int = 2) -> Manifest:
     """The manifest of `docs`, which need `doc_id`, `source` and the `fields` to commit to.

@@ -17,9 +17,13 @@ from math import inf, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.sources.schema import DOUBLE, LONG, Table
+from playtally.sources.tables import small_table
+
+_AXES = Table("axes", {"number": LONG, "n": LONG, "vector": "array<double>", "deviation": DOUBLE, "explained": DOUBLE})
 _EPSILON = float(np.finfo(float).eps)
 # A shifted pass gains at least four digits, so directions that are still weak after these are rounding noise.
 _MAX_PASSES = 5
@@ -43,6 +47,18 @@ class Whitening:
     deviations: np.ndarray
     explained: np.ndarray
 
+    @classmethod
+    def from_table(cls, axes: DataFrame) -> "Whitening":
+        """The whitening that `as_table` describes, so that later vectors get the same coordinates as earlier ones."""
+        _, counts, vectors, deviations, explained = zip(*sorted(axes.select(*_AXES.columns).collect()))
+        matrix = np.array(vectors, float)
+        return cls(counts[0], matrix[0], matrix[1:], np.array(deviations[1:]), np.array(explained[1:]))
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """A table to store: the mean as `vector` number 0, then a row per component."""
+        axes = [(self.mean, 0.0, 0.0), *zip(self.components, self.deviations, self.explained)]
+        return small_table(spark, _AXES, [(number, self.count, *axis) for number, axis in enumerate(axes)])
+
     def leading(self, number: int) -> "Whitening":
         """The same whitening with at most `number` components."""
         kept = {name: getattr(self, name)[:number] for name in ("components", "deviations", "explained")}

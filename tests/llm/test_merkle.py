@@ -98,3 +98,17 @@ def test_a_lone_leaf_is_the_root_and_no_rows_have_none(spark, rows):
     manifest = build_manifest(corpus(spark, rows))
     assert manifest.root() == (leaf_of(rows[0]) if rows else None)
     assert_rows(manifest.audit(corpus(spark, rows)).select("proof", "verified"), [([], True)] * len(rows))
+
+
+def test_two_editions_differ_in_exactly_the_rows_that_changed(spark):
+    rows = rows_of_sizes({"same": 40, "edited": 40, None: 20})
+    edited, doubled, dropped = rows[45], rows[50], rows[70]
+    later = [row for row in rows if row not in (edited, dropped)]
+    later += [(*edited[:4], None), doubled, (None, "new", None, None, "")]
+    before, after = (build_manifest(corpus(spark, edition)) for edition in (rows, later))
+    expected = [(*edited[:2], 1, 1), (*doubled[:2], 1, 0), (*dropped[:2], 0, 1), (None, "new", 1, 0)]
+    assert_rows(after.changes_since(before), expected)
+    assert after.changes_since(after).isEmpty()
+    assert before.changes_since(Manifest(before.blocks.limit(0))).count() == len(rows)
+    with pytest.raises(ValueError, match="different fields"):
+        after.changes_since(Manifest(before.blocks, ("text",)))

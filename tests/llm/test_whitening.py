@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.llm import queries
-from playtally.llm.whitening import fit_whitening
+from playtally.llm.whitening import Whitening, fit_whitening
 from tests.llm.texts import table
 
 UNUSABLE = [None, [], [1.0, None, 0, 0, 0], [float("nan")] * 5, [0, 0, 0, 0, float("-inf")], [1.0, 2.0]]
@@ -85,3 +85,11 @@ def test_the_query_equals_an_eigendecomposition_of_the_distinct_vectors(spark, s
 def test_the_query_gives_no_rows_without_usable_vectors(spark, tmp_path):
     embeddings(spark, UNUSABLE[:-1]).write.parquet(str(tmp_path / "embeddings.parquet"))
     assert queries.whitened_embeddings(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("count", [0, 1, 30])
+def test_a_stored_whitening_comes_back_unchanged(spark, tmp_path, count):
+    fitted = fit_whitening(spark.range(count).selectExpr("array(sin(id), cos(3 * id), id / 7) AS embedding"))
+    fitted.as_table(spark).write.parquet(str(tmp_path / "axes"))
+    reread = Whitening.from_table(spark.read.parquet(str(tmp_path / "axes")))
+    assert all(np.array_equal(value, getattr(reread, name)) for name, value in vars(fitted).items())
