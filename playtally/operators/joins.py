@@ -1,5 +1,6 @@
 """Joining facts to a dimension when one key may hold a large share of the facts."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from playtally.operators.frames import bounded_sample
 from playtally.session import shuffle_partitions
+from playtally.sources.scratch import materialize
 
 _ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -69,7 +71,8 @@ def lookup(
     keys = [keys] if isinstance(keys, str) else list(keys)
     threshold = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if _estimated_bytes(dimension) <= threshold:
-        if _variable_bytes(dimension) <= threshold:
+        dimension, variable_bytes = _measured(dimension)
+        if variable_bytes <= threshold:
             return facts.join(F.broadcast(dimension), keys, how)
         # Left to itself, Spark would trust the estimate too.
         dimension = dimension.hint("merge")
@@ -110,10 +113,17 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _variable_bytes(rows: DataFrame) -> int:
-    """The measured size of all texts and nested values, which can be any multiple of what they take in a file."""
+def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`rows` and the size of their texts and nested values, which can be any multiple of what they take in a file.
+
+    Rows that take more than a scan to compute are stored first, so that measuring and using them computes them once.
+    """
     widths = [F.zeroifnull(width) for width in map(_variable_width, rows.schema) if width is not None]
-    return rows.agg(F.zeroifnull(F.sum(sum(widths)))).first()[0] if widths else 0
+    if not widths:
+        return rows, 0
+    if re.search(r"\b(Aggregate|Join|Window) ", rows._jdf.queryExecution().optimizedPlan().toString()):
+        rows = materialize(rows)
+    return rows, rows.agg(F.zeroifnull(F.sum(sum(widths)))).first()[0]
 
 
 def _variable_width(field: StructField) -> Column | None:

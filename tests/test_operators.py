@@ -20,7 +20,16 @@ from playtally.operators.running import exact_medians, with_earlier
 from playtally.operators.sampling import draw_variants, sample_daily
 from playtally.sources.schema import MATCH_REPORTS, SESSION_REPORTS
 from playtally.sources.scratch import materialize
-from tests.support import assert_matches_definition, assert_rows, at, exact_page_rank, frame, settings, write_data_set
+from tests.support import (
+    assert_matches_definition,
+    assert_rows,
+    at,
+    exact_page_rank,
+    frame,
+    settings,
+    unreadable,
+    write_data_set,
+)
 
 ROWS = 30_000
 
@@ -126,6 +135,14 @@ def test_a_wide_dimension_that_compresses_well_is_not_broadcast(spark, skewed):
         assert ("BroadcastExchange" in plan) == fits
 
 
+def test_a_computed_dimension_is_not_computed_again_after_it_was_measured(spark, skewed, tmp_path):
+    spark.range(100).selectExpr("id % 10 AS key", "string(id) AS name").write.parquet(str(tmp_path / "names"))
+    dimension = spark.read.parquet(str(tmp_path / "names")).groupBy("key").agg(F.max("name").alias("name"))
+    expected, named = skewed.join(dimension, "key").collect(), lookup(skewed, dimension, "key")
+    with unreadable(tmp_path.rglob("part-*")):
+        assert_rows(named, expected)
+
+
 def test_team_activity_is_credited_for_a_player_with_a_thousand_stays(spark, tmp_path):
     hours = [at("2025-01-01") + timedelta(hours=hour) for hour in range(2010)]
     stays = [
