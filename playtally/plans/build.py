@@ -31,8 +31,8 @@ from playtally.sources.tables import DataSet, source_and_target
 def _store(target: DataSet, rows: DataFrame, table: Table, rejected: DataFrame, origin: Table) -> DataFrame:
     """Replace `table` and the quarantine of the feed it came from, and read the table back."""
     built = table.as_uploaded()
-    target.write(rows, built)
-    target.quarantine.save(rejected, origin.name)
+    writes = (lambda: target.write(rows, built), lambda: target.quarantine.save(rejected, origin.name))
+    concurrently(target.spark, lambda write: write(), writes)
     return target.read(built)
 
 
