@@ -13,7 +13,7 @@ from playtally.operators.frames import stack
 from playtally.operators.joins import lookup, sift
 from playtally.quality.constraints import unknown_keys
 from playtally.session import concurrently
-from playtally.sources.schema import EXPERIMENT_ASSIGNMENTS, SESSIONS, TABLES, TEAM_MEMBERSHIPS, WAREHOUSE_TABLES, Table
+from playtally.sources.schema import EXPERIMENT_ASSIGNMENTS, SESSIONS, TEAM_MEMBERSHIPS, WAREHOUSE_TABLES, Table
 from playtally.sources.scratch import materialize
 from playtally.sources.tables import source_and_target
 
@@ -40,7 +40,7 @@ def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
         versions = materialize(row_versions(raw[table.name], table))
         contested = materialize(contested_keys(versions, table))
         parents = {column: verdicts[name].result().where(_is_loaded()) for column, name in table.parents.items()}
-        return materialize(judge_versions(versions, contested, table, parents))
+        return materialize(_worth_keeping(judge_versions(versions, contested, table, parents), table))
 
     def load_table(table: Table) -> DataFrame:
         loaded, rejected = apply_verdicts(raw[table.name], table, verdicts[table.name].result())
@@ -92,12 +92,13 @@ def judge_versions(versions: DataFrame, contested: DataFrame, table: Table, pare
 def apply_verdicts(rows: DataFrame, table: Table, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows to load, and the rejected ones with their `outcome` and `row_count`.
 
-    Most rows are valid and occur once. A bitmap lets those pass without a join; the others are shuffled once,
-    which both merges their copies and brings them to their verdict.
+    Most rows are valid and occur once. A bitmap of primary keys lets those pass without being hashed or joined;
+    the others are shuffled once, which both merges their copies and brings them to their verdict.
     """
-    exceptions = verdicts.where(~_is_loaded() | (F.col("row_count") > 1)).drop(*table.primary_key)
-    suspects, plain = sift(rows.withColumn("content", _content(table)), exceptions, "content")
-    judged = suspects.dropDuplicates(["content"]).join(exceptions, "content", "left")
+    key, exceptions = F.struct(*table.primary_key), verdicts.where(_is_exception())
+    suspects, plain = sift(rows.withColumn("key", key), exceptions.select(key.alias("key")), "key")
+    distinct = suspects.select(*table.columns, _content(table).alias("content")).dropDuplicates(["content"])
+    judged = distinct.join(exceptions.drop(*table.primary_key), "content", "left")
     judged = materialize(judged.fillna({"outcome": LOADED, "row_count": 1}))
     loaded = plain.select(*table.columns).union(judged.where(_is_loaded()).select(*table.columns))
 
@@ -114,6 +115,17 @@ def _is_loaded() -> Column:
     return F.col("outcome") == LOADED
 
 
+def _is_exception() -> Column:
+    return ~_is_loaded() | (F.col("row_count") > 1)
+
+
+def _worth_keeping(verdicts: DataFrame, table: Table) -> DataFrame:
+    """The exceptions among the verdicts and, if other tables refer to this one, the bare keys of the rest."""
+    if any(table.name in child.parents.values() for child in WAREHOUSE_TABLES):
+        return verdicts.withColumn("content", F.when(_is_exception(), F.col("content")))
+    return verdicts.where(_is_exception())
+
+
 def _rank() -> Column:
     return F.struct("precedence", "content")
 
