@@ -24,9 +24,10 @@ def from_text(text: Column, data_type: str, fractional_seconds: bool = False) ->
     return text.try_cast(data_type)
 
 
-def csv_fields(line: Column, width: int) -> Column:
-    """The raw fields of a CSV line; null unless it has exactly `width` well-formed ones."""
-    well_formed = line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{width - 1}}}\z")
+def csv_fields(line: Column, width: int | None = None) -> Column:
+    """The raw fields of a CSV line; null unless all are well-formed and, if a `width` is given, exactly that many."""
+    further = "*+" if width is None else f"{{{width - 1}}}"
+    well_formed = line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){further}\z")
     return F.when(well_formed, F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CSV_FIELD})")))
 
 

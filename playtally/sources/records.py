@@ -10,7 +10,6 @@ scanned twice, in the same splits:
 A quote opens a value only at the start of a field, so a stray one within unquoted text misleads nothing.
 """
 
-import csv
 import sys
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.columns import computed_once
 from playtally.functions.parsing import csv_fields, csv_text, from_text
+from playtally.operators.joins import lookup
 from playtally.session import default_settings
 from playtally.sources.schema import Table
 from playtally.sources.scratch import materialize
@@ -51,25 +51,30 @@ def read_records(spark: SparkSession, location: str | list[str], table: Table) -
     """Every record's `file_name`, `record_number`, `first_line`, `line_text` and values, and if it `is_well_formed`.
 
     In each file, lines count from 1 and records from 1 after the header. Lines end with a line feed, which a
-    carriage return may precede, and empty lines between records are skipped. Files with different headers are an
-    error. Columns are matched by name, and omitted ones get their default, or null. An empty field is null and `""`
-    is empty text. A record with broken quotes or the wrong number of fields is not well-formed and has no values.
+    carriage return may precede, and empty lines between records are skipped. Columns are matched by the names in
+    each file's own header, so files may order, add and omit columns as they like. Omitted ones get their default,
+    or null. An empty field is null and `""` is empty text. A record with broken quotes, under a header with such
+    quotes, or with another number of fields than its header is not well-formed and has no values.
     """
-    records = _records(spark, location)
-    headers = records.where("record_number = 0").select("line_text").distinct().take(2)
-    if len(headers) > 1:
-        raise ValueError(f"The CSV files at {location} have different headers")
-    names = next(csv.reader(header.line_text for header in headers), list(table.columns))
+    records, fields = _records(spark, location), computed_once(csv_fields(F.col("line_text")))
+    headers = records.where("record_number = 0").withColumn("fields", fields)
+    body = lookup(records.where("record_number > 0"), _layouts(headers, table), "file_name")
+    is_well_formed = F.array_size("fields").eqNullSafe(F.col("width")) & F.isnotnull("width")
 
     def value(name: str, data_type: str) -> Column:
-        if name not in names:
-            return F.when(F.isnotnull("fields"), table.defaults.get(name)).cast(data_type)
-        return from_text(csv_text(F.col("fields")[names.index(name)]), data_type, fractional_seconds=True)
-
-    fields = computed_once(csv_fields(F.col("line_text"), len(names)))
-    split = records.where("record_number > 0").withColumn("fields", fields)
-    values = (value(name, data_type).alias(name) for name, data_type in table.columns.items())
-    return split.select(*records.columns, F.isnotnull("fields").alias("is_well_formed"), *values)
+        place = F.col(f"place_of_{name}")
+        given = from_text(csv_text(F.get("fields", place)), data_type, fractional_seconds=True)
+        return F.when(place >= 0, given).otherwise(F.lit(table.defaults.get(name)).cast(data_type))
+
+    values = (F.when(is_well_formed, value(name, kind)).alias(name) for name, kind in table.columns.items())
+    return body.withColumn("fields", fields).select(*records.columns, is_well_formed.alias("is_well_formed"), *values)
+
+
+def _layouts(headers: DataFrame, table: Table) -> DataFrame:
+    """Per `file_name`, the `width` of its header and where each column stands in it, or -1."""
+    names = F.transform("fields", csv_text)
+    places = ((F.array_position(names, name) - 1).cast("int").alias(f"place_of_{name}") for name in table.columns)
+    return materialize(headers.select("file_name", F.array_size("fields").alias("width"), *places))
 
 
 def _records(spark: SparkSession, location: str | list[str]) -> DataFrame:

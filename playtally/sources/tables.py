@@ -128,10 +128,21 @@ def _with_defaults(table: Table, ddl: str) -> StructType:
     return schema
 
 
-def _spans_lines(spark: SparkSession, location: str | list[str]) -> bool:
-    """Whether any CSV value holds a line break, which leaves a line with an odd number of quotes."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(location).where(quotes % 2 == 1).isEmpty()
+def _is_plain_csv(spark: SparkSession, location: str | list[str]) -> bool:
+    """Whether Spark's own reader can split the files, and may apply the header of one of them to all.
+
+    A value that holds a line break leaves a line with an odd number of quotes. One scan finds both things out.
+    """
+    lines = spark.read.text(location)
+    is_open = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
+    if len(lines.inputFiles()) <= 1:
+        return lines.where(is_open).isEmpty()
+    may_be_header = (F.col("_metadata.file_block_start") == 0) & (F.col("value") != "")
+    header = F.min_by(F.xxhash64("value"), "place").alias("header")
+    placed = lines.select("value", "_metadata.file_path", F.when(may_be_header, F.monotonically_increasing_id()))
+    by_file = placed.toDF("value", "file", "place").groupBy("file").agg(header, F.bool_or(is_open).alias("spans_lines"))
+    headers, spanning = by_file.agg(F.count_distinct("header"), F.count_if("spans_lines")).first()
+    return headers <= 1 and not spanning
 
 
 def read_table(
@@ -139,8 +150,8 @@ def read_table(
 ) -> DataFrame:
     """Read a table, or some of its files, under its declared schema. A missing location is an error.
 
-    Columns are matched by name, and omitted ones get their default, or null. In text formats, a number or
-    time that is not well-formed becomes null. A table stored by date also has the column `utc_date`, and
+    Columns are matched by name, file by file, and omitted ones get their default, or null. In text formats, a number
+    or time that is not well-formed becomes null. A table stored by date also has the column `utc_date`, and
     filters on it skip whole folders. A large CSV file is read by many tasks, even if its values hold line breaks,
     and a malformed record in it is an error.
     """
@@ -150,7 +161,7 @@ def read_table(
         with many_folders(spark):
             return reader.schema(_with_defaults(table, table.ddl)).load(location)
     if file_format == "csv":
-        if _spans_lines(spark, location):
+        if not _is_plain_csv(spark, location):
             fault = F.raise_error(F.format_string("Malformed CSV record in %s on line %d", "file_name", "first_line"))
             checked = F.when(F.col("is_well_formed"), True).otherwise(fault)
             return read_records(spark, location, table).where(checked).select(*table.columns)

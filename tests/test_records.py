@@ -57,7 +57,7 @@ def test_one_file_is_read_by_many_tasks_with_equal_rows(spark, tmp_path, monkeyp
     assert len(splits) >= {"1500": 25, "16k": 3, "128m": 1}[split_bytes]
 
 
-def test_files_are_numbered_apart_and_must_be_well_formed_and_alike(spark, tmp_path):
+def test_files_are_numbered_apart_and_must_be_well_formed(spark, tmp_path):
     folder, store = tmp_path / "notes.csv", DataSet(spark, str(tmp_path))
     folder.mkdir()
     for name, content in {"a": 'id,text\n1,"a\nb"\n', "b": "id,text\n2,c\n", "c": "id,text\n", "d": ""}.items():
@@ -66,9 +66,26 @@ def test_files_are_numbered_apart_and_must_be_well_formed_and_alike(spark, tmp_p
     (folder / "e").write_text('id,text\n3,d\n4,"never closed\n')
     with pytest.raises(Exception, match="Malformed CSV record in .*/e on line 3"):
         store.read(NOTES).count()
-    (folder / "e").write_text("text,id\n")
-    with pytest.raises(ValueError, match="different headers"):
-        store.read(NOTES)
+    (folder / "e").write_text('id,"text"s\n3,d\n')
+    with pytest.raises(Exception, match="Malformed CSV record in .*/e on line 2"):
+        store.read(NOTES).count()
+
+
+@pytest.mark.parametrize(("text", "threshold"), [("one line", "10m"), ("two\nlines", "-1")])
+def test_each_file_is_read_under_its_own_header(spark, tmp_path, text, threshold):
+    (tmp_path / "notes.csv").mkdir()
+    contents = {
+        "usual": f"id,text,count\n1,{quoted(text)},10\n2,b,\n",
+        "reordered": 'count,"id",text\n30,3,c\n',
+        "narrower": "\nid\n4\n",
+        "wider": f"id{',retired' * 3000},text\n5{',x' * 3000},e\n",
+        "empty": "",
+    }
+    for name, content in contents.items():
+        (tmp_path / "notes.csv" / name).write_text(content)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        expected = [(1, text, 10), (2, "b", None), (3, "c", 30), (4, None, 1), (5, "e", 1)]
+        assert_rows(DataSet(spark, str(tmp_path)).read(NOTES), expected)
 
 
 def test_an_events_import_replaces_the_last_and_traces_what_it_rejects(spark, tmp_path):
