@@ -12,6 +12,7 @@ from playtally.plans import (
     build,
     dumps,
     erasure,
+    erasure_audit,
     export,
     full_report,
     incremental,
@@ -47,7 +48,7 @@ FOLLOW_UP_JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
         *(dumps.import_database_dump, dumps.import_events_file),
-        *(erasure.erase_players, upkeep.erase_reviewed_accounts),
+        *(erasure.erase_players, upkeep.erase_reviewed_accounts, erasure_audit.audit_erasure),
         *(ranges.date_range_report, publish.render_dashboard, timeline.player_history),
     )
 }

@@ -15,6 +15,7 @@ from playtally.sources.records import read_records
 from playtally.sources.schema import GAME_EVENTS, WAREHOUSE_TABLES, Table
 from playtally.sources.scratch import materialize
 from playtally.sources.tables import DataSet, source_and_target
+from playtally.sources.tombstones import Tombstones
 
 # What the game's database calls the tables that the warehouse names differently.
 DATABASE_NAMES = {"events": GAME_EVENTS.name}
@@ -30,14 +31,15 @@ def import_database_dump(
     """Replace the seven warehouse tables by those of a dump, row for row, and account for every imported column.
 
     `table_names` maps the dump's names to the warehouse's where they differ. A missing table is an error, and
-    then nothing is written. A dump has no `received_at`, so that column is null afterwards.
+    then nothing is written. A dump has no `received_at`, so that column is null afterwards. Accounts that
+    were erased from the warehouse stay so, however old the dump is.
     """
     _, target = source_and_target(spark, dump_dir, output_dir)
     dump = DataSet(spark, dump_dir, stored_as={ours: theirs for theirs, ours in table_names.items()})
     dumped = dump.read_all(table.as_uploaded() for table in WAREHOUSE_TABLES)
 
     def import_table(table: Table) -> DataFrame:
-        target.write(dumped[table.name], table)
+        target.write(Tombstones(target).screen(dumped[table.name]), table)
         profile = exact_column_profile(target.read(table.as_uploaded()))
         source_name = F.lit(dump.stored_as.get(table.name, table.name)).alias("source_name")
         return profile.select(F.lit(table.name).alias("table_name"), "column_name", source_name, *profile.columns[1:])
@@ -50,7 +52,8 @@ def import_events_file(spark: SparkSession, csv_file: str, output_dir: str | Non
 
     Many tasks read the file, although its values may hold line breaks. Returns each record's `record_number`,
     `first_line`, `status` and values. Those that are `malformed` or `missing_required` go, with their file name,
-    line and text, to `quarantine/game_events_records.parquet`. A missing file is an error.
+    line and text, to `quarantine/game_events_records.parquet`. Records of accounts that were erased from the
+    warehouse are turned away. A missing file is an error.
     """
     if not files.exists(spark, csv_file):
         raise FileNotFoundError(f"No file at {csv_file}")
@@ -58,7 +61,7 @@ def import_events_file(spark: SparkSession, csv_file: str, output_dir: str | Non
     table = GAME_EVENTS.as_uploaded()
     status = F.when(~F.col("is_well_formed"), MALFORMED).when(present(*table.required), OK).otherwise(MISSING_REQUIRED)
     is_ok = F.col("status") == OK
-    judged = read_records(spark, files.literal(csv_file), table).withColumn("status", status)
+    judged = Tombstones(target).screen(read_records(spark, files.literal(csv_file), table)).withColumn("status", status)
     records = materialize(judged.withColumn("line_text", F.when(~is_ok, F.col("line_text"))))
 
     target.write(records.where(is_ok), table)

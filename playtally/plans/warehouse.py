@@ -16,6 +16,7 @@ from playtally.session import concurrently
 from playtally.sources.schema import EXPERIMENT_ASSIGNMENTS, SESSIONS, TEAM_MEMBERSHIPS, WAREHOUSE_TABLES, Table
 from playtally.sources.scratch import materialize
 from playtally.sources.tables import source_and_target
+from playtally.sources.tombstones import Tombstones
 
 # What can become of a row. The first outcome that applies is the one it gets.
 MISSING_REQUIRED = "missing_required"
@@ -31,9 +32,10 @@ def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Children are checked against their parents as loaded, so rejections cascade. Rejected rows go to
     `quarantine/<table>.parquet` with their `outcome`; identical ones are stored once, with a `row_count`.
+    Rows of accounts that were erased from this warehouse are turned away first, and neither counted nor quarantined.
     """
     source, target = source_and_target(spark, data_dir, output_dir)
-    raw = source.read_all(WAREHOUSE_TABLES)
+    raw = {name: Tombstones(target).screen(rows) for name, rows in source.read_all(WAREHOUSE_TABLES).items()}
     verdicts: dict[str, Future[DataFrame]] = {}
 
     def judge(table: Table) -> DataFrame:
