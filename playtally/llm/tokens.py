@@ -1,9 +1,8 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
-import re
 from collections.abc import Iterable, Iterator
-from itertools import compress
+from itertools import compress, pairwise
 from pathlib import Path
 from struct import pack
 
@@ -12,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from playtally.llm.arrays import chunks, offsets_of, spread
 from playtally.llm.corpus import valid_text
@@ -20,9 +20,10 @@ from playtally.llm.memo import WordMemo, once_per_worker
 ID_BYTES = 4
 _CHUNK_BYTES = 2**22
 _TEXTS_PER_CALL = 512
+_WORDS_PER_TEXT = 256
 _REMEMBERED_WORDS = 2**20
 _PROBE = " It's one,\ttwo\n\n 33 é \N{COMBINING ACUTE ACCENT}x a-b. unheardofness Ends. it'll, 3.5!.\r\n"
-_PLAIN_WORD, _PUNCTUATED_END = re.compile("[a-z]+"), re.compile("[a-z][.,]")
+_ROUTES = _PLAIN, _LETTERS, _PUNCTUATED, _OTHER = range(4)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -78,6 +79,8 @@ class _WordEncoder(_Encoder):
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
         self._model_only = Tokenizer(self._tokenizer.model)
+        self._model_only.pre_tokenizer = CharDelimiterSplit(" ")
+        self._ends_word = _word_ends(self._tokenizer)
         self._memo = WordMemo(self._unseen_words, _REMEMBERED_WORDS)
 
     def ids(self, texts: pa.Array) -> pa.Array:
@@ -87,11 +90,30 @@ class _WordEncoder(_Encoder):
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, of_word.take(coded.indices)), b"")
 
     def _unseen_words(self, words: list[str]) -> Iterator[bytes]:
-        """Most are plain and need no normalising, or are a known word that ends a sentence."""
-        routes = [0 if _PLAIN_WORD.fullmatch(word) else 1 if _PUNCTUATED_END.match(word[-2:]) else 2 for word in words]
-        plain, punctuated, others = (list(compress(words, map(route.__eq__, routes))) for route in range(3))
-        encoded = _encode(self._model_only, plain), self._punctuated(punctuated), _encode(self._tokenizer, others)
-        return (next(encoded[route]) for route in routes)
+        """Most are letters alone, of which plain ones need no normalising, or a known word that ends a sentence."""
+        routes = list(map(_route, words))
+        plain, letters, punctuated, others = (list(compress(words, map(route.__eq__, routes))) for route in _ROUTES)
+        encoded = (
+            self._joined(self._model_only, plain),
+            self._joined(self._tokenizer, letters),
+            self._punctuated(punctuated),
+            _encode(self._tokenizer, others),
+        )
+        return map(next, map(encoded.__getitem__, routes))
+
+    def _joined(self, tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+        """Encode many words as one text, which halves the cost, and part the ids after those that end a word.
+
+        Where there is not one such id per word, as when normalising splits a word, each is encoded on its own.
+        """
+        for first in range(0, len(words), _WORDS_PER_TEXT):
+            run = words[first : first + _WORDS_PER_TEXT]
+            (ids,) = _encode(tokenizer, [" ".join(run)])
+            ends = ID_BYTES * (np.flatnonzero(self._ends_word[np.frombuffer(ids, "<u4")]) + 1)
+            if len(ends) == len(run):
+                yield from [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
+            else:
+                yield from _encode(tokenizer, run)
 
     def _punctuated(self, words: list[str]) -> Iterator[bytes]:
         marks = dict(zip(".,", self._memo(".,")))
@@ -99,6 +121,20 @@ class _WordEncoder(_Encoder):
             yield stem + marks[word[-1]]
 
 
+def _route(word: str) -> int:
+    if word.isalpha():
+        return _PLAIN if word.isascii() and word.islower() else _LETTERS
+    return _PUNCTUATED if word.endswith((".", ",")) and "a" <= word[-2:-1] <= "z" else _OTHER
+
+
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether the vocabulary marks it as the last of a word."""
+    vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+    ends = np.zeros(max(vocabulary.values()) + 1, np.bool_)
+    ends[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+    return ends
+
+
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()

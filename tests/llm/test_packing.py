@@ -1,6 +1,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +85,17 @@ def test_pieces_hold_the_ids_of_whole_texts(spark, monkeypatch, name, by_word):
     assert_rows(pieces, plain_pieces(rows, name, 500))
 
 
+@pytest.fixture(scope="module")
+def word_encoder() -> tokens._WordEncoder:
+    return tokens._WordEncoder(Path(tokenizer_file(queries.TOKENIZER)).read_text(encoding="utf-8"))
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.text("abZéßİΣǅ霧.,' 1\n", max_size=60) | st.text(max_size=20), min_size=1, max_size=5))
+def test_any_words_get_the_ids_that_they_have_in_whole_texts(word_encoder, texts):
+    assert word_encoder.ids(pa.array(texts)) == tokens._Encoder.ids(word_encoder, pa.array(texts))
+
+
 def test_a_tokenizer_that_encodes_spaces_is_not_applied_by_word(spark):
     with pytest.raises(ValueError, match="white space"):
         token_pieces(documents(spark, []), tokenizer_file("byte_bpe_50k.json"), 1, 8, by_word=True)
