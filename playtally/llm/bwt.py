@@ -1,4 +1,4 @@
-"""Finding the repeated strings of a given length in one block of passages, on its Burrows-Wheeler transform."""
+"""Finding the long repeated strings in one block of passages, on its Burrows-Wheeler transform."""
 
 from collections.abc import Sequence
 
@@ -12,35 +12,42 @@ _SYMBOL_BITS = 9
 _SYMBOLS_PER_KEY = 63 // _SYMBOL_BITS
 
 
-def repeated_ranges(
-    passages: Sequence[bytes], copied: np.ndarray, length: int, owners: np.ndarray | None = None
-) -> tuple[np.ndarray, ...]:
-    """Passage number, start and end of the byte ranges made up of `length`-byte strings that occur twice or more.
-
-    `copied` marks the passages that stand for several equal ones. Ranges of a passage ascend and may overlap.
-    If the passages have `owners`, a string counts only if different ones hold it, and `copied` implies that they do.
-    """
-    sizes = np.array([len(passage) + 1 for passage in passages])
-    offsets = offsets_of(sizes)
-    symbols = np.frombuffer(b"\0".join(passages) + b"\0", np.uint8).astype(np.uint16) + _FIRST_BYTE
-    symbols[offsets[1:] - 1] = _SEPARATOR
-    symbols[-1] = _END
-
-    suffixes = suffix_array(symbols)
-    reaches = common_prefixes(symbols[suffixes - 1], length) == length
-    repeated = np.repeat(copied, sizes)
-    if owners is None:
-        repeated[suffixes[reaches[:-1] | reaches[1:]]] = True
-    else:
-        strings, owner = np.flatnonzero(~reaches[:-1]), np.repeat(owners, sizes)[suffixes]
-        shared = np.minimum.reduceat(owner, strings) < np.maximum.reduceat(owner, strings)
-        shared |= np.logical_or.reduceat(repeated[suffixes], strings)
-        repeated[suffixes] = np.repeat(shared, np.diff(strings, append=len(suffixes)))
-    repeated &= np.arange(len(symbols)) + length < np.repeat(offsets[1:], sizes)
-
-    firsts, stops = true_runs(repeated)
-    passage = np.searchsorted(offsets, firsts, side="right") - 1
-    return passage, firsts - offsets[passage], stops - 1 + length - offsets[passage]
+class Block:
+    """Passages with their sorted suffixes, from which the repeats of any length up to `limit` can be read off."""
+
+    def __init__(self, passages: Sequence[bytes], limit: int) -> None:
+        self._sizes = np.array([len(passage) + 1 for passage in passages])
+        self._offsets = offsets_of(self._sizes)
+        symbols = np.frombuffer(b"\0".join(passages) + b"\0", np.uint8).astype(np.uint16) + _FIRST_BYTE
+        symbols[self._offsets[1:] - 1] = _SEPARATOR
+        symbols[-1] = _END
+        self._suffixes = suffix_array(symbols)
+        self._common = common_prefixes(symbols[self._suffixes - 1], limit)
+
+    def repeated_ranges(
+        self, copied: np.ndarray, length: int, owners: np.ndarray | None = None
+    ) -> tuple[np.ndarray, ...]:
+        """Passage number, start and end of the byte ranges made up of `length`-byte strings that occur twice or more.
+
+        `copied` marks the passages that stand for several equal ones. Ranges of a passage ascend and may overlap.
+        If the passages have `owners`, a string counts only if different ones hold it, and `copied` implies that.
+        """
+        sizes, offsets, suffixes = self._sizes, self._offsets, self._suffixes
+        reaches = self._common >= length
+        repeated = np.repeat(copied, sizes)
+        if owners is None:
+            repeated[suffixes[reaches[:-1] | reaches[1:]]] = True
+        else:
+            strings, owner = np.flatnonzero(~reaches[:-1]), np.repeat(owners, sizes)[suffixes]
+            witnesses = repeated[suffixes]
+            witnesses[1:] |= reaches[1:-1] & (owner[1:] != owner[:-1])
+            shared = np.logical_or.reduceat(witnesses, strings)
+            repeated[suffixes] = np.repeat(shared, np.diff(strings, append=len(suffixes)))
+        repeated &= np.arange(len(suffixes)) + length < np.repeat(offsets[1:], sizes)
+
+        firsts, stops = true_runs(repeated)
+        passage = np.searchsorted(offsets, firsts, side="right") - 1
+        return passage, firsts - offsets[passage], stops - 1 + length - offsets[passage]
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:

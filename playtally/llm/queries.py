@@ -14,7 +14,7 @@ from playtally.llm.decontamination import find_contamination
 from playtally.llm.jaccard import similarity_classes
 from playtally.llm.mixing import Mixture, fit_mixture
 from playtally.llm.packing import pack_pieces
-from playtally.llm.repeats import remove_repeats, shared_passages
+from playtally.llm.repeats import PASSAGE_BYTES, remove_repeats
 from playtally.llm.secrets import GENERIC_RULES, find_secrets
 from playtally.llm.sharding import assign_shards, record_size
 from playtally.llm.tokens import token_pieces, tokenizer_file
@@ -109,17 +109,15 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     Passages of fifty or sixty words are mostly shorter than that and stay. So that they can be reviewed, `n_shared`
     counts the bytes in 200-byte strings that another document holds too, and `has_duplicate` says if there are any.
     """
-    docs = read(spark, data_dir, "documents")
-    shared = shared_passages(docs).select("doc_id", "n_shared")
-    removed = remove_repeats(docs).select(
+    return remove_repeats(read(spark, data_dir, "documents"), shared_bytes=PASSAGE_BYTES).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_shared",
+        (F.col("n_shared") > 0).alias("has_duplicate"),
     )
-    reported = removed.join(shared, "doc_id", "left").fillna({"n_shared": 0})
-    return reported.withColumn("has_duplicate", F.col("n_shared") > 0)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

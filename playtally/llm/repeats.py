@@ -9,13 +9,15 @@ share one. Each block is then searched on its own Burrows-Wheeler transform (`bw
 3. An anchor with too many segments for one block is split: its distinct segments go through the same steps with
    longer anchors. In the end an anchor is a whole string, whose segments are all equal.
 
-Anchors only route the text; the suffix order decides what is a repeat.
+Anchors only route the text; the suffix order decides what is a repeat. Equal long strings begin with equal shorter
+ones, so a search for two lengths routes the text once, by the shorter, and reads both off the same transform.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +26,15 @@ from pyspark.sql import functions as F
 
 from playtally.functions.columns import record
 from playtally.llm.anchors import anchored_segments
-from playtally.llm.bwt import repeated_ranges
+from playtally.llm.bwt import Block
 from playtally.llm.corpus import lean_storage, merged_spans, one_row_per_id, stored
 from playtally.operators.joins import lookup, sift
 from playtally.session import shuffle_partitions
 from playtally.sources.scratch import temporary_table
 
+# About fifty tokens, the usual length from which shared text is taken for copied.
+PASSAGE_BYTES = 200
+
 # A home draws at most _CROWD segments for each anchor in its _HOME_BYTES, which bounds a block at any corpus size.
 _HOME_BYTES = 4096
 _CROWD = 128
@@ -37,16 +42,34 @@ _BLOCK_BYTES = 2**19
 _REACH_DIVISOR = 16
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+class _Search(NamedTuple):
+    """Strings of `length` bytes that recur anywhere or, if `across`, in another document; their spans get `name`."""
+
+    name: str
+    length: int
+    across: bool
+
+
+def remove_repeats(docs: DataFrame, min_bytes: int = 400, shared_bytes: int | None = None) -> DataFrame:
     """Per document: `doc_id`, `n_bytes`, the maximal removed byte ranges as `spans`, and the `kept` bytes.
 
     A byte is removed if it lies in a string of `min_bytes` UTF-8 bytes that also starts anywhere else, in the same
     document or another. All occurrences go, so a cut may fall within a character. Null counts as an empty text,
     and texts of any length are read whole. Rows without an id are left out, rows with the same id count as one
     (the greatest text), other columns are ignored, and an empty table gives no rows.
+
+    Args:
+        shared_bytes: Also return the `n_shared` of `shared_passages` for this length, which is at most `min_bytes`.
+            That costs far less than a second search.
     """
+    searches, counts = [_Search("spans", min_bytes, across=False)], []
+    if shared_bytes is not None:
+        if shared_bytes > min_bytes:
+            raise ValueError("shared_bytes must not exceed min_bytes")
+        searches.append(_Search("passages", shared_bytes, across=True))
+        counts.append(F.zeroifnull(_covered("passages")).alias("n_shared"))
     texts = _texts(docs)
-    removals = _spans(texts, min_bytes, across=False)
+    removals = _spans(texts, searches)
     touched, untouched = sift(texts, removals, "id")
     marked = touched.join(removals, "id", "left").unionByName(untouched, allowMissingColumns=True)
     return marked.withColumn("spans", F.coalesce("spans", F.array())).select(
@@ -54,66 +77,88 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         F.length("data").cast("long").alias("n_bytes"),
         "spans",
         _without(F.col("data"), F.col("spans")).alias("kept"),
+        *counts,
     )
 
 
-def shared_passages(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
+def shared_passages(docs: DataFrame, min_bytes: int = PASSAGE_BYTES) -> DataFrame:
     """Per document that shares a string of `min_bytes` with another: `doc_id`, `spans`, and their bytes as `n_shared`.
 
     This is the search of `remove_repeats`, and treats odd rows alike, but a repeat within one document does not
-    count. The default is about fifty tokens, the usual length from which shared text is taken for copied.
+    count.
     """
-    found = _spans(_texts(docs), min_bytes, across=True)
-    return found.selectExpr("id AS doc_id", "spans", "aggregate(spans, 0L, (n, s) -> n + s.end - s.start) AS n_shared")
+    found = _spans(_texts(docs), [_Search("spans", min_bytes, across=True)])
+    return found.select(F.col("id").alias("doc_id"), "spans", _covered("spans").alias("n_shared"))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
+    """A text is `copied` if it stands for several equal ones, and `shared` if those have more than one `owner`."""
     data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    described = one_row_per_id(docs).select("doc_id", data, F.lit(False), F.xxhash64("doc_id"))
-    return described.toDF("id", "data", "copied", "owner")
+    described = one_row_per_id(docs).select("doc_id", data, F.lit(False), F.lit(False), F.xxhash64("doc_id"))
+    return described.toDF("id", "data", "copied", "shared", "owner")
+
 
+def _spans(texts: DataFrame, searches: Sequence[_Search]) -> DataFrame:
+    """The `id` of the texts in which anything is found, and the maximal spans that each search finds in them."""
+    if any(search.length < 1 for search in searches):
+        raise ValueError("The length of a repeat must be positive")
 
-def _spans(texts: DataFrame, length: int, across: bool) -> DataFrame:
-    """The `id` and the maximal repeated `spans` of the texts that have any."""
-    if length < 1:
-        raise ValueError("min_bytes must be positive")
-    ranges = _repeated_ranges(texts, length, max(1, 2 * length // 3), across)
-    ordered = ranges.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
-    spans = merged_spans(F.col("ranges"), lambda left, right: right["start"] <= left["end"])
-    return stored(ordered.select("id", spans.alias("spans")))
+    def ranges(name: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("search") == name, F.struct("start", "end")))).alias(name)
 
+    def spans(name: str) -> Column:
+        return merged_spans(F.col(name), lambda left, right: right["start"] <= left["end"]).alias(name)
 
-def _repeated_ranges(texts: DataFrame, length: int, reach: int, across: bool) -> DataFrame:
-    """`id`, `start` and `end` of the ranges of `texts` that consist of strings repeated anywhere or `across` owners."""
-    pieces = stored(_pieces(texts, length, reach))
-    recurs = F.min("owner") < F.max("owner") if across else F.count("*") > 1
+    names = [search.name for search in searches]
+    ordered = _repeated_ranges(texts, searches).groupBy("id").agg(*map(ranges, names))
+    return stored(ordered.select("id", *map(spans, names)))
+
+
+def _repeated_ranges(texts: DataFrame, searches: Sequence[_Search], splits: int = 0) -> DataFrame:
+    """`id`, `start` and `end` of the ranges that each `search` finds in `texts`, which earlier `splits` left over."""
+    shortest, longest = (extreme(search.length for search in searches) for extreme in (min, max))
+    pieces = stored(_pieces(texts, shortest, longest, reach=max(1, 2 * shortest // 3 // _REACH_DIVISOR**splits)))
     distinct = pieces.groupBy(F.col("digest").alias("id"), "home").agg(
-        F.first("data").alias("data"), (F.bool_or("copied") | recurs).alias("copied"), F.min("owner").alias("owner")
+        F.first("data").alias("data"),
+        F.expr("bool_or(copied) OR count(*) > 1 AS copied"),
+        F.expr("bool_or(shared) OR min(owner) < max(owner) AS shared"),
+        F.min("owner").alias("owner"),
     )
     housed = distinct.where(F.isnotnull("home")).repartition(shuffle_partitions(texts.sparkSession), "home")
     found = housed.sortWithinPartitions("home").mapInArrow(
-        partial(_search_blocks, length=length, across=across), "id binary, start int, end int"
+        partial(_search_blocks, searches=searches), "id binary, search string, length int, start int, end int"
     )
     if not pieces.where(F.isnull("home")).isEmpty():
         crowded = stored(distinct.where(F.isnull("home")).drop("home"))
-        found = found.union(_repeated_ranges(crowded, length, max(1, reach // _REACH_DIVISOR), across))
-    places = pieces.select("id", "digest", F.col("start").alias("offset"))
+        # A common short string may go on in any number of ways, which only anchors of the longer search tell apart.
+        for search in searches:
+            found = found.union(_repeated_ranges(crowded, [search], splits + 1))
+    places = pieces.select("id", "digest", "last", F.col("start").alias("offset"))
     located = lookup(places, stored(found).withColumnRenamed("id", "digest"), "digest")
-    return located.selectExpr("id", "offset + start AS start", "offset + end AS end")
+    # Pieces overlap. Each reports only the strings that start in its own part, so no range lies within another.
+    own = located.where("offset + start <= last").withColumn("end", F.expr("least(offset + end, last + length)"))
+    return own.selectExpr("id", "search", "length", "offset + start AS start", "end")
+
 
+def _pieces(texts: DataFrame, length: int, longest: int, reach: int) -> DataFrame:
+    """The parts of `texts` that may hold a repeat, each with its `home`, or null if its anchor is crowded.
 
-def _pieces(texts: DataFrame, length: int, reach: int) -> DataFrame:
-    """The parts of `texts` that may hold a repeat, each with its `home`, or null if its anchor is crowded."""
+    A piece answers for the strings that begin from its `start` to its `last` byte, up to the `longest` length.
+    """
     schema = f"id {texts.schema['id'].dataType.simpleString()}, anchor long, start int, end int, recurring boolean"
-    anchored = texts.mapInArrow(partial(anchored_segments, length=length, reach=reach), schema)
+    segmented = partial(anchored_segments, length=length, reach=reach)
+    anchored = texts.select("id", "data", "copied").mapInArrow(segmented, schema)
     with lean_storage(texts.sparkSession), temporary_table(anchored) as segments:
         wanted = stored(_routed_spans(segments, length, reach))
 
-    def cut(span: Column) -> Column:
-        return record(start=span["start"], home=span["home"], data=_bytes(F.col("data"), span["start"], span["end"]))
+    def cut(span: Column, place: Column) -> Column:
+        start, last = span["start"], span["end"] - length
+        # If no span follows at once, the next window is unique, and no repeat reaches over it.
+        end = last + F.when(F.get("wanted", place + 1)["start"] == last + 1, longest).otherwise(length)
+        return record(start=start, last=last, home=span["home"], data=_bytes(F.col("data"), start, end))
 
     touched, _ = sift(texts, wanted, "id")
-    pieces = touched.join(wanted, "id").select("id", "copied", "owner", F.inline(F.transform("wanted", cut)))
+    pieces = touched.join(wanted, "id").select("id", "copied", "shared", "owner", F.inline(F.transform("wanted", cut)))
     return pieces.withColumn("digest", F.unhex(F.sha2("data", 256)))
 
 
@@ -137,13 +182,22 @@ def _routed_spans(segments: DataFrame, length: int, reach: int) -> DataFrame:
     return listed.select("id", merged_spans(F.col("segments"), continues).alias("wanted"))
 
 
-def _search_blocks(batches: Iterable[pa.RecordBatch], length: int, across: bool) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(piece for batch in batches for piece in batch.to_pylist()):
-        copied = np.array([piece["copied"] for piece in block])
-        owners = np.array([piece["owner"] for piece in block]) if across else None
-        number, start, end = repeated_ranges([piece["data"] for piece in block], copied, length, owners)
-        ids = pa.array([piece["id"] for piece in block], pa.binary()).take(number)
-        yield pa.record_batch({"id": ids, "start": start.astype(np.int32), "end": end.astype(np.int32)})
+def _search_blocks(batches: Iterable[pa.RecordBatch], searches: Sequence[_Search]) -> Iterator[pa.RecordBatch]:
+    for pieces in _blocks(piece for batch in batches for piece in batch.to_pylist()):
+        ids, passages, *marks = zip(*map(itemgetter("id", "data", "copied", "shared", "owner"), pieces))
+        copied, shared, owners = map(np.array, marks)
+        block = Block(passages, max(search.length for search in searches))
+        for name, length, across in searches:
+            number, start, end = block.repeated_ranges(shared if across else copied, length, owners if across else None)
+            yield pa.record_batch(
+                {
+                    "id": pa.array(ids, pa.binary()).take(number),
+                    "search": pa.repeat(name, len(number)),
+                    "length": np.full(len(number), length, np.int32),
+                    "start": start.astype(np.int32),
+                    "end": end.astype(np.int32),
+                }
+            )
 
 
 def _blocks(pieces: Iterable[dict]) -> Iterator[list[dict]]:
@@ -160,6 +214,10 @@ def _blocks(pieces: Iterable[dict]) -> Iterator[list[dict]]:
         yield block
 
 
+def _covered(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+
 def _bytes(data: Column, start: Column, end: Column) -> Column:
     return F.substring(data, start + 1, end - start)
 

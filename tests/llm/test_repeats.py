@@ -1,6 +1,6 @@
 import hashlib
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import groupby
 from os.path import commonprefix
 
@@ -49,12 +49,25 @@ def test_bounded_expansion_gives_the_capped_common_prefixes(symbols, limit):
 @settings(deadline=None)
 @given(PASSAGES, st.integers(1, 9))
 def test_a_block_yields_exactly_the_repeated_windows(passages, length):
-    found = [[] for _ in passages]
-    for number, start, end in zip(*bwt.repeated_ranges(passages, np.arange(len(passages)) == 1, length)):
+    found, block = [[] for _ in passages], bwt.Block(passages, limit=9)
+    for number, start, end in zip(*block.repeated_ranges(np.arange(len(passages)) == 1, length)):
         found[number] += range(start, end - length + 1)
     assert found == repeated_starts(passages + passages[1:2], length)[: len(passages)]
 
 
+@settings(deadline=None, max_examples=300)
+@given(PASSAGES, st.integers(1, 9))
+def test_a_block_tells_which_windows_several_owners_hold(passages, length):
+    numbers, holders = np.arange(len(passages)), defaultdict(set)
+    for number, data in enumerate(passages):
+        for window in windows(data, length):
+            holders[window] |= {0, 1} if number == 2 else {number % 2}
+    found = [[] for _ in passages]
+    for number, start, end in zip(*bwt.Block(passages, limit=9).repeated_ranges(numbers == 2, length, numbers % 2)):
+        found[number] += range(start, end - length + 1)
+    assert found == [[at for at, one in enumerate(windows(data, length)) if len(holders[one]) > 1] for data in passages]
+
+
 @settings(deadline=None, max_examples=400)
 @given(PASSAGES, st.integers(1, 5), st.integers(1, 8))
 def test_segments_cover_all_windows_and_lose_no_repeat(passages, gram, reach):
@@ -93,6 +106,25 @@ def test_removal_equals_brute_force(spark, monkeypatch, crowd):
     assert_rows(repeats.shared_passages(documents(spark, rows)).select("doc_id", "n_shared"), expected)
 
 
+def test_two_lengths_in_one_search_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_CROWD", 6)
+    monkeypatch.setattr(repeats, "_HOME_BYTES", 16)
+    # Few phrases in random order give short repeats that go on in many ways, and long ones that cross homes.
+    generator = random.Random(0)
+    phrases = ["".join(generator.choices("abcé", k=generator.randrange(3, 30))) for _ in range(300)]
+    texts = ["".join(generator.choices(phrases[: generator.choice([2, 12, 300])], k=9)) for _ in range(150)]
+    texts += ["xyz" * 30, "a phrase that only one text holds, but twice. " * 2, texts[0], ""]
+    encoded, expected = [text.encode() for text in texts], []
+    found = repeated_starts(encoded, 40), repeated_starts(encoded, 18, across=True)
+    for doc_id, (data, starts, shared) in enumerate(zip(encoded, *found)):
+        kept = np.frombuffer(data, np.uint8)[~covered(data, starts, 40)].tobytes()
+        expected.append((doc_id, kept, int(covered(data, shared, 18).sum())))
+    docs = documents(spark, list(enumerate(texts)))
+    assert_rows(repeats.remove_repeats(docs, 40, shared_bytes=18).select("doc_id", "kept", "n_shared"), expected)
+    with pytest.raises(ValueError, match="must not exceed"):
+        repeats.remove_repeats(docs, 40, shared_bytes=41)
+
+
 def test_the_query_equals_brute_force_on_the_sample_corpus(spark, data_root):
     stored = pq.read_table(data_root / "sf0.001/documents.parquet").to_pydict()
     texts, expected = [text.encode() for text in stored["text"]], []
