@@ -5,6 +5,8 @@ The tables are `documents` (doc_id, text, lang), `labels` (doc_id, quality, toxi
 The tables `url_vocabulary` (term, strict, weight) and `url_labels` (url, blocked) are optional.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from playtally.llm.jaccard import similarity_classes
 from playtally.llm.mixing import Mixture, fit_mixture
 from playtally.llm.packing import pack_pieces
 from playtally.llm.repeats import PASSAGE_BYTES, remove_repeats
-from playtally.llm.secrets import GENERIC_RULES, find_secrets
+from playtally.llm.secrets import FORMAT_RULES, GENERIC_RULES, find_secrets
 from playtally.llm.sharding import assign_shards, record_size
 from playtally.llm.tokens import token_pieces, tokenizer_file
 from playtally.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity
@@ -135,13 +137,17 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of those that the generic rules find."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of those that the generic rules find.
+
+    The span of a generic rule is its whole match, so an assignment is reported from its name on.
+    """
     kinds = [rule.kind for rule in GENERIC_RULES]
+    rules = (*(replace(rule, whole_match=True) for rule in GENERIC_RULES), *FORMAT_RULES)
 
     def of_kinds(*chosen: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*chosen))
 
-    return find_secrets(read(spark, data_dir, "documents")).select(
+    return find_secrets(read(spark, data_dir, "documents"), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(_listed(of_kinds(*kinds), "kind", "start", "end"), 256).alias("base_sha256"),

@@ -39,7 +39,7 @@ def test_secret_counts_and_digests_equal_those_of_plain_searches(spark, sample_d
     expected = []
     for doc_id, text in read(spark, sample_dir, "documents").select("doc_id", "text").collect():
         spans = {
-            kind: [match.span(1) for match in re.finditer(pattern, text, re.ASCII) if len(match[1]) >= length]
+            kind: [match.span() for match in re.finditer(pattern, text, re.ASCII) if len(match[1]) >= length]
             for kind, (pattern, length) in searches.items()
         }
         ordered = sorted(((kind, *span) for kind in spans for span in spans[kind]), key=lambda found: found[1])
@@ -48,6 +48,17 @@ def test_secret_counts_and_digests_equal_those_of_plain_searches(spark, sample_d
     assert_rows(queries.secret_findings(spark, sample_dir).drop("spans"), expected)
 
 
+def test_an_assignment_is_reported_from_its_name_on_if_its_value_is_long_enough(spark, tmp_path):
+    # These credentials are made up for the test.
+    rows = [(1, f"😀 Token = '{'ab12' * 4}'"), (2, f"password={'x' * 11}"), (3, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, count, 0, count, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, count, spans in [(1, 1, "assign:2:27,hex:11:27"), (2, 0, ""), (3, 0, "")]
+    ]
+    assert_rows(queries.secret_findings(spark, str(tmp_path)), expected)
+
+
 def test_toxicity_is_predicted_on_held_out_labels(spark, large_sample_dir):
     scores = queries.toxicity_scores(spark, large_sample_dir).where("held_out")
     outcomes = scores.join(read(spark, large_sample_dir, "labels"), "doc_id").select("toxic", "predicted").collect()
