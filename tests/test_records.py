@@ -3,16 +3,20 @@
 import csv
 import io
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from playtally.functions.parsing import csv_fields, csv_text
 from playtally.plans.dumps import import_events_file
-from playtally.sources import records
+from playtally.sources import files, records
 from playtally.sources.schema import GAME_EVENTS, LONG, TEXT, Table
+from playtally.sources.scratch import text_file
 from playtally.sources.tables import DataSet
 from tests.support import assert_rows, settings
 
@@ -57,6 +61,27 @@ def test_one_file_is_read_by_many_tasks_with_equal_rows(spark, tmp_path, monkeyp
     assert len(splits) >= {"1500": 25, "16k": 3, "128m": 1}[split_bytes]
 
 
+def test_records_within_and_across_splits_are_cut_into_the_same_fields(spark):
+    texts = ["".join(letters) for length in range(7) for letters in product('",é\n', repeat=length)]
+    fields = F.transform(csv_fields(F.col("text")), csv_text)
+    expected = dict(spark.createDataFrame(pa.table({"text": texts})).select("text", fields).collect())
+    found = records._fields(pa.array(texts, pa.binary())).cast(pa.list_(pa.string()))
+    assert dict(zip(texts, found.to_pylist())) == expected
+
+
+def test_fields_are_cut_once_and_not_by_every_reader_of_the_records(spark, tmp_path):
+    (tmp_path / "notes.csv").write_bytes(b'id,text\r\n1,"a,""\nb"\r\n\n')
+    found = records.read_records(spark, str(tmp_path / "notes.csv"), NOTES)
+    stored = spark.read.schema("fields array<binary>").parquet(*found.inputFiles()).dropna()
+    assert sorted(row.fields for row in stored.collect()) == [[b"1", b'a,"\nb'], [b"id", b"text"]]
+
+
+@pytest.mark.parametrize("count", [0, 500])
+def test_lines_written_by_many_tasks_become_one_file_in_their_order(spark, count):
+    location = text_file(spark.range(0, count, 1, 12).selectExpr("string(id)"), "ids.csv", "id")
+    assert files.read_note(spark, location) == "".join(f"{line}\n" for line in ["id", *range(count)])
+
+
 def test_files_are_numbered_apart_and_must_be_well_formed(spark, tmp_path):
     folder, store = tmp_path / "notes.csv", DataSet(spark, str(tmp_path))
     folder.mkdir()
