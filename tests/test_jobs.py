@@ -196,6 +196,12 @@ def test_exported_events_are_plain_csv_and_json(spark, three_months, out):
     assert Counter(row["event_time_utc"] for row in json_rows) == {"2025-01-30T00:00:00Z": 2, None: 1}
 
 
+def test_a_compressed_export_reads_back_without_loss(spark, awkward_dir, out):
+    exported = export.export_events_text(spark, awkward_dir, str(out), compression="gzip")
+    assert_matches_definition(exported, export.export_events_text, awkward_dir)
+    assert {part.suffix for part in out.glob("game_events.*/part-*")} == {".gz"}
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_reports_run_on_text_tables(spark, sample_dir, out, file_format):
     export.convert_tables(spark, sample_dir, str(out), file_format=file_format)

@@ -15,7 +15,7 @@ from playtally.operators import prepare
 from playtally.operators.frames import bounded_sample
 from playtally.operators.graph import connected_components, page_rank
 from playtally.operators.intervals import OPEN_END, covering_intervals, label_points
-from playtally.operators.joins import lookup, tiled_join
+from playtally.operators.joins import lookup, resolve_repeats, tiled_join
 from playtally.operators.running import exact_medians, with_earlier
 from playtally.operators.sampling import draw_variants, sample_daily
 from playtally.sources.schema import MATCH_REPORTS, SESSION_REPORTS
@@ -244,3 +244,11 @@ def test_a_hot_struct_key_is_salted_whatever_its_nullability_and_beside_a_map(sp
     facts = spark.range(600).selectExpr("named_struct('part', id % 2) AS key", "map('a', id) AS tags")
     dimension = spark.range(2).selectExpr("named_struct('part', nullif(id, 1)) AS key")
     assert lookup(facts, dimension, "key").count() == 300
+
+
+def test_only_rows_whose_key_repeats_are_resolved(spark):
+    repeated = [(1, "a"), (1, "a"), (1, "b"), (None, "c"), (None, "c")]
+    lone = [(number, "d") for number in range(2, 50)]
+    rows, seen = spark.createDataFrame(repeated + lone, "id long, text string"), []
+    assert_rows(resolve_repeats(rows, "id", lambda some: seen.append(some) or some.distinct()), {*repeated, *lone})
+    assert_rows(seen[0], repeated)
