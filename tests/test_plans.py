@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from playtally.analytics import queries as analytics
 from playtally.catalog import JOBS
+from playtally.plans.export import convert_tables
 from playtally.plans.warehouse import load_warehouse
 from playtally.quality import queries as quality
 
@@ -40,6 +41,11 @@ def test_the_warehouse_load_shuffles_whole_events_at_most_twice_and_caches_nothi
     assert 1 <= sum("metadata_json" in line for line in inputs) <= 2
 
 
+def test_a_conversion_is_reconciled_without_shuffling_values(spark, empty_dir):
+    keys = re.findall(r"Exchange hashpartitioning.*", plan_of(convert_tables(spark, empty_dir)))
+    assert keys and not any("player_id" in line for line in keys)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if not name.startswith("stream_")])
 def test_no_step_has_a_cross_join_a_global_window_or_row_wise_python(spark, empty_dir, name):
     for plan in plans_of_job(JOBS[name], spark, empty_dir):
