@@ -1,9 +1,12 @@
 """Listing what a data set holds."""
 
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from playtally.quality.profiling import exact_column_profile
 from playtally.quality.queries import inspect_tables, sample_rows, table_counts
 from playtally.sources.schema import TABLES
 from tests.support import assert_rows, write_data_set
@@ -47,3 +50,16 @@ def test_an_empty_folder_has_no_tables_and_a_missing_one_is_an_error(spark, tmp_
     assert inspect_tables(spark, str(tmp_path)).isEmpty()
     with pytest.raises(FileNotFoundError):
         inspect_tables(spark, str(tmp_path / "missing"))
+
+
+def test_an_exact_profile_counts_integers_and_times_without_spelling_them_out(spark):
+    rows = spark.range(6).selectExpr(
+        "nullif(id % 3, 0) AS number",
+        "TIMESTAMP_NTZ '2025-03-09 02:30:00' + INTERVAL '0.000001' SECOND * nullif(id, 5) AS time",
+        "get(array('', '霧🎁', '霧🎁'), int(id)) AS text",
+        "id > 2 AS flag",
+    )
+    profile = exact_column_profile(rows.localCheckpoint())
+    assert not re.search(r"cast\((number|time)#\w+ as string", profile._jdf.queryExecution().optimizedPlan().toString())
+    expected = [("number", 6, 2, 2, None), ("time", 6, 1, 5, None), ("text", 6, 3, 2, 4), ("flag", 6, 0, 2, None)]
+    assert_rows(profile, expected)
