@@ -50,3 +50,12 @@ def test_an_audit_names_every_file_that_holds_something_erased(spark, tmp_path,
     assert sum(row.erased_rows > 0 for row in found) == len(files_naming(BOT, tmp_path / "backup"))
     with pytest.raises(FileNotFoundError):
         audit_erasure(spark, store.folder, search_dir=str(tmp_path / "missing"))
+
+
+def test_only_rows_that_name_something_erased_are_sifted_out_for_a_join(spark, store):
+    owners = [(BOT, 7), (BOT + 1, 2), (None, 2), (BOT, 2), (BOT + 1, 7), (None, None)]
+    rows = [{"event_id": number, "player_id": ids[0], "session_id": ids[1]} for number, ids in enumerate(owners)]
+    events = frame(spark, GAME_EVENTS, rows)
+    suspects, others = Tombstones(store).sift(events)
+    assert_rows(suspects, events.where("event_id < 4").collect())
+    assert_rows(others, events.where("event_id >= 4").collect())
