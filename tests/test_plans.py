@@ -12,6 +12,7 @@ from playtally.catalog import JOBS
 from playtally.plans.export import convert_tables
 from playtally.plans.warehouse import load_warehouse
 from playtally.quality import queries as quality
+from tests.support import settings
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -33,6 +34,13 @@ def plans_of_job(job: Callable, spark: SparkSession, data_dir: str) -> list[str]
     return [plan_of(result), *(plan_of(call.args[0]._df) for call in parquet.call_args_list + save.call_args_list)]
 
 
+def scans_in_job(job: Callable, spark: SparkSession, data_dir: str, location: str) -> int:
+    """How often the `plans_of_job` scan the table at `location`."""
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plans = plans_of_job(job, spark, data_dir)
+    return sum(f"{location}]" in scan for plan in plans for scan in re.findall(r"FileScan .*", plan))
+
+
 def test_the_warehouse_load_shuffles_whole_events_at_most_twice_and_caches_nothing(spark, awkward_dir, no_broadcast):
     plans = plans_of_job(load_warehouse, spark, awkward_dir)
     assert not any("InMemoryTableScan" in plan for plan in plans)

@@ -1,15 +1,18 @@
 """What was erased does not come back with a load or an import, and an audit finds it wherever it was left."""
 
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
-from playtally.plans import dumps, warehouse
+from playtally.plans import dumps, erasure, upkeep, warehouse
 from playtally.plans.erasure_audit import audit_erasure
 from playtally.sources.schema import GAME_EVENTS, PLAYERS, SESSIONS
 from playtally.sources.tables import DataSet
 from playtally.sources.tombstones import Tombstones
 from tests.support import assert_rows, frame, write_data_set
+from tests.test_plans import scans_in_job
 from tests.test_upkeep import ARRIVALS, BOT, HISTORY, files_naming
 
 
@@ -59,3 +62,24 @@ def test_only_rows_that_name_something_erased_are_sifted_out_for_a_join(spark, s
     suspects, others = Tombstones(store).sift(events)
     assert_rows(suspects, events.where("event_id < 4").collect())
     assert_rows(others, events.where("event_id >= 4").collect())
+
+
+@pytest.mark.parametrize(("table", "deleted", "unlinked"), [(GAME_EVENTS, 8, 2), (SESSIONS, 10, 0)])
+def test_a_tally_counts_copies_and_rows_with_null_ids(spark, store, no_broadcast, table, deleted, unlinked):
+    owners = [(BOT, 7), (BOT, None), (BOT, 2), (None, 2), (1, 2), (1, BOT), (2, None), (None, None)] * 2
+    rows = frame(spark, table, [{"player_id": player, "session_id": session} for player, session in owners])
+    assert_rows(Tombstones(store).tally(rows, "received_at"), [(None, 16, deleted, unlinked)])
+    assert Tombstones(store).tally(frame(spark, table, []), "received_at").isEmpty()
+
+
+def test_an_erasure_scans_a_table_three_times_and_does_not_search_what_it_has_just_staged(spark, tmp_path):
+    data_dir = write_data_set(tmp_path / "in", **HISTORY, account_reviews=ARRIVALS["account_reviews"])
+    out = tmp_path / "out"
+    upkeep.load_history(spark, data_dir, str(out))
+    job, blank_copies = partial(upkeep.erase_reviewed_accounts, output_dir=str(out)), erasure._Erasure._blank_copies
+    with patch.object(erasure._Erasure, "_blank_copies", autospec=True, side_effect=blank_copies) as search:
+        scans = scans_in_job(job, spark, data_dir, f"{out}/game_events.parquet")
+    # The fourth scan counts the rows that are left.
+    assert scans == 4
+    searched = {call.args[1].table.name for call in search.call_args_list if call.args[2] == "staging"}
+    assert searched == {"purchases"} and files_naming(BOT, out) == []
