@@ -6,6 +6,7 @@ import os
 import shutil
 from collections import Counter
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -110,6 +111,20 @@ def test_a_load_replaces_the_earlier_one_and_settles_conflicting_rows(spark, thr
     assert folders(out / "sessions.parquet") == ["utc_date=2025-05-05"]
 
 
+def test_a_load_compares_only_the_rows_that_a_rule_may_reject(spark, tmp_path, out):
+    sound = [event(number, "2025-01-30", "2025-01-30") for number in range(1, 51)]
+    faults = [{"event_id": None}, {"event_id": None}, {"event_id": 2, "event_type": None}]
+    orphans = [{"event_id": 60, "player_id": 9}, {"event_id": 61, "session_id": 9}, {"event_id": 61, "session_id": 9}]
+    events = sound + [sound[0] | change for change in ({}, *faults, *orphans)]
+    sessions = [session(0, "2025-01-30", None), session(9, "2025-01-30", None, player_id=9)]
+    data_dir = write_data_set(tmp_path / "in", players=[PLAYER], sessions=sessions, game_events=events)
+    with patch.object(warehouse, "row_versions", side_effect=warehouse.row_versions) as compared:
+        summary = warehouse.load_warehouse(spark, data_dir, str(out)).where("rows_in > 1")
+    assert_rows(summary, [("sessions", 2, 0, 0, 1, 0, 1), ("game_events", 57, 3, 2, 2, 0, 50)])
+    (suspects,) = (call.args[0] for call in compared.call_args_list if call.args[1] is GAME_EVENTS)
+    assert {row.event_id for row in suspects.collect()} == {None, 1, 2, 60, 61}
+
+
 def test_a_load_with_a_missing_table_writes_nothing(spark, tmp_path, out):
     add_file(tmp_path / "in", PLAYERS, [PLAYER])
     with pytest.raises(FileNotFoundError):

@@ -49,6 +49,10 @@ def test_the_warehouse_load_shuffles_whole_events_at_most_twice_and_caches_nothi
     assert 1 <= sum("metadata_json" in line for line in inputs) <= 2
 
 
+def test_the_warehouse_load_scans_its_input_three_times(spark, awkward_dir):
+    assert scans_in_job(load_warehouse, spark, awkward_dir, f"{awkward_dir}/game_events.parquet") == 3
+
+
 def test_a_conversion_is_reconciled_without_shuffling_values(spark, empty_dir):
     keys = re.findall(r"Exchange hashpartitioning.*", plan_of(convert_tables(spark, empty_dir)))
     assert keys and not any("player_id" in line for line in keys)
