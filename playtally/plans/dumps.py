@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from playtally.functions.columns import present
 from playtally.operators.frames import stack
 from playtally.quality.profiling import exact_column_profile
-from playtally.session import concurrently
+from playtally.session import concurrently, with_smaller_splits
 from playtally.sources import files
 from playtally.sources.landing import MALFORMED, MISSING_REQUIRED, OK
 from playtally.sources.records import read_records
 from playtally.sources.schema import GAME_EVENTS, WAREHOUSE_TABLES, Table
 from playtally.sources.scratch import materialize
-from playtally.sources.tables import DataSet, source_and_target
+from playtally.sources.tables import DataSet, small_table, source_and_target
 from playtally.sources.tombstones import Tombstones
 
 # What the game's database calls the tables that the warehouse names differently.
@@ -37,14 +37,18 @@ def import_database_dump(
     _, target = source_and_target(spark, dump_dir, output_dir)
     dump = DataSet(spark, dump_dir, stored_as={ours: theirs for theirs, ours in table_names.items()})
     dumped = dump.read_all(table.as_uploaded() for table in WAREHOUSE_TABLES)
+    # A task of the profile counts integers, times and texts together, so it gets a third of the usual rows.
+    imported = DataSet(with_smaller_splits(spark, 3), target.folder)
 
     def import_table(table: Table) -> DataFrame:
         target.write(Tombstones(target).screen(dumped[table.name]), table)
-        profile = exact_column_profile(target.read(table.as_uploaded()))
+        profile = exact_column_profile(imported.read(table.as_uploaded()))
         source_name = F.lit(dump.stored_as.get(table.name, table.name)).alias("source_name")
         return profile.select(F.lit(table.name).alias("table_name"), "column_name", source_name, *profile.columns[1:])
 
-    return stack(concurrently(spark, import_table, WAREHOUSE_TABLES))
+    account = stack(concurrently(spark, import_table, WAREHOUSE_TABLES))
+    # One row per declared column goes back to the caller's session.
+    return small_table(spark, Table("account", dict(account.dtypes)), account.collect())
 
 
 def import_events_file(spark: SparkSession, csv_file: str, output_dir: str | None = None) -> DataFrame:

@@ -63,3 +63,20 @@ def test_an_exact_profile_counts_integers_and_times_without_spelling_them_out(sp
     assert not re.search(r"cast\((number|time)#\w+ as string", profile._jdf.queryExecution().optimizedPlan().toString())
     expected = [("number", 6, 2, 2, None), ("time", 6, 1, 5, None), ("text", 6, 3, 2, 4), ("flag", 6, 0, 2, None)]
     assert_rows(profile, expected)
+
+
+def test_an_exact_profile_scans_once_and_tells_nulls_from_zeros_and_empty_text(spark, tmp_path):
+    values = {
+        "number": pa.array([0, 0, None, -1, 2**63 - 1], pa.int64()),
+        "time": pa.array([0, 0, None, -(2**63), 2**63 - 1], pa.timestamp("us")),
+        "text": ["", "", None, "0", " "],
+        "odd `name`.x": pa.nulls(5, pa.string()),
+    }
+    pq.write_table(pa.table(values), tmp_path / "values.parquet")
+    rows = spark.read.parquet(str(tmp_path / "values.parquet"))
+    profile = exact_column_profile(rows)
+    assert profile._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    expected = [("number", 5, 1, 3, None), ("time", 5, 1, 3, None), ("text", 5, 1, 3, 2), ("odd `name`.x", 5, 5, 0, 0)]
+    assert_rows(profile, expected)
+    empty = [(name, 0, 0, 0, None if length is None else 0) for name, *_, length in expected]
+    assert_rows(exact_column_profile(rows.limit(0)), empty)

@@ -397,6 +397,7 @@ def test_an_imported_dump_keeps_its_rows_and_feeds_the_kpi_export(spark, three_m
     assert not out.exists()
 
     columns = dumps.import_database_dump(spark, dump.folder, str(out))
+    assert columns.sparkSession is spark
     expected = [("game_events", "event_type", "events", 3, 0, 1, 3), ("teams", "tier_level", "teams", 0, 0, 0, None)]
     assert_rows(columns.where("column_name IN ('event_type', 'tier_level')"), expected)
     assert "utc_date=2025-01-30" in folders(out / "game_events.parquet")

@@ -2,7 +2,8 @@
 
 import pytest
 
-from playtally.session import concurrently, default_settings, persisted
+from playtally.session import concurrently, default_settings, persisted, with_smaller_splits
+from tests.support import settings
 
 UNSET, CHOSEN = "spark.sql.adaptive.coalescePartitions.minPartitionSize", "spark.sql.shuffle.partitions"
 
@@ -23,6 +24,16 @@ def test_a_default_lasts_until_the_last_overlapping_block_ends(spark):
     assert spark.conf.get(UNSET, None) is None
 
 
+@pytest.mark.parametrize("limit", [{"maxPartitionBytes": "6k"}, {"openCostInBytes": "1"}])
+def test_smaller_splits_apply_to_a_copy_of_the_session(spark, tmp_path, limit):
+    (tmp_path / "lines.txt").write_text("ab\n" * 24 * 1024 * spark.sparkContext.defaultParallelism)
+    with settings(spark, {f"spark.sql.files.{name}": value for name, value in limit.items()} | {CHOSEN: "5"}):
+        copy = with_smaller_splits(spark, 3)
+        usual, smaller = (session.read.text(str(tmp_path)).rdd.getNumPartitions() for session in (spark, copy))
+    assert smaller == 3 * usual
+    assert copy.conf.get(CHOSEN) == "5"
+
+
 def test_cached_rows_are_released_even_after_a_failure(spark):
     with pytest.raises(KeyError), persisted(spark.range(3)) as rows:
         assert rows.is_cached
